@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duetide.functions.evaluation import once
+
 
 def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the VARIANT column ``name``: null unless all of ``text`` is one standard JSON value.
@@ -18,9 +20,8 @@ def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), F.col(text), F.lit(","), seal, F.lit("]"))
     whole = F.try_variant_get(name, "$[1]", "string") == seal
-    return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(
-        name, F.when(whole, F.try_variant_get(name, "$[0]", "variant"))
-    )
+    value = F.when(whole, F.try_variant_get(name, "$[0]", "variant"))
+    return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(name, once(value))
 
 
 def object_type(members: Iterable[str]) -> str:

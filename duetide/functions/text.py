@@ -3,11 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# The flag U makes \s cover all Unicode white space, such as no-break spaces. Both patterns are
+# anchored, so they are tried once and not at every position of a long reply.
+_AFTER_OPENING_FENCE = r"(?sU)\A\s*+(?:```(?:json)?)?+\s*+(.*\S)?"
+_BEFORE_CLOSING_FENCE = r"(?sU)\A(.*\S)?\s*```\z"
 
 
 def name_key(name: Column | str) -> Column:
@@ -15,11 +14,8 @@ def name_key(name: Column | str) -> Column:
     return F.nullif(F.regexp_replace(F.lower(name), r"[^\p{L}\p{Nd}]+", ""), F.lit(""))
 
 
-def strip(text: Column) -> Column:
-    """Remove Unicode white space from both ends; ``trim`` alone removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
 def unfence(reply: Column) -> Column:
-    """The text inside a Markdown code fence. Either end of the fence may be absent."""
-    return strip(F.regexp_replace(strip(reply), r"\A```(?:json)?|```\z", ""))
+    """The text inside a Markdown code fence, trimmed. Either end of the fence may be absent."""
+    opened = F.regexp_extract(reply, _AFTER_OPENING_FENCE, 1)
+    closed = F.regexp_extract(opened, _BEFORE_CLOSING_FENCE, 1)
+    return F.when(opened.endswith("```"), closed).otherwise(opened)

@@ -47,6 +47,7 @@ def examples(portfolio: DataFrame, origins: Sequence[date]) -> DataFrame:
             F.max(past_backlog).alias("highest_backlog"),
             F.avg(past_backlog).alias("mean_backlog"),
             F.min_by(past_backlog, "day").alias("first_backlog"),
+            F.max(F.when(offset <= 0, F.col("last_filed"))).alias("ever_filed"),
             F.when(F.max(offset) == HORIZON_DAYS, has_filed).alias("filed"),
             F.bool_or((offset > 0) & F.col("leaving")).alias("gave_notice"),
             on(HORIZON_DAYS, "backlog").alias("backlog_after"),

@@ -89,7 +89,9 @@ def _neglect() -> Sequence[Column]:
 
 def _filing_chance(past: DataFrame) -> Column:
     age = F.col("days_since_year_end")
-    features = [*ramps(age, YEAR_END_KNOTS), flag(age.isNull()), *_neglect()]
+    # A filed year end that is missing for the moment looks like a filing when it comes back.
+    dropped_out = F.isnull("last_filed") & F.isnotnull("ever_filed")
+    features = [*ramps(age, YEAR_END_KNOTS), flag(age.isNull()), flag(dropped_out), *_neglect()]
     return fit_chance(past.where(F.isnotnull("filed")), features, F.col("filed"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The order in which tasks finish disturbs a fit's last bits. Far fewer digits than that are kept.
-_COEFFICIENT_DIGITS = 6
+_COEFFICIENT_DIGITS = 4
 
 
 def ramps(value: Column, knots: Sequence[float]) -> list[Column]:

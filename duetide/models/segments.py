@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetide.config import DEFAULTS, Settings
-from duetide.functions.measures import INBOXES, STOCKS, amount, or_zero, total
+from duetide.functions.measures import INBOXES, STOCKS, amount, total
 from duetide.plans.portfolio.snapshot import companies_on
 from duetide.sources.scratch import materialize
 from duetide.sources.tables import read_table
@@ -49,11 +49,12 @@ def _points(portfolio: DataFrame, settings: Settings) -> DataFrame:
         for measure, parts in zip(MEASURES, inputs)
     ]
     companies = materialize(companies_on(portfolio, settings.as_of, *logs), "measures")
-    scales = companies.agg(*[F.struct(F.avg(m), F.stddev_pop(m)) for m in MEASURES]).first()
+    # The computed deviation of a constant measure need not be exactly 0, so its range decides.
+    scales = [F.struct(F.avg(m), F.when(F.min(m) < F.max(m), F.stddev_pop(m))) for m in MEASURES]
     return companies.withColumns(
         {
-            measure: or_zero(F.try_divide(F.col(measure) - _steady(mean), F.lit(_steady(spread))))
-            for measure, (mean, spread) in zip(MEASURES, scales)
+            measure: (F.col(measure) - mean) / deviation if deviation else F.lit(0.0)
+            for measure, (mean, deviation) in zip(MEASURES, companies.agg(*scales).first())
         }
     )
 
@@ -75,14 +76,9 @@ def _centres(points: DataFrame, segments: int) -> list[list[float]]:
         runs = [KMeans(k=segments, seed=seed, weightCol="count", tol=0.01).fit(cells) for seed in SEEDS]
     finally:
         cells.unpersist()
-    best = min(runs, key=lambda run: _steady(run.summary.trainingCost))
-    return sorted([_steady(value) for value in centre] for centre in best.clusterCenters())
+    best = min(runs, key=lambda run: run.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
 def _squared_distance(centre: Sequence[Column | float]) -> Column:
     return reduce(add, [F.pow(F.col(measure) - at, 2) for measure, at in zip(MEASURES, centre)])
-
-
-def _steady(value: float | None) -> float:
-    """Drop the last digits of a sum, which depend on the order in which tasks finish."""
-    return float(f"{value or 0.0:.11g}")

@@ -1,34 +1,39 @@
-"""Even out the loads of a team's owners by moving as few items as possible.
+"""Even out the loads of a team's owners by moving few items.
 
-Who gives how much to whom is settled on the owners' totals alone. Each giver's items are then cut
-into shards of bounded size, and every shard fills its share of those quotas by itself.
+Who gives how much to whom is settled on totals alone. A giver's items are cut into shards of
+bounded size, and every shard fills its share of the giver's quotas by itself.
 """
 
 import heapq
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duetide.operators.joins import lookup
 from duetide.sources.scratch import materialize
 
-_SHARD = ["team", "owner", "shard"]
+_OWNER = ["team", "owner"]
+_SHARD = [*_OWNER, "shard"]
 
 
 def level_loads(items: DataFrame, tolerance: float = 0.0, shard_size: int = 20_000) -> DataFrame:
     """Propose moves as ``item`` and ``receiver``.
 
     ``items`` has ``team``, ``owner`` (text), ``item`` (an id), a whole ``weight`` of at least 0, a
-    ``movable`` flag and an ``effort``. Heavy items move first, and among equals those of least effort.
-    Only owners more than ``tolerance`` above their fair share give. No giver falls below that share
-    and no receiver rises above it, so every move narrows the spread.
+    ``movable`` flag and an ``effort``. Heavy items move first, and among equals those of least
+    effort. Only owners more than ``tolerance`` above their fair share give. No giver falls below
+    that share and no receiver rises above it, so every move narrows the spread.
     """
-    loads = materialize(_excess_loads(items, tolerance, shard_size), "loads")
-    givers = loads.where("gives").select("team", "owner", "shards")
-    offered = lookup(items.where(_is_offered()), givers, ["team", "owner"], "inner").select(
-        "team", "owner", F.pmod(F.xxhash64("item"), "shards").alias("shard"), "item", "weight", "effort"
+    loads = materialize(_excess_loads(items), "loads")
+    givers = loads.where(F.col("excess") > F.col("fair_share") * tolerance)
+    shard = F.pmod(F.xxhash64("item"), F.ceil(F.col("items") / shard_size))
+    offered = (
+        lookup(items.where("movable"), givers, _OWNER, "inner")
+        .where(F.col("weight").between(1, F.col("excess")))
+        .withColumn("shard", shard)
     )
+    quotas = _quotas(_surpluses(offered), loads)
 
     def fill(shard: pd.DataFrame, quotas: pd.DataFrame) -> pd.DataFrame:
         roomiest = sorted(zip(-quotas["amount"], quotas["receiver"]))
@@ -41,55 +46,55 @@ def level_loads(items: DataFrame, tolerance: float = 0.0, shard_size: int = 20_0
                 moves.append((item, receiver))
         return pd.DataFrame(moves, columns=["item", "receiver"])
 
-    shards = offered.groupBy(*_SHARD).cogroup(_quotas(loads).groupBy(*_SHARD))
-    return shards.applyInPandas(fill, "item bigint, receiver string")
+    shards = offered.select(*_SHARD, "item", "weight", "effort").groupBy(*_SHARD)
+    paired = shards.cogroup(materialize(quotas, "quotas").groupBy(*_SHARD))
+    return paired.applyInPandas(fill, "item bigint, receiver string")
 
 
-def _is_offered() -> Column:
-    return F.col("movable") & (F.col("weight") > 0)
-
-
-def _even_share(total: Column, parts: Column, index: Column) -> Column:
-    """Part ``index`` (from 0) of a whole ``total``; the first parts take the remainder."""
-    return F.call_function("div", total + parts - 1 - index, parts)
-
-
-def _excess_loads(items: DataFrame, tolerance: float, shard_size: int) -> DataFrame:
+def _excess_loads(items: DataFrame) -> DataFrame:
+    """Each owner's load above the fair share. The most loaded keep what does not divide evenly."""
     team = Window.partitionBy("team")
+    owners = F.count("*").over(team)
     place = F.row_number().over(team.orderBy(F.desc("load"), "owner"))
-    fair = _even_share(F.sum("load").over(team), F.count("*").over(team), place - 1)
-    loads = items.groupBy("team", "owner").agg(
-        F.sum("weight").alias("load"), F.ceil(F.count_if(_is_offered()) / shard_size).alias("shards")
+    fair_share = F.call_function("div", F.sum("load").over(team) + owners - place, owners)
+    return (
+        items.groupBy(*_OWNER)
+        .agg(F.sum("weight").alias("load"), F.count("*").alias("items"))
+        .withColumn("fair_share", fair_share)
+        .withColumn("excess", F.col("load") - F.col("fair_share"))
     )
-    gives = (F.col("load") > fair * (1 + tolerance)) & (F.col("shards") > 0)
-    return loads.withColumns({"excess": F.col("load") - fair, "gives": gives})
 
 
-def _quotas(loads: DataFrame) -> DataFrame:
-    """Lay a team's surpluses end to end, and its free capacities beside them. Overlaps are quotas."""
-    surpluses = (
-        loads.where("gives")
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .select(
-            "team",
-            F.struct("owner", "shard").alias("giver"),
-            _even_share(F.col("excess"), F.col("shards"), F.col("shard")).alias("amount"),
-        )
-    )
-    capacities = loads.where(F.col("excess") < 0).select(
+def _surpluses(offered: DataFrame) -> DataFrame:
+    """Divide what an owner can give among its shards, in proportion to what each has on offer."""
+    owner = Window.partitionBy(*_OWNER)
+    on_offer = F.sum("weight").over(owner)
+    through = F.sum("weight").over(owner.orderBy("shard"))
+    rate = F.least("excess", on_offer) / on_offer
+    amount = F.round(through * rate) - F.round((through - F.col("weight")) * rate)
+    shards = offered.groupBy(*_SHARD, "excess").agg(F.sum("weight").alias("weight"))
+    giver = F.struct("owner", "shard")
+    return shards.select("team", giver.alias("giver"), amount.cast("bigint").alias("amount"))
+
+
+def _quotas(surpluses: DataFrame, loads: DataFrame) -> DataFrame:
+    """Lay a team's surpluses end to end and its free capacities beside them: overlaps are quotas."""
+    capacities = loads.select(
         "team", F.col("owner").alias("receiver"), (-F.col("excess")).alias("amount")
     )
-    side = Window.partitionBy("team", F.isnull("giver")).orderBy(F.desc("amount"), "giver", "receiver")
-    ends = (
+    side = Window.partitionBy("team", F.isnull("giver"))
+    end = F.sum("amount").over(side.orderBy(F.desc("amount"), "giver", "receiver"))
+    backwards = Window.partitionBy("team").orderBy(F.desc("end"))
+    return (
         surpluses.unionByName(capacities, allowMissingColumns=True)
         .where(F.col("amount") > 0)
-        .withColumn("end", F.sum("amount").over(side))
-    )
-    backwards = Window.partitionBy("team").orderBy(F.desc("end"))
-    overlaps = ends.select(
-        "team",
-        F.last("giver", ignorenulls=True).over(backwards).alias("giver"),
-        F.last("receiver", ignorenulls=True).over(backwards).alias("receiver"),
-        (F.col("end") - F.lead("end", default=0).over(backwards)).alias("amount"),
+        .withColumn("end", end)
+        .select(
+            "team",
+            F.last("giver", ignorenulls=True).over(backwards).alias("giver"),
+            F.last("receiver", ignorenulls=True).over(backwards).alias("receiver"),
+            (F.col("end") - F.lead("end", default=0).over(backwards)).alias("amount"),
+        )
+        .dropna()
+        .select("team", "giver.*", "receiver", "amount")
     )
-    return overlaps.dropna().where(F.col("amount") > 0).select("team", "giver.*", "receiver", "amount")

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duetide.operators.skew import spread
+
 _KEY_HASH = "_key_hash"
 
 
@@ -19,7 +21,9 @@ def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "lef
     from an aggregate on the same key, whose partitioning the join would reuse, leaving the hot key
     in one task. Joining on the key's hash as well changes no result and rules that reuse out.
     """
-    key_hash = F.xxhash64(*on)
+    # Equal values hash alike only if they have the same type.
+    common = rows.select(*on).union(facts.select(*on)).schema
+    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common])
     joined = rows.withColumn(_KEY_HASH, key_hash).join(
         facts.withColumn(_KEY_HASH, key_hash), [*on, _KEY_HASH], how
     )
@@ -39,9 +43,7 @@ def fan_out(rows: DataFrame, records: DataFrame, on: Sequence[str]) -> DataFrame
 
 def repeat_rows(rows: DataFrame, times: Column, chunk: int = 10_000) -> DataFrame:
     """Each row ``times`` times (at least 1). Chunks of a row's copies go to different tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     done = F.explode(F.sequence(F.lit(0), times - 1, F.lit(chunk)))
     copy = F.explode(F.sequence(F.lit(1), F.least(times - F.col("_done"), F.lit(chunk))))
-    # The task count is explicit: chunks are tiny until expanded, so Spark would merge them again.
-    spread = rows.withColumn("_done", done).repartition(tasks, *rows.columns, "_done")
-    return spread.withColumn("_copy", copy).select(*rows.columns)
+    chunks = spread(rows.withColumn("_done", done), [*rows.columns, "_done"])
+    return chunks.withColumn("_copy", copy).select(*rows.columns)

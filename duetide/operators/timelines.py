@@ -10,14 +10,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_runs(rows: DataFrame, by: Sequence[str], order: str, state: Column, name: str) -> DataFrame:
-    """Number each key's runs of equal ``state`` from 1. Nulls are equal to each other."""
+def run_edges(rows: DataFrame, by: Sequence[str], order: str, state: Column, name: str) -> DataFrame:
+    """The first and last row of each run of equal ``state``, which is all that describes a run.
+
+    ``name`` numbers a key's runs and ``position`` its rows, both from 1. The state must not be null;
+    fields of a struct may be, and then equal each other.
+    """
     timeline = Window.partitionBy(*by).orderBy(order)
-    # The struct is never null, which tells a key's first row from one that follows a null state.
-    boxed = F.struct(state.alias("state"))
-    starts = ~boxed.eqNullSafe(F.lag(boxed).over(timeline))
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumn(name, starts).withColumn(name, F.count_if(name).over(so_far))
+    marked = rows.withColumn("_state", state).withColumns(
+        {
+            "position": F.row_number().over(timeline).cast("bigint"),
+            "_starts": ~F.lag("_state").over(timeline).eqNullSafe(F.col("_state")),
+            "_ends": ~F.lead("_state").over(timeline).eqNullSafe(F.col("_state")),
+        }
+    )
+    return (
+        marked.where(F.col("_starts") | F.col("_ends"))
+        .withColumn(name, F.count_if("_starts").over(timeline))
+        .drop("_state", "_starts", "_ends")
+    )
 
 
 def merge_intervals(

@@ -50,16 +50,17 @@ def plan_subscription_mismatch(
     running = _terms(spark, source).where(
         (F.col("type") == ACCOUNTING_LINE) & terms.is_running(settings.as_of)
     )
-    subscribed = lookup(running, companies.select("company_id"), ["company_id"], "left_semi").select(
+    subscribed = running.select(
         "company_id", F.col("internalname").alias("service"), _side("subscription_only")
     )
-    return (
+    one_sided = (
         booked.unionByName(subscribed)
         .groupBy("company_id", F.lower(F.trim("service")).alias("service"))
         .agg(F.min("side").alias("side"), F.max("side").alias("other_side"))
         .where((F.col("service") != "") & (F.col("side") == F.col("other_side")))
         .drop("other_side")
     )
+    return lookup(one_sided, companies.select("company_id"), ["company_id"], "left_semi")
 
 
 def subscription_coverage(

@@ -4,10 +4,13 @@ Replies name companies only by text, so names are compared by their key: without
 punctuation.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetide.config import DEFAULTS, Settings
+from duetide.functions.evaluation import once
 from duetide.functions.json_values import string_or_digits
 from duetide.functions.measures import or_zero
 from duetide.functions.text import name_key
@@ -27,7 +30,7 @@ def resolve_names(entries: DataFrame, portfolio: DataFrame, entity: str) -> Data
     on_day = ["day", "name_key"]
     bearers = portfolio.select(
         "day",
-        name_key("companyname").alias("name_key"),
+        once(name_key("companyname")).alias("name_key"),
         F.when(F.col("entity_code") == entity, F.col("staff_grouping")).alias("staff_grouping"),
         "companyid",
     )
@@ -66,23 +69,21 @@ def reply_name_resolution(
 def reply_rule_audit(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every reply against the list that the ranking rules give for its day and group.
 
-    The rules' list is short, so it travels to each reply as an array and the two are compared there.
+    There is one short list for each calendar day and configured group. They are broadcast as arrays
+    and compared with each reply where it lies.
     """
     place = F.struct(
         F.col("priority").cast("int").alias("priority"), name_key("company_name").alias("name_key")
     )
     rules = read_daily_lists(spark, source, settings).groupBy(*_LIST)
     rules = rules.agg(F.collect_list(place).alias("due"))
-    lists = materialize(
-        read_replies(spark, source).select(
-            "reply_id",
-            *_LIST,
-            _count("elements", F.isnotnull).alias("entries"),
-            _name_keys(F.col("elements")).alias("named"),
-        ),
-        "lists",
-    ).where(F.isnotnull("entries"))
-    paired = lookup(lists, rules, _LIST).withColumn("due", F.coalesce("due", F.array()))
+    lists = read_replies(spark, source).where(F.col("outcome") == "list")
+    paired = lists.join(F.broadcast(rules), _LIST, "left").select(
+        "reply_id",
+        _count("elements", F.isnotnull).alias("entries"),
+        _name_keys(F.col("elements")).alias("named"),
+        F.coalesce("due", F.array()).alias("due"),
+    )
     expected = F.array_size("due").cast("bigint")
     hits = _count("due", lambda due: F.array_contains("named", due.name_key))
     same_place = _count("due", lambda due: F.try_element_at("named", due.priority) == due.name_key)
@@ -132,5 +133,5 @@ def _name_keys(elements: Column) -> Column:
     return F.transform(elements, lambda element: name_key(string_or_digits(element.company_name)))
 
 
-def _count(array: str, test) -> Column:
-    return F.array_size(F.filter(array, lambda element: test(element))).cast("bigint")
+def _count(array: str, test: Callable[[Column], Column]) -> Column:
+    return F.array_size(F.filter(array, test)).cast("bigint")

@@ -1,5 +1,6 @@
 """Send prompts to a chat model from the executors, and keep what it answers."""
 
+import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetide.config import DEFAULTS, Settings
+from duetide.functions.evaluation import once
 from duetide.functions.text import name_key
 from duetide.operators.joins import lookup
 from duetide.plans.chat.prompts import BATCH_SIZE, DEFAULT_CONFIG, group_prompts
@@ -33,6 +35,8 @@ class ChatModel:
         send: Takes a chat-completion request and returns the reply's text, as ``ChatEndpoint`` does.
         tasks: Spark tasks that send requests.
         requests_per_task: Requests that each task keeps in flight.
+        requests_per_wave: About this many replies are stored together, which bounds how many a
+            stopped job or a lost executor has to request again.
     """
 
     send: Callable[[dict], str]
@@ -40,6 +44,11 @@ class ChatModel:
     temperature: float = 0.01
     tasks: int = 8
     requests_per_task: int = 4
+    requests_per_wave: int = 20_000
+
+
+class ChatUnavailableError(RuntimeError):
+    """Not a single request got a reply, so the fault is not with any one prompt."""
 
 
 def request_replies(prompts: DataFrame, model: ChatModel, folder: str) -> DataFrame:
@@ -55,8 +64,11 @@ def request_replies(prompts: DataFrame, model: ChatModel, folder: str) -> DataFr
     pending = requests.select("request_id", "prompt")
     if table.exists():
         pending = pending.join(table.read().where(F.isnull("error")), "request_id", "left_anti")
-    pending = pending.repartition(model.tasks, "request_id").dropDuplicates(["request_id"])
-    table.upsert(_send_all(pending, model))
+    for wave_no, wave in enumerate(_waves(pending, model.requests_per_wave)):
+        distinct = wave.repartition(model.tasks, "request_id").dropDuplicates(["request_id"])
+        table.upsert(_send_all(distinct, model))
+        if wave_no == 0:
+            _require_a_reply(table.read())
     answers = table.read().select("request_id", "reply", "error")
     return requests.join(answers, "request_id").drop("request_id", "prompt")
 
@@ -80,16 +92,21 @@ def merge_batch_lists(replies: DataFrame, filings: DataFrame, length: int) -> Da
 
     A model sees one batch at a time and cannot order companies across batches, so the ranking rules
     order its picks. A pick that is no company with an open deadline in the group is discarded.
+    ``unanswered_batches`` counts the group's batches that gave no list and so could not compete.
     """
+    parsed = parse_replies(replies)
+    unanswered = F.count_if(F.col("outcome") != "list").alias("unanswered_batches")
     by_name = [*GROUP, "name_key"]
     picks = (
-        explode_entries(parse_replies(replies), [*GROUP, "batch_no"])
+        explode_entries(parsed, [*GROUP, "batch_no"])
         .withColumn("name_key", name_key("company_name"))
         .groupBy(*by_name)
         .agg(F.min_by("priority_reason", F.struct("entry_no", "batch_no")).alias("priority_reason"))
     )
-    picked = lookup(filings.withColumn("name_key", name_key("company_name")), picks, by_name, "inner")
-    return top_companies(picked, GROUP, length).select(*LIST_COLUMNS, "priority_reason")
+    named = filings.withColumn("name_key", once(name_key("company_name")))
+    listed = top_companies(lookup(named, picks, by_name, "inner"), GROUP, length)
+    gaps = parsed.groupBy(*GROUP).agg(unanswered)
+    return listed.select(*LIST_COLUMNS, "priority_reason").join(gaps, list(GROUP))
 
 
 def model_priority_list(
@@ -104,6 +121,23 @@ def model_priority_list(
     return merge_batch_lists(replies, open_today(spark, source, settings), settings.list_length)
 
 
+def _waves(requests: DataFrame, size: int) -> Iterator[DataFrame]:
+    waves = math.ceil(requests.count() / size)
+    if waves <= 1:
+        yield requests
+        return
+    # Sorted by wave, the stored table lets each wave skip the others' prompts.
+    numbered = requests.withColumn("wave", F.pmod(F.xxhash64("request_id"), waves))
+    stored = materialize(numbered.orderBy("wave"), "waves")
+    yield from (stored.where(F.col("wave") == wave) for wave in range(waves))
+
+
+def _require_a_reply(answers: DataFrame) -> None:
+    all_failed, error = answers.agg(F.every(F.isnotnull("error")), F.min("error")).first()
+    if all_failed:
+        raise ChatUnavailableError(f"every request failed, for example with {error}")
+
+
 def _send_all(requests: DataFrame, model: ChatModel) -> DataFrame:
     send, in_flight = model.send, model.requests_per_task
     options = {"model": model.name, "temperature": model.temperature}

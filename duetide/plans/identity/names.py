@@ -8,6 +8,7 @@ from duetide.functions.text import name_key
 from duetide.operators.joins import lookup
 from duetide.operators.ranking import first_row
 from duetide.operators.similarity import near_texts
+from duetide.operators.skew import spread
 from duetide.plans.chat.replies import explode_entries, parse_replies
 from duetide.plans.portfolio.snapshot import companies_on
 from duetide.sources.scratch import materialize
@@ -58,7 +59,8 @@ def similar_company_names(
     for side in "ab":
         last_block = F.ceil(F.col(f"companies_{side}") / BLOCK_SIZE) - 1
         tiles = pairs.withColumn(f"block_{side}", F.explode(F.sequence(F.lit(0), last_block)))
-        pairs = tiles.join(_suffixed(bearers, side), [f"key_{side}", f"block_{side}"])
+        block = [f"key_{side}", f"block_{side}"]
+        pairs = spread(tiles, block).join(_suffixed(bearers, side), block)
     ids = ("company_id_a", "company_id_b")
     return pairs.where((F.col("distance") > 0) | (F.col(ids[0]) < F.col(ids[1]))).select(
         F.least(*ids).alias(ids[0]), F.greatest(*ids).alias(ids[1]), "distance"

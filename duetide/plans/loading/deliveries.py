@@ -1,13 +1,18 @@
 """Load snapshot deliveries into a table stored by day, with corrections merged in."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetide.functions.dates import parse_date, utc_date
 from duetide.operators.ranking import latest
+from duetide.operators.skew import reduce_in_one_shuffle
 from duetide.sources.outputs import DayTable, job_folder
 from duetide.sources.tables import conform, read_table
 
+ROWS_PER_FILE = 4_000_000
+
 
 def snapshot_table(spark: SparkSession, folder: str) -> DayTable:
     """One row per company and day. ``unreadable_year_end`` keeps the text that gave no date."""
@@ -33,12 +38,17 @@ def load_delivery(delivery: DataFrame, folder: str) -> None:
             "unreadable_year_end": F.when(year_end.isNull(), F.col("next_fye_to_file")),
         }
     )
-    days = {row.day for row in rows.select("day").distinct().collect()}
-    delivered = F.col("day").isin(days)
+    days = _rows_per_day(rows)
+    delivered = F.col("day").isin(list(days))
     table = snapshot_table(spark, folder)
     if table.exists():
         rows = rows.unionByName(table.read().where(delivered))
-    table.replace_days(latest(rows, ["companyid", "day"], ["loaded_at"]))
+        days = _rows_per_day(rows)
+    # One shuffle both brings a company's versions together and lays out the files of each day.
+    files_per_day = max(days.values(), default=0) // ROWS_PER_FILE + 1
+    placed = rows.withColumn("file", F.pmod(F.xxhash64("companyid"), files_per_day))
+    merged = reduce_in_one_shuffle(placed, "companyid", ["day", "file"], _loaded_last)
+    table.replace_days(merged.drop("file"))
 
     unreadable = table.read().where(delivered & F.isnotnull("unreadable_year_end"))
     unreadable_year_ends(spark, folder).replace_days(
@@ -70,3 +80,11 @@ def snapshot_load(spark: SparkSession, source: str, output: str | None = None) -
         "bad_dates",
         "late_rows",
     )
+
+
+def _rows_per_day(rows: DataFrame) -> dict[date, int]:
+    return dict(rows.groupBy("day").count().collect())
+
+
+def _loaded_last(rows: DataFrame) -> DataFrame:
+    return latest(rows, ["day", "file", "companyid"], ["loaded_at"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duetide.operators.ranking import latest
-from duetide.operators.timelines import number_runs
+from duetide.operators.timelines import run_edges
 from duetide.plans.portfolio.snapshot import company_id, company_timelines, timeline
 from duetide.sources.outputs import KeyedTable, job_folder
 from duetide.sources.scratch import materialize
@@ -48,7 +48,7 @@ def snapshot_changes(spark: SparkSession, source: str) -> DataFrame:
 
 def to_versions(days: DataFrame) -> DataFrame:
     """One row for each run of a company's days over which the versioned columns stay the same."""
-    runs = number_runs(days, ["company_id"], "day", F.struct(*VERSIONED_COLUMNS), "version_no")
+    runs = run_edges(days, ["company_id"], "day", F.struct(*VERSIONED_COLUMNS), "version_no")
     successor = F.lead("valid_from").over(Window.partitionBy("company_id").orderBy("version_no"))
     identity = ["company_id", "version_no", *VERSIONED_COLUMNS]
     return (

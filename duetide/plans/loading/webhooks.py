@@ -91,12 +91,13 @@ def core_client_as_of(spark: SparkSession, source: str) -> DataFrame:
     setting = F.struct("event_id", string_value(flag).alias("flag"))
     changes = (
         parse_events(read_table(spark, source, "registry_events"))
+        .where(is_delete() | flag.isNotNull())
         .groupBy(
             company_id(),
             F.col("entitycode").alias("entity_code"),
             F.date_add(utc_date("modified_at"), 1).alias("day"),
         )
-        .agg(F.max_by(setting, F.when(is_delete() | flag.isNotNull(), _moment())).alias("setting"))
+        .agg(F.max_by(setting, _moment()).alias("setting"))
     )
     days = company_days(read_table(spark, source, "portfolio"), "entity_code")
     return join_as_of(days, changes, ["company_id", "entity_code"], "day", "setting").select(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from duetide.config import Settings
 from duetide.operators.ranking import latest
+from duetide.operators.skew import reduce_in_one_shuffle
 
 
 def company_id() -> Column:
@@ -38,12 +39,14 @@ def company_days(portfolio: DataFrame, *columns: Column | str) -> DataFrame:
     The columns are computed before the shuffle, so that only their results travel.
     """
     narrow = portfolio.select(company_id(), "day", "loaded_at", *columns)
-    return latest(narrow, ["company_id", "day"], ["loaded_at"]).drop("loaded_at")
+    return _loaded_last(narrow).drop("loaded_at")
 
 
 def company_timelines(portfolio: DataFrame, *columns: Column | str) -> DataFrame:
-    """The rows of ``company_days``, for jobs that go on to work company by company."""
-    return company_days(portfolio, *columns)
+    """The rows of ``company_days`` partitioned by company, so that ``timeline`` needs no shuffle."""
+    narrow = portfolio.select(company_id(), "day", "loaded_at", *columns)
+    days = reduce_in_one_shuffle(narrow, "company_id", ["company_id"], _loaded_last)
+    return days.drop("loaded_at")
 
 
 def timeline() -> WindowSpec:
@@ -54,3 +57,7 @@ def timeline() -> WindowSpec:
 def companies_on(portfolio: DataFrame, day: date, *columns: Column | str) -> DataFrame:
     """``company_id`` and ``columns`` of every company in the snapshot of ``day``."""
     return company_days(portfolio.where(F.col("day") == day), *columns).drop("day")
+
+
+def _loaded_last(rows: DataFrame) -> DataFrame:
+    return latest(rows, ["company_id", "day"], ["loaded_at"])

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from duetide.config import DEFAULTS, Settings
 from duetide.functions.dates import days_between, filing_deadline
 from duetide.functions.measures import or_zero
+from duetide.operators.skew import spread
 from duetide.plans.portfolio.snapshot import accountant, company_timelines, is_served, timeline
 from duetide.plans.priority.lists import (
     LIST_COLUMNS,
+    contenders,
     open_filings,
     policy_subscriptions,
     ranking_facts,
@@ -27,7 +29,8 @@ def daily_lists(
 ) -> DataFrame:
     """The lists of every day in ``portfolio`` in one pass, each ranked as of its own day."""
     filings = open_filings(ranking_facts(portfolio.where(is_served(settings))), subscriptions)
-    listed = top_companies(filings, ["day", "staff_grouping"], settings.list_length)
+    length = settings.list_length
+    listed = top_companies(contenders(filings, length), ["day", "staff_grouping"], length)
     return listed.select("day", *LIST_COLUMNS)
 
 
@@ -56,9 +59,9 @@ def priority_backfill(
     first, last = first_day or date.min, last_day or date.max
     wanted = F.col("day").between(first.isoformat(), last.isoformat()) & ~F.col("day").isin(done)
     portfolio = read_table(spark, source, "portfolio").where(wanted)
+    lists = daily_lists(portfolio, settings, policy_subscriptions(spark, source, settings))
     table.replace_days(
-        daily_lists(portfolio, settings, policy_subscriptions(spark, source, settings)),
-        covers=lambda day: first <= day <= last and day not in done,
+        spread(lists, ["day"]), covers=lambda day: first <= day <= last and day not in done
     )
     return table.read()
 

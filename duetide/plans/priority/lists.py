@@ -83,6 +83,22 @@ def top_companies(filings: DataFrame, by: Sequence[str], length: int) -> DataFra
     return top_rows(_best_rows(filings, by), by, urgency_order(), length, "priority")
 
 
+def contenders(filings: DataFrame, length: int) -> DataFrame:
+    """Drop, without a shuffle, most rows that cannot make their day's and group's list.
+
+    Companies are dealt into heats. The winners of ``length`` heats are that many different companies,
+    so a row that is less urgent than all of them has no place on the list. The broadcast holds one
+    such bar for each calendar day and configured staff group.
+    """
+    by = ["day", *GROUP]
+    heat = F.pmod(F.xxhash64("company_id"), 4 * length).alias("heat")
+    winners = filings.groupBy(*by, heat).agg(F.min(_urgency_score()).alias("score"))
+    bar = F.get(F.sort_array(F.collect_list("score")), length - 1)
+    bars = winners.groupBy(*by).agg(bar.alias("bar"))
+    barred = filings.join(F.broadcast(bars), by, "left")
+    return barred.where(F.isnull("bar") | (_urgency_score() <= F.col("bar"))).drop("bar")
+
+
 def policy_subscriptions(spark: SparkSession, source: str, settings: Settings) -> DataFrame | None:
     """The subscriptions, if the extension policy makes deadlines depend on them."""
     if settings.extension_policy == "always":
@@ -195,6 +211,14 @@ def overdue_filings(spark: SparkSession, source: str, settings: Settings = DEFAU
     return number_rows(dropped, GROUP, queue, "queue_no")
 
 
+def _urgency_score() -> Column:
+    """Deadline, plan and backlog packed into one number that never falls along ``urgency_order``."""
+    deadline, plan_urgency = urgency_order()[:2]
+    backlog_limit = 2**32
+    backlog_part = F.greatest(F.least("total_unreconciled", F.lit(backlog_limit - 1)), F.lit(0))
+    return (F.unix_date(deadline) * len(PLAN_URGENCY) + plan_urgency) * backlog_limit - backlog_part
+
+
 def _keep_open(facts: DataFrame, deadline: Column) -> DataFrame:
     dated = facts.withColumn("next_fye_to_file", deadline)
     return dated.where(F.col("next_fye_to_file") >= F.col("day"))

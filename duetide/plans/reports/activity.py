@@ -10,7 +10,7 @@ from duetide.config import DEFAULTS, Settings
 from duetide.functions import labels
 from duetide.functions.dates import utc_date
 from duetide.functions.measures import backlog
-from duetide.operators.timelines import number_runs
+from duetide.operators.timelines import run_edges
 from duetide.plans.portfolio.snapshot import accountant, company_days, company_timelines, timeline
 from duetide.sources.tables import read_table
 
@@ -126,13 +126,13 @@ def inactive_spells(spark: SparkSession, source: str) -> DataFrame:
         .otherwise("left_scope")
     )
     return (
-        number_runs(followed, ["company_id"], "day", idle, "spell")
+        run_edges(followed, ["company_id"], "day", idle, "spell")
         .where(idle)
         .groupBy("company_id", "spell")
         .agg(
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
-            F.count("*").alias("snapshots"),
+            (F.max("position") - F.min("position") + 1).alias("snapshots"),
             _state_name(F.min_by("state", "day")).alias("reason"),
             ending.alias("ending"),
         )

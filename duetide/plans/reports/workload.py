@@ -36,8 +36,8 @@ def deadline_calendar(spark: SparkSession, source: str, settings: Settings = DEF
         next_deadline().alias("deadline"),
         backlog().alias("backlog"),
     )
-    by_month = Window.partitionBy("staff_grouping").orderBy("month")
-    after_previous = F.add_months(F.lag("month").over(by_month), 1)
+    group = Window.partitionBy("staff_grouping")
+    after_previous = F.add_months(F.lag("month").over(group.orderBy("month")), 1)
     busy_months = (
         companies.where(is_served(settings) & (F.col("deadline") >= settings.as_of))
         .groupBy("staff_grouping", F.trunc("deadline", "month").alias("month"))
@@ -45,18 +45,18 @@ def deadline_calendar(spark: SparkSession, source: str, settings: Settings = DEF
             *[F.count_if(F.col("plan") == plan).alias(name) for name, plan in DUE_COLUMNS.items()],
             F.sum("backlog").alias("backlog"),
         )
-        .withColumn("due_so_far", F.sum(total(DUE_COLUMNS)).over(by_month))
         .withColumn("quiet_from", F.coalesce(after_previous, F.lit(settings.as_of.replace(day=1))))
     )
     # Each month with filings brings along the empty months before it.
     months = F.sequence("quiet_from", "month", F.expr("INTERVAL 1 MONTH"))
     is_busy = F.col("month_start") == F.col("month")
-    return busy_months.withColumn("month_start", F.explode(months)).select(
+    calendar = busy_months.withColumn("month_start", F.explode(months)).select(
         "staff_grouping",
         "month_start",
         *[F.when(is_busy, F.col(c)).otherwise(0).alias(c) for c in (*DUE_COLUMNS, "backlog")],
-        "due_so_far",
     )
+    so_far = F.sum(total(DUE_COLUMNS)).over(group.orderBy("month_start"))
+    return calendar.withColumn("due_so_far", so_far)
 
 
 def accountant_workload(

@@ -1,5 +1,7 @@
 """Small-file helpers that work on every file system the Spark session can reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -49,9 +51,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a new folder that lasts until the application ends or the returned function is called."""
     system, located = _locate(spark, path)
     if system.exists(located) or not system.mkdirs(located):
         raise FileExistsError(path)
     system.deleteOnExit(located)
+
+    def remove() -> None:
+        system.delete(located, True)
+        system.cancelDeleteOnExit(located)
+
+    return remove

@@ -121,11 +121,13 @@ class DayTable(_ParquetOutput):
     def replace_days(
         self, rows: DataFrame, covers: Callable[[date], bool] = lambda day: False
     ) -> None:
-        """Replace the days that ``rows`` holds, and empty any other day that this run ``covers``."""
+        """Replace the days that ``rows`` holds, and empty any other day that this run ``covers``.
+
+        Each task writes one file for every day it holds, so the caller's partitioning sets the layout.
+        """
         revision = self._next_revision()
         path = f"{self.folder}/{revision}"
-        # Rebalancing gives a small day one file and splits a large day over many tasks.
-        rows.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+        rows.write.partitionBy("day").parquet(path)
         kept = {self._day_of(part): part for part in self._parts()}
         kept = {day: part for day, part in kept.items() if not covers(day)}
         for name in files.list_names(self.spark, path, "day="):

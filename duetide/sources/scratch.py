@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from duetide.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -25,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_SCOPE.get() or _session_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
@@ -40,8 +45,21 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a scratch folder of its own and remove it afterwards, as each micro-batch needs."""
+    folder = scratch_path(spark, "scope")
+    remove = files.create_temporary_folder(spark, folder)
+    token = _SCOPE.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        remove()
+
+
 @cache
-def _own_folder(spark: SparkSession) -> str:
+def _session_folder(spark: SparkSession) -> str:
     folder = f"{shared_folder(spark)}/duetide-{uuid.uuid4().hex}"
     files.create_temporary_folder(spark, folder)
     return folder

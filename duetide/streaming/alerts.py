@@ -78,7 +78,8 @@ def _after(readings: DataFrame, positions: DataFrame) -> DataFrame:
 
 def _continue_alerts(readings: DataFrame, stored: DataFrame) -> DataFrame:
     """The alerts that ``readings`` open or change. An open alert re-enters as their first reading."""
-    stored = materialize(stored.join(readings.select(*_COMPANY).distinct(), _COMPANY, "semi"), "alerts")
+    touched = readings.select(*_COMPANY).distinct()
+    stored = materialize(lookup(stored, touched, _COMPANY, "left_semi"), "alerts")
     still_open = stored.where(F.isnull("closed_at")).select(
         "company_id", F.col("opened_at").alias("loaded_at"), F.col("peak_backlog").alias("backlog")
     )

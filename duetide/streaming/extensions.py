@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetide.functions.terms import is_live_extension
+from duetide.operators.joins import lookup
 from duetide.operators.ranking import latest
 from duetide.plans.loading.change_feed import TERM_KEY, TERM_ORDER, event_versions, stored_versions
 from duetide.sources.outputs import KeyedTable, job_folder
@@ -32,7 +33,7 @@ def stream_extension_state(
         at_stake = rivals.where("is_extension")
         extensions.upsert(winners.where("is_extension"), remove=at_stake)
         holders = at_stake.select("company_id").distinct()
-        held = extensions.read().join(holders, "company_id", "left_semi").groupBy("company_id")
+        held = lookup(extensions.read(), holders, ["company_id"], "left_semi").groupBy("company_id")
         companies.upsert(
             held.agg(F.count("*").alias("live_extensions"), F.max("updated_at").alias("updated_at")),
             remove=holders,

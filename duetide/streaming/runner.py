@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from duetide.sources.scratch import scratch_scope
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 # State grows with the number of companies and events, so it belongs on disk and not on the heap.
@@ -40,15 +42,21 @@ def start(stream: DataFrame, handle: BatchHandler, checkpoint: str, pace: Pace)
 
     After a restart the last batch may be passed again, with the same id and the same rows.
     """
+    spark = stream.sparkSession
+
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    conf = stream.sparkSession.conf
+    writer = stream.writeStream.foreachBatch(handle_in_scope).trigger(**trigger)
+    conf = spark.conf
     unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
     for key in unset:
         conf.set(key, _STATE_DEFAULTS[key])
     try:
         # The query takes a copy of the session's settings as it starts.
-        return writer.start(checkpointLocation=checkpoint)
+        return writer.start(outputMode="update", checkpointLocation=checkpoint)
     finally:
         for key in unset:
             conf.unset(key)

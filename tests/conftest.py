@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from duetide import build_session
+from tests import awkward
 from tests.support import Source
 
 
@@ -44,3 +45,11 @@ def source(tmp_path) -> Source:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def awkward_source(tmp_path_factory) -> str:
+    """Made-up tables full of nulls, repeats, ties and malformed text."""
+    filled = Source(tmp_path_factory.mktemp("awkward"))
+    awkward.fill(filled, seed=1)
+    return filled.path

@@ -1,11 +1,13 @@
 """Build small source tables and compare results."""
 
+import itertools
 import math
 import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from duetide.config import DEFAULTS
+from duetide.sources.outputs import Output
 from duetide.sources.schemas import SCHEMAS
 from duetide.specs import spec_sql
 
@@ -104,14 +107,11 @@ class Source:
             self.add(table, [])
 
     def add(self, table: str, rows: Iterable[dict]) -> None:
-        schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in SCHEMAS[table].items()})
-        rows = list(rows)
-        assert all(row.keys() <= SCHEMAS[table].keys() for row in rows)
         folder = Path(self.path, f"{table}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         self._files += 1
         file = folder / f"part-{self._files:04d}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, schema), file)
+        pq.write_table(_arrow_table(table, rows), file)
         # Streams take files in the order of their modification times.
         os.utime(file, (at().timestamp() + self._files,) * 2)
 
@@ -138,6 +138,31 @@ LIKE_A_CLUSTER = {
 }
 
 
+class Stopped(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stop_at_publication(number: int, *, completed: bool) -> Iterator[None]:
+    """Stop the job just before, or just after, it publishes an output for the ``number``-th time."""
+    publish, calls = Output._publish, itertools.count(1)
+
+    def interrupted(*arguments: object, **facts: object) -> None:
+        is_last = next(calls) == number
+        if completed or not is_last:
+            publish(*arguments, **facts)
+        if is_last:
+            raise Stopped
+
+    with mock.patch.object(Output, "_publish", interrupted):
+        yield
+
+
+def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
+    """Rows of a source table as a DataFrame."""
+    return spark.createDataFrame(_arrow_table(table, rows))
+
+
 def run_sql(source: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -176,6 +201,13 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _arrow_table(table: str, rows: Iterable[dict]) -> pa.Table:
+    rows = list(rows)
+    assert all(row.keys() <= SCHEMAS[table].keys() for row in rows)
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in SCHEMAS[table].items()})
+    return pa.Table.from_pylist(rows, schema)
+
+
 def _sortable(value: object) -> tuple:
     if value is None:
         return (0,)
