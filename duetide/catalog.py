@@ -10,8 +10,8 @@ from duetide.plans.chat import audit, export, model_calls, prompts, replies
 from duetide.plans.identity import clusters, names
 from duetide.plans.loading import change_feed, deliveries, versions, webhooks
 from duetide.plans.portfolio import classify, extract, reconciliation
-from duetide.plans.priority import history, lists, response
-from duetide.plans.quality import completeness, keys
+from duetide.plans.priority import blind_spots, history, lists, response
+from duetide.plans.quality import completeness, keys, repairs
 from duetide.plans.reports import activity, backlog, rebalance, workload
 from duetide.streaming import alerts, extensions, registry, reply_health, snapshots
 
@@ -23,7 +23,8 @@ AREAS: dict[str, tuple[Job, ...]] = {
         lists.priority_list_flagged,
         lists.priority_ranking_full,
         lists.extension_policy_impact,
-        lists.overdue_filings,
+        blind_spots.overdue_filings,
+        blind_spots.missing_extensions,
         response.priority_response,
         history.priority_backfill,
         history.priority_turnover,
@@ -70,6 +71,8 @@ AREAS: dict[str, tuple[Job, ...]] = {
         completeness.hidden_backlog,
         keys.source_key_audit,
         keys.hot_join_keys,
+        repairs.year_end_repairs,
+        repairs.registry_conflicts,
     ),
     "Reports": (
         workload.deadline_calendar,

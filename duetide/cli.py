@@ -86,7 +86,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     if "model" in parameters:
         add("--chat-url", required=True, help="address of a chat-completion service")
         add("--chat-model", default=ChatModel.name)
-        add("--key-variable", default=ChatEndpoint.key_variable, help="executors' variable for the key")
+        add("--key-variable", default=ChatEndpoint.key_variable, help="holds the API key")
     for name, reading in _PLAIN_OPTIONS.items():
         if name in parameters:
             add(f"--{name.replace('_', '-')}", default=parameters[name].default, **reading)

@@ -11,6 +11,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 # Accounts are due six months after the year end; an extension adds two more.
 FILING_MONTHS = 6
 EXTENSION_MONTHS = 2
+DUE_SOON_DAYS = 30
 
 
 def parse_date(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Describe each company as seen from a given day, together with what happened in the weeks after."""
+"""Describe each company as seen from a given day, with what happened in the weeks after."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta

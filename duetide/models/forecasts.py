@@ -1,8 +1,8 @@
 """Four-week forecasts per company: filing, giving notice, and backlog.
 
 A forecast is made on the cut-off, four weeks before ``as_of``, and returned beside what then
-happened. It is trained on earlier origins whose own four weeks were over by the cut-off, so no later
-row can influence it. ``client_outlook`` makes the same forecasts from today, for the weeks to come.
+happened. It is trained on earlier origins whose own four weeks were over by the cut-off, so no
+later row can influence it. ``client_outlook`` makes the same forecasts for the weeks after today.
 """
 
 from collections.abc import Sequence
@@ -34,7 +34,7 @@ def filing_likelihood(spark: SparkSession, source: str, settings: Settings = DEF
 
 
 def churn_risk(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each client's chance of giving notice within four weeks of the cut-off, and whether it did."""
+    """Each client's chance of giving notice within four weeks of the cut-off, and if it did."""
     past, present = _past_and_present(spark, source, _cut_off(settings))
     staying = present.where(~F.col("leaving"))
     return staying.select("company_id", "gave_notice", _notice_chance(past).alias("risk"))
@@ -100,7 +100,7 @@ def _notice_chance(past: DataFrame) -> Column:
 
 
 def _expected_backlog(past: DataFrame) -> Column:
-    """Backlogs build up and are cleared in cycles, so they tend back to the company's usual level."""
+    """Backlogs build up and are cleared in cycles, so they tend back to their usual level."""
     level = F.log1p("backlog")
     recent_levels = ("mean_backlog", "lowest_backlog", "highest_backlog", "first_backlog")
     features = [

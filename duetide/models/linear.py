@@ -44,7 +44,9 @@ def fit_value(training: DataFrame, features: Sequence[Column], target: Column) -
     return F.lit(round(training.agg(F.avg(target)).first()[0] or 0.0, _COEFFICIENT_DIGITS))
 
 
-def _fit(training: DataFrame, features: Sequence[Column], label: Column, family: str) -> Column | None:
+def _fit(
+    training: DataFrame, features: Sequence[Column], label: Column, family: str
+) -> Column | None:
     """The fitted linear score, or None if the label or all features are constant.
 
     Reweighted least squares needs about ten passes over the data, where a gradient method needs a
@@ -56,7 +58,7 @@ def _fit(training: DataFrame, features: Sequence[Column], label: Column, family:
     useful = [feature for feature, keep in zip(features, varies) if keep]
     if not label_varies or not useful:
         return None
-    vectors = training.select(label.alias("label"), array_to_vector(F.array(*useful)).alias("features"))
+    vectors = training.select(label, array_to_vector(F.array(*useful))).toDF("label", "features")
     # A standard normal prior on the coefficients, whose weight fades as the cases grow in number.
     model = GeneralizedLinearRegression(family=family, regParam=1 / cases, tol=1e-4).fit(vectors)
     weights = [round(float(weight), _COEFFICIENT_DIGITS) for weight in model.coefficients]

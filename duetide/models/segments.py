@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetide.config import DEFAULTS, Settings
+from duetide.functions.evaluation import once
 from duetide.functions.measures import INBOXES, STOCKS, amount, total
 from duetide.plans.portfolio.snapshot import companies_on
 from duetide.sources.scratch import materialize
@@ -28,11 +29,11 @@ _CELL_PARTITIONS = 8
 def company_segments(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, segments: int = SEGMENTS
 ) -> DataFrame:
-    """Sort today's companies into segments by k-means, with their distance from the segment's mean."""
+    """Sort today's companies into segments by k-means, with each one's distance from the mean."""
     points = _points(read_table(spark, source, "portfolio"), settings)
     distances = F.array(*[_squared_distance(centre) for centre in _centres(points, segments)])
-    nearest = F.array_position(distances, F.array_min(distances)).cast("int")
-    assigned = points.withColumn("segment", nearest)
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int")
+    assigned = points.withColumn("distances", distances).withColumn("segment", once(nearest))
     means = assigned.groupBy("segment").agg(F.array(*map(F.avg, MEASURES)).alias("mean"))
     from_mean = _squared_distance([F.col("mean")[axis] for axis in range(len(MEASURES))])
     # One row per segment is broadcast.
@@ -60,7 +61,7 @@ def _points(portfolio: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _centres(points: DataFrame, segments: int) -> list[list[float]]:
-    """The best of a few k-means runs. A fixed layout of the cells makes their seeding repeatable."""
+    """The best of a few k-means runs. A fixed layout of the cells makes seeding repeatable."""
     cell = F.array(*[F.round(F.col(measure) / CELL_WIDTH) * CELL_WIDTH for measure in MEASURES])
     cells = (
         points.groupBy(cell.alias("cell"))
@@ -73,7 +74,8 @@ def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     try:
         if cells.count() < 2:
             return [[0.0] * len(MEASURES)]
-        runs = [KMeans(k=segments, seed=seed, weightCol="count", tol=0.01).fit(cells) for seed in SEEDS]
+        k_means = KMeans(k=segments, weightCol="count", tol=CELL_WIDTH / 4)
+        runs = [k_means.setSeed(seed).fit(cells) for seed in SEEDS]
     finally:
         cells.unpersist()
     best = min(runs, key=lambda run: run.summary.trainingCost)

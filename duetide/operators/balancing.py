@@ -78,7 +78,7 @@ def _surpluses(offered: DataFrame) -> DataFrame:
 
 
 def _quotas(surpluses: DataFrame, loads: DataFrame) -> DataFrame:
-    """Lay a team's surpluses end to end and its free capacities beside them: overlaps are quotas."""
+    """Lay a team's surpluses end to end and its capacities beside them: overlaps are quotas."""
     capacities = loads.select(
         "team", F.col("owner").alias("receiver"), (-F.col("excess")).alias("amount")
     )

@@ -1,4 +1,4 @@
-"""Follow links between rows, in a number of passes that grows with the logarithm of their length."""
+"""Follow links between rows however far they lead, in few passes over the data."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -72,7 +72,9 @@ def run_through_slices(
     """
     parts = {name: spec.aggregate(F.expr(spec.expression)) for name, spec in columns.items()}
     earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = [spec.aggregate(F.col(name)).over(earlier).alias(name) for name, spec in columns.items()]
+    carry = [
+        spec.aggregate(F.col(name)).over(earlier).alias(name) for name, spec in columns.items()
+    ]
     carried = (
         sliced.groupBy(*by, SLICE)
         .agg(*[part.alias(name) for name, part in parts.items()])

@@ -1,6 +1,6 @@
 """Find all pairs of texts within a small edit distance, exactly, without comparing all pairs.
 
-Cut a text into ``k + 1`` pieces: ``k`` edits must leave one piece intact and move it by no more than
+Cut a text into ``k + 1`` pieces: ``k`` edits must leave one piece intact and move it by at most
 ``k`` places (Li et al., "Pass-Join", 2011). So only texts that share a piece need comparing.
 
 Company names share their endings, though, and the bucket of such a piece holds a large part of all
@@ -10,9 +10,10 @@ is cut again on what is left of its texts, until every bucket has few texts on o
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duetide.functions.evaluation import once
 from duetide.operators.joins import lookup
 from duetide.sources.scratch import materialize
 
@@ -28,7 +29,7 @@ def near_texts(
     """
     among_themselves = targets is None
     length = F.length("text")
-    # A probe is tried against every target length within reach. Among themselves, the longer probes.
+    # A probe is tried against every target length in reach. Within one set, the longer text probes.
     longest = length if among_themselves else length + max_distance
     sizes = F.sequence(F.greatest(length - max_distance, F.lit(0)), longest)
     probing = probes.toDF("text").select(
@@ -42,21 +43,20 @@ def near_texts(
 
     settled = []
     while not settled or not crowded.isEmpty():
-        shared = materialize(_shared_buckets(_cut(crowded, max_distance), max_distance, crowd), "cut")
+        pieces = _cut(crowded, max_distance)
+        shared = materialize(_shared_buckets(pieces, max_distance, crowd), "buckets")
         settled.append(shared.where(~F.col("crowded")))
         crowded = shared.where("crowded").drop("crowded")
 
     rows = reduce(DataFrame.unionByName, settled)
-    candidates = (
-        rows.where("is_probe")
-        .select("bucket", F.col("text").alias("probe"))
-        .join(rows.where(~F.col("is_probe")).select("bucket", F.col("text").alias("target")), "bucket")
-    )
+    probe_side = rows.where("is_probe").select("bucket", F.col("text").alias("probe"))
+    target_side = rows.where(~F.col("is_probe")).select("bucket", F.col("text").alias("target"))
+    candidates = probe_side.join(target_side, "bucket")
     if among_themselves:
         longer = F.length("probe") > F.length("target")
         candidates = candidates.where(longer | (F.col("probe") > F.col("target")))
     distance = F.levenshtein("probe", "target", max_distance)
-    pairs = candidates.select("probe", "target", distance.alias("distance"))
+    pairs = candidates.select("probe", "target", once(distance).alias("distance"))
     return pairs.where(F.col("distance") > 0).distinct()
 
 
@@ -64,6 +64,8 @@ def _cut(rows: DataFrame, edits: int) -> DataFrame:
     """Move each piece of ``rest`` in turn into the bucket key. ``size`` is the target's length.
 
     A probe offers its text at every shift that the edits before and after the piece can explain.
+    Texts with the same first piece meet in that piece's bucket, or failing that in the bucket of
+    the same last piece, so a bucket matters only to texts that differ in ``head`` and ``tail``.
     """
     cuts = [
         F.struct(F.lit(piece).alias("piece"), F.lit(shift).alias("shift"))
@@ -71,7 +73,13 @@ def _cut(rows: DataFrame, edits: int) -> DataFrame:
         for shift in range(-piece, piece + 1)
     ]
     piece, shift, size, rest = map(F.col, ("piece", "shift", "size", "rest"))
-    start, end = (F.floor(n * size / (edits + 1)).cast("int") + shift for n in (piece, piece + 1))
+
+    def border(number: Column | int) -> Column:
+        return F.floor(size * number / (edits + 1)).cast("int")
+
+    start, end = border(piece) + shift, border(piece + 1) + shift
+    head = F.when(piece > 0, F.left(rest, border(1))).otherwise(F.col("text"))
+    tail = F.when(piece.between(1, edits - 1), F.right(rest, size - border(edits))).otherwise(head)
     explicable = F.abs(F.length(rest) - size - shift) <= edits - piece
     inside = (start >= 0) & (end <= F.length(rest))
     return (
@@ -83,14 +91,16 @@ def _cut(rows: DataFrame, edits: int) -> DataFrame:
             (size - (end - start)).alias("size"),
             F.overlay(rest, F.lit(""), start + 1, end - start).alias("rest"),
             F.xxhash64("bucket", piece, F.substring(rest, start + 1, end - start)).alias("bucket"),
+            F.xxhash64(head).alias("head"),
+            F.xxhash64(tail).alias("tail"),
         )
     )
 
 
 def _shared_buckets(rows: DataFrame, edits: int, crowd: int) -> DataFrame:
-    """The rows of the buckets where a probe meets another text, flagged if they need another cut."""
+    """The rows of the buckets that can hold a new pair, flagged if they need another cut."""
     smaller_side = F.least(F.count_if("is_probe"), F.count_if(~F.col("is_probe")))
-    differ = F.min(F.xxhash64("text")) != F.max(F.xxhash64("text"))
+    differ = (F.min("head") != F.max("head")) & (F.min("tail") != F.max("tail"))
     buckets = (
         rows.groupBy("bucket")
         .agg(F.when(differ, smaller_side).alias("partners"))
@@ -98,4 +108,6 @@ def _shared_buckets(rows: DataFrame, edits: int, crowd: int) -> DataFrame:
     )
     # With no more characters left than edits allowed, there is nothing left to tell texts apart.
     crowded = (F.col("partners") > crowd) & (F.col("size") > edits)
-    return lookup(rows, buckets, ["bucket"], "inner").withColumn("crowded", crowded).drop("partners")
+    shared = lookup(rows.drop("head", "tail"), buckets, ["bucket"], "inner")
+    # In repetitive text several shifts give the same row, which would multiply with every cut.
+    return shared.withColumn("crowded", crowded).drop("partners").distinct()

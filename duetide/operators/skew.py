@@ -30,8 +30,8 @@ def reduce_in_one_shuffle(
 
     ``reduce`` keeps one row of each group, and its groups lie within a ``key`` and a partition.
     Reducing and then repartitioning would shuffle everything twice; repartitioning first would send
-    all raw rows of a hot key to one task. So only the rows of hot keys are reduced beforehand. Which
-    keys are taken for hot affects the route of their rows, never the result.
+    all raw rows of a hot key to one task. So only the rows of hot keys are reduced beforehand.
+    Which keys are taken for hot affects the route of their rows, never the result.
     """
     hot = hot_keys(rows, key, hot_rows)
     if hot:

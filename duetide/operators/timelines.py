@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def run_edges(rows: DataFrame, by: Sequence[str], order: str, state: Column, name: str) -> DataFrame:
+def run_edges(
+    rows: DataFrame, by: Sequence[str], order: str, state: Column, name: str
+) -> DataFrame:
     """The first and last row of each run of equal ``state``, which is all that describes a run.
 
-    ``name`` numbers a key's runs and ``position`` its rows, both from 1. The state must not be null;
-    fields of a struct may be, and then equal each other.
+    ``name`` numbers a key's runs and ``position`` its rows, both from 1. The state must not be
+    null; fields of a struct may be, and then equal each other.
     """
     timeline = Window.partitionBy(*by).orderBy(order)
     marked = rows.withColumn("_state", state).withColumns(

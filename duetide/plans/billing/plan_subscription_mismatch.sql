@@ -1,5 +1,7 @@
 WITH companies AS (SELECT company_id, tier FROM $company_days WHERE is_today),
-booked AS (SELECT company_id, lower(trim(unnest(string_split(tier, ',')), ' ')) AS service FROM companies),
+booked AS (
+    SELECT company_id, lower(trim(unnest(string_split(tier, ',')), ' ')) AS service FROM companies
+),
 subscribed AS (
     SELECT company_id, lower(trim(internalname, ' ')) AS service
     FROM $flagged_terms

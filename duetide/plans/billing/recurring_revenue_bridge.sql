@@ -14,7 +14,8 @@ grid AS (
 changes AS (
     SELECT
         entity_code, month_start, coalesce(fee, 0) AS new,
-        lag(coalesce(fee, 0)) OVER (PARTITION BY company_id, entity_code ORDER BY month_start) AS old
+        lag(coalesce(fee, 0)) OVER (PARTITION BY company_id, entity_code ORDER BY month_start)
+            AS old
     FROM grid
     LEFT JOIN fees USING (company_id, entity_code, month_start)
 )

@@ -14,7 +14,7 @@ FEE_MOVEMENTS = ("gained", "lost", "expansion", "contraction")
 
 
 def revenue_at_risk(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Today's fees by entity, plan and core-client flag, and the part paid by inactive companies."""
+    """Today's fees by entity, plan and core-client flag, and the part from inactive companies."""
     companies = companies_on(
         read_table(spark, source, "portfolio"),
         settings.as_of,
@@ -47,7 +47,7 @@ def revenue_at_risk(spark: SparkSession, source: str, settings: Settings = DEFAU
 
 
 def recurring_revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
-    """Explain each entity's monthly change in recurring fees by new, lost, grown and shrunk clients."""
+    """Explain each entity's monthly change in fees by new, lost, grown and shrunk clients."""
     portfolio = read_table(spark, source, "portfolio")
     fees = (
         company_timelines(portfolio, "entity_code", amount("invoice_amount_re").alias("fee"))

@@ -3,7 +3,8 @@ WITH companies AS (
         entity_code, plan, active,
         EXISTS (
             FROM registry r
-            WHERE r.companyid = d.company_id AND r.entitycode = d.entity_code AND is_core_client = 'Yes'
+            WHERE r.companyid = d.company_id AND r.entitycode = d.entity_code
+                AND is_core_client = 'Yes'
         ) AS core_client,
         coalesce(nullif(COLUMNS('invoice_amount_.*'), 'NaN'::DOUBLE), 0)
     FROM $company_days d

@@ -25,7 +25,8 @@ assigned AS (
 )
 SELECT
     company_id, type, covered_from, max(last_date) AS covered_to, count(*) AS terms,
-    covered_from - 1 - lag(max(last_date)) OVER (PARTITION BY company_id, type ORDER BY covered_from)
-        AS lapse_days
+    covered_from - 1 - lag(max(last_date)) OVER (
+        PARTITION BY company_id, type ORDER BY covered_from
+    ) AS lapse_days
 FROM assigned
 GROUP BY company_id, type, covered_from

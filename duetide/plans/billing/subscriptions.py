@@ -94,7 +94,7 @@ def subscription_coverage(
 
 
 def subscription_renewal_chains(spark: SparkSession, source: str) -> DataFrame:
-    """Trace every term back through its renewals to the first one, for tenure and lifetime value."""
+    """Trace every term back through its renewals to the first, for tenure and lifetime value."""
     # The wide type leaves room for walks that circle a loop many times before they are given up.
     links = _terms(spark, source).select(
         F.col("subscription_id").alias("node"),

@@ -60,7 +60,7 @@ def resolve_names(entries: DataFrame, portfolio: DataFrame, entity: str) -> Data
 def reply_name_resolution(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Link the names in replies to company ids, and expose ambiguous, misplaced and made-up ones."""
+    """Link the names in replies to company ids, exposing ambiguous, misplaced and made-up ones."""
     entries = reply_entries(spark, source).select("reply_id", "entry_no", "company_name", *_LIST)
     portfolio = read_table(spark, source, "portfolio")
     return resolve_names(entries, portfolio, settings.entity).drop(*_LIST)

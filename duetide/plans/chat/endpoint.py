@@ -43,6 +43,6 @@ class ChatEndpoint:
 
 
 def _may_pass(error: OSError) -> bool:
-    if not isinstance(error, HTTPError):
+    if not isinstance(error, HTTPError) or error.code == HTTPStatus.TOO_MANY_REQUESTS:
         return True
-    return error.code == HTTPStatus.TOO_MANY_REQUESTS or error.code >= HTTPStatus.INTERNAL_SERVER_ERROR
+    return error.code >= HTTPStatus.INTERNAL_SERVER_ERROR

@@ -32,7 +32,7 @@ class ChatModel:
     """Which model to ask, and how hard to press its service.
 
     Attributes:
-        send: Takes a chat-completion request and returns the reply's text, as ``ChatEndpoint`` does.
+        send: Takes a chat-completion request and returns the reply's text; see ``ChatEndpoint``.
         tasks: Spark tasks that send requests.
         requests_per_task: Requests that each task keeps in flight.
         requests_per_wave: About this many replies are stored together, which bounds how many a
@@ -58,7 +58,9 @@ def request_replies(prompts: DataFrame, model: ChatModel, folder: str) -> DataFr
     reads them. A later run on that folder sends only the prompts that have no reply yet.
     """
     table = KeyedTable(prompts.sparkSession, folder, ["request_id"])
-    asked = prompts.withColumns({"model": F.lit(model.name), "temperature": F.lit(model.temperature)})
+    asked = prompts.withColumns(
+        {"model": F.lit(model.name), "temperature": F.lit(model.temperature)}
+    )
     request_id = F.sha2(F.concat_ws("\n", "model", "temperature", "prompt"), 256)
     requests = materialize(asked.withColumn("request_id", request_id), "requests")
     pending = requests.select("request_id", "prompt")
@@ -143,7 +145,10 @@ def _send_all(requests: DataFrame, model: ChatModel) -> DataFrame:
     options = {"model": model.name, "temperature": model.temperature}
 
     def ask(request_id: str, prompt: str) -> tuple:
-        messages = [{"role": "system", "content": SYSTEM_MESSAGE}, {"role": "user", "content": prompt}]
+        messages = [
+            {"role": "system", "content": SYSTEM_MESSAGE},
+            {"role": "user", "content": prompt},
+        ]
         started = datetime.now(timezone.utc)
         try:
             reply, error = send({**options, "messages": messages}), None

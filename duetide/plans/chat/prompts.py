@@ -1,7 +1,6 @@
 """Fill the stored prompt template with each staff group's CSV, in batches a model can take."""
 
 import json
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from string import Formatter
@@ -55,14 +54,17 @@ class PromptConfig:
 
     def fill(self, today: date, csv_data: Column) -> Column:
         """The prompt. Pieces are concatenated, so braces in inserted text are never expanded."""
-        values: Mapping[str | None, Column] = {
-            None: F.lit(""),
+        values = {
             "today_date": F.lit(today.isoformat()),
             "json_format": F.lit(self.json_format),
             "csv_data": csv_data,
         }
-        pieces = Formatter().parse(self.template)
-        return F.concat(*[part for text, slot, *_ in pieces for part in (F.lit(text), values[slot])])
+        pieces = []
+        for text, slot, *_ in Formatter().parse(self.template):
+            pieces.append(F.lit(text))
+            if slot:
+                pieces.append(values[slot])
+        return F.concat(*pieces)
 
 
 def load_prompt_config(spark: SparkSession, source: str, name: str) -> PromptConfig:
@@ -76,7 +78,7 @@ def load_prompt_config(spark: SparkSession, source: str, name: str) -> PromptCon
 def build_prompts(
     prepared: DataFrame, config: PromptConfig, today: date, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """One prompt per staff group and batch of records. No task gathers more than one batch's text."""
+    """One prompt per staff group and batch of records. Only a batch is ever gathered in a row."""
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     fields = csv_fields(prepared)

@@ -22,12 +22,15 @@ def parse_replies(replies: DataFrame) -> DataFrame:
       value, and ``invalid`` for everything else.
     * ``elements``: that array with the entry members of each object, and null for other elements.
     """
-    parsed = with_json(replies.withColumn("cleaned", unfence(F.col("reply"))), "cleaned", "document")
+    cleaned = replies.withColumn("cleaned", unfence(F.col("reply")))
+    parsed = with_json(cleaned, "cleaned", "document")
     elements = F.try_variant_get(
         "document", f"$.{LIST_MEMBER}", f"array<{object_type(ENTRY_MEMBERS)}>"
     )
     outcome = (
-        F.when(F.isnull("document"), "invalid").when(F.isnull("elements"), "other").otherwise("list")
+        F.when(F.isnull("document"), "invalid")
+        .when(F.isnull("elements"), "other")
+        .otherwise("list")
     )
     return parsed.withColumn("elements", elements).withColumn("outcome", outcome).drop("document")
 
@@ -62,7 +65,8 @@ def reply_documents(spark: SparkSession, source: str, output: str | None = None)
             F.when(is_invalid, F.col("reply")).alias("reply"),
         )
     )
-    Table(spark, f"{folder}/invalid").replace(documents.where(is_invalid).select(*identity, "reply"))
+    invalid = documents.where(is_invalid).select(*identity, "reply")
+    Table(spark, f"{folder}/invalid").replace(invalid)
     return documents.drop("reply")
 
 
@@ -106,7 +110,7 @@ def run_responses(replies: DataFrame, settings: Settings) -> DataFrame:
 def reply_run_responses(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Assemble each run's response from its replies and write them as JSON Lines, a run per line."""
+    """Assemble each run's response from its replies, and write it as one line of JSON."""
     runs = materialize(run_responses(read_table(spark, source, "replies"), settings), "runs")
     document = F.format_string(
         '{"run_id":%d,"day":"%s","response":%s}', "run_id", F.col("day").cast("string"), "response"

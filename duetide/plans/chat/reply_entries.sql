@@ -4,7 +4,10 @@ WITH elements AS (
 ),
 entries AS (
     SELECT *, [
-        if(regexp_matches(json_extract(element, m), '\A("|-?\d+\z)'), json_extract_string(element, m), NULL)
+        CASE
+            WHEN regexp_matches(json_extract(element, m), '\A("|-?\d+\z)')
+                THEN json_extract_string(element, m)
+        END
         FOR m IN ['company_name', 'priority', 'priority_reason']
     ] AS members
     FROM elements

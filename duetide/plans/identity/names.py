@@ -37,9 +37,8 @@ def reply_name_repair(spark: SparkSession, source: str) -> DataFrame:
     unknown = unknown.where(F.length("target") >= MIN_KEY_LENGTH)
     near = near_texts(unknown, known.select("target"), MAX_EDITS)
     nearest = first_row(near, ["probe"], ["distance", "target"])
-    return lookup(nearest, known, ["target"]).select(
-        F.col("probe").alias("name_key"), F.col("target").alias("matched_key"), "distance", "company_id"
-    )
+    matched = lookup(nearest, known, ["target"])
+    return matched.withColumnsRenamed({"probe": "name_key", "target": "matched_key"})
 
 
 def similar_company_names(
@@ -47,8 +46,8 @@ def similar_company_names(
 ) -> DataFrame:
     """Pairs of today's companies with equal or nearly equal names, which a list would confuse.
 
-    The search runs over distinct names. Companies are paired only to spell out the result, in blocks,
-    so that the pairs of a much-used name are written by many tasks.
+    The search runs over distinct names. Companies are paired only to spell out the result, in
+    blocks, so that the pairs of a much-used name are written by many tasks.
     """
     companies, names = _names_today(spark, source, settings)
     blocks = F.ceil(F.col("companies") / BLOCK_SIZE)
@@ -70,13 +69,15 @@ def similar_company_names(
 def confusable_names(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The names behind ``similar_company_names``, with how many companies bear each.
 
-    A name that many companies share is a single row here, so this is the report for large portfolios.
+    A name that many companies share is a single row here, which suits large portfolios better.
     """
     _, names = _names_today(spark, source, settings)
     return _confusable(names).withColumnsRenamed({"key_a": "name_key_a", "key_b": "name_key_b"})
 
 
-def _names_today(spark: SparkSession, source: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
+def _names_today(
+    spark: SparkSession, source: str, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
     """Today's companies with their name ``key``, and the number of ``companies`` for each key."""
     portfolio = read_table(spark, source, "portfolio")
     keyed = companies_on(portfolio, settings.as_of, name_key("companyname").alias("key"))

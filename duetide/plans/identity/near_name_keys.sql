@@ -14,7 +14,8 @@ pairs AS (
     JOIN names y ON x.name_key <= y.name_key AND abs(length(x.name_key) - length(y.name_key)) <= 2
 )
 SELECT *, levenshtein(
-    translate(a, wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), translate(b, wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+    translate(a, wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
+    translate(b, wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
 )::INT AS distance
 FROM pairs
 WHERE distance <= 2

@@ -16,7 +16,8 @@ pairs AS (
 SELECT
     a AS name_key, b AS matched_key,
     levenshtein(
-        translate(a, wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), translate(b, wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+        translate(a, wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
+        translate(b, wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
     )::INT AS distance,
     company_id
 FROM pairs

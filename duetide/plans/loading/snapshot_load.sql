@@ -1,5 +1,7 @@
 WITH raw AS (
-    SELECT day, count(*) AS raw_rows, count(DISTINCT portfolio) AS versions FROM portfolio GROUP BY day
+    SELECT day, count(*) AS raw_rows, count(DISTINCT portfolio) AS versions
+    FROM portfolio
+    GROUP BY day
 )
 SELECT
     day, raw_rows, raw_rows - versions AS copies, versions - count(*) AS superseded,

@@ -89,7 +89,8 @@ def _revise(versions: KeyedTable, days: DataFrame, arrived: DataFrame) -> None:
     A version that was last seen before the delivery's first day stands in for all its days with its
     two ends. A delivery of only new days thus reads none of the old ones.
     """
-    touched = materialize(arrived.groupBy("company_id").agg(F.min("day").alias("changed")), "touched")
+    first_days = arrived.groupBy("company_id").agg(F.min("day").alias("changed"))
+    touched = materialize(first_days, "touched")
     stored = materialize(versions.read().join(touched, "company_id"), "versions")
     reopened = F.col("last_seen") >= F.col("changed")
     starts = touched.select("changed").union(stored.where(reopened).select("valid_from"))

@@ -44,11 +44,12 @@ WITH scoped AS (
                 THEN {'bank_data': [transactiondate, max_statement], 'old_stock': xero_stock_m_3mos}
         END AS ledger,
         CASE
-            WHEN regexp_full_match(next_fye_to_file, '\d{4}-\d\d-\d\d') AND next_fye_to_file > '0001'
-                THEN try_cast(next_fye_to_file AS DATE)
+            WHEN regexp_full_match(next_fye_to_file, '\d{4}-\d\d-\d\d')
+                AND next_fye_to_file > '0001' THEN try_cast(next_fye_to_file AS DATE)
         END AS year_end,
-        coalesce(list_sum([sb_stock_l_3mos, sb_stock_m_3mos, xero_stock_l_3mos, xero_stock_m_3mos]), 0)
-            ::BIGINT AS backlog,
+        coalesce(
+            list_sum([sb_stock_l_3mos, sb_stock_m_3mos, xero_stock_l_3mos, xero_stock_m_3mos]), 0
+        )::BIGINT AS backlog,
         nullif(regexp_replace(lower(companyname), '[^\p{L}\p{Nd}]', '', 'g'), '') AS name_key
     FROM portfolio
 ),

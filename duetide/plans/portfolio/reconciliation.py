@@ -4,7 +4,7 @@ Every raw row is evidence, also one that was corrected later or belongs to anoth
 same number.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetide.functions.dates import days_between
@@ -34,15 +34,15 @@ def last_reconciliation_day(spark: SparkSession, source: str) -> DataFrame:
 def reconciliation_as_of(spark: SparkSession, source: str) -> DataFrame:
     """The last reconciliation known for each company on each day, never looking ahead.
 
-    A placeholder number is shared by a large part of all companies, so the running maximum is taken
-    over one row per number and day and then joined back.
+    A placeholder number is shared by a large part of all companies, which rules out a window over
+    the number. Each row looks up the number's reconciliation days, a set that the calendar bounds.
     """
     portfolio = read_table(spark, source, "portfolio")
-    so_far = Window.partitionBy("uen").orderBy("day")
-    known = (
-        portfolio.groupBy("uen", "day")
-        .agg(last_reconciled_day().alias("last_recon_day"))
-        .withColumn("last_recon_day", F.max("last_recon_day").over(so_far))
+    known = portfolio.where(reconciled()).groupBy("uen").agg(F.collect_set("day").alias("days"))
+    by_then = F.filter("days", lambda reconciled_on: reconciled_on <= F.col("day"))
+    return (
+        lookup(company_days(portfolio, "uen"), known, ["uen"])
+        .withColumn("last_recon_day", F.array_max(by_then))
+        .withColumn("days_since", days_between("last_recon_day", "day"))
+        .drop("days")
     )
-    days = lookup(company_days(portfolio, "uen"), known, ["uen", "day"])
-    return days.withColumn("days_since", days_between("last_recon_day", "day"))

@@ -43,7 +43,7 @@ def company_days(portfolio: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def company_timelines(portfolio: DataFrame, *columns: Column | str) -> DataFrame:
-    """The rows of ``company_days`` partitioned by company, so that ``timeline`` needs no shuffle."""
+    """The rows of ``company_days`` partitioned by company, so ``timeline`` needs no shuffle."""
     narrow = portfolio.select(company_id(), "day", "loaded_at", *columns)
     days = reduce_in_one_shuffle(narrow, "company_id", ["company_id"], _loaded_last)
     return days.drop("loaded_at")

@@ -67,7 +67,7 @@ def priority_backfill(
 
 
 def priority_turnover(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """What changed in each to-do list since the day before, and how long each company has waited."""
+    """What changed in each to-do list since the day before, and how long companies have waited."""
     entry = ["staff_grouping", "company_id"]
     by_day = Window.partitionBy(*entry).orderBy("day")
     continues = F.lag("day").over(by_day).eqNullSafe(F.date_sub("day", 1))

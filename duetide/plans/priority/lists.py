@@ -14,18 +14,12 @@ from pyspark.sql import functions as F
 from duetide.config import DEFAULTS, EXTENSION_POLICIES, Settings
 from duetide.functions import labels
 from duetide.functions.dates import days_between, next_deadline
-from duetide.functions.measures import backlog, reported_backlog
+from duetide.functions.measures import reported_backlog
 from duetide.operators.cleaning import MISSING_TEXT
 from duetide.operators.ranking import first_row, number_rows, top_rows
 from duetide.operators.running import ROW_NUMBER, into_slices, run_through_slices
 from duetide.plans.portfolio.extract import with_extension
-from duetide.plans.portfolio.snapshot import (
-    accountant,
-    companies_on,
-    company_id,
-    is_served,
-    served_today,
-)
+from duetide.plans.portfolio.snapshot import company_id, served_today
 from duetide.sources.tables import read_table
 
 # Lower is more urgent. A company on both plans has a monthly one.
@@ -86,9 +80,9 @@ def top_companies(filings: DataFrame, by: Sequence[str], length: int) -> DataFra
 def contenders(filings: DataFrame, length: int) -> DataFrame:
     """Drop, without a shuffle, most rows that cannot make their day's and group's list.
 
-    Companies are dealt into heats. The winners of ``length`` heats are that many different companies,
-    so a row that is less urgent than all of them has no place on the list. The broadcast holds one
-    such bar for each calendar day and configured staff group.
+    Companies are dealt into heats. The winners of ``length`` heats are that many different
+    companies, so a row that is less urgent than all of them has no place on the list. The broadcast
+    holds one such bar for each calendar day and configured staff group.
     """
     by = ["day", *GROUP]
     heat = F.pmod(F.xxhash64("company_id"), 4 * length).alias("heat")
@@ -153,9 +147,8 @@ def extension_policy_impact(
 ) -> DataFrame:
     """Who enters or leaves the to-do lists if only real extension holders get the extra months."""
     facts = ranking_facts(served_today(read_table(spark, source, "portfolio"), settings))
-    under_each_policy = with_extension(facts, read_table(spark, source, "subscriptions")).withColumn(
-        "policy", F.explode(F.lit(list(EXTENSION_POLICIES)))
-    )
+    flagged = with_extension(facts, read_table(spark, source, "subscriptions"))
+    under_each_policy = flagged.withColumn("policy", F.explode(F.lit(list(EXTENSION_POLICIES))))
     extended = (F.col("policy") == "always") | F.col("has_extension")
     ranking = ["policy", *GROUP]
     companies = _best_rows(_keep_open(under_each_policy, next_deadline(extended)), ranking)
@@ -181,38 +174,8 @@ def extension_policy_impact(
     )
 
 
-def overdue_filings(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The companies that the ranking drops because their deadline has passed or cannot be read."""
-    companies = companies_on(
-        read_table(spark, source, "portfolio"),
-        settings.as_of,
-        "entity_code",
-        "staff_grouping",
-        accountant(),
-        F.isnull("next_fye_to_file").alias("no_year_end"),
-        next_deadline().alias("deadline"),
-        backlog().alias("backlog"),
-    )
-    problem = (
-        F.when(F.col("no_year_end"), "missing")
-        .when(F.isnull("deadline"), "unreadable")
-        .when(F.col("deadline") < settings.as_of, "overdue")
-    )
-    dropped = companies.where(is_served(settings) & problem.isNotNull()).select(
-        "company_id",
-        "staff_grouping",
-        "accountant",
-        problem.alias("problem"),
-        "deadline",
-        days_between("deadline", F.lit(settings.as_of)).alias("days_overdue"),
-        "backlog",
-    )
-    queue = [F.desc_nulls_last("days_overdue"), F.desc("backlog"), "company_id"]
-    return number_rows(dropped, GROUP, queue, "queue_no")
-
-
 def _urgency_score() -> Column:
-    """Deadline, plan and backlog packed into one number that never falls along ``urgency_order``."""
+    """Deadline, plan and backlog as one number that never falls along ``urgency_order``."""
     deadline, plan_urgency = urgency_order()[:2]
     backlog_limit = 2**32
     backlog_part = F.greatest(F.least("total_unreconciled", F.lit(backlog_limit - 1)), F.lit(0))

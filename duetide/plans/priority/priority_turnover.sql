@@ -1,7 +1,8 @@
 WITH listed AS (
     SELECT
         *,
-        day - (row_number() OVER (PARTITION BY staff_grouping, company_id ORDER BY day))::INT AS stay
+        day - (row_number() OVER (PARTITION BY staff_grouping, company_id ORDER BY day))::INT
+            AS stay
     FROM $priority_backfill
 ),
 today AS (

@@ -27,8 +27,8 @@ def render_response(lists: DataFrame, settings: Settings) -> str:
     entry = F.struct(*[F.col(member).cast("string").alias(member) for member in ENTRY_MEMBERS])
     in_order = F.sort_array(F.collect_list(F.struct("priority", entry.alias("entry"))))["entry"]
     group_no = F.array_position(F.lit(list(settings.staff_groups)), F.col("staff_grouping"))
-    frames = lists.groupBy("staff_grouping").agg(F.struct(in_order.alias(LIST_MEMBER)).alias("list"))
-    member = F.struct(translate(F.col("staff_grouping"), settings.frames), "list")
+    frames = lists.groupBy("staff_grouping").agg(in_order.alias(LIST_MEMBER))
+    member = F.struct(translate(F.col("staff_grouping"), settings.frames), F.struct(LIST_MEMBER))
     members = F.sort_array(F.collect_list(F.struct(group_no, member.alias("member"))))["member"]
     return frames.agg(F.to_json(F.map_from_entries(members))).first()[0]
 

@@ -28,9 +28,9 @@ def source_key_audit(spark: SparkSession, source: str, settings: Settings = DEFA
     today = read_table(spark, source, "portfolio").where(F.col("day") == settings.as_of)
     yes = F.lit(True)
     marks = [
-        today.select(company_id(), F.col("entity_code").alias("entity"), yes.alias("snapshot_rows")),
+        today.select(company_id(), "entity_code", yes.alias("snapshot_rows")),
         read_table(spark, source, "registry").select(
-            company_id(), F.col("entitycode").alias("entity"), yes.alias("registry_rows")
+            company_id(), F.col("entitycode").alias("entity_code"), yes.alias("registry_rows")
         ),
         read_table(spark, source, "subscriptions").select(
             F.col("company").alias("company_id"),
@@ -49,7 +49,7 @@ def source_key_audit(spark: SparkSession, source: str, settings: Settings = DEFA
     )
     return (
         reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marks)
-        .groupBy("company_id", "entity")
+        .groupBy("company_id", "entity_code")
         .agg(*[F.count_if(count).alias(count) for count in counts])
         .groupBy("company_id")
         .agg(*[F.sum(count).alias(count) for count in counts], joined_rows.alias("joined_rows"))

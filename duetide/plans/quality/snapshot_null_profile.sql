@@ -8,7 +8,8 @@ WITH cells AS (
 )
 SELECT
     day, column_name, count(*) AS row_count,
-    count(*) FILTER (cell.text IS NULL OR cell.kind = 'DOUBLE' AND cell.text LIKE '%nan') AS null_count,
+    count(*) FILTER (cell.text IS NULL OR cell.kind = 'DOUBLE' AND cell.text LIKE '%nan')
+        AS null_count,
     count(*) FILTER (regexp_full_match(cell.text, ' *')) AS blank_count,
     count(*) FILTER (cell.kind IN ('BIGINT', 'DOUBLE') AND try_cast(cell.text AS DOUBLE) = 0)
         AS zero_count,

@@ -90,7 +90,8 @@ def activity_outlook(
 
     def chance(start: int, end: int) -> Column:
         taken = count("steps", (state == start) & (F.col("next_state") == end))
-        return F.coalesce(F.try_divide(taken, count("steps", state == start)), F.lit(int(start == end)))
+        observed = F.try_divide(taken, count("steps", state == start))
+        return F.coalesce(observed, F.lit(float(start == end)))
 
     def next_day(spread: Column, _: Column) -> Column:
         arrivals = [[spread[i] * F.col("chances")[i][j] for i in _STATES] for j in _STATES]
@@ -100,7 +101,8 @@ def activity_outlook(
         F.array(*[count("today", state == i) for i in _STATES]).alias("now"),
         F.array(*[F.array(*[chance(i, j) for j in _STATES]) for i in _STATES]).alias("chances"),
     )
-    expected = F.aggregate(F.array_repeat(F.lit(0), days), F.col("now").cast("array<double>"), next_day)
+    today = F.col("now").cast("array<double>")
+    expected = F.aggregate(F.array_repeat(F.lit(0), days), today, next_day)
     return (
         chains.where(F.array_max("now") > 0)
         .select("accountant", "now", F.posexplode(expected).alias("state", "companies_expected"))
@@ -181,7 +183,7 @@ def _is_active_state(state: Column) -> Column:
 
 
 def _steps(portfolio: DataFrame, *columns: Column) -> DataFrame:
-    """Company days with their ``state`` and that of the next calendar day, null if it is missing."""
+    """Company days with their ``state`` and that of the next calendar day, if there is one."""
     follows = F.lead("day").over(timeline()) == F.date_add("day", 1)
     days = company_timelines(portfolio, _state(), *columns)
     return days.withColumn("next_state", F.when(follows, F.lead("state").over(timeline())))

@@ -9,5 +9,7 @@ totals AS (
     FROM cells
     GROUP BY day, ptf_lead_name, measure
 )
-SELECT *, waiting / nullif(sum(waiting) OVER (PARTITION BY day, ptf_lead_name, family), 0) AS family_share
+SELECT
+    *,
+    waiting / nullif(sum(waiting) OVER (PARTITION BY day, ptf_lead_name, family), 0) AS family_share
 FROM totals

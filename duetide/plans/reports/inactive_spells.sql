@@ -1,5 +1,7 @@
 WITH days AS (
-    SELECT company_id, day, active, breakdown, company_accounting_status = 'Inscope' AND NOT active AS idle
+    SELECT
+        company_id, day, active, breakdown,
+        company_accounting_status = 'Inscope' AND NOT active AS idle
     FROM $company_days
 )
 -- Idle days belong to one spell if the same day that is not idle follows them.

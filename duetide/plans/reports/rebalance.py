@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetide.config import DEFAULTS, Settings
-from duetide.functions.dates import next_deadline
+from duetide.functions.dates import DUE_SOON_DAYS, next_deadline
 from duetide.functions.measures import backlog
 from duetide.functions.text import name_key
 from duetide.operators.balancing import level_loads
 from duetide.operators.joins import lookup
 from duetide.operators.ranking import first_row
 from duetide.plans.portfolio.snapshot import accountant, companies_on, is_served
-from duetide.plans.reports.workload import DUE_SOON_DAYS
 from duetide.sources.scratch import materialize
 from duetide.sources.tables import read_table
 
@@ -28,8 +27,8 @@ def workload_rebalance(
     """Propose few handovers between a group's accountants that even out urgent filings and backlog.
 
     Urgent filings, those overdue or due soon, are evened out first. Backlog follows, by moving only
-    companies that are not urgent, so no company moves twice. Spellings of a name that differ in case
-    or spacing are one accountant; companies without an accountant are left alone.
+    companies that are not urgent, so no company moves twice. Spellings of a name that differ in
+    case or spacing are one accountant; companies without an accountant are left alone.
     """
     today = companies_on(
         read_table(spark, source, "portfolio"),
@@ -41,11 +40,10 @@ def workload_rebalance(
         F.greatest(backlog(), F.lit(0)).alias("backlog"),
     )
     is_urgent = F.datediff("deadline", F.lit(settings.as_of)) <= DUE_SOON_DAYS
-    companies = materialize(
-        today.withColumns({"owner": name_key("accountant"), "urgent": is_urgent.eqNullSafe(True)})
-        .where(is_served(settings) & F.isnotnull("owner")),
-        "companies",
+    served = today.where(is_served(settings)).withColumns(
+        {"owner": name_key("accountant"), "urgent": is_urgent.eqNullSafe(True)}
     )
+    companies = materialize(served, "companies").where(F.isnotnull("owner"))
     urgent = F.col("urgent")
     urgent_moves = materialize(level_loads(_items(companies, urgent.cast("int"), urgent)), "moves")
     after_urgent = companies.join(urgent_moves, F.col("company_id") == F.col("item"), "left")

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from duetide.config import DEFAULTS, Settings
 from duetide.functions import labels
-from duetide.functions.dates import next_deadline
+from duetide.functions.dates import DUE_SOON_DAYS, next_deadline
 from duetide.functions.measures import AGE_BUCKETS, INBOXES, backlog, or_zero, total
 from duetide.plans.portfolio.reconciliation import reconciled
 from duetide.plans.portfolio.snapshot import accountant, companies_on, company_days, is_served
 from duetide.sources.outputs import KeyedTable, job_folder
 from duetide.sources.tables import read_table
 
-DUE_SOON_DAYS = 30
 DUE_COLUMNS = {
     "monthly_due": labels.MONTHLY,
     "yearly_due": labels.YEARLY,
@@ -132,20 +131,19 @@ def daily_reach_summaries(portfolio: DataFrame) -> DataFrame:
 
 def reach_by_period(summaries: DataFrame) -> DataFrame:
     """Distinct companies per day, week and month, from the daily summaries alone."""
-    periods = summaries.withColumns(
-        {"week": F.trunc("day", "week"), "month": F.trunc("day", "month")}
-    ).unpivot(
-        ["staff_grouping", "served", "reconciled"], ["day", "week", "month"], "grain", "period_start"
+    sketches, longer = ("served", "reconciled"), ("week", "month")
+    periods = summaries.withColumns({grain: F.trunc("day", grain) for grain in longer}).unpivot(
+        ["staff_grouping", *sketches], ["day", *longer], "grain", "period_start"
     )
     return periods.groupBy("grain", "period_start", "staff_grouping").agg(
-        *[F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in ("served", "reconciled")]
+        *[F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in sketches]
     )
 
 
 def approx_distinct_companies(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Estimate how many companies each staff group served and reconciled per day, week and month."""
+    """Estimate the companies each staff group served and reconciled per day, week and month."""
     folder = job_folder(spark, output, "approx_distinct_companies")
     summaries = KeyedTable(spark, folder, ["day", "staff_grouping"])
     summaries.upsert(daily_reach_summaries(read_table(spark, source, "portfolio")))

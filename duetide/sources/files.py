@@ -52,7 +52,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
-    """Create a new folder that lasts until the application ends or the returned function is called."""
+    """Create a new folder and return the way to remove it. It goes at the latest on exit."""
     system, located = _locate(spark, path)
     if system.exists(located) or not system.mkdirs(located):
         raise FileExistsError(path)

@@ -123,7 +123,7 @@ class DayTable(_ParquetOutput):
     ) -> None:
         """Replace the days that ``rows`` holds, and empty any other day that this run ``covers``.
 
-        Each task writes one file for every day it holds, so the caller's partitioning sets the layout.
+        A task writes one file for every day it holds, so the caller's partitioning sets the layout.
         """
         revision = self._next_revision()
         path = f"{self.folder}/{revision}"

@@ -29,8 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_SCOPE.get() or _session_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder, kept until the scope or else the application ends."""
+    parent = _SCOPE.get() or _session_folder(spark, shared_folder(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
@@ -47,7 +48,7 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give the block a scratch folder of its own and remove it afterwards, as each micro-batch needs."""
+    """Give the block, such as a micro-batch, a scratch folder of its own and remove it after."""
     folder = scratch_path(spark, "scope")
     remove = files.create_temporary_folder(spark, folder)
     token = _SCOPE.set(folder)
@@ -59,7 +60,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @cache
-def _session_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark)}/duetide-{uuid.uuid4().hex}"
+def _session_folder(spark: SparkSession, shared: str) -> str:
+    folder = f"{shared}/duetide-{uuid.uuid4().hex}"
     files.create_temporary_folder(spark, folder)
     return folder

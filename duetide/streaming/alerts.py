@@ -43,7 +43,8 @@ def find_alerts(readings: DataFrame) -> DataFrame:
             F.max("backlog").alias("peak_backlog"),
         )
     )
-    alerts = number_rows(stretches.where(F.isnotnull("opened_at")), _COMPANY, ["stretch"], "alert_no")
+    raised = stretches.where(F.isnotnull("opened_at"))
+    alerts = number_rows(raised, _COMPANY, ["stretch"], "alert_no")
     return alerts.select("company_id", "alert_no", "opened_at", "closed_at", "peak_backlog")
 
 
@@ -55,8 +56,7 @@ def stream_backlog_alerts(
     alerts = KeyedTable(spark, f"{folder}/alerts", ["company_id", "alert_no"])
     positions = KeyedTable(spark, f"{folder}/positions", _COMPANY, newest_by=["day", "loaded_at"])
 
-    def take(batch: DataFrame, batch_id: int) -> None:
-        readings = materialize(batch, "readings", spark)
+    def take(readings: DataFrame, batch_id: int) -> None:
         if not alerts.exists():
             alerts.upsert(find_alerts(readings), batch_id=batch_id)
         elif not alerts.holds_batch(batch_id):
@@ -77,7 +77,7 @@ def _after(readings: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def _continue_alerts(readings: DataFrame, stored: DataFrame) -> DataFrame:
-    """The alerts that ``readings`` open or change. An open alert re-enters as their first reading."""
+    """The alerts that ``readings`` open or change. An open alert re-enters as the first reading."""
     touched = readings.select(*_COMPANY).distinct()
     stored = materialize(lookup(stored, touched, _COMPANY, "left_semi"), "alerts")
     still_open = stored.where(F.isnull("closed_at")).select(

@@ -33,11 +33,11 @@ def stream_extension_state(
         at_stake = rivals.where("is_extension")
         extensions.upsert(winners.where("is_extension"), remove=at_stake)
         holders = at_stake.select("company_id").distinct()
-        held = lookup(extensions.read(), holders, ["company_id"], "left_semi").groupBy("company_id")
-        companies.upsert(
-            held.agg(F.count("*").alias("live_extensions"), F.max("updated_at").alias("updated_at")),
-            remove=holders,
+        held = lookup(extensions.read(), holders, ["company_id"], "left_semi")
+        counts = held.groupBy("company_id").agg(
+            F.count("*").alias("live_extensions"), F.max("updated_at").alias("updated_at")
         )
+        companies.upsert(counts, remove=holders)
         # Written last, so that a repeat after a stop still sees who held each term before.
         terms.upsert(winners)
 
@@ -50,4 +50,5 @@ def stream_extension_state(
 
 def _essentials(versions: DataFrame) -> DataFrame:
     is_extension = (is_live_extension() & ~F.col("deleted")).alias("is_extension")
-    return versions.select(*TERM_KEY, *TERM_ORDER, F.col("company").alias("company_id"), is_extension)
+    company_id = F.col("company").alias("company_id")
+    return versions.select(*TERM_KEY, *TERM_ORDER, company_id, is_extension)

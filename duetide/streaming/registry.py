@@ -50,11 +50,11 @@ def stream_registry_sessions(
 
 
 def match_cancellations(events: DataFrame) -> DataFrame:
-    """For each notice, the number and the first of its company's cancellations in the week after it.
+    """For each notice, the number and the first of its company's cancellations in the next week.
 
     ``events`` has ``event_id``, ``company_id``, ``at`` in microseconds and, only for notices,
-    ``cessation_date``. Notices and cancellations are never paired: walking back in time with a count
-    of cancellations, a notice's number is the difference between the two ends of its week.
+    ``cessation_date``. Notices and cancellations are never paired: walking back in time with a
+    count of cancellations, a notice's number is the difference between the two ends of its week.
     """
     is_notice = F.isnotnull("cessation_date")
     week_end, cancellation, week_start = 0, 1, 2
@@ -85,20 +85,22 @@ def stream_cessation_cancellations(
 ) -> DataFrame:
     """Match cessation notices with subscription cancellations, exposing notices nobody acted on."""
     folder = job_folder(spark, output, "stream_cessation_cancellations")
-    history = KeyedTable(spark, f"{folder}/events", ["company_id", "at", "event_id", "cessation_date"])
+    events = _notices_and_cancellations(spark, source, pace)
+    history = KeyedTable(spark, f"{folder}/events", events.columns)
     notices = KeyedTable(spark, f"{folder}/notices", ["notice_id"])
 
     def rematch(batch: DataFrame, _: int) -> None:
         arrived = materialize(batch.distinct(), "arrived", spark)
         history.upsert(arrived)
         # Only notices whose week reaches into the batch's time span can have changed.
-        first, last = (F.lit(at).cast("bigint") for at in arrived.agg(F.min("at"), F.max("at")).first())
+        first, last = (F.lit(at or 0) for at in arrived.agg(F.min("at"), F.max("at")).first())
         reach = F.when(F.isnull("cessation_date"), CANCELLATION_PERIOD).otherwise(0)
-        nearby = history.read().where(F.col("at").between(first - CANCELLATION_PERIOD, last + reach))
-        affected = lookup(nearby, arrived.select("company_id").distinct(), ["company_id"], "left_semi")
+        is_near = F.col("at").between(first - CANCELLATION_PERIOD, last + reach)
+        companies = arrived.select("company_id").distinct()
+        affected = lookup(history.read().where(is_near), companies, ["company_id"], "left_semi")
         notices.upsert(match_cancellations(affected))
 
-    run(_notices_and_cancellations(spark, source, pace), rematch, folder, pace)
+    run(events, rematch, folder, pace)
     return notices.read()
 
 
@@ -133,6 +135,10 @@ def _notices_and_cancellations(spark: SparkSession, source: str, pace: Pace) ->
     cancellations = (
         stream_table(spark, source, "subscription_events", pace.files_per_batch)
         .where((F.col("event_kind") == "upsert") & (F.col("original_status") == CANCELLED_STATUS))
-        .select("event_id", F.col("company").alias("company_id"), F.unix_micros("updated_at").alias("at"))
+        .select(
+            "event_id",
+            F.col("company").alias("company_id"),
+            F.unix_micros("updated_at").alias("at"),
+        )
     )
     return notices.unionByName(cancellations, allowMissingColumns=True)

@@ -21,7 +21,7 @@ _WAIT_TOTAL = "decimal(38,0)"
 def stream_reply_health(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Count hour by hour how many replies are usable and how long they take; keep the invalid ones."""
+    """Count per hour how many replies are usable and how long they take; keep the invalid ones."""
     folder = job_folder(spark, output, "stream_reply_health")
     hours = KeyedTable(spark, f"{folder}/hours", _HOUR)
     invalid = KeyedTable(spark, f"{folder}/invalid", ["reply_id"])
@@ -62,10 +62,11 @@ def stream_reply_health(
 
 
 def _tallies(replies: DataFrame) -> DataFrame:
+    outcome = F.col("outcome")
     return replies.select(
         *_HOUR,
         F.lit(1).alias("reply_count"),
-        *[(F.col("outcome") == kind).cast("int").alias(name) for name, kind in OUTCOME_COUNTS.items()],
+        *[(outcome == kind).cast("int").alias(name) for name, kind in OUTCOME_COUNTS.items()],
         F.col("wait").cast(_WAIT_TOTAL).alias("total_wait"),
         F.col("wait").alias("longest_wait"),
     )

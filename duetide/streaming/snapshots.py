@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from duetide.config import DEFAULTS, Settings
 from duetide.functions import labels
 from duetide.functions.measures import backlog
+from duetide.operators.ranking import latest
 from duetide.plans.portfolio.reconciliation import last_reconciled_day
 from duetide.plans.portfolio.snapshot import accountant, company_id, is_served
 from duetide.plans.priority.lists import (
@@ -24,7 +25,7 @@ from duetide.streaming.runner import CATCH_UP, Pace, run
 def stream_last_reconciliation(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Maintain each registration number's last reconciliation day without rescanning the history."""
+    """Maintain each registration number's last reconciliation day without rescanning history."""
     folder = job_folder(spark, output, "stream_last_reconciliation")
     table = KeyedTable(spark, f"{folder}/numbers", ["uen"])
     numbers = (
@@ -53,7 +54,9 @@ def stream_current_portfolio(
         backlog().alias("backlog"),
         labels.activity().alias("active_or_not"),
     )
-    run(_newest_per_company(rows), lambda changed, _: table.upsert(changed), folder, pace)
+    newest = F.max_by(F.struct(*rows.columns), F.struct("day", "loaded_at"))
+    companies = rows.groupBy("company_id").agg(newest.alias("newest")).select("newest.*")
+    run(companies, lambda changed, _: table.upsert(changed), folder, pace)
     return table.read()
 
 
@@ -66,29 +69,27 @@ def stream_priority_list(
 ) -> DataFrame:
     """Keep the to-do lists of the newest snapshot day current while rows and corrections arrive.
 
-    A correction can take a company off a list, so the state is every company's newest row and not
-    only the listed ones. The day comes from the stream; ``settings.as_of`` is not used.
+    A correction can take a company off a list, so all of that day's companies are kept, not only
+    the listed ones. Rows of older days are dropped at the scan. The day comes from the stream;
+    ``settings.as_of`` is not used.
     """
     folder = job_folder(spark, output, "stream_priority_list")
-    companies = KeyedTable(spark, f"{folder}/companies", ["company_id"])
+    newest_day = Table(spark, f"{folder}/newest_day")
     lists = Table(spark, f"{folder}/lists")
 
-    def refresh(changed: DataFrame, _: int) -> None:
-        companies.upsert(changed)
-        known = companies.read()
-        newest_day = known.agg(F.max("day")).first()[0]
-        current = known.where((F.col("day") == F.lit(newest_day)) & is_served(settings))
-        filings = open_filings(current, policy_subscriptions(spark, source, settings))
+    def refresh(batch: DataFrame, _: int) -> None:
+        days = batch.select("day")
+        if newest_day.exists():
+            days = days.union(newest_day.read())
+        as_of = newest_day.replace(days.agg(F.max("day").alias("day"))).first().day
+        companies = KeyedTable(spark, f"{folder}/companies/{as_of}", ["company_id"], ["loaded_at"])
+        arrived = batch.where(F.col("day") == F.lit(as_of))
+        companies.upsert(latest(arrived, companies.key, companies.newest_by))
+        served = companies.read().where(is_served(settings))
+        filings = open_filings(served, policy_subscriptions(spark, source, settings))
         listed = top_companies(filings, GROUP, settings.list_length)
         lists.replace(listed.select(F.col("day").alias("as_of"), *LIST_COLUMNS))
 
     portfolio = stream_table(spark, source, "portfolio", pace.files_per_batch)
-    facts = ranking_facts(portfolio, "entity_code", "loaded_at")
-    run(_newest_per_company(facts), refresh, folder, pace)
+    run(ranking_facts(portfolio, "entity_code", "loaded_at"), refresh, folder, pace)
     return lists.read()
-
-
-def _newest_per_company(rows: DataFrame) -> DataFrame:
-    """The row of each company's greatest day, and within that day the one loaded last."""
-    newest = F.max_by(F.struct(*rows.columns), F.struct("day", "loaded_at"))
-    return rows.groupBy("company_id").agg(newest.alias("newest")).select("newest.*")

@@ -13,7 +13,8 @@ states AS (
     FROM counted
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (NOT was_open) OVER (PARTITION BY company_id ORDER BY loaded_at, day) AS alert_no
+    SELECT *, count(*) FILTER (NOT was_open) OVER (PARTITION BY company_id ORDER BY loaded_at, day)
+        AS alert_no
     FROM states
     WHERE was_open OR backlog >= 100
 )

@@ -1,6 +1,7 @@
 WITH timed AS (
     SELECT DISTINCT
-        reply_id, date_trunc('hour', requested_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour_start,
+        reply_id,
+        date_trunc('hour', requested_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour_start,
         (epoch_us(received_at) - epoch_us(requested_at)) / 1e6 AS wait
     FROM replies
 )

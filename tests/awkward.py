@@ -1,7 +1,7 @@
 """Small source tables crowded with everything that can go wrong.
 
-All of it is made up for the tests, including the names, the chat replies and the broken JSON. Values
-come from short lists, so that ties, shared keys and boundary cases occur all the time.
+All of it is made up for the tests, including the names, the chat replies and the broken JSON.
+Values come from short lists, so that ties, shared keys and boundary cases occur all the time.
 """
 
 import json
@@ -34,6 +34,7 @@ NAMES = [
     "",
     None,
 ]
+MISSPELLED_NAMES = ["HARBOUR FODS PTE LTD", "CAFÉ 栖 TRADINGS"]
 YEAR_ENDS = [
     *["2024-08-27", "2024-08-28", "2024-08-31", "2024-10-28", "2024-10-31", "2025-06-30"] * 3,
     *["2023-08-31", "2024-02-30", "2024-1-5", " 2024-12-31", "2024-12-31\n", "0000-01-01"],
@@ -44,6 +45,8 @@ SOFTWARE = [*labels.SOFTWARE_NAMES, "firmbooks", "Firmbooks", "No Software Match
 TIERS = [*labels.PLAN_OF_TIER, "Accounting-Payroll , accounting-payroll,", "", None]
 COUNTS = [None, None, 0, 0, 1, 3, 3, 49, 50, 100, -2]
 AMOUNTS = [None, float("nan"), 0.0, -12.5, 40.0, 99.25]
+PRICES = [None, Decimal("0.00"), Decimal("-5.10"), Decimal("9999999999.99")]
+TERM_STATUSES = ["active"] * 4 + ["discontinued", "inactive", "Inactive", None]
 
 PROMPT_CONFIG = {
     "json_format": {"priority_list": [{"company_name": "", "priority": ""}]},
@@ -81,13 +84,11 @@ def _company(chance: random.Random) -> int:
 
 
 def _values(chance: random.Random, company: int) -> dict:
-    boundary = at(-59)
-    instants = [None, None, boundary, boundary - timedelta(microseconds=1), at(-200), at(-1, hours=23)]
     choices = {
         "bigint": COUNTS,
         "double": AMOUNTS,
         "boolean": [False] * 7 + [True, None],
-        "timestamp": instants,
+        "timestamp": [None, None, at(-59), at(-59, microseconds=-1), at(-200), at(-1, hours=23)],
         "date": [None, date(2022, 8, 31), date(2023, 8, 31), date(2024, 6, 30)],
         "string": ["Ana", "Ana", "ana ", "Bo", "", None],
     }
@@ -111,7 +112,7 @@ def _history(chance: random.Random, company: int) -> list[dict]:
         for version in range(chance.choice([0, 1, 1, 1, 1, 1, 1, 2, 3])):
             drift = 0.2 if version else 0.02
             fresh = _values(chance, company)
-            values = {name: fresh[name] if chance.random() < drift else values[name] for name in values}
+            values = values | {name: fresh[name] for name in fresh if chance.random() < drift}
             loaded_at = at(offset + chance.choice([0, 0, 0, 0, 1, 3]), hours=version)
             rows.append(values | {"day": day(offset), "loaded_at": loaded_at})
     return rows
@@ -135,15 +136,17 @@ def _term(chance: random.Random, number: int) -> dict:
         "subscription_id": number,
         "company": _company(chance),
         "type": chance.choice(["corporate_secretary"] * 3 + ["accounting"] * 2 + [None]),
-        "original_status": chance.choice(["active"] * 4 + ["discontinued", "inactive", "Inactive", None]),
+        "original_status": chance.choice(TERM_STATUSES),
         "company_status": chance.choice(["live"] * 8 + ["churn", "archived", "striked_off", None]),
         "internalname": chance.choice(
             ["extension_of_time_agm"] * 4 + [" Accounting-Payroll", "accounting-premium", " ", None]
         ),
         "start_date": chance.choice([start] * 9 + [None]),
         "end_date": chance.choice([None, *[start + timedelta(n) for n in (-1, 0, 0, 1, 2, 9)]]),
-        "amount": chance.choice([None, Decimal("0.00"), Decimal("-5.10"), Decimal("9999999999.99")]),
-        "renewal_of": chance.choice([number - 1] * 15 + [None, number, 999, chance.randint(1, 299)]),
+        "amount": chance.choice(PRICES),
+        "renewal_of": chance.choice(
+            [number - 1] * 15 + [None, number, 999, chance.randint(1, 299)]
+        ),
         "updated_at": at(chance.choice([-14, -7, 0]), microseconds=chance.choice([-1, 0, 0, 1])),
     }
 
@@ -158,17 +161,19 @@ def _kind(chance: random.Random) -> str | None:
 
 
 def _webhook(chance: random.Random, number: int) -> dict:
-    values = ["Yes", "", "2025-05-31", "2025-05-31", "2025-02-29", None, 7, True, {"exemption": "Yes"}]
+    values = ["Yes", "", "2025-05-31", "2025-05-31", "2025-02-29", None]
+    values += [7, True, {"exemption": "Yes"}]
     members = ["exemption", "is_core_client", "reason_exemption", "cessation_date", "Exemption"]
-    payload = json.dumps({m: chance.choice(values) for m in chance.sample(members, chance.randint(0, 3))})
-    spoiled = [payload[:-1], payload + " ok", f"[{payload}]", payload.replace('"', "'"), "null", None]
+    changed = chance.sample(members, chance.randint(0, 3))
+    payload = json.dumps({member: chance.choice(values) for member in changed})
+    spoiled = [payload[:-1], payload + " ok", f"[{payload}]", payload.replace('"', "'"), "null"]
     minutes = chance.choice([0, 0, 30, 60, 61, 95, 24 * 60 - 1])
     return {
         "event_id": number,
         "event_kind": _kind(chance),
         "companyid": _company(chance),
         "entitycode": chance.choice(ENTITIES),
-        "payload": chance.choice([payload] * 14 + [f" {payload}\n", *spoiled]),
+        "payload": chance.choice([payload] * 14 + [f" {payload}\n", *spoiled, None]),
         "modified_at": at(chance.choice([-21, -14, -7, 0]), minutes=minutes),
         "received_at": at(-number),
     }
@@ -177,25 +182,26 @@ def _webhook(chance: random.Random, number: int) -> dict:
 def _reply(chance: random.Random, number: int) -> dict:
     def element() -> object:
         entry = {
-            "company_name": chance.choice([*NAMES, "HARBOUR FODS PTE LTD", "CAFÉ 栖 TRADINGS", 12]),
+            "company_name": chance.choice([*NAMES, *MISSPELLED_NAMES, 12]),
             "priority": chance.choice(["1", 2, -3, 10**25, 1.5, 2.0, True, None, ["1"]]),
             chance.choice(["priority_reason", "Priority_Reason"]): ' Due "soon"\n',
         }
         return chance.choice([entry] * 9 + [None, '{"company_name": "X"}', [entry], {}])
 
     elements = [element() for _ in range(chance.choice([0, 3, 10, 14]))]
-    shapes = [{"priority_list": elements}] * 8 + [elements, {"Priority_List": []}, {"priority_list": "[]"}]
+    shapes = [{"priority_list": elements}] * 8
+    shapes += [elements, {"Priority_List": []}, {"priority_list": "[]"}, None]
     text = json.dumps(
-        chance.choice([*shapes, None]), indent=chance.choice([None, 2]), ensure_ascii=number % 2 == 0
+        chance.choice(shapes), indent=chance.choice([None, 2]), ensure_ascii=number % 2 == 0
     )
     wrapped = [f"```json\n{text}\n```", f"\xa0```{text}", f"{text}\N{EM SPACE}```\n", text, text]
-    spoiled = [f"```JSON\n{text}```", f"{text} Enjoy!", f"{text},1", text[:-1], f"{text[:-1]},}}", "", None]
+    spoiled = [f"```JSON\n{text}```", f"{text} Enjoy!", f"{text},1", text[:-1], f"{text[:-1]},}}"]
     return {
         "reply_id": number,
         "run_id": chance.randint(1, 40),
         "day": day(chance.choice([0, 0, -1, -9])),
         "staff_grouping": chance.choice(GROUPS[:-1]),
-        "reply": chance.choice(wrapped * 3 + spoiled),
+        "reply": chance.choice(wrapped * 3 + [*spoiled, "", None]),
         "requested_at": at(hours=chance.randint(0, 2), microseconds=chance.choice([-1, 0])),
         "received_at": at(hours=1, seconds=chance.choice([0, 1.5, 7200])),
     }

@@ -144,7 +144,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_at_publication(number: int, *, completed: bool) -> Iterator[None]:
-    """Stop the job just before, or just after, it publishes an output for the ``number``-th time."""
+    """Stop the job just before, or just after, its ``number``-th publication of an output."""
     publish, calls = Output._publish, itertools.count(1)
 
     def interrupted(*arguments: object, **facts: object) -> None:

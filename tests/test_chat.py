@@ -66,7 +66,8 @@ def test_a_missing_config_fails_by_name(spark, source):
 
 @pytest.fixture
 def prompts(spark):
-    return spark.createDataFrame([(n, f"question {n}") for n in range(12)], "batch_no int, prompt string")
+    questions = [(n, f"question {n}") for n in range(12)]
+    return spark.createDataFrame(questions, "batch_no int, prompt string")
 
 
 def test_a_failed_request_stops_no_other_and_is_the_only_one_sent_again(prompts, output):
@@ -75,16 +76,20 @@ def test_a_failed_request_stops_no_other_and_is_the_only_one_sent_again(prompts,
             raise TimeoutError("no answer")
         return json.dumps(request)
 
-    first = rows_of(request_replies(prompts, ChatModel(echo_all_but_one), output), "batch_no", "reply", "error")
+    def ask(send) -> list[tuple]:
+        answers = request_replies(prompts, ChatModel(send), output)
+        return rows_of(answers, "batch_no", "reply", "error")
+
+    first = ask(echo_all_but_one)
     assert first[3] == (3, None, "TimeoutError: no answer")
     request = json.loads(first[0][1])
     assert request["temperature"] == 0.01
     assert [message["role"] for message in request["messages"]] == ["system", "user"]
     assert request["messages"][1]["content"] == "question 0"
 
-    for text in ("second try", "never asked"):
-        again = request_replies(prompts, ChatModel(lambda _, text=text: text), output)
-        assert rows_of(again, "batch_no", "reply", "error") == [*first[:3], (3, "second try", None), *first[4:]]
+    completed = [*first[:3], (3, "second try", None), *first[4:]]
+    assert ask(lambda _: "second try") == completed
+    assert ask(lambda _: "never asked") == completed
 
 
 def test_a_stopped_job_keeps_the_waves_it_finished(prompts, output):
@@ -110,9 +115,9 @@ def test_the_picks_of_all_batches_are_checked_and_merged(spark, source):
         entries = [{"company_name": name, "priority_reason": f"see {name}"} for name in names]
         return f"```json\n{json.dumps({'priority_list': entries})}\n```"
 
-    year_ends = {0: "2020-12-31", 7: "2024-10-31"}
+    year_ends = dict.fromkeys(range(201), "2024-12-31") | {0: "2020-12-31", 7: "2024-10-31"}
     source.add("prompt_configs", [config("{csv_data}")])
-    source.add("portfolio", [snapshot(n, next_fye_to_file=year_ends.get(n, "2024-12-31")) for n in range(201)])
+    source.add("portfolio", [snapshot(n, next_fye_to_file=end) for n, end in year_ends.items()])
     listed = model_priority_list(spark, source.path, ChatModel(pick))
     assert rows_of(listed, "priority", "company_id", "priority_reason", "unanswered_batches") == [
         (1, 7, "see COMPANY 7", 1),
@@ -120,7 +125,9 @@ def test_the_picks_of_all_batches_are_checked_and_merged(spark, source):
     ]
 
 
-@pytest.mark.parametrize(("statuses", "succeeds"), [([429, 503, 200], True), ([401], False), ([500] * 3, False)])
+@pytest.mark.parametrize(
+    ("statuses", "succeeds"), [([429, 503, 200], True), ([401], False), ([500] * 3, False)]
+)
 def test_the_endpoint_retries_only_what_may_pass(monkeypatch, statuses, succeeds):
     posts = []
 
@@ -132,7 +139,9 @@ def test_the_endpoint_retries_only_what_may_pass(monkeypatch, statuses, succeeds
 
     monkeypatch.setattr(endpoint, "urlopen", answer)
     monkeypatch.setenv("CHAT_KEY", "made-up-key")
-    send = endpoint.ChatEndpoint("https://chat.invalid/", "CHAT_KEY", attempts=3, first_pause_seconds=0)
+    send = endpoint.ChatEndpoint(
+        "https://chat.invalid/", "CHAT_KEY", attempts=3, first_pause_seconds=0
+    )
     if succeeds:
         assert send({"model": "any"}) == "hello"
     else:
@@ -146,19 +155,25 @@ def test_the_endpoint_retries_only_what_may_pass(monkeypatch, statuses, succeeds
 def test_invalid_replies_are_set_aside_with_their_raw_text(spark, source, output):
     texts = ['```json\n{"priority_list": [1]}\n```', "null", ' {"priority_list": []} Enjoy! ', None]
     source.add("replies", [reply(n, text) for n, text in enumerate(texts)] * 2)
-    assert rows_of(reply_documents(spark, source.path, output), "reply_id", "outcome", "entry_count") == [
+    documents = reply_documents(spark, source.path, output)
+    assert rows_of(documents, "reply_id", "outcome", "entry_count") == [
         (0, "list", 1),
         (1, "other", None),
         (2, "invalid", None),
         (3, "invalid", None),
     ]
-    assert rows_of(Table(spark, f"{output}/invalid").read(), "reply_id", "reply") == [(2, texts[2]), (3, None)]
+    set_aside = Table(spark, f"{output}/invalid").read()
+    assert rows_of(set_aside, "reply_id", "reply") == [(2, texts[2]), (3, None)]
 
 
 def test_of_repeated_members_the_last_counts(spark, source):
-    twice = '{"priority_list": 0, "priority_list": ["x", {"company_name": "A", "company_name": "B"}]}'
-    source.add("replies", [reply(1, twice), reply(2, '{"priority_list": [{}], "priority_list": "[{}]"}')])
-    assert rows_of(reply_entries(spark, source.path), "reply_id", "entry_no", "company_name") == [(1, 2, "B")]
+    texts = [
+        '{"priority_list": [{}], "priority_list": "[{}]"}',
+        '{"priority_list": 0, "priority_list": ["x", {"company_name": "A", "company_name": "B"}]}',
+    ]
+    source.add("replies", [reply(n, text) for n, text in enumerate(texts)])
+    entries = reply_entries(spark, source.path)
+    assert rows_of(entries, "reply_id", "entry_no", "company_name") == [(1, 2, "B")]
 
 
 def test_each_run_is_written_as_one_json_document(spark, source, output):

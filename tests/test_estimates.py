@@ -21,7 +21,8 @@ def test_backlog_quantiles_are_within_half_a_percent_in_rank(spark, tables):
         f"FROM ({spec_sql('company_days')}) GROUP BY ALL",
     )
     estimates = rows_of(approx_backlog_quantiles(spark, tables))
-    for (week, entity, n, *quantiles), (*group, backlogs) in zip(estimates, rows_of(exact), strict=True):
+    for estimate, (*group, backlogs) in zip(estimates, rows_of(exact), strict=True):
+        week, entity, n, *quantiles = estimate
         assert [week, entity, n] == [*group, len(backlogs)]
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             assert value in backlogs

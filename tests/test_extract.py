@@ -18,12 +18,14 @@ from tests.support import assert_same_rows, at, rows_of, snapshot, term
 
 def test_side_tables_multiply_the_extract_but_not_the_prepared_rows(spark, source):
     source.add("portfolio", [snapshot(1, sb_stock_l_3mos=5)] * 2)
-    source.add("registry", [{"companyid": 1, "entitycode": e} for e in ["FIRM_SG"] * 3 + ["FIRM_HK"]])
+    entities = ["FIRM_SG"] * 3 + ["FIRM_HK"]
+    source.add("registry", [{"companyid": 1, "entitycode": entity} for entity in entities])
     source.add("subscriptions", [term(1, 1), term(2, 1), term(3, 1, company_status=None)])
     columns = ("unreconciled_statements_firmbooks", "accountant", "next_fye_to_file")
     extract = portfolio_extract(spark, source.path)
     assert rows_of(extract, *columns) == [(None, None, "2024-12-31")] * (2 * 3 * 2)
-    assert rows_of(portfolio_prepared(spark, source.path), *columns) == [(0, "0", date(2025, 8, 30))]
+    prepared = portfolio_prepared(spark, source.path)
+    assert rows_of(prepared, *columns) == [(0, "0", date(2025, 8, 30))]
 
 
 def test_one_run_equals_a_run_for_each_group(spark, sample):
@@ -52,7 +54,8 @@ def test_cleaning_goes_by_column_type_on_any_table(spark):
 
 
 def test_csv_files_survive_awkward_names_and_a_rerun_replaces_them(spark, source, output):
-    names = ["#1", " a ", "a,b", 'say "hi"', '"', "a\\", 'a\\"b', "a\nb", "a\rb", "a\r\nb", "\n", "岚🌿", ""]
+    names = ["#1", " a ", "a,b", 'say "hi"', '"', "a\\", 'a\\"b', "岚🌿", ""]
+    names += ["a\nb", "a\rb", "a\r\nb", "\n"]
     uploaded = {"r_max_createdat": at(hours=13, seconds=1.9)}
     source.add("portfolio", [snapshot(n, companyname=x, **uploaded) for n, x in enumerate(names)])
     source.add("portfolio", [snapshot(99, staff_grouping="ampoc 2")])
@@ -69,7 +72,8 @@ def test_csv_files_survive_awkward_names_and_a_rerun_replaces_them(spark, source
     for file in published.glob("*/*.csv"):
         with file.open(encoding="utf-8", newline="") as lines:
             read += csv.DictReader(lines)
-    assert sorted((int(row["company_id"]), row["company_name"]) for row in read) == list(enumerate(names))
+    read.sort(key=lambda row: int(row["company_id"]))
+    assert [row["company_name"] for row in read] == names
     written = b"".join(file.read_bytes() for file in published.glob("*/*.csv")).decode("utf-8")
     returned = [record for (record,) in rows_of(records, "csv_record")]
     assert len(returned) == len(names)

@@ -93,7 +93,8 @@ def test_a_delete_outlasts_an_older_upsert_from_a_later_piece(spark, output):
         merge(revival, unknown_kind)
     assert merge() == [(2, None)]
     assert merge(revival, unknown_kind) == [(1, 3), (2, None)]
-    assert rows_of(KeyedTable(spark, f"{output}/rejected", ["event_id"]).read(), "event_id") == [(7,)]
+    rejected = KeyedTable(spark, f"{output}/rejected", ["event_id"]).read()
+    assert rows_of(rejected, "event_id") == [(7,)]
 
 
 def test_replay_keeps_untouched_fields_and_quarantines_with_a_reason(spark, output):
@@ -110,7 +111,8 @@ def test_replay_keeps_untouched_fields_and_quarantines_with_a_reason(spark, outp
     ]
     records = replay_events(frame(spark, "registry_events", events * 2), output)
     assert rows_of(records) == [(1, "FIRM_SG", "Yes", None, None, None, 2, at())]
-    assert rows_of(Table(spark, f"{output}/quarantine").read(), "event_id", "payload", "reason") == [
+    quarantine = Table(spark, f"{output}/quarantine").read()
+    assert rows_of(quarantine, "event_id", "payload", "reason") == [
         (5, "{}", "unknown_kind"),
         (6, None, "missing_payload"),
         (7, '{"exemption": "No"} and more', "invalid_json"),

@@ -4,12 +4,20 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from duetide import Settings
 from duetide.models.forecasts import backlog_forecast, churn_risk, client_outlook, filing_likelihood
 from duetide.models.segments import company_segments
 from duetide.specs import spec_sql
-from duetide import Settings
 from tests import awkward
-from tests.support import LIKE_A_CLUSTER, assert_same_rows, configured, day, rows_of, run_sql, snapshot
+from tests.support import (
+    LIKE_A_CLUSTER,
+    assert_same_rows,
+    configured,
+    day,
+    rows_of,
+    run_sql,
+    snapshot,
+)
 
 CUT_OFF = day(-28)
 
@@ -32,7 +40,7 @@ def test_churn_risks_rank_well(spark, large_sample):
 
 def test_the_backlog_forecast_beats_assuming_no_change(spark, large_sample):
     logs = np.log1p(backlog_forecast(spark, large_sample).toPandas())
-    errors = logs[["forecast", "backlog_before"]].sub(logs.backlog_after, axis=0).pow(2).mean() ** 0.5
+    errors = logs.sub(logs.backlog_after, axis=0).pow(2).mean() ** 0.5
     assert errors.forecast <= 0.97 * errors.backlog_before
 
 
@@ -50,19 +58,25 @@ def test_outcomes_are_right_and_forecasts_equal_those_made_without_the_later_row
         churn_risk: (
             "churn_risk",
             f"""EXISTS (
-                FROM d WHERE company_id = a.company_id AND day - a.day BETWEEN 1 AND 28 AND {leaving}
+                FROM d
+                WHERE company_id = a.company_id AND day - a.day BETWEEN 1 AND 28 AND {leaving}
             ) FROM a WHERE NOT {leaving}""",
         ),
-        backlog_forecast: ("backlog_forecast", f"greatest(a.backlog, 0), greatest(z.backlog, 0) {both_days}"),
+        backlog_forecast: (
+            "backlog_forecast",
+            f"greatest(a.backlog, 0), greatest(z.backlog, 0) {both_days}",
+        ),
     }
-    source.add("portfolio", [row for row in awkward.tables(seed=1)["portfolio"] if row["day"] <= CUT_OFF])
+    all_rows = awkward.tables(seed=1)["portfolio"]
+    source.add("portfolio", [row for row in all_rows if row["day"] <= CUT_OFF])
     with configured(spark, LIKE_A_CLUSTER):
         blind = client_outlook(spark, source.path, Settings(as_of=CUT_OFF)).toArrow()
 
     for job, (blind_column, outcome) in outcomes.items():
         found = job(spark, awkward_source).toArrow()
         *facts, forecast = found.column_names
-        assert_same_rows(found.select(facts), run_sql(awkward_source, f"{days} SELECT company_id, {outcome}"))
+        truth = run_sql(awkward_source, f"{days} SELECT company_id, {outcome}")
+        assert_same_rows(found.select(facts), truth)
         forecasts = rows_of(found, "company_id", forecast)
         assert len({value for _, value in forecasts}) > 5
         assert all(0 <= value < float("inf") for _, value in forecasts)
@@ -96,4 +110,5 @@ def test_segment_distances_equal_a_direct_calculation(spark, awkward_source):
 
 def test_identical_companies_share_one_segment(spark, source):
     source.add("portfolio", [snapshot(n, doc_count=3, invoice_amount_re=0.1) for n in range(30)])
-    assert set(rows_of(company_segments(spark, source.path), "segment", "squared_distance")) == {(1, 0.0)}
+    found = company_segments(spark, source.path)
+    assert set(rows_of(found, "segment", "squared_distance")) == {(1, 0.0)}

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from duetide.operators.balancing import level_loads
 from duetide.operators.graphs import connected_components, trace_to_roots
 from duetide.operators.joins import fan_out, lookup, repeat_rows
-from duetide.operators.running import ROW_NUMBER, running_max, running_min, running_sum, with_running
+from duetide.operators.running import (
+    ROW_NUMBER,
+    running_max,
+    running_min,
+    running_sum,
+    with_running,
+)
 from duetide.operators.similarity import near_texts
 from tests.support import LIKE_A_CLUSTER, assert_same_rows, configured, rows_of
 
@@ -29,9 +35,12 @@ def chance():
 
 def test_running_totals_equal_a_plain_window(spark, chance):
     groups = ["hot"] * 6 + [None] * 3 + ["a", "z"]
-    values = [(chance.choice(groups), n, chance.choice([None, chance.randint(-n, n)])) for n in range(900)]
+    values = [
+        (chance.choice(groups), n, chance.choice([None, chance.randint(-n, n)])) for n in range(900)
+    ]
     rows = spark.createDataFrame(values, "team string, n int, v bigint")
-    running = {"no": ROW_NUMBER, "s": running_sum("v"), "hi": running_max("v"), "lo": running_min("v")}
+    running = {"no": ROW_NUMBER, "sum": running_sum("v")}
+    running |= {"max": running_max("v"), "min": running_min("v")}
     window = Window.partitionBy("team").orderBy(F.desc("n"))
     plain = [f.over(window) for f in (F.count("*"), F.sum("v"), F.max("v"), F.min("v"))]
     assert_same_rows(with_running(rows, ["team"], [F.desc("n")], running), rows.select("*", *plain))
@@ -67,7 +76,8 @@ def test_components_of_a_long_path_a_hub_and_random_links(spark, chance):
         merged = members[a] | members[b]
         members |= dict.fromkeys(merged, merged)
     expected = sorted((node, min(group)) for node, group in members.items() if node != min(group))
-    assert rows_of(connected_components(spark.createDataFrame(links, "a bigint, b bigint"))) == expected
+    components = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
+    assert rows_of(components) == expected
 
 
 def test_walks_through_long_chains_forks_breaks_and_loops(spark):
@@ -83,7 +93,7 @@ def test_walks_through_long_chains_forks_breaks_and_loops(spark):
         return node, "complete" if parent is None else "broken", seen[-1], len(seen) - 1, sum(seen)
 
     nodes = [(node, parent, node) for node, parent in parents.items()]
-    traced = trace_to_roots(spark.createDataFrame(nodes, "node bigint, parent bigint, weight bigint"))
+    traced = trace_to_roots(spark.createDataFrame(nodes, "node long, parent long, weight long"))
     assert rows_of(traced) == [walk(node) for node in sorted(parents)]
 
 
@@ -98,13 +108,13 @@ def edit_distance(one: str, other: str) -> int:
 
 @pytest.fixture
 def look_alikes(chance) -> list[str]:
-    """Texts of every length from 0, over few characters of one to four bytes, many with one ending."""
+    """Texts from length 0 up, over few characters of one to four bytes, half with one ending."""
     stems = {"".join(chance.choices("aé岚🌿", k=chance.randint(0, 7))) for _ in range(160)}
     return sorted(stems | {f"{stem}holdings" for stem in stems})
 
 
 @pytest.mark.parametrize("crowd", [3, 10_000])
-def test_near_texts_among_themselves_are_exact_however_often_buckets_are_cut(spark, look_alikes, crowd):
+def test_near_texts_are_exact_however_often_buckets_are_cut(spark, look_alikes, crowd):
     texts = spark.createDataFrame([(text,) for text in look_alikes], "text string")
     found = [(*sorted(pair), n) for *pair, n in rows_of(near_texts(texts, None, 2, crowd))]
     pairs = itertools.combinations(look_alikes, 2)
@@ -123,7 +133,9 @@ def test_near_texts_between_two_sets(spark, look_alikes, edits):
 @pytest.mark.parametrize("shard_size", [40, 10_000])
 def test_levelling_moves_load_only_from_above_the_mean_to_below_it(spark, chance, shard_size):
     owners = ["hot"] * 6 + ["a", "a", "b", "c", "d"]
-    items = [("t", chance.choice(owners), n, chance.randint(0, 30), n % 5 > 0, 0) for n in range(600)]
+    items = [
+        ("t", chance.choice(owners), n, chance.randint(0, 30), n % 5 > 0, 0) for n in range(600)
+    ]
     schema = "team string, owner string, item bigint, weight bigint, movable boolean, effort int"
     moves = rows_of(level_loads(spark.createDataFrame(items, schema), shard_size=shard_size))
     receivers = dict(moves)

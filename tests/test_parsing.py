@@ -22,8 +22,8 @@ def apply(spark, function, values) -> dict:
 
 
 def test_only_real_dates_in_the_exact_format_are_read(spark):
-    wrong = ["2023-02-29", "2024-2-29", "2024-02-29 ", "2024-02-29\n", "0000-01-01", "TBC", "", None]
-    expected = dict.fromkeys(wrong) | {"2024-02-29": date(2024, 2, 29)}
+    wrong = ["2023-02-29", "2024-2-29", "2024-02-29 ", "2024-02-29\n", "0000-01-01", "TBC", ""]
+    expected = dict.fromkeys([*wrong, None]) | {"2024-02-29": date(2024, 2, 29)}
     assert apply(spark, parse_date, expected) == expected
 
 
@@ -47,7 +47,8 @@ def test_days_and_hours_are_utc_in_any_session_and_before_1970(spark):
 
 
 def test_name_keys_ignore_case_and_punctuation_but_not_accents(spark):
-    expected = {" Café-24 岚 Pte. Ltd. 🌿": "café24岚pteltd", "A_b\nC": "abc", "...": None, None: None}
+    expected = {" Café-24 岚 Pte. Ltd. 🌿": "café24岚pteltd", "A_b\nC": "abc"}
+    expected |= dict.fromkeys(["...", None])
     assert apply(spark, name_key, expected) == expected
 
 
@@ -65,7 +66,8 @@ def test_unfencing_every_short_mix_of_fences_and_spaces(spark):
 
 
 def test_exactly_the_standard_json_texts_parse(spark):
-    tokens = [*'[]{},:"', '"a"', '"a":', "1", "-", "0", "1.5e3", "null", "NaN", "'a'", "\\", " ", "\n", "x"]
+    tokens = [*'[]{},:"', '"a"', '"a":', "1", "-", "0", "1.5e3", "null"]
+    tokens += ["NaN", "'a'", "\\", " ", "\n", "x"]
     chance = random.Random(0)
     candidates = {"".join(chance.choices(tokens, k=chance.randint(0, 6))) for _ in range(8000)}
     candidates |= {'{"a":1,"a":2}', '{"a":[1]}]', '{"a":1} thanks', "{},0]", '"\\u12"', '"a\tb"'}
@@ -78,7 +80,9 @@ def test_exactly_the_standard_json_texts_parse(spark):
         return True
 
     parsed = with_json(texts(spark, candidates), "text", "value").where(F.isnotnull("value"))
-    assert {text for (text,) in rows_of(parsed.select("text"))} == set(filter(is_standard, candidates))
+    assert {text for (text,) in rows_of(parsed.select("text"))} == {
+        text for text in candidates if is_standard(text)
+    }
 
 
 def test_only_strings_and_integers_give_text(spark):

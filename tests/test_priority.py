@@ -57,11 +57,13 @@ def test_a_deadline_of_today_stays_and_past_or_unreadable_ones_go(spark, source)
 
 def test_a_company_with_many_versions_takes_one_place(spark, source):
     versions = [
-        snapshot(1, loaded_at=at(minutes=n), sb_stock_l_3mos=n, sb_stock_m_3mos=1) for n in range(50)
+        snapshot(1, loaded_at=at(minutes=n), sb_stock_l_3mos=n, sb_stock_m_3mos=1)
+        for n in range(50)
     ]
     source.add("portfolio", [*versions, snapshot(2), snapshot(3)])
     listed = priority_list(spark, source.path, Settings(list_length=2))
-    assert rows_of(listed, "priority", "company_id", "total_unreconciled") == [(1, 1, 50), (2, 2, 0)]
+    places = rows_of(listed, "priority", "company_id", "total_unreconciled")
+    assert places == [(1, 1, 50), (2, 2, 0)]
 
 
 def test_settings_are_plain_values_and_an_empty_group_stops_nothing(spark, source):
@@ -75,7 +77,12 @@ def test_settings_are_plain_values_and_an_empty_group_stops_nothing(spark, sourc
 
 @pytest.mark.parametrize(
     "wrong",
-    [{"list_length": 0}, {"extension_policy": "never"}, {"staff_groups": ()}, {"staff_groups": "a"}],
+    [
+        {"list_length": 0},
+        {"extension_policy": "never"},
+        {"staff_groups": ()},
+        {"staff_groups": "a"},
+    ],
 )
 def test_senseless_settings_are_refused(wrong):
     with pytest.raises(ValueError):
@@ -123,8 +130,10 @@ def test_the_response_is_one_json_document_that_a_rerun_replaces(spark, source,
     priority_response(spark, source.path, settings, output)
     assert list(published()) == ["df_1"]
     entries = published()["df_1"]["priority_list"]
-    assert [list(entry) for entry in entries] == [["company_name", "priority", "priority_reason"]] * 11
-    assert [(e["company_name"], e["priority"]) for e in entries] == [(name, f"{n}") for n in range(1, 12)]
+    reason = "Filing due 2025-08-30 (days left: 124); plan: None; unreconciled statements: 0."
+    assert entries == [
+        {"company_name": name, "priority": str(n), "priority_reason": reason} for n in range(1, 12)
+    ]
 
     assert priority_response(spark, source.path, replace(settings, as_of=day(1)), output).isEmpty()
     assert published() == {}

@@ -33,7 +33,8 @@ def large_table_settings(spark):
 def skewed(spark):
     """Key 0 holds a third of the rows."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
-    return spark.range(0, ROWS, 1, 8).select("id", key, F.sha1(F.col("id").cast("string")).alias("text"))
+    text = F.sha1(F.col("id").cast("string")).alias("text")
+    return spark.range(0, ROWS, 1, 8).select("id", key, text)
 
 
 def largest_task_share(rows) -> float:
@@ -85,13 +86,17 @@ def test_the_pairs_of_a_much_used_name_are_written_by_many_tasks(spark, source,
 def test_the_to_do_list_prunes_its_scan_and_limits_groups_before_each_shuffle(spark, sample):
     plan = final_plan(JOBS["priority_list"](spark, sample))
     ((pushed, read),) = re.findall(r"PushedFilters: (.*), ReadSchema: (.*)", plan)
-    for condition in ("EqualTo(day,2025-04-28)", "EqualTo(entity_code,FIRM_SG)", "In(staff_grouping"):
-        assert condition in pushed
+    assert "EqualTo(day,2025-04-28)" in pushed
+    assert "EqualTo(entity_code,FIRM_SG)" in pushed
+    assert "In(staff_grouping" in pushed
     assert read.count(":") == 11
-    assert len(re.findall(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)) == plan.count("Exchange") == 2
+    limited_shuffles = re.findall(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+    assert len(limited_shuffles) == plan.count("Exchange") == 2
 
 
-@pytest.mark.parametrize("job", ["snapshot_gaps", "snapshot_changes", "inactive_spells", "backlog_spikes"])
+@pytest.mark.parametrize(
+    "job", ["snapshot_gaps", "snapshot_changes", "inactive_spells", "backlog_spikes"]
+)
 def test_jobs_over_company_timelines_shuffle_once(spark, sample, job):
     assert final_plan(JOBS[job](spark, sample)).count("Exchange") == 1
 

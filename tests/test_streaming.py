@@ -62,7 +62,8 @@ def test_an_alert_stays_open_across_batches_and_ignores_older_days(spark, source
         ]
 
     source.add("portfolio", readings((1, -3, 99), (2, -2, 100)))
-    assert rows_of(stream_backlog_alerts(spark, source.path, output)) == [(1, 1, at(hours=2), None, 100)]
+    opened = stream_backlog_alerts(spark, source.path, output)
+    assert rows_of(opened) == [(1, 1, at(hours=2), None, 100)]
     source.add("portfolio", readings((3, -2, 180), (4, -1, 50), (5, -3, 0)))
     source.add("portfolio", readings((2, -2, 100), (6, -2, 900), (7, -1, 49), (8, 0, 120)))
     assert rows_of(stream_backlog_alerts(spark, source.path, output, Pace(files_per_batch=1))) == [
@@ -76,9 +77,10 @@ def test_a_late_call_joins_two_sessions(spark, source, output):
         found = stream_registry_sessions(spark, source.path, output)
         return rows_of(found, "session_start", "session_end", "event_count")
 
-    source.add("registry_events", [webhook(1, 1, None), webhook(2, 1, None, modified_at=at(hours=1))])
+    first, middle, last = (webhook(n, 1, None, modified_at=at(minutes=30 * n)) for n in range(3))
+    source.add("registry_events", [first, last])
     assert sessions() == [(at(), at(), 1), (at(hours=1), at(hours=1), 1)]
-    source.add("registry_events", [webhook(3, 1, None, modified_at=at(minutes=30), received_at=at(99))])
+    source.add("registry_events", [middle | {"received_at": at(99)}])
     assert sessions() == [(at(), at(hours=1), 3)]
 
 
