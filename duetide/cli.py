@@ -1,4 +1,4 @@
-"""The command line: ``python -m duetide JOB --source FOLDER [--output FOLDER]``."""
+"""The command line: ``python -m duetide JOB --source FOLDER [options]``."""
 
 import argparse
 import inspect
@@ -10,13 +10,21 @@ from pyspark.sql import SparkSession
 from duetide.catalog import JOBS, Job
 from duetide.config import DEFAULTS, EXTENSION_POLICIES, Settings
 from duetide.plans.chat.endpoint import ChatEndpoint
+from duetide.plans.chat.export import CSV_WRITER_OPTIONS
 from duetide.plans.chat.model_calls import ChatModel
 from duetide.session import build_session
-from duetide.sources.outputs import Table
+from duetide.sources.outputs import Output
 from duetide.streaming.runner import Pace
 
+_FORMATS = {
+    "parquet": {},
+    "csv": {**CSV_WRITER_OPTIONS, "header": "true"},
+    "json": {"ignoreNullFields": "false"},
+}
+
 # Job parameters that are passed on as they are, and how to read each.
 _PLAIN_OPTIONS = {
+    "output": {"help": "folder for the tables or files the job keeps; default: scratch space"},
     "config_name": {"help": "name of the stored prompt config"},
     "batch_size": {"type": int, "help": "CSV records per prompt"},
     "first_day": {"type": date.fromisoformat, "help": "first day to compute"},
@@ -50,7 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the job. Its rows are stored in ``result`` under the output folder, or else previewed."""
+    """Run the job, and save the rows it returns or else print the first of them."""
     job = JOBS[options.job]
     grouped = {"settings": _settings, "pace": _pace, "model": _model}
     _, *parameters = inspect.signature(job).parameters
@@ -59,9 +67,9 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         for name in parameters
     }
     result = job(spark, **values)
-    if options.output:
-        table = Table(spark, f"{options.output}/result")
-        print(f"{table.replace(result).count()} rows in {table.paths()[0]}")
+    if options.save:
+        writer = result.write.format(options.format).options(**_FORMATS[options.format])
+        print(Output(spark, options.save).replace_files(writer.save))
     else:
         result.show(options.preview, truncate=100)
 
@@ -69,8 +77,9 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     add = command.add_argument
     add("--source", required=True, help="folder of source tables, or catalog:DATABASE")
-    add("--output", help="folder for the results; without it the first rows are printed")
-    add("--preview", type=int, default=50, help="rows to print without --output")
+    add("--save", metavar="FOLDER", help="write the returned rows there and print their path")
+    add("--format", choices=_FORMATS, default="parquet", help="format for --save")
+    add("--preview", type=int, default=50, help="rows to print without --save")
     add("--master", help="Spark master, if not set by spark-submit")
     parameters = inspect.signature(job).parameters
     if "settings" in parameters:

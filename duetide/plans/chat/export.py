@@ -25,7 +25,7 @@ _DIALECT = {
 }
 # The writer quotes a record that starts with its comment sign, by default "#". A carriage return
 # is quoted anyway.
-_WRITER = {**_DIALECT, "comment": "\r"}
+CSV_WRITER_OPTIONS = {**_DIALECT, "comment": "\r"}
 
 # A file with line breaks inside fields can only be read by one task, so files are kept short.
 RECORDS_PER_FILE = 1_000_000
@@ -38,13 +38,13 @@ def csv_fields(rows: DataFrame) -> list[str]:
 
 def csv_record(fields: Sequence[str]) -> Column:
     """The row as it stands in an exported file, without the line ending."""
-    return F.to_csv(F.struct(*fields), _WRITER)
+    return F.to_csv(F.struct(*fields), CSV_WRITER_OPTIONS)
 
 
 def write_group_csv(rows: DataFrame, folder: str) -> str:
     """Publish ``rows`` in place of the previous export and return the folder holding the groups."""
     writer = rows.write.partitionBy("staff_grouping").options(
-        header=True, maxRecordsPerFile=RECORDS_PER_FILE, **_WRITER
+        header=True, maxRecordsPerFile=RECORDS_PER_FILE, **CSV_WRITER_OPTIONS
     )
     return Output(rows.sparkSession, folder).replace_files(writer.csv)
 

@@ -11,7 +11,7 @@ from duetide.operators.skew import reduce_in_one_shuffle
 from duetide.sources.outputs import DayTable, job_folder
 from duetide.sources.tables import conform, read_table
 
-ROWS_PER_FILE = 4_000_000
+ROWS_PER_FILE = 1_000_000
 
 
 def snapshot_table(spark: SparkSession, folder: str) -> DayTable:

@@ -1,15 +1,12 @@
 """How active clients' books are, how that changes, and how new clients get going."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duetide.config import DEFAULTS, Settings
 from duetide.functions import labels
 from duetide.functions.dates import utc_date
-from duetide.functions.measures import backlog
+from duetide.functions.measures import backlog, or_zero, total
 from duetide.operators.timelines import run_edges
 from duetide.plans.portfolio.snapshot import accountant, company_days, company_timelines, timeline
 from duetide.sources.tables import read_table
@@ -75,43 +72,34 @@ def activity_outlook(
     The accountant's past day-to-day moves give a Markov chain. A state that no company has been
     seen to leave or keep holds on to its companies.
     """
-    state = F.col("state")
-    moves = (
+    moves = [F.count_if(F.col("next_state") == end) for end in _STATES]
+    chances = F.array(*[F.try_divide(taken, F.count("next_state")) for taken in moves])
+    chains = (
         _steps(read_table(spark, source, "portfolio"), accountant())
-        .groupBy("accountant", "state", "next_state")
-        .agg(
-            F.count("next_state").alias("steps"),
-            F.count_if(F.col("day") == settings.as_of).alias("today"),
-        )
+        .groupBy("accountant", "state")
+        .agg(F.count_if(F.col("day") == settings.as_of).alias("now"), chances.alias("chances"))
+        .groupBy("accountant")
+        .agg(_by_state("now"), _by_state("chances"))
+        .where(F.array_max(F.map_values("now")) > 0)
     )
+    states = F.lit(list(_STATES))
 
-    def count(column: str, condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col(column)).otherwise(0))
-
-    def chance(start: int, end: int) -> Column:
-        taken = count("steps", (state == start) & (F.col("next_state") == end))
-        observed = F.try_divide(taken, count("steps", state == start))
-        return F.coalesce(observed, F.lit(float(start == end)))
+    def chance(start: int, end: Column) -> Column:
+        return F.coalesce(F.col("chances")[start][end], (end == start).cast("double"))
 
     def next_day(spread: Column, _: Column) -> Column:
-        arrivals = [[spread[i] * F.col("chances")[i][j] for i in _STATES] for j in _STATES]
-        return F.array(*[reduce(add, into_state) for into_state in arrivals])
+        def arrivals(end: Column) -> Column:
+            return total(spread[start] * chance(start, end) for start in _STATES)
 
-    chains = moves.groupBy("accountant").agg(
-        F.array(*[count("today", state == i) for i in _STATES]).alias("now"),
-        F.array(*[F.array(*[chance(i, j) for j in _STATES]) for i in _STATES]).alias("chances"),
-    )
-    today = F.col("now").cast("array<double>")
+        return F.transform(states, arrivals)
+
+    today = F.transform(states, lambda state: or_zero(F.col("now")[state]).cast("double"))
     expected = F.aggregate(F.array_repeat(F.lit(0), days), today, next_day)
-    return (
-        chains.where(F.array_max("now") > 0)
-        .select("accountant", "now", F.posexplode(expected).alias("state", "companies_expected"))
-        .select(
-            "accountant",
-            _state_name(state).alias("state"),
-            F.col("now")[state].alias("companies_now"),
-            "companies_expected",
-        )
+    return chains.select("*", F.posexplode(expected).alias("state", "companies_expected")).select(
+        "accountant",
+        _state_name(F.col("state")).alias("state"),
+        or_zero(F.col("now")[F.col("state")]).alias("companies_now"),
+        "companies_expected",
     )
 
 
@@ -178,6 +166,11 @@ def _state_name(state: Column) -> Column:
     return F.lit(list(labels.BREAKDOWNS))[state]
 
 
+def _by_state(column: str) -> Column:
+    """Aggregate: a group's one value of ``column`` for each of the five states, as a map."""
+    return F.map_from_entries(F.collect_list(F.struct("state", column))).alias(column)
+
+
 def _is_active_state(state: Column) -> Column:
     return state.isin([labels.BREAKDOWNS.index(label) for label in labels.ACTIVE_BREAKDOWNS])
 

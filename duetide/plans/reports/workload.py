@@ -64,6 +64,7 @@ def accountant_workload(
     """Each accountant's load today: companies, near and missed deadlines, backlog, and who is next.
 
     The exact median is taken from a count per distinct backlog, not from the companies themselves.
+    Backlogs are whole numbers, so their variety grows only with the square root of their sum.
     """
     companies = companies_on(
         read_table(spark, source, "portfolio"),

@@ -144,20 +144,23 @@ class KeyedTable(_ParquetOutput):
 
     Reading keeps each key's newest row: the one with the greatest ``newest_by`` columns, and
     otherwise the one written last. Once ``max_parts`` writes have piled up, the next one folds
-    them together.
+    them together. A reader need not know the key; it is stored with the table.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        key: Sequence[str],
+        key: Sequence[str] = (),
         newest_by: Sequence[str] = (),
         max_parts: int = 16,
     ) -> None:
         super().__init__(spark, folder)
-        self.key = list(key)
-        self.newest_by = list(newest_by)
+        stored = self._contents()
+        self.key = stored.get("key", list(key))
+        self.newest_by = stored.get("newest_by", list(newest_by))
+        if key and self.key != list(key):
+            raise ValueError(f"{folder} holds another table, with the key {self.key}")
         self.max_parts = max_parts
 
     def read(self) -> DataFrame:
@@ -186,8 +189,14 @@ class KeyedTable(_ParquetOutput):
             changes = self._newest(self._stored_rows().unionByName(changes)).drop(_REVISION)
             parts = []
         changes.write.parquet(f"{self.folder}/{revision}")
-        schema = changes.schema.jsonValue()
-        self._publish(revision, [*parts, revision], schema=schema, batch_id=batch_id)
+        self._publish(
+            revision,
+            [*parts, revision],
+            schema=changes.schema.jsonValue(),
+            key=self.key,
+            newest_by=self.newest_by,
+            batch_id=batch_id,
+        )
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.key, [*self.newest_by, _REVISION, _PRESENT]).where(_PRESENT)

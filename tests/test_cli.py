@@ -6,7 +6,7 @@ import pytest
 
 from duetide.catalog import JOBS
 from duetide.cli import build_parser, run_job
-from duetide.sources.outputs import Table
+from duetide.sources.outputs import Output
 from tests.support import day, rows_of, snapshot
 
 
@@ -18,16 +18,19 @@ def test_every_parameter_of_a_job_has_an_option(name):
     assert parameters - {"spark", "settings", "pace", "model"} <= vars(options).keys()
 
 
-def test_a_job_runs_with_the_given_settings_and_stores_its_result(spark, source, output):
+@pytest.mark.parametrize("kind", ["parquet", "csv", "json"])
+def test_a_job_runs_with_the_given_settings_and_saves_its_rows(spark, source, output, kind):
     source.add("portfolio", [snapshot(n, day=day(-1), staff_grouping="north") for n in (1, 2)])
     arguments = ["priority_response", "--source", source.path, "--output", output]
     arguments += ["--as-of", "2025-04-27", "--staff-groups", "south", "north", "--list-length", "1"]
+    arguments += ["--save", f"{output}-rows", "--format", kind]
     run_job(spark, build_parser().parse_args(arguments))
-    stored = Table(spark, f"{output}/result").read()
-    assert rows_of(stored, "frame", "company_name") == [("df_2", "COMPANY 1")]
+    saved = spark.read.load(Output(spark, f"{output}-rows").paths(), kind, header=True)
+    assert rows_of(saved, "frame", "company_name") == [("df_2", "COMPANY 1")]
+    assert Output(spark, output).exists()
 
 
-def test_without_an_output_the_rows_are_printed(spark, source, capsys):
+def test_rows_that_are_not_saved_are_printed(spark, source, capsys):
     source.add("portfolio", [snapshot(1, uen="U-77")])
     run_job(spark, build_parser().parse_args(["last_reconciliation_day", "--source", source.path]))
     assert "U-77" in capsys.readouterr().out

@@ -112,6 +112,8 @@ def test_a_keyed_table_follows_a_dictionary_through_upserts_removals_and_folds(s
             remove=spark.createDataFrame([(key,) for key in removed], "key string"),
         )
         expected = {key: value for key, value in expected.items() if key not in removed} | values
-        stored = rows_of(table.read())
+        stored = rows_of(KeyedTable(spark, output).read())
         assert dict(stored) == expected and len(stored) == len(expected)
         assert len(table.paths()) <= 2
+    with pytest.raises(ValueError, match="another table"):
+        KeyedTable(spark, output, ["value"])
