@@ -22,7 +22,6 @@ MEASURES = ("backlog", "documents", "receipts", "fee")
 # k-means runs on the occupied cells of a grid this fine, in standard deviations. Their number
 # levels off as companies are added, so its many passes stay cheap.
 CELL_WIDTH = 0.125
-SEEDS = (1, 2, 3)
 _CELL_PARTITIONS = 8
 
 
@@ -61,7 +60,7 @@ def _points(portfolio: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _centres(points: DataFrame, segments: int) -> list[list[float]]:
-    """The best of a few k-means runs. A fixed layout of the cells makes seeding repeatable."""
+    """The k-means centres. Seeding depends on how rows are laid out, so that layout is fixed."""
     cell = F.array(*[F.round(F.col(measure) / CELL_WIDTH) * CELL_WIDTH for measure in MEASURES])
     cells = (
         points.groupBy(cell.alias("cell"))
@@ -74,12 +73,10 @@ def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     try:
         if cells.count() < 2:
             return [[0.0] * len(MEASURES)]
-        k_means = KMeans(k=segments, weightCol="count", tol=CELL_WIDTH / 4)
-        runs = [k_means.setSeed(seed).fit(cells) for seed in SEEDS]
+        model = KMeans(k=segments, seed=1, weightCol="count", tol=CELL_WIDTH / 4).fit(cells)
     finally:
         cells.unpersist()
-    best = min(runs, key=lambda run: run.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+    return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
 def _squared_distance(centre: Sequence[Column | float]) -> Column:

@@ -1,10 +1,11 @@
 """Joins that stay parallel when one key holds a large share of the rows.
 
 None of them forces a broadcast: Spark picks one when a side measures small, and otherwise shuffles
-both sides in a shape that lets adaptive execution split the hot key's partition.
+both sides in a shape that lets adaptive execution split the hot key's partition. Where the data is
+known to have hot keys, they are also salted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from duetide.operators.skew import spread
 
 _KEY_HASH = "_key_hash"
+_SALT = "_salt"
 
 
 def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -31,6 +33,28 @@ def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "lef
     return joined.select(*rows.columns, *added)
 
 
+def salted_lookup(
+    rows: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    hot: Mapping[object, int],
+    how: str = "left",
+) -> DataFrame:
+    """A ``lookup`` that deals out the rows of the ``hot`` values of the first key, and of null.
+
+    ``hot`` says into how many parts to split each value, as ``hot_keys`` does. Only the facts of
+    those values are copied, once for each part.
+    """
+    key, dealt = F.col(on[0]), F.xxhash64(*rows.columns)
+    parts = F.lit(1)
+    if hot:
+        parts_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        parts = F.when(key.isin(list(hot)), F.element_at(parts_of, key)).otherwise(parts)
+    salt = F.when(key.isNull(), dealt).otherwise(F.pmod(dealt, parts))
+    copied = facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return lookup(rows.withColumn(_SALT, salt), copied, [*on, _SALT], how).drop(_SALT)
+
+
 def fan_out(rows: DataFrame, records: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left join whose right side may have a hot key as well.
 

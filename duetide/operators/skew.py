@@ -1,4 +1,4 @@
-"""Shuffle by a key in one step where that is safe, and shrink the keys where it is not."""
+"""Find hot keys, and route rows so that no task gets too many of them."""
 
 from collections.abc import Callable, Sequence
 
@@ -12,11 +12,15 @@ _HITS_IN_SAMPLE = 20
 _MAX_HOT_KEYS = 1000
 
 
-def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> list:
-    """The values of ``key`` that a sample of that one column puts at ``hot_rows`` rows or more."""
+def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> dict[object, int]:
+    """The values of ``key`` with ``hot_rows`` rows or more, and how many tasks each should get.
+
+    A sample of that one column is enough: a wrong guess costs time and never changes a result.
+    """
     sample = rows.select(key).dropna().sample(min(1.0, _HITS_IN_SAMPLE / hot_rows), seed=0)
     frequent = sample.groupBy(key).count().where(F.col("count") >= _HITS_IN_SAMPLE)
-    return [row[key] for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    largest = frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    return {value: min(hits // _HITS_IN_SAMPLE + 1, _tasks(rows)) for value, hits in largest}
 
 
 def reduce_in_one_shuffle(
@@ -31,11 +35,10 @@ def reduce_in_one_shuffle(
     ``reduce`` keeps one row of each group, and its groups lie within a ``key`` and a partition.
     Reducing and then repartitioning would shuffle everything twice; repartitioning first would send
     all raw rows of a hot key to one task. So only the rows of hot keys are reduced beforehand.
-    Which keys are taken for hot affects the route of their rows, never the result.
     """
     hot = hot_keys(rows, key, hot_rows)
     if hot:
-        is_hot = F.isnotnull(key) & F.col(key).isin(hot)
+        is_hot = F.isnotnull(key) & F.col(key).isin(list(hot))
         rows = rows.where(~is_hot).unionByName(reduce(rows.where(is_hot)))
     return reduce(rows.repartition(*partition_by))
 
@@ -45,5 +48,8 @@ def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
     The number of tasks is explicit, since Spark would merge partitions that look small.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *by)
+    return rows.repartition(_tasks(rows), *by)
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

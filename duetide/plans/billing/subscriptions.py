@@ -8,7 +8,8 @@ from duetide.functions import terms
 from duetide.functions.dates import days_between, utc_date
 from duetide.functions.measures import or_zero
 from duetide.operators.graphs import trace_to_roots
-from duetide.operators.joins import lookup
+from duetide.operators.joins import lookup, salted_lookup
+from duetide.operators.skew import hot_keys
 from duetide.operators.timelines import merge_intervals
 from duetide.plans.portfolio.snapshot import companies_on, company_id
 from duetide.sources.tables import read_table
@@ -26,7 +27,8 @@ def ceased_but_billed(spark: SparkSession, source: str, settings: Settings = DEF
         .where(F.col("ceased_on") <= settings.as_of)
     )
     running = _terms(spark, source).where(terms.is_running(settings.as_of))
-    billed = lookup(running, ceased, ["company_id"], "inner").select(
+    resellers = hot_keys(running, "company_id")
+    billed = salted_lookup(running, ceased, ["company_id"], resellers, "inner").select(
         "subscription_id",
         "company_id",
         "internalname",

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +70,7 @@ def request_replies(prompts: DataFrame, model: ChatModel, folder: str) -> DataFr
         distinct = wave.repartition(model.tasks, "request_id").dropDuplicates(["request_id"])
         table.upsert(_send_all(distinct, model))
         if wave_no == 0:
-            _require_a_reply(table.read())
+            _require_a_reply(table.read().join(requests, "request_id", "left_semi"))
     answers = table.read().select("request_id", "reply", "error")
     return requests.join(answers, "request_id").drop("request_id", "prompt")
 
@@ -117,9 +117,16 @@ def model_priority_list(
     model: ChatModel,
     settings: Settings = DEFAULTS,
     output: str | None = None,
+    config_name: str = DEFAULT_CONFIG,
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Each staff group's to-do list as picked and explained by a chat model."""
-    replies = model_priority_requests(spark, source, model, settings, output)
+    """Each staff group's to-do list as picked and explained by a chat model.
+
+    The prompt template must ask for at least as many companies as the list is long.
+    """
+    replies = model_priority_requests(
+        spark, source, model, settings, output, config_name, batch_size
+    )
     return merge_batch_lists(replies, open_today(spark, source, settings), settings.list_length)
 
 
@@ -149,13 +156,13 @@ def _send_all(requests: DataFrame, model: ChatModel) -> DataFrame:
             {"role": "system", "content": SYSTEM_MESSAGE},
             {"role": "user", "content": prompt},
         ]
-        started = datetime.now(timezone.utc)
+        started = datetime.now(UTC)
         try:
             reply, error = send({**options, "messages": messages}), None
         except Exception as failure:
             # Failing the task would throw away, and later pay again for, all its other replies.
             reply, error = None, f"{type(failure).__name__}: {failure}"
-        return request_id, reply, error, started, datetime.now(timezone.utc)
+        return request_id, reply, error, started, datetime.now(UTC)
 
     def ask_partition(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(in_flight) as pool:

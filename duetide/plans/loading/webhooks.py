@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from duetide.functions.dates import parse_date, utc_date
 from duetide.functions.json_values import object_type, string_value, with_json
-from duetide.operators.joins import lookup
+from duetide.operators.joins import salted_lookup
+from duetide.operators.skew import hot_keys
 from duetide.operators.timelines import join_as_of
 from duetide.plans.portfolio.snapshot import company_days, company_id
 from duetide.sources.outputs import Table, job_folder
@@ -65,13 +66,14 @@ def replay_events(events: DataFrame, folder: str) -> DataFrame:
     Table(spark, f"{folder}/quarantine").replace(unusable)
 
     deletes = calls.where(is_delete()).groupBy(*RECORD_KEY).agg(F.max(_moment()).alias("deleted"))
-    upserts = lookup(calls.where(F.isnull("reason") & ~is_delete()), deletes, RECORD_KEY)
+    upserts = calls.where(F.isnull("reason") & ~is_delete())
     last_values = [
         F.max_by(F.col(field).text, F.when(F.isnotnull(field), _moment())).alias(field)
         for field in RECORD_FIELDS
     ]
     records = (
-        upserts.where(F.isnull("deleted") | (_moment() > F.col("deleted")))
+        salted_lookup(upserts, deletes, RECORD_KEY, hot_keys(calls, "companyid"))
+        .where(F.isnull("deleted") | (_moment() > F.col("deleted")))
         .groupBy(*RECORD_KEY)
         .agg(*last_values, F.count("*").alias("edits"), F.max("modified_at").alias("modified_at"))
         .withColumn("cessation_date", parse_date(F.col("cessation_date")))

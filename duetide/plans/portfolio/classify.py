@@ -9,7 +9,8 @@ from duetide.config import DEFAULTS, Settings
 from duetide.functions import labels
 from duetide.functions.dates import utc_date
 from duetide.functions.measures import AGE_BUCKETS, INBOXES
-from duetide.operators.joins import fan_out, lookup
+from duetide.operators.joins import fan_out, salted_lookup
+from duetide.operators.skew import hot_keys
 from duetide.plans.portfolio.reconciliation import last_reconciliation, reconciled
 from duetide.plans.portfolio.snapshot import accountant, company_id, served_today
 from duetide.sources.tables import read_table
@@ -74,9 +75,10 @@ def invoice_amounts_today(
 def client_view(portfolio: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
     """Today's served rows with every label, once for each of their registry records."""
     records = registry.where(F.col("entitycode") == settings.entity).drop("entitycode")
-    rows = fan_out(served_today(portfolio, settings), records, ["companyid"])
+    today = served_today(portfolio, settings)
+    rows = fan_out(today, records, ["companyid"])
     reconciliations = last_reconciliation(portfolio.where(reconciled()))
-    return lookup(rows, reconciliations, ["uen"]).select(
+    return salted_lookup(rows, reconciliations, ["uen"], hot_keys(today, "uen")).select(
         "staff_grouping",
         "companyname",
         "companyid",

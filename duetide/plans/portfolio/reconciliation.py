@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetide.functions.dates import days_between
-from duetide.operators.joins import lookup
+from duetide.operators.joins import salted_lookup
+from duetide.operators.skew import hot_keys
 from duetide.plans.portfolio.snapshot import company_days
 from duetide.sources.tables import read_table
 
@@ -41,7 +42,7 @@ def reconciliation_as_of(spark: SparkSession, source: str) -> DataFrame:
     known = portfolio.where(reconciled()).groupBy("uen").agg(F.collect_set("day").alias("days"))
     by_then = F.filter("days", lambda reconciled_on: reconciled_on <= F.col("day"))
     return (
-        lookup(company_days(portfolio, "uen"), known, ["uen"])
+        salted_lookup(company_days(portfolio, "uen"), known, ["uen"], hot_keys(portfolio, "uen"))
         .withColumn("last_recon_day", F.array_max(by_then))
         .withColumn("days_since", days_between("last_recon_day", "day"))
         .drop("days")

@@ -88,7 +88,8 @@ def priority_turnover(spark: SparkSession, source: str, settings: Settings = DEF
         )
     )
     days = read_table(spark, source, "portfolio").select("day").distinct()
-    comparable = days.intersect(days.select(F.date_add("day", 1)))
+    with_next = days.select(F.explode(F.array("day", F.date_add("day", 1))).alias("day"))
+    comparable = with_next.groupBy("day").count().where(F.col("count") == 2)
     movement = (
         F.when(F.isnull("previous_priority"), "entered")
         .when(F.isnull("priority"), "left")

@@ -13,6 +13,7 @@ from duetide.plans.portfolio.snapshot import (
     company_days,
     company_timelines,
 )
+from duetide.sources.scratch import materialize
 from duetide.sources.tables import read_table
 
 HEAD_PERCENT = 80
@@ -37,7 +38,7 @@ def backlog_concentration(
     entity, order = ["entity_code"], [F.desc("backlog"), "company_id"]
     sliced = into_slices(companies.where(F.col("backlog") > 0), [*entity, *order])
     running = {"place": ROW_NUMBER, "running_backlog": running_sum("backlog")}
-    totals = sliced.groupBy(*entity).agg(F.sum("backlog").alias("total"))
+    totals = materialize(sliced.groupBy(*entity).agg(F.sum("backlog").alias("total")), "totals")
     before = F.col("running_backlog") - F.col("backlog")
     return lookup(run_through_slices(sliced, entity, order, running), totals, entity).select(
         *companies.columns,

@@ -1,6 +1,6 @@
 """Propose handovers that even out the work within each staff group."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duetide.config import DEFAULTS, Settings
@@ -9,13 +9,17 @@ from duetide.functions.measures import backlog
 from duetide.functions.text import name_key
 from duetide.operators.balancing import level_loads
 from duetide.operators.joins import lookup
-from duetide.operators.ranking import first_row
-from duetide.plans.portfolio.snapshot import accountant, companies_on, is_served
+from duetide.plans.portfolio.snapshot import accountant, companies_on
 from duetide.sources.scratch import materialize
 from duetide.sources.tables import read_table
 
 # A backlog this little above the group's mean is not worth a handover.
 BACKLOG_TOLERANCE = 0.1
+# An accountant with fewer companies in a group than this share of those in their main group is only
+# helping out there.
+MEMBER_SHARE = 0.2
+
+_MEMBER = ["staff_grouping", "owner"]
 
 
 def workload_rebalance(
@@ -28,41 +32,60 @@ def workload_rebalance(
 
     Urgent filings, those overdue or due soon, are evened out first. Backlog follows, by moving only
     companies that are not urgent, so no company moves twice. Spellings of a name that differ in
-    case or spacing are one accountant; companies without an accountant are left alone.
+    case or spacing are one accountant. Helpers from other groups neither give nor receive, and
+    companies without an accountant are left alone.
     """
+    is_urgent = F.datediff(next_deadline(), F.lit(settings.as_of)) <= DUE_SOON_DAYS
     today = companies_on(
         read_table(spark, source, "portfolio"),
         settings.as_of,
         "entity_code",
         "staff_grouping",
         accountant(),
+        name_key("a_tl_name").alias("owner"),
         next_deadline().alias("deadline"),
+        is_urgent.eqNullSafe(True).alias("urgent"),
         F.greatest(backlog(), F.lit(0)).alias("backlog"),
     )
-    is_urgent = F.datediff("deadline", F.lit(settings.as_of)) <= DUE_SOON_DAYS
-    served = today.where(is_served(settings)).withColumns(
-        {"owner": name_key("accountant"), "urgent": is_urgent.eqNullSafe(True)}
-    )
-    companies = materialize(served, "companies").where(F.isnotnull("owner"))
-    urgent = F.col("urgent")
-    urgent_moves = materialize(level_loads(_items(companies, urgent.cast("int"), urgent)), "moves")
-    after_urgent = companies.join(urgent_moves, F.col("company_id") == F.col("item"), "left")
-    after_urgent = after_urgent.withColumn("owner", F.coalesce("receiver", "owner"))
-    backlog_moves = level_loads(_items(after_urgent, F.col("backlog"), ~urgent), tolerance)
-
-    moves = urgent_moves.unionByName(backlog_moves).toDF("company_id", "owner")
-    moved = companies.drop("owner").join(moves, "company_id")
-    return lookup(moved, _usual_spellings(companies), ["staff_grouping", "owner"]).select(
+    in_entity = materialize(today.where(F.col("entity_code") == settings.entity), "companies")
+    served = F.col("staff_grouping").isin(*settings.staff_groups)
+    members = materialize(_members(in_entity).where(served), "members")
+    companies = lookup(in_entity, members, _MEMBER, "left_semi")
+    moved = in_entity.drop("owner").join(_moves(companies, tolerance), "company_id")
+    return lookup(moved, members, _MEMBER).select(
         "staff_grouping",
         "company_id",
         F.col("accountant").alias("from_accountant"),
-        F.col("spelling").alias("to_accountant"),
-        F.when(urgent, "urgent_filing").otherwise("backlog").alias("reason"),
+        F.col("usual_spelling").alias("to_accountant"),
+        F.when(F.col("urgent"), "urgent_filing").otherwise("backlog").alias("reason"),
         "deadline",
         "backlog",
     )
 
 
+def _members(companies: DataFrame) -> DataFrame:
+    usual_spelling = F.min_by("accountant", F.struct(-F.col("count"), "accountant"))
+    in_main_group = F.max("companies").over(Window.partitionBy("owner"))
+    return (
+        companies.groupBy(*_MEMBER, "accountant")
+        .count()
+        .groupBy(*_MEMBER)
+        .agg(F.sum("count").alias("companies"), usual_spelling.alias("usual_spelling"))
+        .withColumn("share", F.col("companies") / in_main_group)
+        .where(F.col("share") >= MEMBER_SHARE)
+    )
+
+
+def _moves(companies: DataFrame, tolerance: float) -> DataFrame:
+    """The ``company_id`` and new ``owner`` of every company that moves."""
+    urgent = F.col("urgent")
+    for_filings = materialize(level_loads(_items(companies, urgent.cast("int"), urgent)), "moves")
+    settled = companies.join(for_filings, F.col("company_id") == F.col("item"), "left")
+    settled = settled.withColumn("owner", F.coalesce("receiver", "owner"))
+    for_backlog = level_loads(_items(settled, F.col("backlog"), ~urgent), tolerance)
+    return for_filings.unionByName(for_backlog).toDF("company_id", "owner")
+
+
 def _items(companies: DataFrame, weight: Column, movable: Column) -> DataFrame:
     return companies.select(
         F.col("staff_grouping").alias("team"),
@@ -72,9 +95,3 @@ def _items(companies: DataFrame, weight: Column, movable: Column) -> DataFrame:
         movable.alias("movable"),
         F.col("backlog").alias("effort"),
     )
-
-
-def _usual_spellings(companies: DataFrame) -> DataFrame:
-    person = ["staff_grouping", "owner"]
-    uses = companies.groupBy(*person, F.col("accountant").alias("spelling")).count()
-    return first_row(uses, person, [F.desc("count"), "spelling"]).drop("count")

@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2000 partitions Spark reports averaged block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The JVM's own case mapping spares every executor the seconds that ICU takes to load.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every column expression doubles the time to build a plan.

@@ -70,7 +70,7 @@ def stream_priority_list(
     """Keep the to-do lists of the newest snapshot day current while rows and corrections arrive.
 
     A correction can take a company off a list, so all of that day's companies are kept, not only
-    the listed ones. Rows of older days are dropped at the scan. The day comes from the stream;
+    the listed ones. Rows of older days are never shuffled. The day comes from the stream;
     ``settings.as_of`` is not used.
     """
     folder = job_folder(spark, output, "stream_priority_list")

@@ -32,7 +32,7 @@ def sample() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
-    """A portfolio of some thousand companies, enough to judge a model on."""
+    """A portfolio of some thousand companies, enough to measure a model's accuracy."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

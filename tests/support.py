@@ -110,10 +110,11 @@ class Source:
         folder = Path(self.path, f"{table}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         self._files += 1
-        file = folder / f"part-{self._files:04d}.parquet"
-        pq.write_table(_arrow_table(table, rows), file)
-        # Streams take files in the order of their modification times.
-        os.utime(file, (at().timestamp() + self._files,) * 2)
+        # Streams must see only complete files, and take them in the order of their times.
+        hidden = folder / "_incomplete"
+        pq.write_table(_arrow_table(table, rows), hidden)
+        os.utime(hidden, (at().timestamp() + self._files,) * 2)
+        hidden.rename(folder / f"part-{self._files:04d}.parquet")
 
 
 @contextmanager

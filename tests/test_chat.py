@@ -103,6 +103,7 @@ def test_a_service_that_answers_nothing_fails_the_job(prompts, output):
     def refuse(_: dict) -> str:
         raise PermissionError("wrong key")
 
+    request_replies(prompts, ChatModel(lambda _: "fine", name="an earlier run"), output)
     with pytest.raises(ChatUnavailableError, match="wrong key"):
         request_replies(prompts, ChatModel(refuse), output)
 

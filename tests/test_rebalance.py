@@ -7,11 +7,11 @@ from duetide.plans.reports.rebalance import workload_rebalance
 from duetide.specs import spec_sql
 from tests.support import rows_of, run_sql, snapshot
 
-SERVED_COMPANIES = f"""
-    SELECT company_id, staff_grouping, accountant, greatest(backlog, 0) AS backlog,
+COMPANIES = f"""
+    SELECT company_id, staff_grouping, is_served, accountant, greatest(backlog, 0) AS backlog,
         (deadline - day <= 30) IS TRUE AS urgent
     FROM ({spec_sql("company_days")})
-    WHERE is_today AND is_served AND accountant <> ''
+    WHERE is_today AND entity_code = 'FIRM_SG' AND accountant <> ''
 """
 
 
@@ -20,15 +20,19 @@ def person(names: pd.Series) -> pd.Series:
 
 
 def rebalanced(spark, source: str) -> pd.DataFrame:
-    """The served companies with their accountant ``before`` and ``after`` the handovers."""
-    companies = run_sql(source, SERVED_COMPANIES).to_pandas().set_index("company_id")
+    """The companies of group members, with their accountant ``before`` and ``after``."""
+    companies = run_sql(source, COMPANIES).to_pandas().set_index("company_id")
     moves = workload_rebalance(spark, source).toPandas().set_index("company_id")
     assert moves.index.is_unique
     assert (moves.from_accountant == companies.accountant[moves.index]).all()
     assert (person(moves.from_accountant) != person(moves.to_accountant)).all()
     companies["before"] = person(companies.accountant)
     companies["after"] = person(moves.to_accountant).combine_first(companies.before)
-    return companies
+    in_group = companies.groupby(["before", "staff_grouping"], dropna=False).transform("size")
+    is_member = 5 * in_group >= in_group.groupby(companies.before).transform("max")
+    takes_part = is_member & companies.is_served.eq(True)
+    assert takes_part[moves.index].all()
+    return companies[takes_part]
 
 
 def loads(group: pd.DataFrame) -> list[pd.DataFrame]:
@@ -57,10 +61,11 @@ def test_a_small_share_of_handovers_narrows_the_backlog_of_every_group(spark, la
         assert after.backlog.std() < before.backlog.std()
 
 
-def test_one_large_client_moves_in_place_of_many_small_ones(spark, source):
+def test_one_large_client_moves_in_place_of_many_and_a_helper_gets_none(spark, source):
     clients = [("Ana", 40), *[("Ana", 5)] * 8, ("ana ", 5), ("ana ", 5), ("Bo", 10)]
     rows = [snapshot(n, a_tl_name=a, sb_stock_l_3mos=b) for n, (a, b) in enumerate(clients)]
-    source.add("portfolio", rows)
+    rows += [snapshot(n, a_tl_name="Cy", staff_grouping="ampoc 6") for n in range(20, 30)]
+    source.add("portfolio", [*rows, snapshot(30, a_tl_name="Cy")])
     moves = workload_rebalance(spark, source.path)
     assert rows_of(moves, "company_id", "from_accountant", "to_accountant", "reason") == [
         (0, "Ana", "Bo", "backlog")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duetide.catalog import JOBS
-from duetide.operators.joins import fan_out, lookup, repeat_rows
+from duetide.operators.joins import fan_out, lookup, repeat_rows, salted_lookup
 from duetide.operators.ranking import latest
 from duetide.operators.running import SLICE, into_slices
 from duetide.operators.skew import hot_keys, reduce_in_one_shuffle
@@ -38,8 +38,8 @@ def skewed(spark):
 
 
 def largest_task_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+    tasks = rows.withColumn("task", F.spark_partition_id()).toPandas().task
+    return tasks.value_counts(normalize=True).max()
 
 
 def test_a_lookup_in_an_aggregate_splits_the_hot_key_where_a_plain_join_does_not(skewed):
@@ -48,6 +48,15 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key_where_a_plain_join_does_not
     assert "skew=true" in final_plan(lookup(skewed, facts, ["key"]))
 
 
+def test_a_salted_lookup_spreads_hot_and_null_keys_without_adaptive_execution(spark, skewed):
+    rows = skewed.withColumn("key", F.when(F.col("id") % 3 < 2, F.col("key") * 2**33))
+    facts = rows.groupBy("key").count()
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(rows, facts, ["key"], hot_keys(rows, "key", hot_rows=1000))
+        assert largest_task_share(joined) < 0.12
+        assert_same_rows(joined, rows.join(facts, "key", "left").select(*joined.columns))
+
+
 def test_a_fan_out_splits_a_hot_key_on_its_right_side(spark, skewed):
     keys = spark.range(ROWS).toDF("key")
     assert "skew=true" not in final_plan(keys.join(skewed, "key", "left"))
@@ -63,7 +72,7 @@ def test_only_a_hot_key_is_reduced_before_the_shuffle(skewed):
     def newest(rows):
         return latest(rows, ["key"], ["id"])
 
-    assert hot_keys(skewed, "key", hot_rows=1000) == [0]
+    assert hot_keys(skewed, "key", hot_rows=1000).keys() == {0}
     reduced = reduce_in_one_shuffle(skewed, "key", ["key"], newest, hot_rows=1000)
     assert_same_rows(reduced, newest(skewed))
     assert "Partial" in final_plan(reduced)

@@ -1,6 +1,8 @@
 """Streams reach the batch result whatever the batch boundaries, and wherever they are stopped."""
 
 import itertools
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -54,6 +56,24 @@ def test_overlapping_deliveries_and_restarts_change_nothing(spark, source, outpu
     assert_matches_spec(result, name, source.path)
 
 
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, source, output):
+    numbers = KeyedTable(spark, f"{output}/numbers", ["uen"])
+    pace = Pace(interval="100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(JOBS["stream_last_reconciliation"], spark, source.path, output, pace)
+        try:
+            for offset in (-1, 0):
+                source.add("portfolio", [snapshot(1, uen="U1", day=day(offset), recon_24h=1)])
+                expected, patience = [("U1", day(offset), day(offset))], time.monotonic() + 120
+                while not (numbers.exists() and rows_of(numbers.read()) == expected):
+                    assert not job.done() and time.monotonic() < patience
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(job.result()) == expected
+
+
 def test_an_alert_stays_open_across_batches_and_ignores_older_days(spark, source, output):
     def readings(*backlogs: tuple[int, int, int]) -> list[dict]:
         return [
