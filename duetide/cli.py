@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -39,6 +40,8 @@ _PLAIN_OPTIONS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(options.master)
     try:
         run_job(spark, options)

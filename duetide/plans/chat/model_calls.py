@@ -65,13 +65,14 @@ def request_replies(prompts: DataFrame, model: ChatModel, folder: str) -> DataFr
     requests = materialize(asked.withColumn("request_id", request_id), "requests")
     pending = requests.select("request_id", "prompt")
     if table.exists():
-        pending = pending.join(table.read().where(F.isnull("error")), "request_id", "left_anti")
+        answered = table.matching(requests, table.key).where(F.isnull("error"))
+        pending = pending.join(answered, "request_id", "left_anti")
     for wave_no, wave in enumerate(_waves(pending, model.requests_per_wave)):
         distinct = wave.repartition(model.tasks, "request_id").dropDuplicates(["request_id"])
         table.upsert(_send_all(distinct, model))
         if wave_no == 0:
-            _require_a_reply(table.read().join(requests, "request_id", "left_semi"))
-    answers = table.read().select("request_id", "reply", "error")
+            _require_a_reply(table.matching(requests, table.key))
+    answers = table.matching(requests, table.key).select("request_id", "reply", "error")
     return requests.join(answers, "request_id").drop("request_id", "prompt")
 
 

@@ -71,7 +71,7 @@ def merge_into_history(delivery: DataFrame, folder: str) -> DataFrame:
     arrived = delivery.select(company_id(), "day", "loaded_at", *VERSIONED_COLUMNS)
     days.upsert(latest(arrived, key, ["loaded_at"]))
     if versions.exists():
-        _revise(versions, days.read(), arrived)
+        _revise(versions, days, arrived)
     else:
         versions.upsert(to_versions(days.read()))
     return versions.read()
@@ -83,7 +83,7 @@ def company_history(spark: SparkSession, source: str, output: str | None = None)
     return merge_into_history(read_table(spark, source, "portfolio"), folder)
 
 
-def _revise(versions: KeyedTable, days: DataFrame, arrived: DataFrame) -> None:
+def _revise(versions: KeyedTable, days: KeyedTable, arrived: DataFrame) -> None:
     """Rebuild the delivered companies' versions, reading no further back than the delivery reaches.
 
     A version that was last seen before the delivery's first day stands in for all its days with its
@@ -91,11 +91,12 @@ def _revise(versions: KeyedTable, days: DataFrame, arrived: DataFrame) -> None:
     """
     first_days = arrived.groupBy("company_id").agg(F.min("day").alias("changed"))
     touched = materialize(first_days, "touched")
-    stored = materialize(versions.read().join(touched, "company_id"), "versions")
+    stored = versions.matching(touched, ["company_id"]).join(touched, "company_id")
+    stored = materialize(stored, "versions")
     reopened = F.col("last_seen") >= F.col("changed")
     starts = touched.select("changed").union(stored.where(reopened).select("valid_from"))
     since = starts.agg(F.min("changed")).first()[0]
-    recent = days.where(F.col("day") >= F.lit(since)).join(touched, "company_id", "left_semi")
+    recent = days.matching(touched, ["company_id"]).where(F.col("day") >= F.lit(since))
     ends = stored.where(~reopened).select(
         "company_id", F.explode(F.array("valid_from", "last_seen")).alias("day"), *VERSIONED_COLUMNS
     )

@@ -8,6 +8,7 @@ write to an output.
 """
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duetide.operators.joins import lookup
 from duetide.operators.ranking import latest
 from duetide.sources import files
 from duetide.sources.scratch import scratch_path
@@ -23,12 +25,18 @@ _REVISION = "revision"
 _CONTENTS = "_contents.json"
 _PRESENT = "_present"
 
+_log = logging.getLogger(__name__)
+
 
 def job_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """Where a job writes: ``output``, or scratch space if only the returned rows are wanted."""
     return output or scratch_path(spark, job)
 
 
+def _number(revision: str) -> int:
+    return int(revision.removeprefix(f"{_REVISION}="))
+
+
 class Output:
     """Files of any format that each run replaces as a whole."""
 
@@ -66,7 +74,7 @@ class Output:
 
     def _next_revision(self) -> str:
         revisions = self._revisions()
-        last = int(revisions[-1].split("=")[1]) if revisions else 0
+        last = _number(revisions[-1]) if revisions else 0
         return f"{_REVISION}={last + 1:08d}"
 
     def _contents(self) -> dict:
@@ -82,15 +90,15 @@ class Output:
     def _publish(self, revision: str, parts: list[str], **facts: object) -> None:
         contents = json.dumps({_REVISION: revision, "parts": parts, **facts})
         files.write_text(self.spark, f"{self.folder}/{revision}/{_CONTENTS}", contents)
+        _log.info("Published %s/%s", self.folder, revision)
 
 
 class _ParquetOutput(Output):
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned frame."""
-        return self._stored_rows().drop(_REVISION)
+        return self._stored_rows(self._contents()).drop(_REVISION)
 
-    def _stored_rows(self) -> DataFrame:
-        contents = self._contents()
+    def _stored_rows(self, contents: dict) -> DataFrame:
         if not contents:
             raise FileNotFoundError(f"nothing has been published in {self.folder}")
         schema = StructType.fromJson(contents["schema"]).add(_REVISION, "integer")
@@ -164,11 +172,15 @@ class KeyedTable(_ParquetOutput):
         self.max_parts = max_parts
 
     def read(self) -> DataFrame:
-        rows = self._stored_rows()
-        # A single part is a first write or a fold, and neither holds a key twice.
-        if len(self._parts()) > 1:
-            rows = self._newest(rows)
-        return rows.drop(_REVISION, _PRESENT)
+        return self._current(lambda stored: stored)
+
+    def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The current rows that agree with any of ``rows`` in the key columns ``on``.
+
+        They are picked before versions are compared, so a few keys do not shuffle the whole table.
+        """
+        wanted = rows.select(*on).distinct()
+        return self._current(lambda stored: lookup(stored, wanted, on, "left_semi"))
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether the last upsert was this micro-batch, which a restarted stream sends again."""
@@ -185,8 +197,9 @@ class KeyedTable(_ParquetOutput):
             changes = changes.unionByName(removals, allowMissingColumns=True)
         revision = self._next_revision()
         if len(parts) >= self.max_parts:
-            changes = changes.withColumn(_REVISION, F.lit(int(revision.split("=")[1])))
-            changes = self._newest(self._stored_rows().unionByName(changes)).drop(_REVISION)
+            stored = self._stored_rows(self._contents())
+            changes = changes.withColumn(_REVISION, F.lit(_number(revision)))
+            changes = self._newest(stored.unionByName(changes)).drop(_REVISION)
             parts = []
         changes.write.parquet(f"{self.folder}/{revision}")
         self._publish(
@@ -198,5 +211,13 @@ class KeyedTable(_ParquetOutput):
             batch_id=batch_id,
         )
 
+    def _current(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        contents = self._contents()
+        rows = pick(self._stored_rows(contents))
+        # A single part is a first write or a fold, and neither holds a key twice.
+        if len(contents["parts"]) > 1:
+            rows = self._newest(rows)
+        return rows.drop(_REVISION, _PRESENT)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.key, [*self.newest_by, _REVISION, _PRESENT]).where(_PRESENT)

@@ -60,7 +60,9 @@ def stream_backlog_alerts(
         if not alerts.exists():
             alerts.upsert(find_alerts(readings), batch_id=batch_id)
         elif not alerts.holds_batch(batch_id):
-            changed = _continue_alerts(_after(readings, positions.read()), alerts.read())
+            touched = materialize(readings.select(*_COMPANY).distinct(), "touched", spark)
+            fresh = _after(readings, positions.matching(touched, _COMPANY))
+            changed = _continue_alerts(fresh, alerts.matching(touched, _COMPANY))
             alerts.upsert(changed, batch_id=batch_id)
         positions.upsert(latest(readings.drop("backlog"), _COMPANY, positions.newest_by))
 
@@ -78,8 +80,7 @@ def _after(readings: DataFrame, positions: DataFrame) -> DataFrame:
 
 def _continue_alerts(readings: DataFrame, stored: DataFrame) -> DataFrame:
     """The alerts that ``readings`` open or change. An open alert re-enters as the first reading."""
-    touched = readings.select(*_COMPANY).distinct()
-    stored = materialize(lookup(stored, touched, _COMPANY, "left_semi"), "alerts")
+    stored = materialize(stored, "alerts")
     still_open = stored.where(F.isnull("closed_at")).select(
         "company_id", F.col("opened_at").alias("loaded_at"), F.col("peak_backlog").alias("backlog")
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetide.functions.terms import is_live_extension
-from duetide.operators.joins import lookup
 from duetide.operators.ranking import latest
 from duetide.plans.loading.change_feed import TERM_KEY, TERM_ORDER, event_versions, stored_versions
 from duetide.sources.outputs import KeyedTable, job_folder
@@ -26,18 +25,16 @@ def stream_extension_state(
         arrived = materialize(latest(versions, TERM_KEY, TERM_ORDER), "arrived", spark)
         rivals, winners = arrived, arrived
         if terms.exists():
-            known = terms.read().join(arrived, list(TERM_KEY), "left_semi")
-            rivals = materialize(arrived.unionByName(known), "rivals")
+            rivals = materialize(arrived.unionByName(terms.matching(arrived, TERM_KEY)), "rivals")
             winners = latest(rivals, TERM_KEY, TERM_ORDER)
         # A term can move to another company, so the one that held it is counted again as well.
         at_stake = rivals.where("is_extension")
         extensions.upsert(winners.where("is_extension"), remove=at_stake)
-        holders = at_stake.select("company_id").distinct()
-        held = lookup(extensions.read(), holders, ["company_id"], "left_semi")
+        held = extensions.matching(at_stake, ["company_id"])
         counts = held.groupBy("company_id").agg(
             F.count("*").alias("live_extensions"), F.max("updated_at").alias("updated_at")
         )
-        companies.upsert(counts, remove=holders)
+        companies.upsert(counts, remove=at_stake)
         # Written last, so that a repeat after a stop still sees who held each term before.
         terms.upsert(winners)
 

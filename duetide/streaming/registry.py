@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from duetide.functions.dates import MICROS_PER_DAY, MICROS_PER_MINUTE, parse_date, period_number
 from duetide.functions.json_values import string_value
-from duetide.operators.joins import lookup
 from duetide.operators.running import running_min, running_sum, with_running
 from duetide.operators.timelines import merge_intervals
 from duetide.plans.loading.webhooks import RECORD_KEY, is_delete, parse_events
@@ -39,7 +38,7 @@ def stream_registry_sessions(
             return
         stored = None
         if sessions.exists():
-            stored = sessions.read().join(pieces, list(RECORD_KEY), "left_semi")
+            stored = sessions.matching(pieces, RECORD_KEY)
             pieces = pieces.unionByName(stored)
         sessions.upsert(_merge_sessions(pieces), remove=stored, batch_id=batch_id)
 
@@ -96,8 +95,7 @@ def stream_cessation_cancellations(
         first, last = (F.lit(at or 0) for at in arrived.agg(F.min("at"), F.max("at")).first())
         reach = F.when(F.isnull("cessation_date"), CANCELLATION_PERIOD).otherwise(0)
         is_near = F.col("at").between(first - CANCELLATION_PERIOD, last + reach)
-        companies = arrived.select("company_id").distinct()
-        affected = lookup(history.read().where(is_near), companies, ["company_id"], "left_semi")
+        affected = history.matching(arrived, ["company_id"]).where(is_near)
         notices.upsert(match_cancellations(affected))
 
     run(events, rematch, folder, pace)

@@ -31,7 +31,7 @@ def stream_reply_health(
         if hours.holds_batch(batch_id):
             return
         if hours.exists():
-            tallies = _add_up(tallies.unionByName(hours.read().join(tallies, _HOUR, "left_semi")))
+            tallies = _add_up(tallies.unionByName(hours.matching(tallies, _HOUR)))
         hours.upsert(tallies, batch_id=batch_id)
 
     def set_aside(replies: DataFrame, _: int) -> None:

@@ -97,6 +97,17 @@ def test_a_day_table_can_be_emptied_and_keeps_its_columns(spark, output):
     assert table.read().isEmpty()
 
 
+def test_matching_rows_are_picked_before_the_shuffle_and_key_filters_reach_the_scan(spark, output):
+    table = KeyedTable(spark, output, ["id", "part"])
+    for version in (1, 2):
+        rows = spark.range(100).withColumn("part", F.explode(F.lit([1, 2])))
+        table.upsert(rows.withColumn("version", F.lit(version)))
+    picked = table.matching(spark.range(2), ["id"]).where("part > 1")
+    assert rows_of(picked) == [(0, 2, 2), (1, 2, 2)]
+    below_shuffle = final_plan(picked).split("Exchange hashpartitioning", 1)[1]
+    assert "LeftSemi" in below_shuffle and "GreaterThan(part,1)" in below_shuffle
+
+
 def test_a_keyed_table_follows_a_dictionary_through_upserts_removals_and_folds(spark, output):
     steps = [
         ({"a": 1, "b": 1, None: 1}, []),
