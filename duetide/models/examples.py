@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from duetide.functions import labels
 from duetide.functions.dates import parse_date, utc_date
 from duetide.functions.measures import backlog, total
-from duetide.plans.portfolio.snapshot import company_timelines
+from duetide.plans.portfolio.snapshot import company_days, company_timelines
 
 HORIZON_DAYS = 28
 LOOKBACK_DAYS = 28
@@ -22,12 +22,37 @@ def examples(portfolio: DataFrame, origins: Sequence[date]) -> DataFrame:
     the last are null if the company is absent on the horizon's last day. Every other column comes
     from the origin and the days before it.
     """
+    return _states(portfolio, origins).join(_courses(portfolio, origins), ["company_id", "origin"])
+
+
+def _states(portfolio: DataFrame, origins: Sequence[date]) -> DataFrame:
+    """What only the origin days themselves have to be read for."""
+    # Where the next year end is unreadable, it is taken to follow the last filed one by a year.
+    year_end = F.coalesce(parse_date(F.col("next_fye_to_file")), F.add_months("last_filed_fye", 12))
+    last_activity = F.greatest(
+        "r_max_createdat", "bsm_createdat", "transactiondate", "max_statement", "sb_max_trans_dt"
+    )
+    stage = F.col("accounting_client_status")
+    return company_days(
+        portfolio.where(F.col("day").isin(list(origins))),
+        _count(total(["sb_stock_m_3mos", "xero_stock_m_3mos"])).alias("old_backlog"),
+        _count(F.col("doc_count")).alias("documents"),
+        F.datediff("day", utc_date(last_activity)).alias("idle_days"),
+        F.datediff("day", year_end).alias("days_since_year_end"),
+        (F.col("dormant") | (stage == "paused")).alias("resting"),
+        (stage == "onboarding").alias("onboarding"),
+    ).withColumnRenamed("day", "origin")
+
+
+def _courses(portfolio: DataFrame, origins: Sequence[date]) -> DataFrame:
+    """Backlog, filings and notice through the weeks before and after each origin."""
     first = min(origins) - timedelta(LOOKBACK_DAYS - 1)
     last = max(origins) + timedelta(HORIZON_DAYS)
-    state = _daily_state()
     days = company_timelines(
         portfolio.where(F.col("day").between(first, last)),
-        *[column.alias(name) for name, column in state.items()],
+        _count(backlog()).alias("backlog"),
+        F.col("last_filed_fye").alias("last_filed"),
+        labels.is_leaving().alias("leaving"),
     )
     offset = F.datediff("day", "origin")
 
@@ -42,7 +67,7 @@ def examples(portfolio: DataFrame, origins: Sequence[date]) -> DataFrame:
         .where(offset.between(1 - LOOKBACK_DAYS, HORIZON_DAYS))
         .groupBy("company_id", "origin")
         .agg(
-            *[on(0, name).alias(name) for name in state],
+            *[on(0, name).alias(name) for name in ("backlog", "last_filed", "leaving")],
             F.min(past_backlog).alias("lowest_backlog"),
             F.max(past_backlog).alias("highest_backlog"),
             F.avg(past_backlog).alias("mean_backlog"),
@@ -52,25 +77,9 @@ def examples(portfolio: DataFrame, origins: Sequence[date]) -> DataFrame:
             F.bool_or((offset > 0) & F.col("leaving")).alias("gave_notice"),
             on(HORIZON_DAYS, "backlog").alias("backlog_after"),
         )
-        .where(F.isnotnull("backlog"))
     )
 
 
-def _daily_state() -> dict[str, Column]:
-    # Where the next year end is unreadable, it is taken to follow the last filed one by a year.
-    year_end = F.coalesce(parse_date(F.col("next_fye_to_file")), F.add_months("last_filed_fye", 12))
-    last_activity = F.greatest(
-        "r_max_createdat", "bsm_createdat", "transactiondate", "max_statement", "sb_max_trans_dt"
-    )
-    stage = F.col("accounting_client_status")
-    return {
-        "backlog": F.greatest(backlog(), F.lit(0)),
-        "old_backlog": F.greatest(total(["sb_stock_m_3mos", "xero_stock_m_3mos"]), F.lit(0)),
-        "documents": F.greatest("doc_count", F.lit(0)),
-        "idle_days": F.datediff("day", utc_date(last_activity)),
-        "days_since_year_end": F.datediff("day", year_end),
-        "last_filed": F.col("last_filed_fye"),
-        "leaving": labels.is_leaving(),
-        "resting": F.col("dormant") | (stage == "paused"),
-        "onboarding": stage == "onboarding",
-    }
+def _count(value: Column) -> Column:
+    """Null and negative counts are read as 0."""
+    return F.greatest(value, F.lit(0))

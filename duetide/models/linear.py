@@ -59,7 +59,7 @@ def _fit(
     if not label_varies or not useful:
         return None
     vectors = training.select(label, array_to_vector(F.array(*useful))).toDF("label", "features")
-    # A standard normal prior on the coefficients, whose weight fades as the cases grow in number.
+    # A ridge penalty steadies rare features, and fades as the cases grow in number.
     model = GeneralizedLinearRegression(family=family, regParam=1 / cases, tol=1e-4).fit(vectors)
     weights = [round(float(weight), _COEFFICIENT_DIGITS) for weight in model.coefficients]
     terms = (feature * weight for feature, weight in zip(useful, weights))
