@@ -1,5 +1,6 @@
 """Kinds of client, learned from backlog, waiting paperwork and fee."""
 
+import sys
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
@@ -43,7 +44,8 @@ def company_segments(
 
 def _points(portfolio: DataFrame, settings: Settings) -> DataFrame:
     """The measures on a log scale, since all are long-tailed, with mean 0 and variance 1."""
-    inputs = (STOCKS, ["doc_count"], INBOXES, [amount("invoice_amount_re")])
+    finite_fee = F.least(amount("invoice_amount_re"), F.lit(sys.float_info.max))
+    inputs = (STOCKS, ["doc_count"], INBOXES, [finite_fee])
     logs = [
         F.log1p(total(F.greatest(part, F.lit(0)) for part in parts)).alias(measure)
         for measure, parts in zip(MEASURES, inputs)

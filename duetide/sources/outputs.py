@@ -167,9 +167,11 @@ class KeyedTable(_ParquetOutput):
         stored = self._contents()
         self.key = stored.get("key", list(key))
         self.newest_by = stored.get("newest_by", list(newest_by))
+        self.max_parts = max_parts
+        if not self.key:
+            raise FileNotFoundError(f"{folder} holds no keyed table; a new one needs a key")
         if key and self.key != list(key):
             raise ValueError(f"{folder} holds another table, with the key {self.key}")
-        self.max_parts = max_parts
 
     def read(self) -> DataFrame:
         return self._current(lambda stored: stored)

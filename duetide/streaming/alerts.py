@@ -51,7 +51,10 @@ def find_alerts(readings: DataFrame) -> DataFrame:
 def stream_backlog_alerts(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Open and close backlog alerts as snapshot rows arrive in the order of their loading."""
+    """Open and close backlog alerts as snapshot rows arrive in the order of their loading.
+
+    A row loaded before one that an earlier batch took for the same company counts as a repeat.
+    """
     folder = job_folder(spark, output, "stream_backlog_alerts")
     alerts = KeyedTable(spark, f"{folder}/alerts", ["company_id", "alert_no"])
     positions = KeyedTable(spark, f"{folder}/positions", _COMPANY, newest_by=["day", "loaded_at"])

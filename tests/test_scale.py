@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from duetide.catalog import JOBS
+from duetide.operators import similarity
 from duetide.operators.joins import fan_out, lookup, repeat_rows, salted_lookup
 from duetide.operators.ranking import latest
 from duetide.operators.running import SLICE, into_slices
 from duetide.operators.skew import hot_keys, reduce_in_one_shuffle
 from duetide.plans.identity import names
+from duetide.sources.scratch import materialize
 from tests.support import LIKE_A_CLUSTER, assert_same_rows, configured, final_plan, snapshot
 
 ROWS = 60_000
@@ -92,6 +94,21 @@ def test_the_pairs_of_a_much_used_name_are_written_by_many_tasks(spark, source,
     assert largest_task_share(pairs) < 0.2
 
 
+def test_names_with_a_long_shared_part_do_not_multiply_from_cut_to_cut(spark, monkeypatch):
+    sizes = []
+
+    def measured(rows, label):
+        stored = materialize(rows, label)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(similarity, "materialize", measured)
+    own_part = F.left(F.sha1(F.col("id").cast("string")), F.lit(12))
+    family = spark.range(500).select(F.concat(own_part, F.lit("andassociates" * 5)))
+    assert similarity.near_texts(family, None, 2).isEmpty()
+    assert len(sizes) > 3 and max(sizes) <= 2 * 500
+
+
 def test_the_to_do_list_prunes_its_scan_and_limits_groups_before_each_shuffle(spark, sample):
     plan = final_plan(JOBS["priority_list"](spark, sample))
     ((pushed, read),) = re.findall(r"PushedFilters: (.*), ReadSchema: (.*)", plan)

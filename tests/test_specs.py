@@ -1,20 +1,44 @@
 """Every job with an exact result returns what its SQL statement says."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from duetide.catalog import JOBS
 from duetide.specs import has_spec
-from tests.support import LIKE_A_CLUSTER, assert_matches_spec, configured
+from tests.support import LIKE_A_CLUSTER, assert_matches_spec
+
+# The fixture that gives the tables, and the session settings to use on them.
+SETTINGS = {
+    "sample": {},
+    "awkward_source": LIKE_A_CLUSTER | {"spark.sql.session.timeZone": "America/St_Johns"},
+}
+
 
-EXACT_JOBS = [name for name in JOBS if has_spec(name)]
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, run side by side, since one small job leaves most cores idle."""
 
+    def compare(name: str, source: str, settings: dict[str, str]) -> None:
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        assert_matches_spec(JOBS[name](session, source), name, source)
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_the_sample_portfolio(spark, sample, name):
-    assert_matches_spec(JOBS[name](spark, sample), name, sample)
+    selected = request.session.items
+    cases = [test.callspec.params for test in selected if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, tables): pool.submit(
+                compare, name, request.getfixturevalue(tables), SETTINGS[tables]
+            )
+            for name, tables in ((case["name"], case["tables"]) for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_rows_spread_over_tasks_in_another_time_zone(spark, awkward_source, name):
-    with configured(spark, LIKE_A_CLUSTER | {"spark.sql.session.timeZone": "America/St_Johns"}):
-        assert_matches_spec(JOBS[name](spark, awkward_source), name, awkward_source)
+@pytest.mark.parametrize("name", [name for name in JOBS if has_spec(name)])
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_job_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
