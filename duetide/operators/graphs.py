@@ -47,8 +47,14 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
     unfinished = F.isnull("ending")
     finished, walking = walks.where(~unfinished), walks.where(unfinished)
     left_before, left = None, walking.count()
+    few = left // 4
     while left not in (0, left_before):
-        walks = materialize(_extend(walking, finished.unionByName(walking)), "walks")
+        ahead = finished.unionByName(walking)
+        if left <= few:
+            # Spark can broadcast the few wanted ids, but not the left side of the outer join below.
+            wanted = walking.select(F.col("parent").alias("node")).distinct()
+            ahead = ahead.join(wanted, "node", "left_semi")
+        walks = materialize(_extend(walking, ahead), "walks")
         finished, walking = finished.unionByName(walks.where(~unfinished)), walks.where(unfinished)
         left_before, left = left, walking.count()
     loops = walking.select("node", F.lit("loop").alias("ending"))

@@ -1,7 +1,7 @@
 WITH fees AS (
     SELECT
         company_id, entity_code, date_trunc('month', day)::DATE AS month_start,
-        arg_max(coalesce(nullif(invoice_amount_re, 'NaN'::DOUBLE), 0), day) AS fee
+        arg_max(if(NOT isnan(invoice_amount_re), invoice_amount_re, 0), day) AS fee
     FROM $company_days
     GROUP BY ALL
 ),

@@ -6,7 +6,7 @@ WITH companies AS (
             WHERE r.companyid = d.company_id AND r.entitycode = d.entity_code
                 AND is_core_client = 'Yes'
         ) AS core_client,
-        coalesce(nullif(COLUMNS('invoice_amount_.*'), 'NaN'::DOUBLE), 0)
+        if(NOT isnan(COLUMNS('invoice_amount_.*')), COLUMNS('invoice_amount_.*'), 0)
     FROM $company_days d
     WHERE is_today
 )

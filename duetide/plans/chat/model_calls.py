@@ -17,6 +17,7 @@ from duetide.operators.joins import lookup
 from duetide.plans.chat.prompts import BATCH_SIZE, DEFAULT_CONFIG, group_prompts
 from duetide.plans.chat.replies import explode_entries, parse_replies
 from duetide.plans.priority.lists import GROUP, LIST_COLUMNS, open_today, top_companies
+from duetide.plans.priority.response import write_response
 from duetide.sources.outputs import KeyedTable, job_folder
 from duetide.sources.scratch import materialize
 
@@ -123,12 +124,17 @@ def model_priority_list(
 ) -> DataFrame:
     """Each staff group's to-do list as picked and explained by a chat model.
 
-    The prompt template must ask for at least as many companies as the list is long.
+    The lists are also written as the front end's JSON document. The prompt template must ask for
+    at least as many companies as a list is long.
     """
+    folder = job_folder(spark, output, "model_priority_list")
     replies = model_priority_requests(
-        spark, source, model, settings, output, config_name, batch_size
+        spark, source, model, settings, f"{folder}/replies", config_name, batch_size
     )
-    return merge_batch_lists(replies, open_today(spark, source, settings), settings.list_length)
+    merged = merge_batch_lists(replies, open_today(spark, source, settings), settings.list_length)
+    lists = materialize(merged, "lists")
+    write_response(lists, f"{folder}/response", settings)
+    return lists
 
 
 def _waves(requests: DataFrame, size: int) -> Iterator[DataFrame]:

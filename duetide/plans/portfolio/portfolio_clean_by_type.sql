@@ -6,7 +6,7 @@ SELECT
     ]), '0'),
     createdat, incorporation_date, last_filed_fye,
     coalesce(next_fye_to_file, '0') AS next_fye_to_file,
-    coalesce(nullif(COLUMNS('invoice_amount_.*'), 'NaN'::DOUBLE), 0),
+    if(NOT isnan(COLUMNS('invoice_amount_.*')), COLUMNS('invoice_amount_.*'), 0),
     coalesce(COLUMNS('receipts_in_inbox|doc_count|_bucke[tr]|_stock_|nd_cnt_active'), 0),
     coalesce(COLUMNS(['ptf_lead_name', 'a_tl_name']), '0'),
     incorp_l_6mos, dormant, adhoc, r_max_createdat, bsm_createdat, transactiondate, max_statement,

@@ -30,7 +30,8 @@ def render_response(lists: DataFrame, settings: Settings) -> str:
     frames = lists.groupBy("staff_grouping").agg(in_order.alias(LIST_MEMBER))
     member = F.struct(translate(F.col("staff_grouping"), settings.frames), F.struct(LIST_MEMBER))
     members = F.sort_array(F.collect_list(F.struct(group_no, member.alias("member"))))["member"]
-    return frames.agg(F.to_json(F.map_from_entries(members))).first()[0]
+    document = F.to_json(F.map_from_entries(members), {"ignoreNullFields": "false"})
+    return frames.agg(document).first()[0]
 
 
 def write_response(lists: DataFrame, folder: str, settings: Settings) -> str:

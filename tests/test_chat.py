@@ -16,6 +16,7 @@ from duetide.plans.chat.model_calls import (
 )
 from duetide.plans.chat.prompts import PromptConfig, PromptConfigError, group_prompts
 from duetide.plans.chat.replies import reply_documents, reply_entries, reply_run_responses
+from duetide.plans.priority.response import read_response
 from duetide.sources.outputs import Output, Table
 from tests.support import Stopped, reply, rows_of, snapshot, stop_at_publication
 
@@ -108,7 +109,7 @@ def test_a_service_that_answers_nothing_fails_the_job(prompts, output):
         request_replies(prompts, ChatModel(refuse), output)
 
 
-def test_the_picks_of_all_batches_are_checked_and_merged(spark, source):
+def test_the_picks_of_all_batches_are_checked_merged_and_published(spark, source, output):
     def pick(request: dict) -> str:
         if "COMPANY 200," in request["messages"][1]["content"]:
             return "I cannot rank these."
@@ -119,7 +120,9 @@ def test_the_picks_of_all_batches_are_checked_and_merged(spark, source):
     year_ends = dict.fromkeys(range(201), "2024-12-31") | {0: "2020-12-31", 7: "2024-10-31"}
     source.add("prompt_configs", [config("{csv_data}")])
     source.add("portfolio", [snapshot(n, next_fye_to_file=end) for n, end in year_ends.items()])
-    listed = model_priority_list(spark, source.path, ChatModel(pick))
+    listed = model_priority_list(spark, source.path, ChatModel(pick), output=output)
+    published = read_response(spark, f"{output}/response")
+    assert rows_of(published, "entry_no", "company_name") == [(1, "COMPANY 7"), (2, "COMPANY 150")]
     assert rows_of(listed, "priority", "company_id", "priority_reason", "unanswered_batches") == [
         (1, 7, "see COMPANY 7", 1),
         (2, 150, "see company 150", 1),
