@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from duetide.catalog import JOBS, Job
+from duetide.catalog import AREAS, JOBS, Job
 from duetide.config import DEFAULTS, EXTENSION_POLICIES, Settings
 from duetide.plans.chat.endpoint import ChatEndpoint
 from duetide.plans.chat.export import CSV_WRITER_OPTIONS
@@ -30,6 +30,7 @@ _PLAIN_OPTIONS = {
     "batch_size": {"type": int, "help": "CSV records per prompt"},
     "first_day": {"type": date.fromisoformat, "help": "first day to compute"},
     "last_day": {"type": date.fromisoformat, "help": "last day to compute"},
+    "loaded_since": {"type": date.fromisoformat, "help": "merge only rows loaded from this day"},
     "skip_stored": {"action": "store_true", "help": "leave days alone that are stored already"},
     "min_share": {"type": float, "help": "smallest share of the rows worth reporting"},
     "tolerance": {"type": float, "help": "share by which a backlog may exceed the mean"},
@@ -51,12 +52,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with the options that the job's parameters call for."""
-    parser = argparse.ArgumentParser(prog="duetide", description="Run one portfolio job on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="duetide",
+        description="Run one portfolio job on Spark. JOB --help shows its options.",
+        epilog=_overview(),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        _add_options(command, job)
+        _add_options(commands.add_parser(name, description=inspect.getdoc(job)), job)
     return parser
 
 
@@ -77,6 +81,14 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.preview, truncate=100)
 
 
+def _overview() -> str:
+    lines = []
+    for area, jobs in AREAS.items():
+        summaries = [f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]
+        lines += [f"{area}:", *summaries, ""]
+    return "\n".join(lines)
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     add = command.add_argument
     add("--source", required=True, help="folder of source tables, or catalog:DATABASE")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from duetide.functions.dates import parse_date, utc_date
 from duetide.operators.ranking import latest
 from duetide.operators.skew import reduce_in_one_shuffle
+from duetide.plans.portfolio.snapshot import delivered
 from duetide.sources.outputs import DayTable, job_folder
 from duetide.sources.tables import conform, read_table
 
@@ -39,10 +40,10 @@ def load_delivery(delivery: DataFrame, folder: str) -> None:
         }
     )
     days = _rows_per_day(rows)
-    delivered = F.col("day").isin(list(days))
+    affected = F.col("day").isin(list(days))
     table = snapshot_table(spark, folder)
     if table.exists():
-        rows = rows.unionByName(table.read().where(delivered))
+        rows = rows.unionByName(table.read().where(affected))
         days = _rows_per_day(rows)
     # One shuffle both brings a company's versions together and lays out the files of each day.
     files_per_day = max(days.values(), default=0) // ROWS_PER_FILE + 1
@@ -50,18 +51,23 @@ def load_delivery(delivery: DataFrame, folder: str) -> None:
     merged = reduce_in_one_shuffle(placed, "companyid", ["day", "file"], _loaded_last)
     table.replace_days(merged.drop("file"))
 
-    unreadable = table.read().where(delivered & F.isnotnull("unreadable_year_end"))
+    unreadable = table.read().where(affected & F.isnotnull("unreadable_year_end"))
     unreadable_year_ends(spark, folder).replace_days(
         unreadable.select("day", "companyid", "loaded_at", "unreadable_year_end"),
         covers=lambda day: day in days,
     )
 
 
-def snapshot_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Load the raw snapshot and account, day by day, for what became of its rows."""
+def snapshot_load(
+    spark: SparkSession, source: str, output: str | None = None, loaded_since: date | None = None
+) -> DataFrame:
+    """Load the raw snapshot and account, day by day, for what became of its rows.
+
+    A daily run passes ``loaded_since`` to merge only the rows that have arrived since the last one.
+    """
     portfolio = read_table(spark, source, "portfolio")
     folder = job_folder(spark, output, "snapshot_load")
-    load_delivery(portfolio, folder)
+    load_delivery(delivered(portfolio, loaded_since), folder)
     raw = portfolio.groupBy("day").agg(
         F.count("*").alias("raw_rows"), F.count_distinct("companyid", "loaded_at").alias("versions")
     )

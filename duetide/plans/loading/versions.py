@@ -1,11 +1,13 @@
 """Turn daily snapshots into a change log and into a versioned company table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duetide.operators.ranking import latest
 from duetide.operators.timelines import run_edges
-from duetide.plans.portfolio.snapshot import company_id, company_timelines, timeline
+from duetide.plans.portfolio.snapshot import company_id, company_timelines, delivered, timeline
 from duetide.sources.outputs import KeyedTable, job_folder
 from duetide.sources.scratch import materialize
 from duetide.sources.tables import read_table
@@ -77,10 +79,15 @@ def merge_into_history(delivery: DataFrame, folder: str) -> DataFrame:
     return versions.read()
 
 
-def company_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep a table of who served each company, with which status, tier and software, and when."""
-    folder = job_folder(spark, output, "company_history")
-    return merge_into_history(read_table(spark, source, "portfolio"), folder)
+def company_history(
+    spark: SparkSession, source: str, output: str | None = None, loaded_since: date | None = None
+) -> DataFrame:
+    """Keep a table of who served each company, with which status, tier and software, and when.
+
+    A daily run passes ``loaded_since`` to merge only the rows that have arrived since the last one.
+    """
+    delivery = delivered(read_table(spark, source, "portfolio"), loaded_since)
+    return merge_into_history(delivery, job_folder(spark, output, "company_history"))
 
 
 def _revise(versions: KeyedTable, days: KeyedTable, arrived: DataFrame) -> None:

@@ -40,7 +40,7 @@ GROUP = ("staff_grouping",)
 def urgency_order() -> list[Column]:
     return [
         F.col("next_fye_to_file"),
-        labels.translate(F.col("plan"), PLAN_URGENCY),
+        _plan_urgency(),
         F.desc("total_unreconciled"),
         F.col("company_name"),
         F.col("company_id"),
@@ -174,12 +174,16 @@ def extension_policy_impact(
     )
 
 
+def _plan_urgency() -> Column:
+    return labels.translate(F.col("plan"), PLAN_URGENCY)
+
+
 def _urgency_score() -> Column:
     """Deadline, plan and backlog as one number that never falls along ``urgency_order``."""
-    deadline, plan_urgency = urgency_order()[:2]
+    deadline_and_plan = F.unix_date("next_fye_to_file") * len(PLAN_URGENCY) + _plan_urgency()
     backlog_limit = 2**32
     backlog_part = F.greatest(F.least("total_unreconciled", F.lit(backlog_limit - 1)), F.lit(0))
-    return (F.unix_date(deadline) * len(PLAN_URGENCY) + plan_urgency) * backlog_limit - backlog_part
+    return deadline_and_plan * backlog_limit - backlog_part
 
 
 def _keep_open(facts: DataFrame, deadline: Column) -> DataFrame:

@@ -67,7 +67,7 @@ def activity_transitions(spark: SparkSession, source: str) -> DataFrame:
 def activity_outlook(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, days: int = OUTLOOK_DAYS
 ) -> DataFrame:
-    """Project each accountant's companies over the activity breakdowns, ``days`` days ahead.
+    """Project each accountant's companies over the activity breakdowns, by default in 60 days.
 
     The accountant's past day-to-day moves give a Markov chain. A state that no company has been
     seen to leave or keep holds on to its companies.

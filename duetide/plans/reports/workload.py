@@ -1,5 +1,7 @@
 """How work is spread over staff groups, accountants and portfolio leads."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -142,10 +144,16 @@ def reach_by_period(summaries: DataFrame) -> DataFrame:
 
 
 def approx_distinct_companies(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, first_day: date | None = None
 ) -> DataFrame:
-    """Estimate the companies each staff group served and reconciled per day, week and month."""
+    """Estimate the companies each staff group served and reconciled per day, week and month.
+
+    With ``first_day`` the earlier days are not read again; their stored summaries stand in.
+    """
+    portfolio = read_table(spark, source, "portfolio")
+    if first_day:
+        portfolio = portfolio.where(F.col("day") >= first_day)
     folder = job_folder(spark, output, "approx_distinct_companies")
     summaries = KeyedTable(spark, folder, ["day", "staff_grouping"])
-    summaries.upsert(daily_reach_summaries(read_table(spark, source, "portfolio")))
+    summaries.upsert(daily_reach_summaries(portfolio))
     return reach_by_period(summaries.read())

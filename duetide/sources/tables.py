@@ -38,7 +38,8 @@ def stream_table(
 ) -> DataFrame:
     """A source table as a stream of the files that arrive in it."""
     declared = read_table(spark, source, table).schema
-    reader = spark.readStream
+    # By default Spark ignores a file whose time stamp is a week older than the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if source.startswith(_CATALOG):

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from duetide.catalog import JOBS
 from duetide.plans.loading.change_feed import merge_feed
 from duetide.plans.loading.deliveries import load_delivery, snapshot_table, unreadable_year_ends
 from duetide.plans.loading.versions import merge_into_history
@@ -58,6 +59,15 @@ def test_a_snapshot_load_leaves_other_days_alone_and_can_be_stopped_at_any_step(
     assert yesterday.endswith("day=2025-04-27") and yesterday in table.paths()
 
 
+@pytest.mark.parametrize("job", ["snapshot_load", "company_history"])
+def test_a_daily_run_merges_only_what_was_loaded_since(spark, source, output, job):
+    source.add("portfolio", [snapshot(1, day=day(n), loaded_at=at(n)) for n in (-3, -2, -1)])
+    JOBS[job](spark, source.path, output)
+    source.add("portfolio", [snapshot(1), snapshot(1, day=day(-2), loaded_at=at(), tier="new")])
+    assert_matches_spec(JOBS[job](spark, source.path, output, day(0)), job, source.path)
+    assert JOBS[job](spark, source.path, loaded_since=day(0)).count() == 2
+
+
 def test_history_built_from_new_late_and_repeated_days_equals_a_full_build(spark, source, output):
     rows = awkward.tables(seed=2)["portfolio"]
     source.add("portfolio", rows)

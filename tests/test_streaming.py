@@ -1,8 +1,10 @@
 """Streams reach the batch result whatever the batch boundaries, and wherever they are stopped."""
 
 import itertools
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -74,6 +76,13 @@ def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, source,
     assert rows_of(job.result()) == expected
 
 
+def test_a_file_restored_with_its_old_time_stamp_still_counts(spark, source, output):
+    JOBS["stream_current_portfolio"](spark, source.path, output)
+    source.add("portfolio", [snapshot(1)])
+    os.utime(max(Path(source.path).glob("portfolio.parquet/*")), (at(-400).timestamp(),) * 2)
+    assert JOBS["stream_current_portfolio"](spark, source.path, output).count() == 1
+
+
 def test_an_alert_stays_open_across_batches_and_ignores_older_days(spark, source, output):
     def readings(*backlogs: tuple[int, int, int]) -> list[dict]:
         return [
