@@ -136,7 +136,7 @@ def active_breakdown() -> Column:
 
 def inactive_breakdown() -> Column:
     """Why a company is inactive; null for an active one."""
-    return F.when(~is_active(), _reason_for_inactivity())
+    return F.when(is_active(), None).otherwise(_reason_for_inactivity())
 
 
 def breakdown() -> Column:

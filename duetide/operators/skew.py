@@ -23,24 +23,19 @@ def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> dict[object
     return {value: min(hits // _HITS_IN_SAMPLE + 1, _tasks(rows)) for value, hits in largest}
 
 
-def reduce_in_one_shuffle(
-    rows: DataFrame,
-    key: str,
-    partition_by: Sequence[str],
-    reduce: Callable[[DataFrame], DataFrame],
-    hot_rows: int = HOT_ROWS,
+def thin_hot_keys(
+    rows: DataFrame, key: str, thin: Callable[[DataFrame], DataFrame], hot_rows: int = HOT_ROWS
 ) -> DataFrame:
-    """Return ``reduce(rows)`` partitioned by ``partition_by``, shuffling most rows only once.
+    """Apply ``thin`` to the rows of hot keys only, so that a shuffle by ``key`` becomes safe.
 
-    ``reduce`` keeps one row of each group, and its groups lie within a ``key`` and a partition.
-    Reducing and then repartitioning would shuffle everything twice; repartitioning first would send
-    all raw rows of a hot key to one task. So only the rows of hot keys are reduced beforehand.
+    Thinning every key first would shuffle the whole table twice, and thinning none would send all
+    raw rows of a hot key to one task.
     """
     hot = hot_keys(rows, key, hot_rows)
-    if hot:
-        is_hot = F.isnotnull(key) & F.col(key).isin(list(hot))
-        rows = rows.where(~is_hot).unionByName(reduce(rows.where(is_hot)))
-    return reduce(rows.repartition(*partition_by))
+    if not hot:
+        return rows
+    is_hot = F.isnotnull(key) & F.col(key).isin(list(hot))
+    return rows.where(~is_hot).unionByName(thin(rows.where(is_hot)))
 
 
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duetide.functions.dates import parse_date, utc_date
 from duetide.operators.ranking import latest
-from duetide.operators.skew import reduce_in_one_shuffle
+from duetide.operators.skew import thin_hot_keys
 from duetide.plans.portfolio.snapshot import delivered
 from duetide.sources.outputs import DayTable, job_folder
 from duetide.sources.tables import conform, read_table
@@ -48,8 +48,8 @@ def load_delivery(delivery: DataFrame, folder: str) -> None:
     # One shuffle both brings a company's versions together and lays out the files of each day.
     files_per_day = max(days.values(), default=0) // ROWS_PER_FILE + 1
     placed = rows.withColumn("file", F.pmod(F.xxhash64("companyid"), files_per_day))
-    merged = reduce_in_one_shuffle(placed, "companyid", ["day", "file"], _loaded_last)
-    table.replace_days(merged.drop("file"))
+    by_file = thin_hot_keys(placed, "companyid", _loaded_last).repartition("day", "file")
+    table.replace_days(_loaded_last(by_file).drop("file"))
 
     unreadable = table.read().where(affected & F.isnotnull("unreadable_year_end"))
     unreadable_year_ends(spark, folder).replace_days(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from duetide.config import Settings
 from duetide.functions.dates import utc_midnight
 from duetide.operators.ranking import latest
-from duetide.operators.skew import reduce_in_one_shuffle
+from duetide.operators.skew import thin_hot_keys
 
 
 def company_id() -> Column:
@@ -51,10 +51,18 @@ def company_days(portfolio: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def company_timelines(portfolio: DataFrame, *columns: Column | str) -> DataFrame:
-    """The rows of ``company_days`` partitioned by company, so ``timeline`` needs no shuffle."""
+    """The rows of ``company_days`` partitioned by company, so ``timeline`` needs no shuffle.
+
+    A company with very many copies or corrections is cut down to one row per day beforehand.
+    """
     narrow = portfolio.select(company_id(), "day", "loaded_at", *columns)
-    days = reduce_in_one_shuffle(narrow, "company_id", ["company_id"], _loaded_last)
-    return days.drop("loaded_at")
+    newest_first = timeline().orderBy("day", F.desc("loaded_at"))
+    return (
+        thin_hot_keys(narrow, "company_id", _loaded_last)
+        .withColumn("_superseded", F.lag("day").over(newest_first).eqNullSafe(F.col("day")))
+        .where(~F.col("_superseded"))
+        .drop("loaded_at", "_superseded")
+    )
 
 
 def timeline() -> WindowSpec:

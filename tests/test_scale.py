@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from duetide.catalog import JOBS
 from duetide.operators import similarity
 from duetide.operators.joins import fan_out, lookup, repeat_rows, salted_lookup
-from duetide.operators.ranking import latest
 from duetide.operators.running import SLICE, into_slices
-from duetide.operators.skew import hot_keys, reduce_in_one_shuffle
+from duetide.operators.skew import HOT_ROWS, hot_keys
 from duetide.plans.identity import names
+from duetide.plans.portfolio.snapshot import company_days, company_timelines
 from duetide.sources.scratch import materialize
 from tests.support import LIKE_A_CLUSTER, assert_same_rows, configured, final_plan, snapshot
 
@@ -70,16 +70,18 @@ def test_no_slice_holds_a_whole_hot_group(skewed):
     assert sizes.agg(F.max("count")).first()[0] < ROWS / 10
 
 
-def test_only_a_hot_key_is_reduced_before_the_shuffle(skewed):
-    def newest(rows):
-        return latest(rows, ["key"], ["id"])
-
-    assert hot_keys(skewed, "key", hot_rows=1000).keys() == {0}
-    reduced = reduce_in_one_shuffle(skewed, "key", ["key"], newest, hot_rows=1000)
-    assert_same_rows(reduced, newest(skewed))
-    assert "Partial" in final_plan(reduced)
-    even = skewed.where("key > 0")
-    assert "Partial" not in final_plan(reduce_in_one_shuffle(even, "key", ["key"], newest, 1000))
+def test_only_a_hot_company_is_thinned_before_its_timeline_is_gathered(spark):
+    raw = spark.range(3 * HOT_ROWS).select(
+        F.when(F.col("id") < 1000, F.col("id")).otherwise(0).alias("companyid"),
+        F.date_from_unix_date((F.col("id") % 50).cast("int")).alias("day"),
+        F.timestamp_seconds("id").alias("loaded_at"),
+        "id",
+    )
+    assert hot_keys(raw, "companyid").keys() == {0}
+    timelines = company_timelines(raw, "id")
+    assert_same_rows(timelines, company_days(raw, "id"))
+    assert "Partial" in final_plan(timelines)
+    assert "Partial" not in final_plan(company_timelines(raw.where("companyid > 0"), "id"))
 
 
 def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
