@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duetide.operators.ranking import latest
 from duetide.operators.timelines import run_edges
 from duetide.plans.portfolio.snapshot import company_id, company_timelines, delivered, timeline
 from duetide.sources.outputs import KeyedTable, job_folder
@@ -67,13 +66,11 @@ def merge_into_history(delivery: DataFrame, folder: str) -> DataFrame:
     The versioned columns of every day are therefore kept beside them. Repeat a merge that stopped.
     """
     spark = delivery.sparkSession
-    key = ["company_id", "day"]
-    days = KeyedTable(spark, f"{folder}/days", key, newest_by=["loaded_at"])
+    days = KeyedTable(spark, f"{folder}/days", ["company_id", "day"], newest_by=["loaded"])
     versions = KeyedTable(spark, f"{folder}/versions", ["company_id", "version_no"])
-    arrived = delivery.select(company_id(), "day", "loaded_at", *VERSIONED_COLUMNS)
-    days.upsert(latest(arrived, key, ["loaded_at"]))
+    days.upsert(company_timelines(delivery, F.col("loaded_at").alias("loaded"), *VERSIONED_COLUMNS))
     if versions.exists():
-        _revise(versions, days, arrived)
+        _revise(versions, days, delivery)
     else:
         versions.upsert(to_versions(days.read()))
     return versions.read()
@@ -90,13 +87,13 @@ def company_history(
     return merge_into_history(delivery, job_folder(spark, output, "company_history"))
 
 
-def _revise(versions: KeyedTable, days: KeyedTable, arrived: DataFrame) -> None:
+def _revise(versions: KeyedTable, days: KeyedTable, delivery: DataFrame) -> None:
     """Rebuild the delivered companies' versions, reading no further back than the delivery reaches.
 
     A version that was last seen before the delivery's first day stands in for all its days with its
     two ends. A delivery of only new days thus reads none of the old ones.
     """
-    first_days = arrived.groupBy("company_id").agg(F.min("day").alias("changed"))
+    first_days = delivery.groupBy(company_id()).agg(F.min("day").alias("changed"))
     touched = materialize(first_days, "touched")
     stored = versions.matching(touched, ["company_id"]).join(touched, "company_id")
     stored = materialize(stored, "versions")
@@ -107,4 +104,4 @@ def _revise(versions: KeyedTable, days: KeyedTable, arrived: DataFrame) -> None:
     ends = stored.where(~reopened).select(
         "company_id", F.explode(F.array("valid_from", "last_seen")).alias("day"), *VERSIONED_COLUMNS
     )
-    versions.upsert(to_versions(recent.drop("loaded_at").unionByName(ends)), remove=stored)
+    versions.upsert(to_versions(recent.drop("loaded").unionByName(ends)), remove=stored)
