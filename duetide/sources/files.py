@@ -39,12 +39,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a UTF-8 file that appears under its name only once it is complete."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that appears under its name only once it is complete."""
     system, located = _locate(spark, path)
     unfinished = located.suffix(".unfinished")
     stream = system.create(unfinished, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(located) or not system.rename(unfinished, located):

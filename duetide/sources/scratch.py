@@ -1,8 +1,10 @@
 """Scratch space in the cluster's shared folder, for intermediate results that outlive executors."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -24,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="duetide-"))
+    folder = tempfile.mkdtemp(prefix="duetide-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -34,15 +38,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame,
+    label: str,
+    spark: SparkSession | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return it, read by ``spark`` if given.
 
     This cuts the lineage, survives the loss of any executor and tells the planner the true size of
-    the rows, so that it broadcasts them only when they are small.
+    the rows, so that it broadcasts them only when they are small. ``options`` go to the writer.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

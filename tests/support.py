@@ -117,21 +117,6 @@ class Source:
         hidden.rename(folder / f"part-{self._files:04d}.parquet")
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 # Small tables behave like large ones: nothing is broadcast, and every shuffle feeds many tasks.
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -7,12 +7,12 @@ import pytest
 from duetide import Settings
 from duetide.models.forecasts import backlog_forecast, churn_risk, client_outlook, filing_likelihood
 from duetide.models.segments import company_segments
+from duetide.session import configured
 from duetide.specs import spec_sql
 from tests import awkward
 from tests.support import (
     LIKE_A_CLUSTER,
     assert_same_rows,
-    configured,
     day,
     rows_of,
     run_sql,

@@ -19,7 +19,8 @@ from duetide.operators.running import (
     with_running,
 )
 from duetide.operators.similarity import near_texts
-from tests.support import LIKE_A_CLUSTER, assert_same_rows, configured, rows_of
+from duetide.session import configured
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, rows_of
 
 
 @pytest.fixture(autouse=True)

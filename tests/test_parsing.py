@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from duetide.functions.dates import filing_deadline, parse_date, utc_date, utc_hour
 from duetide.functions.json_values import string_or_digits, with_json
 from duetide.functions.text import name_key, unfence
-from tests.support import at, configured, rows_of
+from duetide.session import configured
+from tests.support import at, rows_of
 
 
 def texts(spark, values):

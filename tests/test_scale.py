@@ -12,8 +12,9 @@ from duetide.operators.running import SLICE, into_slices
 from duetide.operators.skew import HOT_ROWS, hot_keys
 from duetide.plans.identity import names
 from duetide.plans.portfolio.snapshot import company_days, company_timelines
+from duetide.session import configured
 from duetide.sources.scratch import materialize
-from tests.support import LIKE_A_CLUSTER, assert_same_rows, configured, final_plan, snapshot
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, final_plan, snapshot
 
 ROWS = 60_000
 
