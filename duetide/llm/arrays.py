@@ -30,6 +30,13 @@ def stretch_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return totals
 
 
+def group_sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the integer ``values`` in each of ``size`` numbered groups."""
+    totals = np.zeros(size, np.int64)
+    np.add.at(totals, groups, values)
+    return totals
+
+
 def starts_run(*columns: np.ndarray) -> np.ndarray:
     """Whether each row is the first, or differs from the one before it in any column."""
     first = np.zeros(len(columns[0]), bool)
@@ -77,3 +84,9 @@ def records(**columns: np.ndarray | pa.Array) -> pa.StructArray:
 
 def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
+
+
+def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the stretches of ``values`` between consecutive ``offsets``."""
+    bounds = pa.py_buffer((offsets * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])

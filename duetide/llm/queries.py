@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from duetide.llm import byte_bpe
 from duetide.llm.chats import format_chats
+from duetide.llm.language_model import fit_language_model
 from duetide.llm.mixing import Recipe, plan_mix, prose_quality, word_count
+from duetide.llm.near_dedup import near_duplicate_classes
 from duetide.llm.pseudonyms import pseudonymized
 from duetide.llm.repetition import measure_repetition
 from duetide.llm.runtime import prepare_session
 from duetide.llm.search import quantize, top_k
+from duetide.llm.substring_dedup import remove_repeated_substrings
 from duetide.llm.token_files import read_token_files, write_token_files
 from duetide.llm.word_tokens import token_ids
 from duetide.sources.scratch import scratch_path
@@ -89,6 +92,23 @@ def token_file_index(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's log10 probability under a model that learns from four fifths of them."""
+    docs = read_corpus_table(spark, source, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = fit_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.summary.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def byte_bpe_round_trip(
     spark: SparkSession, source: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -106,3 +126,16 @@ def byte_bpe_round_trip(
 def repetition_report(spark: SparkSession, source: str) -> DataFrame:
     """Every document's repetition measures, and whether the quality rules keep it."""
     return measure_repetition(read_corpus_table(spark, source, "documents"))
+
+
+def substring_removals(spark: SparkSession, source: str) -> DataFrame:
+    """What every document loses when all repeated strings of 200 bytes are removed."""
+    docs = read_corpus_table(spark, source, "documents")
+    return remove_repeated_substrings(docs, min_length=200).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(read_corpus_table(spark, source, "documents"))

@@ -2,7 +2,10 @@
 
 import io
 import zipfile
-from functools import cache
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import copy_context
+from functools import cache, partial
 from pathlib import Path
 
 from pyspark import SparkContext
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 import duetide
 from duetide.session import configured
 from duetide.sources import files
-from duetide.sources.scratch import materialize, scratch_path
+from duetide.sources.scratch import materialize, scratch_path, scratch_scope
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -50,6 +53,14 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label, options=WIDE_ROWS | {"compression": "zstd"})
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the tables stored in the block when it ends, except through the function it gives."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        yield partial(outside.run, store)
+
+
 @cache
 def _zipped_library() -> bytes:
     package, content = Path(duetide.__file__).parent, io.BytesIO()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duetide.llm import rans
-from duetide.llm.arrays import offsets_of
+from duetide.llm.arrays import binaries, offsets_of
 from duetide.llm.runtime import WIDE_ROWS, store
 from duetide.llm.texts import bytes_of, regroup
 from duetide.sources import files
@@ -160,13 +160,11 @@ def _documents(
         np.frombuffer(frame["words"].as_py(), "<u4"),
         table,
     )
-    cuts = ((bounds - blocks.start * rans.BLOCK_IDS) * ids.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": doc_ids,
             "start": frame["start"].as_py() + bounds[:-1],
             "n_tokens": np.diff(bounds),
-            "ids": pa.Array.from_buffers(pa.binary(), len(doc_ids), buffers),
+            "ids": binaries(ids, bounds - blocks.start * rans.BLOCK_IDS),
         }
     )
