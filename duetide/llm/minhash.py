@@ -3,16 +3,21 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.typing import ArrayLike
 
 from duetide.llm import arrays
 from duetide.llm.texts import bytes_of, hashes_of, words_of
 
 LABEL_BYTES = 2
 SKETCH = "struct<n_shingles: bigint, fingerprint: binary, signature: binary>"
+# Candidate pairs travel in lots: two lists of ids, with the two blocks in which their texts lie.
+SIDES = ("ones", "others")
+PAIR_LOTS = "low bigint, high bigint, ones array<bigint>, others array<bigint>"
 
 _SHINGLES_AT_ONCE = 1 << 10
 _PAIRS_AT_ONCE = 1 << 15
@@ -73,10 +78,6 @@ class Forest:
         ordered = (np.sort(shingles[start:end]) for start, end in zip(origins, ends))
         return [hashes[arrays.starts_run(hashes)] for hashes in ordered]
 
-    def shingle_lists(self, texts: pa.BinaryArray) -> pa.ListArray:
-        sets = self.shingle_sets(texts)
-        return arrays.lists(np.concatenate(sets).view(np.int64), np.array(list(map(len, sets))))
-
     def sketch(self, texts: pa.BinaryArray) -> pa.StructArray:
         """The size, a 128-bit fingerprint and the MinHash signature of each text's set."""
         factors = (arrays.scramble(np.arange(1, self.labels + 1)) | 1).astype(np.uint32)
@@ -109,7 +110,8 @@ class Forest:
                 parents[cluster] = cluster = parents[parents[cluster]]
             return cluster
 
-        for one, other in zip(*(pairs[side].to_numpy().tolist() for side in ("one", "other"))):
+        lots = (zip(a.tolist(), b.tolist()) for a, b in zip(*(pairs[s].to_numpy() for s in SIDES)))
+        for one, other in chain.from_iterable(lots):
             low, high = sorted((root(clusters[one]), root(clusters[other])))
             if low != high:
                 common = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
@@ -142,10 +144,11 @@ class Forest:
             close = np.flatnonzero(agree.sum(axis=1, dtype=np.int32) >= enough)
             by_tree = agree[close].reshape(-1, self.trees, self.max_depth)
             first_tree = by_tree[:, :, : self.min_depth].all(axis=2).argmax(axis=1)
-            found.append(ids[np.stack([a, b])[:, close[first_tree == trees[a[close]]]]])
-        return pa.table(dict(zip(("one", "other"), np.ascontiguousarray(np.hstack(found)))))
+            found.append(np.stack([a, b])[:, close[first_tree == trees[a[close]]]])
+        pairs = np.hstack(found)
+        return _in_lots(ids[pairs], tiles["block"].to_numpy()[pairs])
 
-    def _similar(self, common, size, other_size):
+    def _similar(self, common: ArrayLike, size: ArrayLike, other_size: ArrayLike) -> ArrayLike:
         return 100 * common >= self.percent * (size + other_size - common)
 
 
@@ -163,3 +166,13 @@ def _pairs_in_tiles(tiles: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     lots = arrays.starts_run(arrays.offsets_of(counts)[:-1] // _PAIRS_AT_ONCE)
     for lot in np.split(rows, np.flatnonzero(lots)[1:]):
         yield np.repeat(lot, counts[lot]), arrays.ranges(starts[lot], counts[lot])
+
+
+def _in_lots(pairs: np.ndarray, blocks: np.ndarray) -> pa.Table:
+    blocks = np.sort(blocks, axis=0)
+    order = np.lexsort(blocks)
+    low, high = blocks[:, order]
+    starts = np.flatnonzero(arrays.starts_run(low, high, np.arange(len(order)) // _PAIRS_AT_ONCE))
+    sizes = np.diff(starts, append=len(order))
+    sides = {side: arrays.lists(ids[order], sizes) for side, ids in zip(SIDES, pairs)}
+    return pa.table({"low": low[starts], "high": high[starts], **sides})

@@ -12,10 +12,12 @@ signatures, and the search runs in two passes:
 Every link is confirmed on the full sets. Links and components never leave the cluster.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duetide.llm.minhash import LABEL_BYTES, SKETCH, Forest
+from duetide.llm.minhash import LABEL_BYTES, PAIR_LOTS, SIDES, SKETCH, Forest
+from duetide.llm.overlaps import shingle_reach
 from duetide.llm.runtime import store, workspace
 from duetide.llm.texts import per_text, utf8
 from duetide.operators.graphs import connected_components
@@ -91,13 +93,13 @@ def _link(originals: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     texts = store(texts.join(members.select(*_ROW), _ROW).drop("digest"), "texts")
 
     to_hubs = hubs.where(F.col("votes") > 1).select("doc_id", "hub")
-    likely = _neighbours(entries, forest).union(to_hubs).toDF("one", "other")
+    likely = _as_lots(_neighbours(entries, forest).union(to_hubs), members)
     unlinked = texts.withColumn("cluster", F.col("doc_id"))
-    components = connected_components(_confirmed(likely, members, unlinked, forest))
+    components = connected_components(_confirmed(likely, unlinked, forest))
 
     texts = _with_clusters(texts, components)
     remaining = _remaining_pairs(_with_clusters(entries, components), members, texts, forest)
-    return connected_components(components.union(_confirmed(remaining, members, texts, forest)))
+    return connected_components(components.union(_confirmed(remaining, texts, forest)))
 
 
 def _with_clusters(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -175,20 +177,28 @@ def _in_blocks(members: DataFrame, forest: Forest) -> DataFrame:
     return summed.select(*_ROW, "n_shingles", "signature", block)
 
 
-def _confirmed(pairs: DataFrame, members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+def _as_lots(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    pairs = pairs.toDF(*SIDES).where(F.col(SIDES[0]) != F.col(SIDES[1]))
+    blocks = [f"{side}_block" for side in SIDES]
+    for side, block in zip(SIDES, blocks):
+        pairs = pairs.join(members.select("doc_id", "block").toDF(side, block), side)
+    lots = pairs.select(F.least(*blocks), F.greatest(*blocks), *map(F.array, SIDES))
+    return lots.toDF(*_TILE, *SIDES)
+
+
+def _confirmed(lots: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     """Links between clusters. The pairs of two blocks meet in a tile, which gets each text once."""
-    pairs = pairs.where(F.col("one") != F.col("other"))
-    for side in ("one", "other"):
-        pairs = pairs.join(members.select("doc_id", "block").toDF(side, f"{side}_block"), side)
-    blocks = ("one_block", "other_block")
-    tiled = pairs.select(F.least(*blocks), F.greatest(*blocks), "one", "other")
-    tiled = store(tiled.toDF(*_TILE, "one", "other"), "pairs")
-    needed = tiled.select(*_TILE, F.explode(F.array("one", "other")).alias("doc_id")).distinct()
+    lots = store(lots, "pairs")
+    needed = lots.select(*_TILE, F.explode(F.array_union(*SIDES)).alias("doc_id")).distinct()
+
+    def confirm(held: pa.Table, asked: pa.Table) -> pa.Table:
+        return forest.confirm(held, asked)
+
     return (
         spread(texts.join(store(needed, "needed"), "doc_id"), _TILE)
         .groupBy(*_TILE)
-        .cogroup(spread(tiled, _TILE).groupBy(*_TILE))
-        .applyInArrow(lambda held, asked: forest.confirm(held, asked), "node bigint, component bigint")
+        .cogroup(spread(lots, _TILE).groupBy(*_TILE))
+        .applyInArrow(confirm, "node bigint, component bigint")
     )
 
 
@@ -199,7 +209,8 @@ def _remaining_pairs(
     seats = _undecided(entries)
     crowded = F.col("others") > forest.leaf_size
     suspects = texts.join(seats.where(crowded).select("doc_id").distinct(), "doc_id", "left_semi")
-    known = members.join(_reach(store(suspects, "suspects"), forest), "doc_id", "left")
+    reaches = store(shingle_reach(store(suspects, "suspects"), forest), "reach")
+    known = members.join(reaches, "doc_id", "left")
     # The bound holds among the texts of crowded regions, and so only within such regions.
     reach = F.when(crowded, F.zeroifnull("reach")).otherwise(F.col("n_shingles"))
     bounded = seats.join(known.drop("signature"), "doc_id").withColumn("reach", reach)
@@ -207,12 +218,12 @@ def _remaining_pairs(
 
     seats = _undecided(able, "reach")
     calls = _in_tiles(seats, forest).count() // _SIGNATURES_PER_CALL + 1
-    signed = seats.join(members.select("doc_id", "n_shingles", "signature"), "doc_id")
+    signed = seats.join(members.select("doc_id", "n_shingles", "signature", "block"), "doc_id")
     tiles = _in_tiles(signed, forest).withColumn("call", F.pmod(F.xxhash64("region", *_TILE), calls))
     return (
         spread(tiles, ["call"])
         .groupBy("call")
-        .applyInArrow(lambda held: forest.plausible_pairs(held), "one bigint, other bigint")
+        .applyInArrow(lambda held: forest.plausible_pairs(held), PAIR_LOTS)
     )
 
 
@@ -229,19 +240,6 @@ def _undecided(entries: DataFrame, *carried: str) -> DataFrame:
     return store(entries.join(store(regions.where("others > 0"), "regions"), "region"), "undecided")
 
 
-def _reach(texts: DataFrame, forest: Forest) -> DataFrame:
-    """How many of each text's shingles occur in another cluster: no link can share more.
-
-    Texts that crowd a region only through a common passage fail this exact bound, in linear time.
-    """
-    listed = per_text(forest.shingle_lists, "array<bigint>")(F.col("data")).alias("shingles")
-    shingles = texts.select("doc_id", "cluster", listed).withColumn("shingle", F.explode("shingles"))
-    spread_out = shingles.groupBy("shingle").agg((F.min("cluster") < F.max("cluster")).alias("wide"))
-    shared = store(spread_out.where("wide").select("shingle"), "shingles")
-    reached = shingles.join(shared, "shingle", "left_semi")
-    return store(reached.groupBy("doc_id").agg(F.count("*").alias("reach")), "reach")
-
-
 def _in_tiles(seats: DataFrame, forest: Forest) -> DataFrame:
     """Cut regions into parts, and copy each part into the tiles that pair it with another or itself.
 

@@ -14,13 +14,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duetide.llm import arrays, packets
 from duetide.llm.packets import Columns, Inbox, Packet, deal, exchange, for_each, of_kind
-from duetide.llm.texts import hashes_of, regroup, utf8, words_of
+from duetide.llm.texts import hashes_of, utf8, words_of
 
 
 class Bigrams(NamedTuple):
@@ -34,28 +33,25 @@ class Bigrams(NamedTuple):
 def cut_into_chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     """For each chunk its ``listed`` words, most frequent first, and its texts as places there."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 24
-        for chunk_id, batch in enumerate(regroup(batches, "text", chunk_bytes), first):
-            places, n_words, distinct = words_of(batch["text"], lower=True)
-            hashes = np.append(hashes_of(distinct), hashes_of(pa.array([b""]))).view(np.int64)
-            tokens = np.insert(places, np.cumsum(n_words), len(distinct))
-            counts = np.bincount(tokens)
-            order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
-            place_of = np.zeros(len(counts), np.int32)
-            place_of[order] = np.arange(len(order))
-            texts = {
-                "doc_id": batch["doc_id"].fill_null(0).to_numpy(),
-                "no_id": batch["doc_id"].is_null().to_numpy(zero_copy_only=False),
-                "length": n_words + 1,
-                "token": place_of[tokens],
-            }
-            listed = {"hash": hashes[order], "count": counts[order]}
-            both = [Packet("texts", chunk_id, texts), Packet("listed", chunk_id, listed)]
-            yield from packets.sent(chunk_id, both).to_batches()
+    def cut(chunk_id: int, chunk: pa.RecordBatch) -> Iterator[Packet]:
+        places, n_words, distinct = words_of(chunk["text"], lower=True)
+        hashes = np.append(hashes_of(distinct), hashes_of(pa.array([b""]))).view(np.int64)
+        tokens = np.insert(places, np.cumsum(n_words), len(distinct))
+        counts = np.bincount(tokens)
+        order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+        place_of = np.zeros(len(counts), np.int32)
+        place_of[order] = np.arange(len(order))
+        texts = {
+            "doc_id": chunk["doc_id"].fill_null(0).to_numpy(),
+            "no_id": chunk["doc_id"].is_null().to_numpy(zero_copy_only=False),
+            "length": n_words + 1,
+            "token": place_of[tokens],
+        }
+        yield Packet("texts", chunk_id, texts)
+        yield Packet("listed", chunk_id, {"hash": hashes[order], "count": counts[order]})
 
     rows = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
-    return rows.mapInArrow(cut, packets.PACKETS)
+    return packets.from_chunks(rows, "text", chunk_bytes, cut)
 
 
 def count_words(chunks: DataFrame, word_shards: int) -> DataFrame:

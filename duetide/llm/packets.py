@@ -12,10 +12,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duetide.llm.arrays import sort_with_order, starts_run
+from duetide.llm.texts import regroup
 
 PACKETS = """kind string, shard bigint, sender bigint, size bigint, sums map<string, bigint>,
     planes map<string, array<binary>>"""
@@ -51,20 +53,23 @@ def deal(kind: str, shards: np.ndarray, **columns: np.ndarray) -> Iterator[Packe
         yield Packet(kind, shard, {name: values[rows] for name, values in columns.items()})
 
 
-def sent(sender: int, packets: Iterable[Packet]) -> pa.Table:
-    """Packets as rows. Each byte of the integers is compressed apart, as high bytes vary least."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    rows = []
-    for kind, shard, columns in packets:
-        sums, planes = {}, {}
-        for name, values in columns.items():
-            values = np.ascontiguousarray(values, "<i8")
-            used = -(-int(values.view("<u8").max(initial=1)).bit_length() // 8)
-            sums[name] = int(values.sum())
-            planes[name] = [compress(values.view(np.uint8)[at::8].copy()) for at in range(used)]
-        size = len(next(iter(columns.values())))
-        rows.append(dict(zip(_ARROW_PACKETS.names, (kind, shard, sender, size, sums, planes))))
-    return pa.Table.from_pylist(rows, _ARROW_PACKETS)
+def from_chunks(
+    rows: DataFrame,
+    column: str,
+    chunk_bytes: int,
+    handle: Callable[[int, pa.RecordBatch], Iterable[Packet]],
+) -> DataFrame:
+    """The packets that ``handle`` sends for each numbered chunk of ``chunk_bytes`` of ``column``.
+
+    Chunks depend on the order of the rows, so the result must be stored before it is used.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 24
+        for chunk_id, chunk in enumerate(regroup(batches, column, chunk_bytes), first):
+            yield from _sent(chunk_id, handle(chunk_id, chunk)).to_batches()
+
+    return rows.mapInArrow(run, PACKETS)
 
 
 def of_kind(packets: DataFrame, kind: str) -> DataFrame:
@@ -84,7 +89,7 @@ def for_each(packets: DataFrame, handle: Callable[[int, Columns], Iterable[Packe
         for batch in batches:
             for row in batch.to_pylist():
                 shard = row["shard"]
-                yield from sent(shard, handle(shard, _opened([row]))).to_batches()
+                yield from _sent(shard, handle(shard, _opened([row]))).to_batches()
 
     return packets.select("shard", "planes").mapInArrow(run, PACKETS)
 
@@ -93,7 +98,7 @@ def exchange(
     inputs: Iterable[DataFrame], handle: Callable[[int, Inbox], Iterable[Packet]]
 ) -> DataFrame:
     """Deliver packets to their shards, and return those that ``handle`` sends from each."""
-    return deliver(inputs, lambda shard, inbox: sent(shard, handle(shard, inbox)), PACKETS)
+    return deliver(inputs, lambda shard, inbox: _sent(shard, handle(shard, inbox)), PACKETS)
 
 
 def deliver(
@@ -119,6 +124,22 @@ def deliver(
     return together.groupBy("shard").applyInArrow(run, schema)
 
 
+def _sent(sender: int, packets: Iterable[Packet]) -> pa.Table:
+    """Packets as rows. Each byte of the integers is compressed apart, as high bytes vary least."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    rows = []
+    for kind, shard, columns in packets:
+        sums, planes = {}, {}
+        for name, values in columns.items():
+            values = np.ascontiguousarray(values, "<i8")
+            used = -(-int(values.view("<u8").max(initial=1)).bit_length() // 8)
+            sums[name] = int(values.sum())
+            planes[name] = [compress(values.view(np.uint8)[at::8].copy()) for at in range(used)]
+        size = len(next(iter(columns.values())))
+        rows.append(dict(zip(_ARROW_PACKETS.names, (kind, shard, sender, size, sums, planes))))
+    return pa.Table.from_pylist(rows, _ARROW_PACKETS)
+
+
 def _opened(rows: list[dict]) -> dict[str, np.ndarray]:
     decompress = zstandard.ZstdDecompressor().decompress
     parts = defaultdict(list)

@@ -3,6 +3,7 @@ import random
 
 from duetide.llm.minhash import Forest
 from duetide.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
+from duetide.llm.overlaps import shingle_reach
 from duetide.llm.queries import near_duplicates
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose, sample_texts, with_extras
 from tests.support import rows_of
@@ -44,6 +45,15 @@ def test_families_chains_and_common_passages_agree_with_brute_force(session):
     assert rows_of(near_duplicate_classes(documents(session, texts.items()), small)) == brute_force(texts)
 
 
+def test_reach_counts_only_the_shingles_that_another_cluster_has(session):
+    passage, own = prose(1, 30), prose(2, 50)
+    rows = [(n, n, f"{passage} u{n} {prose(n, 40)}".encode()) for n in range(10, 40)]
+    rows += [(1, -1, own.encode()), (2, -1, f"{own} {passage}".encode())]
+    texts = session.createDataFrame(rows, "doc_id bigint, cluster bigint, data binary")
+    found = rows_of(shingle_reach(texts, Forest(), chunk_bytes=1000))
+    assert found == [(1, 0), (2, 26), *[(n, 26) for n in range(10, 40)]]
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(session):
     one, other = prose(1, 100), prose(2, 100)
     rows = [(5, one), (3, edited(one, 1, 0)), (3, edited(one, 1, 0)), (7, "short"), (7, other)]
