@@ -59,12 +59,14 @@ def _courses(portfolio: DataFrame, origins: Sequence[date]) -> DataFrame:
     def on(day: int, column: str) -> Column:
         return F.max(F.when(offset == day, F.col(column)))
 
+    def is_near(origin: Column) -> Column:
+        return F.datediff("day", origin).between(1 - LOOKBACK_DAYS, HORIZON_DAYS)
+
     past_backlog = F.when(offset <= 0, F.col("backlog"))
     filed_before, filed_after = on(0, "last_filed"), on(HORIZON_DAYS, "last_filed")
     has_filed = filed_after.isNotNull() & (filed_before.isNull() | (filed_before < filed_after))
     return (
-        days.withColumn("origin", F.explode(F.lit(list(origins))))
-        .where(offset.between(1 - LOOKBACK_DAYS, HORIZON_DAYS))
+        days.withColumn("origin", F.explode(F.filter(F.lit(list(origins)), is_near)))
         .groupBy("company_id", "origin")
         .agg(
             *[on(0, name).alias(name) for name in ("backlog", "last_filed", "leaving")],

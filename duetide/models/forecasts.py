@@ -1,8 +1,9 @@
 """Four-week forecasts per company: filing, giving notice, and backlog.
 
 A forecast is made on the cut-off, four weeks before ``as_of``, and returned beside what then
-happened. It is trained on earlier origins whose own four weeks were over by the cut-off, so no
-later row can influence it. ``client_outlook`` makes the same forecasts for the weeks after today.
+happened. It is trained on origins ``origin_spacing`` days apart through the whole history, up to
+the last whose own four weeks were over by the cut-off, so no later row can influence it.
+``client_outlook`` makes the same forecasts for the weeks after today.
 """
 
 from collections.abc import Sequence
@@ -11,14 +12,15 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.models.examples import HORIZON_DAYS, examples
 from duetide.models.linear import fit_chance, fit_value, flag, ramps
 from duetide.sources.scratch import materialize
 from duetide.sources.tables import read_table
 
-# Days from each training origin to the day of the forecast.
-TRAINING_LEADS = (HORIZON_DAYS, HORIZON_DAYS + 14, HORIZON_DAYS + 28)
+# The default number of days from one training origin to the next. Neighbouring days differ so
+# little that closer origins add time but hardly any accuracy; 1 makes every day an origin.
+ORIGIN_SPACING = 7
 
 # Filings bunch between the ordinary and the extended deadline, six and eight months after year end.
 YEAR_END_KNOTS = (0, 60, 90, 120, 150, 180, 210, 240, 270, 300, 360, 450)
@@ -26,23 +28,41 @@ IDLE_KNOTS = (0, 7, 14, 30, 60, 120)
 LOG_COUNT_KNOTS = (0, 1.5, 3, 4.5, 7)
 
 
-def filing_likelihood(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def filing_likelihood(
+    spark: SparkSession,
+    source: str,
+    settings: Settings | None = None,
+    origin_spacing: int = ORIGIN_SPACING,
+) -> DataFrame:
     """Each company's chance of filing within four weeks of the cut-off, and whether it did."""
-    past, present = _past_and_present(spark, source, _cut_off(settings))
+    settings = settings or Settings()
+    past, present = _past_and_present(spark, source, _cut_off(settings), origin_spacing)
     observed = present.where(F.isnotnull("filed"))
     return observed.select("company_id", "filed", _filing_chance(past).alias("probability"))
 
 
-def churn_risk(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def churn_risk(
+    spark: SparkSession,
+    source: str,
+    settings: Settings | None = None,
+    origin_spacing: int = ORIGIN_SPACING,
+) -> DataFrame:
     """Each client's chance of giving notice within four weeks of the cut-off, and if it did."""
-    past, present = _past_and_present(spark, source, _cut_off(settings))
+    settings = settings or Settings()
+    past, present = _past_and_present(spark, source, _cut_off(settings), origin_spacing)
     staying = present.where(~F.col("leaving"))
     return staying.select("company_id", "gave_notice", _notice_chance(past).alias("risk"))
 
 
-def backlog_forecast(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def backlog_forecast(
+    spark: SparkSession,
+    source: str,
+    settings: Settings | None = None,
+    origin_spacing: int = ORIGIN_SPACING,
+) -> DataFrame:
     """Each company's expected backlog four weeks after the cut-off, and what it came to."""
-    past, present = _past_and_present(spark, source, _cut_off(settings))
+    settings = settings or Settings()
+    past, present = _past_and_present(spark, source, _cut_off(settings), origin_spacing)
     return present.where(F.isnotnull("backlog_after")).select(
         "company_id",
         F.col("backlog").alias("backlog_before"),
@@ -51,12 +71,18 @@ def backlog_forecast(spark: SparkSession, source: str, settings: Settings = DEFA
     )
 
 
-def client_outlook(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def client_outlook(
+    spark: SparkSession,
+    source: str,
+    settings: Settings | None = None,
+    origin_spacing: int = ORIGIN_SPACING,
+) -> DataFrame:
     """For each of today's companies, the next four weeks' filing chance, churn risk and backlog.
 
     The churn risk is null for a client that has already given notice.
     """
-    past, present = _past_and_present(spark, source, settings.as_of)
+    settings = settings or Settings()
+    past, present = _past_and_present(spark, source, settings.as_of, origin_spacing)
     return present.select(
         "company_id",
         _filing_chance(past).alias("filing_probability"),
@@ -70,9 +96,19 @@ def _cut_off(settings: Settings) -> date:
     return settings.as_of - timedelta(HORIZON_DAYS)
 
 
-def _past_and_present(spark: SparkSession, source: str, day: date) -> tuple[DataFrame, DataFrame]:
-    origins = [day, *[day - timedelta(lead) for lead in TRAINING_LEADS]]
-    rows = materialize(examples(read_table(spark, source, "portfolio"), origins), "examples")
+def training_origins(first_day: date, day: date, spacing: int) -> list[date]:
+    """The days, back to the start of the history, whose outcomes are known on ``day``."""
+    leads = range(HORIZON_DAYS, (day - first_day).days + 1, spacing)
+    return [day - timedelta(lead) for lead in leads]
+
+
+def _past_and_present(
+    spark: SparkSession, source: str, day: date, spacing: int
+) -> tuple[DataFrame, DataFrame]:
+    portfolio = read_table(spark, source, "portfolio")
+    first_day = portfolio.agg(F.min("day")).first()[0] or day
+    origins = [day, *training_origins(first_day, day, spacing)]
+    rows = materialize(examples(portfolio, origins), "examples")
     return rows.where(F.col("origin") < day), rows.where(F.col("origin") == day)
 
 

@@ -1,16 +1,15 @@
 """Kinds of client, learned from backlog, waiting paperwork and fee."""
 
+import math
 import sys
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.functions.evaluation import once
 from duetide.functions.measures import INBOXES, STOCKS, amount, total
 from duetide.plans.portfolio.snapshot import companies_on
@@ -20,20 +19,21 @@ from duetide.sources.tables import read_table
 SEGMENTS = 6
 MEASURES = ("backlog", "documents", "receipts", "fee")
 
-# k-means runs on the occupied cells of a grid this fine, in standard deviations. Their number
-# levels off as companies are added, so its many passes stay cheap.
-CELL_WIDTH = 0.125
-_CELL_PARTITIONS = 8
+MAX_PASSES = 30
+# The search ends once no centre moves further than this, in standard deviations.
+TOLERANCE = 0.02
+
+# The order in which tasks finish disturbs a mean's last bits. Far fewer digits than that are kept.
+_CENTRE_DIGITS = 6
 
 
 def company_segments(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS, segments: int = SEGMENTS
+    spark: SparkSession, source: str, settings: Settings | None = None, segments: int = SEGMENTS
 ) -> DataFrame:
     """Sort today's companies into segments by k-means, with each one's distance from the mean."""
+    settings = settings or Settings()
     points = _points(read_table(spark, source, "portfolio"), settings)
-    distances = F.array(*[_squared_distance(centre) for centre in _centres(points, segments)])
-    nearest = F.array_position("distances", F.array_min("distances")).cast("int")
-    assigned = points.withColumn("distances", distances).withColumn("segment", once(nearest))
+    assigned = _assign(points, _centres(points, segments))
     means = assigned.groupBy("segment").agg(F.array(*map(F.avg, MEASURES)).alias("mean"))
     from_mean = _squared_distance([F.col("mean")[axis] for axis in range(len(MEASURES))])
     # One row per segment is broadcast.
@@ -62,23 +62,40 @@ def _points(portfolio: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _centres(points: DataFrame, segments: int) -> list[list[float]]:
-    """The k-means centres. Seeding depends on how rows are laid out, so that layout is fixed."""
-    cell = F.array(*[F.round(F.col(measure) / CELL_WIDTH) * CELL_WIDTH for measure in MEASURES])
-    cells = (
-        points.groupBy(cell.alias("cell"))
-        .count()
-        .repartition(_CELL_PARTITIONS, "cell")
-        .sortWithinPartitions("cell")
-        .select(array_to_vector(F.col("cell")).alias("features"), "count")
-        .persist()
-    )
-    try:
-        if cells.count() < 2:
-            return [[0.0] * len(MEASURES)]
-        model = KMeans(k=segments, seed=1, weightCol="count", tol=CELL_WIDTH / 4).fit(cells)
-    finally:
-        cells.unpersist()
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+    """Lloyd's algorithm on all points. It stops before any step that would empty a segment."""
+    settled = centres = _seeds(points, segments)
+    for _ in range(MAX_PASSES):
+        mean = F.array(*[F.round(F.avg(measure), _CENTRE_DIGITS) for measure in MEASURES])
+        means = dict(_assign(points, centres).groupBy("segment").agg(mean).collect())
+        if len(means) < len(centres):
+            break
+        settled, centres = centres, [means[segment] for segment in sorted(means)]
+        if max(map(math.dist, settled, centres)) <= TOLERANCE:
+            break
+    return settled
+
+
+def _seeds(points: DataFrame, segments: int) -> list[list[float]]:
+    """As many different points as there are, up to ``segments``, drawn as in k-means++.
+
+    Each draw is a race of hashed exponential clocks, so it does not depend on the partitioning.
+    """
+    seeds, weight = [], F.lit(1.0)
+    while len(seeds) < segments:
+        bits = F.shiftrightunsigned(F.xxhash64("company_id", F.lit(len(seeds))), 12)
+        clock = F.try_divide(-F.log((bits + 0.5) / 2**52), weight)
+        drawn = points.agg(F.min_by(F.array(*MEASURES), clock)).first()[0]
+        if drawn is None:
+            break
+        seeds.append(drawn)
+        weight = F.array_min(F.array(*map(_squared_distance, seeds)))
+    return sorted(seeds) or [[0.0] * len(MEASURES)]
+
+
+def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
+    distances = points.withColumn("distances", F.array(*map(_squared_distance, centres)))
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int")
+    return distances.withColumn("segment", once(nearest)).drop("distances")
 
 
 def _squared_distance(centre: Sequence[Column | float]) -> Column:

@@ -112,3 +112,28 @@ def test_identical_companies_share_one_segment(spark, source):
     source.add("portfolio", [snapshot(n, doc_count=3, invoice_amount_re=0.1) for n in range(30)])
     found = company_segments(spark, source.path)
     assert set(rows_of(found, "segment", "squared_distance")) == {(1, 0.0)}
+
+
+@pytest.mark.parametrize(
+    ("companies", "fees"),
+    [
+        (0, []),
+        (3, [10, 10.5, 900]),
+        (600, [100, 101, 102, 500, 501, 502, 2000, 2001, 2002]),
+        (600, [1, 2, 3, 5, 8, 13, 100, 101, 102, 5000]),
+    ],
+)
+def test_few_distinct_points_fill_as_many_segments_as_they_can(spark, source, companies, fees):
+    rows = [snapshot(n, invoice_amount_re=fees[n % len(fees)]) for n in range(companies)]
+    source.add("portfolio", rows)
+    found = rows_of(company_segments(spark, source.path), "company_id", "segment")
+    assert len(found) == companies
+    assert {segment for _, segment in found} == set(range(1, min(6, len(fees)) + 1))
+    assert len({(n % len(fees), segment) for n, segment in found}) == len(fees)
+
+
+def test_training_reaches_back_to_the_start_of_a_long_history(spark, source):
+    filed = {"last_filed_fye": day(-500)}
+    source.add("portfolio", [snapshot(1, day=day(-399)), snapshot(1, day=day(-371), **filed)])
+    source.add("portfolio", [snapshot(2)])
+    assert client_outlook(spark, source.path).first().filing_probability == pytest.approx(2 / 3)
