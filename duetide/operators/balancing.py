@@ -1,16 +1,19 @@
 """Even out the loads of a team's owners by moving few items.
 
 Who gives how much to whom is settled on totals alone. A giver's items are cut into shards of
-bounded size, and every shard fills its share of the giver's quotas by itself.
+bounded size, heaviest first, and every shard fills its part of the giver's quotas by itself. What
+the shards leave open is shared out again until nothing more can move.
 """
 
 import heapq
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duetide.operators.joins import lookup
+from duetide.operators.ranking import number_rows
 from duetide.sources.scratch import materialize
 
 _OWNER = ["team", "owner"]
@@ -27,14 +30,35 @@ def level_loads(items: DataFrame, tolerance: float = 0.0, shard_size: int = 20_0
     """
     loads = materialize(_excess_loads(items), "loads")
     givers = loads.where(F.col("excess") > F.col("fair_share") * tolerance)
-    shard = F.pmod(F.xxhash64("item"), F.ceil(F.col("items") / shard_size))
-    offered = (
-        lookup(items.where("movable"), givers, _OWNER, "inner")
-        .where(F.col("weight").between(1, F.col("excess")))
-        .withColumn("shard", shard)
+    waiting, passes = lookup(items.where("movable"), givers, _OWNER, "left_semi"), []
+    while True:
+        offered = materialize(_offers(waiting, loads, shard_size), "offers")
+        moves = materialize(_fill(offered, _quotas(_surpluses(offered), loads)), "moves")
+        passes.append(moves)
+        if offered.where(F.col("shard") > 0).isEmpty() or moves.isEmpty():
+            return reduce(DataFrame.union, passes)
+        waiting = offered.join(moves, "item", "left_anti").select(*items.columns)
+        loads = materialize(_after(loads, offered.join(moves, "item")), "loads")
+
+
+def _offers(items: DataFrame, loads: DataFrame, shard_size: int) -> DataFrame:
+    """The items that fit both their owner's excess and some receiver's room, with their shard."""
+    room = F.max(-F.col("excess")).over(Window.partitionBy("team")).alias("room")
+    fitting = lookup(items, loads.select(*_OWNER, "excess", room), _OWNER, "inner").where(
+        F.col("weight").between(1, F.least("excess", "room"))
     )
-    quotas = _quotas(_surpluses(offered), loads)
+    placed = number_rows(fitting, _OWNER, [F.desc("weight"), "effort", "item"], "place")
+    return placed.withColumn("shard", F.floor((F.col("place") - 1) / shard_size))
 
+
+def _after(loads: DataFrame, moved: DataFrame) -> DataFrame:
+    given = moved.select(*_OWNER, -F.col("weight"))
+    taken = moved.select("team", "receiver", "weight")
+    changes = loads.select(*_OWNER, "excess").union(given).union(taken)
+    return changes.groupBy(*_OWNER).agg(F.sum("excess").alias("excess"))
+
+
+def _fill(offered: DataFrame, quotas: DataFrame) -> DataFrame:
     def fill(shard: pd.DataFrame, quotas: pd.DataFrame) -> pd.DataFrame:
         roomiest = sorted(zip(-quotas["amount"], quotas["receiver"]))
         moves = []
@@ -59,19 +83,16 @@ def _excess_loads(items: DataFrame) -> DataFrame:
     fair_share = F.call_function("div", F.sum("load").over(team) + owners - place, owners)
     return (
         items.groupBy(*_OWNER)
-        .agg(F.sum("weight").alias("load"), F.count("*").alias("items"))
+        .agg(F.sum("weight").alias("load"))
         .withColumn("fair_share", fair_share)
         .withColumn("excess", F.col("load") - F.col("fair_share"))
     )
 
 
 def _surpluses(offered: DataFrame) -> DataFrame:
-    """Divide what an owner can give among its shards, in proportion to what each has on offer."""
-    owner = Window.partitionBy(*_OWNER)
-    on_offer = F.sum("weight").over(owner)
-    through = F.sum("weight").over(owner.orderBy("shard"))
-    rate = F.least("excess", on_offer) / on_offer
-    amount = F.round(through * rate) - F.round((through - F.col("weight")) * rate)
+    """What an owner can give goes to its heaviest shard, and only the overflow to the next."""
+    before = F.sum("weight").over(Window.partitionBy(*_OWNER).orderBy("shard")) - F.col("weight")
+    amount = F.least(F.col("excess") - before, F.col("weight"))
     shards = offered.groupBy(*_SHARD, "excess").agg(F.sum("weight").alias("weight"))
     giver = F.struct("owner", "shard")
     return shards.select("team", giver.alias("giver"), amount.cast("bigint").alias("amount"))

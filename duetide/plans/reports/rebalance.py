@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.functions.dates import DUE_SOON_DAYS, next_deadline
 from duetide.functions.measures import backlog
 from duetide.functions.text import name_key
 from duetide.operators.balancing import level_loads
 from duetide.operators.joins import lookup
+from duetide.operators.ranking import number_rows
 from duetide.plans.portfolio.snapshot import accountant, companies_on
 from duetide.sources.scratch import materialize
 from duetide.sources.tables import read_table
@@ -25,16 +26,23 @@ _MEMBER = ["staff_grouping", "owner"]
 def workload_rebalance(
     spark: SparkSession,
     source: str,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     tolerance: float = BACKLOG_TOLERANCE,
+    member_share: float = MEMBER_SHARE,
 ) -> DataFrame:
     """Propose few handovers between a group's accountants that even out urgent filings and backlog.
 
     Urgent filings, those overdue or due soon, are evened out first. Backlog follows, by moving only
     companies that are not urgent, so no company moves twice. Spellings of a name that differ in
-    case or spacing are one accountant. Helpers from other groups neither give nor receive, and
-    companies without an accountant are left alone.
+    case or spacing are one accountant.
+
+    Every served company has a row, whose ``action`` is ``stays``, ``moves`` (with a ``reason``), or
+    ``assigned`` if it had no accountant. It is ``unassigned`` if the group has nobody to take it,
+    and ``with_helper`` if its accountant has fewer than ``member_share`` times as many companies in
+    this group as in their main one. Such helpers neither give nor receive; 0 makes everybody a
+    member.
     """
+    settings = settings or Settings()
     is_urgent = F.datediff(next_deadline(), F.lit(settings.as_of)) <= DUE_SOON_DAYS
     today = companies_on(
         read_table(spark, source, "portfolio"),
@@ -49,37 +57,65 @@ def workload_rebalance(
     )
     in_entity = materialize(today.where(F.col("entity_code") == settings.entity), "companies")
     served = F.col("staff_grouping").isin(*settings.staff_groups)
-    members = materialize(_members(in_entity).where(served), "members")
-    companies = lookup(in_entity, members, _MEMBER, "left_semi")
-    moved = in_entity.drop("owner").join(_moves(companies, tolerance), "company_id")
-    return lookup(moved, members, _MEMBER).select(
+    members = materialize(_members(in_entity, member_share).where(served), "members")
+    companies = materialize(_with_starting_owners(in_entity.where(served), members), "companies")
+    moves = _moves(lookup(companies, members, _MEMBER, "left_semi"), tolerance)
+    placed = companies.join(moves.toDF("company_id", "receiver"), "company_id", "left")
+    final = lookup(placed.withColumn("owner", F.coalesce("receiver", "owner")), members, _MEMBER)
+    action = (
+        F.when(F.isnull("owner"), "unassigned")
+        .when(~F.col("has_accountant"), "assigned")
+        .when(F.isnull("usual_spelling"), "with_helper")
+        .when(F.isnull("receiver"), "stays")
+        .otherwise("moves")
+    )
+    new_name = F.when(action.isin("moves", "assigned"), F.col("usual_spelling"))
+    reason = F.when(F.col("urgent"), "urgent_filing").otherwise("backlog")
+    return final.select(
         "staff_grouping",
         "company_id",
+        action.alias("action"),
         F.col("accountant").alias("from_accountant"),
-        F.col("usual_spelling").alias("to_accountant"),
-        F.when(F.col("urgent"), "urgent_filing").otherwise("backlog").alias("reason"),
+        new_name.otherwise(F.col("accountant")).alias("to_accountant"),
+        F.when(action == "moves", reason).alias("reason"),
         "deadline",
         "backlog",
     )
 
 
-def _members(companies: DataFrame) -> DataFrame:
+def _with_starting_owners(companies: DataFrame, members: DataFrame) -> DataFrame:
+    """Deal the companies without an accountant to the members, those with the fewest first."""
+    group = Window.partitionBy("staff_grouping")
+    seat = F.row_number().over(group.orderBy("companies", "owner")) - 1
+    seats = members.select(*_MEMBER, seat.alias("seat"))
+    flagged = companies.withColumn("has_accountant", F.isnotnull("owner"))
+    order = [F.desc("urgent"), F.desc("backlog"), "company_id"]
+    waiting = flagged.where(F.isnull("owner")).drop("owner")
+    numbered = number_rows(waiting, ["staff_grouping"], order, "seat")
+    sized = lookup(numbered, members.groupBy("staff_grouping").count(), ["staff_grouping"])
+    seated = sized.withColumn("seat", (F.col("seat") - 1) % F.col("count"))
+    dealt = lookup(seated, seats, ["staff_grouping", "seat"]).select(*flagged.columns)
+    return flagged.where("has_accountant").union(dealt)
+
+
+def _members(companies: DataFrame, member_share: float) -> DataFrame:
     usual_spelling = F.min_by("accountant", F.struct(-F.col("count"), "accountant"))
     in_main_group = F.max("companies").over(Window.partitionBy("owner"))
     return (
-        companies.groupBy(*_MEMBER, "accountant")
+        companies.where(F.isnotnull("owner"))
+        .groupBy(*_MEMBER, "accountant")
         .count()
         .groupBy(*_MEMBER)
         .agg(F.sum("count").alias("companies"), usual_spelling.alias("usual_spelling"))
         .withColumn("share", F.col("companies") / in_main_group)
-        .where(F.col("share") >= MEMBER_SHARE)
+        .where(F.col("share") >= member_share)
     )
 
 
 def _moves(companies: DataFrame, tolerance: float) -> DataFrame:
     """The ``company_id`` and new ``owner`` of every company that moves."""
     urgent = F.col("urgent")
-    for_filings = materialize(level_loads(_items(companies, urgent.cast("int"), urgent)), "moves")
+    for_filings = level_loads(_items(companies, urgent.cast("int"), urgent))
     settled = companies.join(for_filings, F.col("company_id") == F.col("item"), "left")
     settled = settled.withColumn("owner", F.coalesce("receiver", "owner"))
     for_backlog = level_loads(_items(settled, F.col("backlog"), ~urgent), tolerance)
@@ -93,5 +129,5 @@ def _items(companies: DataFrame, weight: Column, movable: Column) -> DataFrame:
         F.col("company_id").alias("item"),
         weight.alias("weight"),
         movable.alias("movable"),
-        F.col("backlog").alias("effort"),
+        F.when(F.col("has_accountant"), F.col("backlog")).otherwise(-1).alias("effort"),
     )

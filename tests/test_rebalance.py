@@ -11,28 +11,33 @@ COMPANIES = f"""
     SELECT company_id, staff_grouping, is_served, accountant, greatest(backlog, 0) AS backlog,
         (deadline - day <= 30) IS TRUE AS urgent
     FROM ({spec_sql("company_days")})
-    WHERE is_today AND entity_code = 'FIRM_SG' AND accountant <> ''
+    WHERE is_today AND entity_code = 'FIRM_SG'
 """
 
 
 def person(names: pd.Series) -> pd.Series:
-    return names.str.lower().str.replace(" ", "")
+    return names.str.lower().str.replace(" ", "").replace("", None)
 
 
 def rebalanced(spark, source: str) -> pd.DataFrame:
     """The companies of group members, with their accountant ``before`` and ``after``."""
     companies = run_sql(source, COMPANIES).to_pandas().set_index("company_id")
-    moves = workload_rebalance(spark, source).toPandas().set_index("company_id")
-    assert moves.index.is_unique
-    assert (moves.from_accountant == companies.accountant[moves.index]).all()
-    assert (person(moves.from_accountant) != person(moves.to_accountant)).all()
+    plan = workload_rebalance(spark, source).toPandas().set_index("company_id")
+    assert sorted(plan.index) == sorted(companies.index[companies.is_served.eq(True)])
+    assert plan.from_accountant.equals(companies.accountant[plan.index])
     companies["before"] = person(companies.accountant)
-    companies["after"] = person(moves.to_accountant).combine_first(companies.before)
+    companies["after"] = person(plan.to_accountant)
     in_group = companies.groupby(["before", "staff_grouping"], dropna=False).transform("size")
     is_member = 5 * in_group >= in_group.groupby(companies.before).transform("max")
-    takes_part = is_member & companies.is_served.eq(True)
-    assert takes_part[moves.index].all()
-    return companies[takes_part]
+    action = pd.Series("with_helper", companies.index).mask(is_member, "stays")
+    action = action.mask(is_member & (companies.before != companies.after), "moves")
+    action = action.mask(companies.before.isna(), "assigned")
+    has_members = is_member.groupby(companies.staff_grouping).transform("any")
+    action = action.mask(companies.before.isna() & has_members.eq(False), "unassigned")
+    assert plan.action.equals(action[plan.index])
+    helped = plan[plan.action == "with_helper"]
+    assert helped.to_accountant.equals(helped.from_accountant)
+    return companies.loc[plan.index[plan.action.isin(["stays", "moves", "assigned"])]]
 
 
 def loads(group: pd.DataFrame) -> list[pd.DataFrame]:
@@ -43,7 +48,7 @@ def loads(group: pd.DataFrame) -> list[pd.DataFrame]:
 def test_urgent_filings_end_even_and_no_move_is_wasted(spark, request, tables):
     for _, group in rebalanced(spark, request.getfixturevalue(tables)).groupby("staff_grouping"):
         before, after = loads(group)
-        moved = group[group.before != group.after]
+        moved = group[group.before.notna() & (group.before != group.after)]
         assert list(after.index) == list(before.index)
         assert after.urgent.max() - after.urgent.min() <= 1
         fewest = sum(max(b - a, 0) for b, a in zip(sorted(before.urgent), sorted(after.urgent)))
@@ -66,7 +71,22 @@ def test_one_large_client_moves_in_place_of_many_and_a_helper_gets_none(spark, s
     rows = [snapshot(n, a_tl_name=a, sb_stock_l_3mos=b) for n, (a, b) in enumerate(clients)]
     rows += [snapshot(n, a_tl_name="Cy", staff_grouping="ampoc 6") for n in range(20, 30)]
     source.add("portfolio", [*rows, snapshot(30, a_tl_name="Cy")])
-    moves = workload_rebalance(spark, source.path)
+    plan = workload_rebalance(spark, source.path)
+    assert rows_of(plan.groupBy("action").count()) == [
+        ("moves", 1), ("stays", 11), ("with_helper", 1)
+    ]
+    moves = plan.where("action = 'moves'")
     assert rows_of(moves, "company_id", "from_accountant", "to_accountant", "reason") == [
         (0, "Ana", "Bo", "backlog")
     ]
+
+
+def test_companies_without_an_accountant_are_placed_or_reported(spark, source):
+    clients = [("Ana", 30), ("Bo", 5), ("Bo", 5), (None, 20)]
+    rows = [snapshot(n, a_tl_name=a, sb_stock_l_3mos=b) for n, (a, b) in enumerate(clients)]
+    source.add("portfolio", [*rows, snapshot(9, a_tl_name=" ", staff_grouping="ampoc 2")])
+    changes = workload_rebalance(spark, source.path).where("action <> 'stays'")
+    assert rows_of(changes, "company_id", "action", "to_accountant") == [
+        (3, "assigned", "Bo"),
+        (9, "unassigned", " "),
+    ]
