@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from duetide.models import forecasts, segments
 from duetide.plans.billing import revenue, subscriptions
-from duetide.plans.chat import audit, export, model_calls, prompts, replies
+from duetide.plans.chat import audit, batches, export, model_calls, prompts, replies
 from duetide.plans.identity import clusters, names
 from duetide.plans.loading import change_feed, deliveries, versions, webhooks
 from duetide.plans.portfolio import classify, extract, reconciliation
-from duetide.plans.priority import blind_spots, history, lists, response
-from duetide.plans.quality import completeness, keys, repairs
+from duetide.plans.priority import blind_spots, daily, follow_up, history, lists, response
+from duetide.plans.quality import completeness, drift, keys, repairs
 from duetide.plans.reports import activity, backlog, rebalance, workload
 from duetide.streaming import alerts, extensions, registry, reply_health, snapshots
 
@@ -19,6 +19,7 @@ Job = Callable[..., DataFrame]
 
 AREAS: dict[str, tuple[Job, ...]] = {
     "To-do lists": (
+        daily.daily_run,
         lists.priority_list,
         lists.priority_list_flagged,
         lists.priority_ranking_full,
@@ -29,6 +30,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         history.priority_backfill,
         history.priority_turnover,
         history.filing_timeliness,
+        follow_up.priority_follow_up,
     ),
     "Portfolio": (
         extract.portfolio_extract,
@@ -49,7 +51,8 @@ AREAS: dict[str, tuple[Job, ...]] = {
         export.group_csv_export,
         prompts.group_prompts,
         model_calls.model_priority_requests,
-        model_calls.model_priority_list,
+        batches.batch_reply_store,
+        batches.model_priority_list,
         replies.reply_documents,
         replies.reply_entries,
         replies.reply_run_responses,
@@ -73,6 +76,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         keys.hot_join_keys,
         repairs.year_end_repairs,
         repairs.registry_conflicts,
+        drift.registry_drift,
     ),
     "Reports": (
         workload.deadline_calendar,

@@ -4,12 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from duetide.catalog import AREAS, JOBS, Job
-from duetide.config import DEFAULTS, EXTENSION_POLICIES, Settings
+from duetide.config import EXTENSION_POLICIES, Settings, today
 from duetide.plans.chat.endpoint import ChatEndpoint
 from duetide.plans.chat.export import CSV_WRITER_OPTIONS
 from duetide.plans.chat.model_calls import ChatModel
@@ -23,10 +23,17 @@ _FORMATS = {
     "json": {"ignoreNullFields": "false"},
 }
 
+_CHAT_LIMITS = ("tasks", "requests_per_task", "requests_per_wave")
+
 # Job parameters that are passed on as they are, and how to read each.
 _PLAIN_OPTIONS = {
     "output": {"help": "folder for the tables or files the job keeps; default: scratch space"},
     "config_name": {"help": "name of the stored prompt config"},
+    "config_file": {"help": "JSON file with the prompt config, in place of a stored one"},
+    "allow_partial": {"action": "store_true", "help": "succeed although batches are unanswered"},
+    "chat_log": {"help": "folder with prompt_batches and batch_replies; default: the source"},
+    "replies_table": {"help": "Parquet table to read in place of the source's replies"},
+    "backfill": {"help": "output folder of priority_backfill, to read the daily lists from"},
     "batch_size": {"type": int, "help": "CSV records per prompt"},
     "first_day": {"type": date.fromisoformat, "help": "first day to compute"},
     "last_day": {"type": date.fromisoformat, "help": "last day to compute"},
@@ -34,6 +41,8 @@ _PLAIN_OPTIONS = {
     "skip_stored": {"action": "store_true", "help": "leave days alone that are stored already"},
     "min_share": {"type": float, "help": "smallest share of the rows worth reporting"},
     "tolerance": {"type": float, "help": "share by which a backlog may exceed the mean"},
+    "member_share": {"type": float, "help": "share below which an accountant only helps out"},
+    "origin_spacing": {"type": int, "help": "days between the training examples of a company"},
     "days": {"type": int, "help": "days to look ahead"},
     "segments": {"type": int, "help": "number of segments"},
 }
@@ -76,7 +85,10 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     result = job(spark, **values)
     if options.save:
         writer = result.write.format(options.format).options(**_FORMATS[options.format])
-        print(Output(spark, options.save).replace_files(writer.save))
+        folder = Output(spark, options.save)
+        with folder.update() as update:
+            writer.save(update.path(options.job))
+        print(folder.path(options.job))
     else:
         result.show(options.preview, truncate=100)
 
@@ -98,12 +110,11 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     add("--master", help="Spark master, if not set by spark-submit")
     parameters = inspect.signature(job).parameters
     if "settings" in parameters:
-        today = datetime.now(UTC).date()
-        add("--as-of", type=date.fromisoformat, default=today, help="default: today in UTC")
-        add("--entity", default=DEFAULTS.entity)
-        add("--staff-groups", nargs="+", default=DEFAULTS.staff_groups, metavar="GROUP")
-        add("--list-length", type=int, default=DEFAULTS.list_length)
-        add("--extension-policy", choices=EXTENSION_POLICIES, default=DEFAULTS.extension_policy)
+        add("--as-of", type=date.fromisoformat, default=today(), help="default: today in UTC")
+        add("--entity", default=Settings.entity)
+        add("--staff-groups", nargs="+", default=Settings.staff_groups, metavar="GROUP")
+        add("--list-length", type=int, default=Settings.list_length)
+        add("--extension-policy", choices=EXTENSION_POLICIES, default=Settings.extension_policy)
     if "pace" in parameters:
         add("--interval", help="keep running and poll this often, such as '1 minute'")
         add("--files-per-batch", type=int)
@@ -111,6 +122,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         add("--chat-url", required=True, help="address of a chat-completion service")
         add("--chat-model", default=ChatModel.name)
         add("--key-variable", default=ChatEndpoint.key_variable, help="holds the API key")
+        for name in _CHAT_LIMITS:
+            add(f"--{name.replace('_', '-')}", type=int, default=getattr(ChatModel, name))
     for name, reading in _PLAIN_OPTIONS.items():
         if name in parameters:
             add(f"--{name.replace('_', '-')}", default=parameters[name].default, **reading)
@@ -131,4 +144,6 @@ def _pace(options: argparse.Namespace) -> Pace:
 
 
 def _model(options: argparse.Namespace) -> ChatModel:
-    return ChatModel(ChatEndpoint(options.chat_url, options.key_variable), options.chat_model)
+    endpoint = ChatEndpoint(options.chat_url, options.key_variable)
+    limits = {name: getattr(options, name) for name in _CHAT_LIMITS}
+    return ChatModel(endpoint, options.chat_model, **limits)

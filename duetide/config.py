@@ -1,18 +1,28 @@
 """The choices that shape a run: which day is today, whose clients count, how long lists are."""
 
-from dataclasses import dataclass
-from datetime import date
+import os
+from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
 
 EXTENSION_POLICIES = ("always", "flagged")
 
+# Lets a scheduler name the day that a late or repeated run stands for, as yyyy-mm-dd.
+TODAY_VARIABLE = "DUETIDE_TODAY"
+
+
+def today() -> date:
+    """The current UTC date, unless the environment names another."""
+    named = os.environ.get(TODAY_VARIABLE)
+    return date.fromisoformat(named) if named else datetime.now(UTC).date()
+
 
 @dataclass(frozen=True)
 class Settings:
     """Parameters shared by all jobs. They reach Spark as values, never as SQL text.
 
     Attributes:
-        as_of: The day treated as today. Jobs never read the clock, so a run can be repeated.
-            The command line sets it to the current UTC date.
+        as_of: The day treated as today, by default ``today()``. A job that is given no settings
+            makes them as it starts, so midnight cannot change the day within a run.
         entity: The serving entity whose clients are ranked.
         staff_groups: The teams that get a to-do list. The n-th one is ``df_n`` in responses.
         list_length: Companies per to-do list.
@@ -20,7 +30,7 @@ class Settings:
             the holders of a live extension (``"flagged"``).
     """
 
-    as_of: date = date(2025, 4, 28)
+    as_of: date = field(default_factory=today)
     entity: str = "FIRM_SG"
     staff_groups: tuple[str, ...] = ("ampoc 1", "ampoc 2", "ampoc 3", "ampoc 4", "ampoc 5")
     list_length: int = 10
@@ -39,6 +49,3 @@ class Settings:
     def frames(self) -> dict[str, str]:
         """Each staff group's member name in a JSON response."""
         return {group: f"df_{n}" for n, group in enumerate(self.staff_groups, start=1)}
-
-
-DEFAULTS = Settings()

@@ -6,15 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetide.functions.evaluation import once
+from duetide.session import require_setting
+
+# An integer that no decimal type holds, and the JSON tokens that may come before one.
+_LONG_INTEGER = r"-?[1-9][0-9]{38,}+(?![.eE]|\s*:)"
+_OTHER_TOKEN = rf'[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!{_LONG_INTEGER})[-0-9][-+.0-9eE]*+'
 
 
 def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the VARIANT column ``name``: null unless all of ``text`` is one standard JSON value.
 
-    Of repeated members the last counts. Spark offers that only as a session setting, which this
-    function turns on.
+    Of repeated members the last counts. Spark offers that only as a session setting; see
+    ``require_setting``. Its parser rejects nesting deeper than about a thousand levels.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    require_setting(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys")
     # Spark stops reading after the first value and so accepts trailing prose. Placing the text in
     # an array before its own hash, which it cannot contain, makes the parser read all of it.
     seal = F.xxhash64(text).cast("string")
@@ -24,6 +29,13 @@ def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(name, once(value))
 
 
+def quote_long_integers(json_text: Column) -> Column:
+    """Turn integers of 39 digits or more into strings, which the parser would otherwise round."""
+    pattern = rf"\G((?:{_OTHER_TOKEN})*+)({_LONG_INTEGER})"
+    quoted = F.regexp_replace(json_text, pattern, '$1"$2"')
+    return F.when(json_text.rlike("[0-9][0-9]{38}"), quoted).otherwise(json_text)
+
+
 def object_type(members: Iterable[str]) -> str:
     """The type to cast a VARIANT to in order to pick ``members`` from it, by their exact names.
 

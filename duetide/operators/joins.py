@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duetide.operators.skew import spread
+from duetide.operators.skew import HOT_ROWS, hot_keys, spread
 
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
@@ -39,13 +39,19 @@ def salted_lookup(
     on: Sequence[str],
     hot: Mapping[object, int],
     how: str = "left",
+    scanned: bool = False,
 ) -> DataFrame:
     """A ``lookup`` that deals out the rows of the ``hot`` values of the first key, and of null.
 
     ``hot`` says into how many parts to split each value, as ``hot_keys`` does. Only the facts of
     those values are copied, once for each part.
+
+    Rows are dealt by their values, so they should be distinct. Rows ``scanned`` from files without
+    a shuffle in between are dealt by their position, which parts copies too. Only there does a
+    repeated task see the same positions again.
     """
-    key, dealt = F.col(on[0]), F.xxhash64(*rows.columns)
+    key = F.col(on[0])
+    dealt = F.xxhash64(F.monotonically_increasing_id()) if scanned else F.xxhash64(*rows.columns)
     parts = F.lit(1)
     if hot:
         parts_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
@@ -55,19 +61,29 @@ def salted_lookup(
     return lookup(rows.withColumn(_SALT, salt), copied, [*on, _SALT], how).drop(_SALT)
 
 
-def fan_out(rows: DataFrame, records: DataFrame, on: Sequence[str]) -> DataFrame:
+def fan_out(
+    rows: DataFrame, records: DataFrame, key: str, hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """A left join whose right side may have a hot key as well.
 
-    The right side of an outer join cannot be split, but both sides of an inner join can, so matched
-    and unmatched rows are found separately.
+    The right side of an outer join cannot be split, but both sides of an inner join can. A key that
+    is hot on the right is sure to match, so its rows take an inner join of their own.
     """
-    unmatched = lookup(rows, records.select(*on).distinct(), on, "left_anti")
-    return rows.join(records, list(on)).unionByName(unmatched, allowMissingColumns=True)
+    hot = hot_keys(records, key, hot_rows)
+    if not hot:
+        return rows.join(records, key, "left")
+    is_hot = F.isnotnull(key) & F.col(key).isin(list(hot))
+    usual = rows.where(~is_hot).join(records.where(~is_hot), key, "left")
+    return usual.unionByName(rows.where(is_hot).join(records.where(is_hot), key))
 
 
 def repeat_rows(rows: DataFrame, times: Column, chunk: int = 10_000) -> DataFrame:
-    """Each row ``times`` times (at least 1). Chunks of a row's copies go to different tasks."""
+    """Each row ``times`` times (at least 1).
+
+    Only a row with more than a ``chunk`` of copies is shuffled, so that several tasks make them.
+    """
     done = F.explode(F.sequence(F.lit(0), times - 1, F.lit(chunk)))
+    chunks = spread(rows.where(times > chunk).withColumn("_done", done), [*rows.columns, "_done"])
+    work = rows.where(times <= chunk).withColumn("_done", F.lit(0)).unionByName(chunks)
     copy = F.explode(F.sequence(F.lit(1), F.least(times - F.col("_done"), F.lit(chunk))))
-    chunks = spread(rows.withColumn("_done", done), [*rows.columns, "_done"])
-    return chunks.withColumn("_copy", copy).select(*rows.columns)
+    return work.withColumn("_copy", copy).select(*rows.columns)

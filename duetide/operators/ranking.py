@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duetide.operators.running import ROW_NUMBER, with_running
+from duetide.operators.running import ROW_NUMBER, SLICE, with_running
+from duetide.sources.scratch import materialize
 
 # Up to this rank Spark discards a group's losing rows in every task, before the shuffle.
 _EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -38,3 +39,53 @@ def number_rows(
 ) -> DataFrame:
     """Every row's place in its group, from 1, without sending a whole group to one task."""
     return with_running(rows, by, order, {name: ROW_NUMBER})
+
+
+def number_in_few_groups(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """``number_rows`` with one shuffle, for groups that come from a fixed list without null.
+
+    A group's rows lie side by side in each sorted slice, so a row's number is its position there
+    plus an offset for its slice and group. Those offsets are broadcast.
+    """
+    sliced, cells = _sorted_slices(rows, by, [*by, *order])
+    offsets = cells.select(*by, SLICE, (_rows_before(by) - F.col("_first") + 1).alias("_offset"))
+    numbered = sliced.join(F.broadcast(offsets), [*by, SLICE])
+    return numbered.select(*rows.columns, (F.col("_position") + F.col("_offset")).alias(name))
+
+
+def number_twice(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str, overall: str
+) -> DataFrame:
+    """Every row's place in its group and among all rows, for groups from a fixed list without null.
+
+    One count per slice and group gives the offsets of both, which are broadcast.
+    """
+    sliced, cells = _sorted_slices(rows, by, order)
+    slice_start = F.min("_first").over(Window.partitionBy(SLICE))
+    offsets = cells.select(
+        *by, SLICE, _rows_before(by).alias(name), (_rows_before([]) - slice_start).alias(overall)
+    )
+    in_cell = F.row_number().over(Window.partitionBy(*by, SLICE).orderBy("_position"))
+    return sliced.join(F.broadcast(offsets), [*by, SLICE]).select(
+        *rows.columns,
+        (F.col(name) + in_cell).alias(name),
+        (F.col(overall) + F.col("_position") + 1).alias(overall),
+    )
+
+
+def _sorted_slices(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame]:
+    """Stored rows with positions that count up in each slice, and counts by slice and group."""
+    tags = {SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = materialize(ordered.withColumns(tags), "slices")
+    summary = [F.count("*").alias("_rows"), F.min("_position").alias("_first")]
+    return sliced, sliced.groupBy(*by, SLICE).agg(*summary)
+
+
+def _rows_before(by: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*by).orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum("_rows").over(earlier))

@@ -17,6 +17,8 @@ from duetide.functions.evaluation import once
 from duetide.operators.joins import lookup
 from duetide.sources.scratch import materialize
 
+TEXTS_PER_PART = 50_000
+
 
 def near_texts(
     probes: DataFrame, targets: DataFrame | None, max_distance: int, crowd: int = 32
@@ -46,12 +48,16 @@ def near_texts(
         pieces = _cut(crowded, max_distance)
         shared = materialize(_shared_buckets(pieces, max_distance, crowd), "buckets")
         settled.append(shared.where(~F.col("crowded")))
-        crowded = shared.where("crowded").drop("crowded")
-
-    rows = reduce(DataFrame.unionByName, settled)
-    probe_side = rows.where("is_probe").select("bucket", F.col("text").alias("probe"))
-    target_side = rows.where(~F.col("is_probe")).select("bucket", F.col("text").alias("target"))
-    candidates = probe_side.join(target_side, "bucket")
+        crowded = shared.where("crowded").drop("crowded", "parts", "on_larger_side")
+
+    # A bucket's larger side is dealt into parts, and its few texts of the other side go to each.
+    own_part = F.array(F.pmod(F.xxhash64("text"), F.col("parts")))
+    parts = F.when(F.col("on_larger_side"), own_part).otherwise(F.expr("sequence(0, parts - 1)"))
+    rows, tile = reduce(DataFrame.unionByName, settled), ["bucket", "part"]
+    rows = rows.withColumn("part", F.explode(parts))
+    probe_side = rows.where("is_probe").select(*tile, F.col("text").alias("probe"))
+    target_side = rows.where(~F.col("is_probe")).select(*tile, F.col("text").alias("target"))
+    candidates = probe_side.join(target_side, tile)
     if among_themselves:
         longer = F.length("probe") > F.length("target")
         candidates = candidates.where(longer | (F.col("probe") > F.col("target")))
@@ -99,15 +105,20 @@ def _cut(rows: DataFrame, edits: int) -> DataFrame:
 
 def _shared_buckets(rows: DataFrame, edits: int, crowd: int) -> DataFrame:
     """The rows of the buckets that can hold a new pair, flagged if they need another cut."""
-    smaller_side = F.least(F.count_if("is_probe"), F.count_if(~F.col("is_probe")))
+    probes, targets = F.count_if("is_probe"), F.count_if(~F.col("is_probe"))
     differ = (F.min("head") != F.max("head")) & (F.min("tail") != F.max("tail"))
     buckets = (
         rows.groupBy("bucket")
-        .agg(F.when(differ, smaller_side).alias("partners"))
+        .agg(
+            F.when(differ, F.least(probes, targets)).alias("partners"),
+            F.ceil(F.greatest(probes, targets) / TEXTS_PER_PART).alias("parts"),
+            (probes > targets).alias("more_probes"),
+        )
         .where(F.col("partners") > 0)
     )
     # With no more characters left than edits allowed, there is nothing left to tell texts apart.
     crowded = (F.col("partners") > crowd) & (F.col("size") > edits)
     shared = lookup(rows.drop("head", "tail"), buckets, ["bucket"], "inner")
     # In repetitive text several shifts give the same row, which would multiply with every cut.
-    return shared.withColumn("crowded", crowded).drop("partners").distinct()
+    flags = {"crowded": crowded, "on_larger_side": F.col("is_probe") == F.col("more_probes")}
+    return shared.withColumns(flags).drop("partners", "more_probes").distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.functions import labels
 from duetide.functions.measures import amount, or_zero
 from duetide.plans.portfolio.snapshot import companies_on, company_id, company_timelines
@@ -13,8 +13,11 @@ from duetide.sources.tables import read_table
 FEE_MOVEMENTS = ("gained", "lost", "expansion", "contraction")
 
 
-def revenue_at_risk(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def revenue_at_risk(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
     """Today's fees by entity, plan and core-client flag, and the part from inactive companies."""
+    settings = settings or Settings()
     companies = companies_on(
         read_table(spark, source, "portfolio"),
         settings.as_of,

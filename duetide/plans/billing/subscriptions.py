@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.functions import terms
 from duetide.functions.dates import days_between, utc_date
 from duetide.functions.measures import or_zero
@@ -17,8 +17,11 @@ from duetide.sources.tables import read_table
 ACCOUNTING_LINE = "accounting"
 
 
-def ceased_but_billed(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ceased_but_billed(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
     """Subscriptions that still run although every registry record says the client has left."""
+    settings = settings or Settings()
     ceased_on = utc_date("cessation_date")
     ceased = (
         read_table(spark, source, "registry")
@@ -28,7 +31,8 @@ def ceased_but_billed(spark: SparkSession, source: str, settings: Settings = DEF
     )
     running = _terms(spark, source).where(terms.is_running(settings.as_of))
     resellers = hot_keys(running, "company_id")
-    billed = salted_lookup(running, ceased, ["company_id"], resellers, "inner").select(
+    joined = salted_lookup(running, ceased, ["company_id"], resellers, "inner", scanned=True)
+    billed = joined.select(
         "subscription_id",
         "company_id",
         "internalname",
@@ -41,9 +45,10 @@ def ceased_but_billed(spark: SparkSession, source: str, settings: Settings = DEF
 
 
 def plan_subscription_mismatch(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
     """Accounting services that are in a company's tier or among its running terms, but not both."""
+    settings = settings or Settings()
     portfolio = read_table(spark, source, "portfolio")
     companies = companies_on(portfolio, settings.as_of, "tier")
     booked = companies.select(
@@ -66,13 +71,14 @@ def plan_subscription_mismatch(
 
 
 def subscription_coverage(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
     """Each company's unbroken periods of service per service line, and the lapses between them.
 
     Terms that start on the same day are combined first, which leaves even a reseller with at most
     one row per calendar day.
     """
+    settings = settings or Settings()
     line = ["company_id", "type"]
     spans = _terms(spark, source).select(
         "subscription_id",

@@ -9,14 +9,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.functions.evaluation import once
 from duetide.functions.json_values import string_or_digits
 from duetide.functions.measures import or_zero
 from duetide.functions.text import name_key
 from duetide.operators.joins import lookup
 from duetide.operators.ranking import top_rows
-from duetide.plans.chat.replies import read_replies, reply_entries
+from duetide.plans.chat.replies import raw_replies, read_replies, reply_entries
 from duetide.plans.priority.history import read_daily_lists
 from duetide.sources.scratch import materialize
 from duetide.sources.tables import read_table
@@ -58,26 +58,40 @@ def resolve_names(entries: DataFrame, portfolio: DataFrame, entity: str) -> Data
 
 
 def reply_name_resolution(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    settings: Settings | None = None,
+    replies_table: str | None = None,
 ) -> DataFrame:
     """Link the names in replies to company ids, exposing ambiguous, misplaced and made-up ones."""
-    entries = reply_entries(spark, source).select("reply_id", "entry_no", "company_name", *_LIST)
+    settings = settings or Settings()
+    entries = reply_entries(spark, source, replies_table)
+    named = entries.select("reply_id", "entry_no", "company_name", *_LIST)
     portfolio = read_table(spark, source, "portfolio")
-    return resolve_names(entries, portfolio, settings.entity).drop(*_LIST)
+    return resolve_names(named, portfolio, settings.entity).drop(*_LIST)
 
 
-def reply_rule_audit(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def reply_rule_audit(
+    spark: SparkSession,
+    source: str,
+    settings: Settings | None = None,
+    replies_table: str | None = None,
+    backfill: str | None = None,
+) -> DataFrame:
     """Score every reply against the list that the ranking rules give for its day and group.
 
     There is one short list for each calendar day and configured group. They are broadcast as arrays
     and compared with each reply where it lies.
     """
+    settings = settings or Settings()
     place = F.struct(
         F.col("priority").cast("int").alias("priority"), name_key("company_name").alias("name_key")
     )
-    rules = read_daily_lists(spark, source, settings).groupBy(*_LIST)
+    replied_on = raw_replies(spark, source, replies_table).select("day").distinct()
+    days = [day for (day,) in replied_on.collect()]
+    rules = read_daily_lists(spark, source, settings, backfill, days).groupBy(*_LIST)
     rules = rules.agg(F.collect_list(place).alias("due"))
-    lists = read_replies(spark, source).where(F.col("outcome") == "list")
+    lists = read_replies(spark, source, replies_table).where(F.col("outcome") == "list")
     paired = lists.join(F.broadcast(rules), _LIST, "left").select(
         "reply_id",
         _count("elements", F.isnotnull).alias("entries"),
@@ -99,15 +113,21 @@ def reply_rule_audit(spark: SparkSession, source: str, settings: Settings = DEFA
     )
 
 
-def reply_consensus(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def reply_consensus(
+    spark: SparkSession,
+    source: str,
+    settings: Settings | None = None,
+    replies_table: str | None = None,
+) -> DataFrame:
     """Combine the replies for each day and group into one list by a Borda count.
 
     A name earns points at its first mention in a reply: as many as the list is long for the first
     place, down to one for the last place.
     """
+    settings = settings or Settings()
     length = settings.list_length
     named = _name_keys(F.slice("elements", 1, length))
-    ballots = read_replies(spark, source).select(*_LIST, named.alias("named"))
+    ballots = read_replies(spark, source, replies_table).select(*_LIST, named.alias("named"))
     choices = F.array_distinct(F.array_compact("named"))
     votes = ballots.select("*", F.posexplode_outer(choices).alias("choice", "name_key"))
     tallies = materialize(

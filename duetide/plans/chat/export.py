@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.plans.portfolio.extract import portfolio_prepared
-from duetide.sources.outputs import Output, job_folder
+from duetide.sources.outputs import job_output
 
 _DIALECT = {
     "encoding": "UTF-8",
@@ -30,6 +30,8 @@ CSV_WRITER_OPTIONS = {**_DIALECT, "comment": "\r"}
 # A file with line breaks inside fields can only be read by one task, so files are kept short.
 RECORDS_PER_FILE = 1_000_000
 
+EXPORT = "export"
+
 
 def csv_fields(rows: DataFrame) -> list[str]:
     """The columns of a record. The staff group is not among them; it names the folder."""
@@ -41,32 +43,34 @@ def csv_record(fields: Sequence[str]) -> Column:
     return F.to_csv(F.struct(*fields), CSV_WRITER_OPTIONS)
 
 
-def write_group_csv(rows: DataFrame, folder: str) -> str:
-    """Publish ``rows`` in place of the previous export and return the folder holding the groups."""
+def write_group_csv(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` into a new folder, with a folder for each staff group."""
     writer = rows.write.partitionBy("staff_grouping").options(
         header=True, maxRecordsPerFile=RECORDS_PER_FILE, **CSV_WRITER_OPTIONS
     )
-    return Output(rows.sparkSession, folder).replace_files(writer.csv)
+    writer.csv(folder)
 
 
 def read_group_csv(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
-    """The published export with every field as text. Fails if a file's header is not ``fields``."""
+    """An export with every field as text. Fails if a file's header is not ``fields``."""
     schema = ", ".join(f"{column} string" for column in [*fields, "staff_grouping"])
     reader = spark.read.schema(schema).options(
         header=True, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT
     )
-    return reader.csv(Output(spark, folder).paths())
+    return reader.csv(folder)
 
 
 def group_csv_export(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession, source: str, settings: Settings | None = None, output: str | None = None
 ) -> DataFrame:
     """Export each staff group's prepared rows as CSV and return the records as read back."""
+    settings = settings or Settings()
     prepared = portfolio_prepared(spark, source, settings)
     fields = csv_fields(prepared)
-    folder = job_folder(spark, output, "group_csv_export")
-    write_group_csv(prepared, folder)
-    return read_group_csv(spark, folder, fields).select(
+    folder = job_output(spark, output, "group_csv_export")
+    with folder.update() as update:
+        write_group_csv(prepared, update.path(EXPORT))
+    return read_group_csv(spark, folder.path(EXPORT), fields).select(
         "staff_grouping",
         F.col("company_id").cast("bigint").alias("company_id"),
         csv_record(fields).alias("csv_record"),

@@ -1,32 +1,37 @@
 """Send prompts to a chat model from the executors, and keep what it answers."""
 
-import math
+import logging
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from duetide.config import DEFAULTS, Settings
-from duetide.functions.evaluation import once
-from duetide.functions.text import name_key
-from duetide.operators.joins import lookup
-from duetide.plans.chat.prompts import BATCH_SIZE, DEFAULT_CONFIG, group_prompts
-from duetide.plans.chat.replies import explode_entries, parse_replies
-from duetide.plans.priority.lists import GROUP, LIST_COLUMNS, open_today, top_companies
-from duetide.plans.priority.response import write_response
-from duetide.sources.outputs import KeyedTable, job_folder
+from pyspark.sql.types import StructType
+
+from duetide.config import Settings
+from duetide.operators.ranking import number_rows
+from duetide.plans.chat.batches import BATCH, TO_ASK_AGAIN, batch_sizes, judged_attempts, reconcile
+from duetide.plans.chat.prompts import BATCH_SIZE, DEFAULT_CONFIG, build_prompts, load_prompt_config
+from duetide.plans.portfolio.extract import portfolio_prepared
+from duetide.sources.outputs import Output, job_folder
+from duetide.sources.schemas import ddl
 from duetide.sources.scratch import materialize
 
 SYSTEM_MESSAGE = "You are a data analyst. Answer the user's question from the data they provide."
 
+SENT = "prompt_batches.parquet"
+REPLIES = "batch_replies.parquet"
+
+_LAST_REPLY_ID = "_last_reply_id"
 _ANSWER_SCHEMA = (
-    "request_id string, reply string, error string, requested_at timestamp, received_at timestamp"
+    "reply_id bigint, reply string, error string, requested_at timestamp, received_at timestamp"
 )
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ChatModel:
@@ -36,7 +41,7 @@ class ChatModel:
         send: Takes a chat-completion request and returns the reply's text; see ``ChatEndpoint``.
         tasks: Spark tasks that send requests.
         requests_per_task: Requests that each task keeps in flight.
-        requests_per_wave: About this many replies are stored together, which bounds how many a
+        requests_per_wave: This many replies are stored together, which bounds how many a
             stopped job or a lost executor has to request again.
     """
 
@@ -49,116 +54,106 @@ class ChatModel:
 
 
 class ChatUnavailableError(RuntimeError):
-    """Not a single request got a reply, so the fault is not with any one prompt."""
+    """Not one request of a wave got a reply, so the fault is not with any one prompt."""
 
 
-def request_replies(prompts: DataFrame, model: ChatModel, folder: str) -> DataFrame:
-    """Replace each row's ``prompt`` by the model's raw ``reply``, or by the ``error`` it met.
-
-    Replies cost money and differ between calls, so they are stored in ``folder`` before anything
-    reads them. A later run on that folder sends only the prompts that have no reply yet.
-    """
-    table = KeyedTable(prompts.sparkSession, folder, ["request_id"])
-    asked = prompts.withColumns(
-        {"model": F.lit(model.name), "temperature": F.lit(model.temperature)}
-    )
-    request_id = F.sha2(F.concat_ws("\n", "model", "temperature", "prompt"), 256)
-    requests = materialize(asked.withColumn("request_id", request_id), "requests")
-    pending = requests.select("request_id", "prompt")
-    if table.exists():
-        answered = table.matching(requests, table.key).where(F.isnull("error"))
-        pending = pending.join(answered, "request_id", "left_anti")
-    for wave_no, wave in enumerate(_waves(pending, model.requests_per_wave)):
-        distinct = wave.repartition(model.tasks, "request_id").dropDuplicates(["request_id"])
-        table.upsert(_send_all(distinct, model))
-        if wave_no == 0:
-            _require_a_reply(table.matching(requests, table.key))
-    answers = table.matching(requests, table.key).select("request_id", "reply", "error")
-    return requests.join(answers, "request_id").drop("request_id", "prompt")
-
-
-def model_priority_requests(
-    spark: SparkSession,
-    source: str,
-    model: ChatModel,
-    settings: Settings = DEFAULTS,
-    output: str | None = None,
-    config_name: str = DEFAULT_CONFIG,
-    batch_size: int = BATCH_SIZE,
-) -> DataFrame:
-    """Ask a chat model to rank every batch of every staff group, and keep its raw replies."""
-    prompts = group_prompts(spark, source, settings, config_name, batch_size)
-    return request_replies(prompts, model, job_folder(spark, output, "model_priority_requests"))
+class UnansweredBatchesError(RuntimeError):
+    """Some batches have no usable reply. All others are stored; run the job again for the rest."""
 
 
-def merge_batch_lists(replies: DataFrame, filings: DataFrame, length: int) -> DataFrame:
-    """One list per staff group from its batches' replies, with the model's reason for each entry.
+def request_replies(prompts: DataFrame, day: date, model: ChatModel, folder: str) -> DataFrame:
+    """Get a reply for each batch of ``build_prompts``, and return the batches with their status.
 
-    A model sees one batch at a time and cannot order companies across batches, so the ranking rules
-    order its picks. A pick that is no company with an open deadline in the group is discarded.
-    ``unanswered_batches`` counts the group's batches that gave no list and so could not compete.
+    Replies cost money and differ between calls, so each wave is added to the chat log in ``folder``
+    before the next is sent. The same prompts and model make the same ``run_id``, and a later call
+    sends only those of that run's prompts which have no usable reply yet.
     """
-    parsed = parse_replies(replies)
-    unanswered = F.count_if(F.col("outcome") != "list").alias("unanswered_batches")
-    by_name = [*GROUP, "name_key"]
-    picks = (
-        explode_entries(parsed, [*GROUP, "batch_no"])
-        .withColumn("name_key", name_key("company_name"))
-        .groupBy(*by_name)
-        .agg(F.min_by("priority_reason", F.struct("entry_no", "batch_no")).alias("priority_reason"))
-    )
-    named = filings.withColumn("name_key", once(name_key("company_name")))
-    listed = top_companies(lookup(named, picks, by_name, "inner"), GROUP, length)
-    gaps = parsed.groupBy(*GROUP).agg(unanswered)
-    return listed.select(*LIST_COLUMNS, "priority_reason").join(gaps, list(GROUP))
+    output = Output(prompts.sparkSession, folder)
+    prompts = materialize(prompts, "prompts")
+    asked_of = F.lit(f"{day} {model.name} {model.temperature}")
+    content = F.bit_xor(F.xxhash64(asked_of, "staff_grouping", "batch_no", "prompt"))
+    run_id = prompts.agg(F.shiftrightunsigned(content, 1)).first()[0] or 0
+    prompts = prompts.withColumns({"run_id": F.lit(run_id).cast("bigint"), "day": F.lit(day)})
+    sent = prompts.select(*BATCH, F.explode("company_ids").alias("companyid"))
+
+    def logged(name: str, schema: StructType) -> DataFrame:
+        if not output.exists(name):
+            return output.spark.createDataFrame([], schema)
+        return output.read(name, schema).where((F.col("day") == day) & (F.col("run_id") == run_id))
+
+    def state() -> DataFrame:
+        replies = logged(REPLIES, StructType.fromDDL(f"{ddl('batch_replies')}, error string"))
+        batches = reconcile(batch_sizes(sent), judged_attempts(replies))
+        errors = replies.select("reply_id", "error")
+        return batches.join(errors, "reply_id", "left").select(*batches.columns, "error")
+
+    if logged(SENT, sent.schema).isEmpty():
+        with output.update() as update:
+            update.append(SENT, sent, "day")
+    pending = state().where(F.col("status").isin(*TO_ASK_AGAIN)).select(*BATCH)
+    _send_in_waves(prompts, materialize(pending, "pending"), model, output)
+    return materialize(state(), "batches")
 
 
-def model_priority_list(
+def model_priority_requests(
     spark: SparkSession,
     source: str,
     model: ChatModel,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     output: str | None = None,
     config_name: str = DEFAULT_CONFIG,
     batch_size: int = BATCH_SIZE,
+    config_file: str | None = None,
+    allow_partial: bool = False,
 ) -> DataFrame:
-    """Each staff group's to-do list as picked and explained by a chat model.
+    """Ask a chat model to rank every batch of every staff group, and keep its raw replies.
 
-    The lists are also written as the front end's JSON document. The prompt template must ask for
-    at least as many companies as a list is long.
+    Unless ``allow_partial`` is set, the job fails at the end if any batch has no usable reply.
     """
-    folder = job_folder(spark, output, "model_priority_list")
-    replies = model_priority_requests(
-        spark, source, model, settings, f"{folder}/replies", config_name, batch_size
+    settings = settings or Settings()
+    config = load_prompt_config(spark, source, config_name, config_file)
+    prepared = portfolio_prepared(spark, source, settings)
+    prompts = build_prompts(prepared, config, settings.as_of, batch_size)
+    folder = job_folder(spark, output, "model_priority_requests")
+    batches = request_replies(prompts, settings.as_of, model, folder)
+    unanswered = batches.where(F.col("status").isin(*TO_ASK_AGAIN))
+    count, example = unanswered.agg(F.count("*"), F.min("error")).first()
+    if count:
+        problem = f"{count} batches have no usable reply, such as: {example or 'not a list'}"
+        if not allow_partial:
+            raise UnansweredBatchesError(problem)
+        _log.warning(problem)
+    return batches.withColumns(
+        {"model": F.lit(model.name), "temperature": F.lit(model.temperature)}
     )
-    merged = merge_batch_lists(replies, open_today(spark, source, settings), settings.list_length)
-    lists = materialize(merged, "lists")
-    write_response(lists, f"{folder}/response", settings)
-    return lists
-
-
-def _waves(requests: DataFrame, size: int) -> Iterator[DataFrame]:
-    waves = math.ceil(requests.count() / size)
-    if waves <= 1:
-        yield requests
-        return
-    # Sorted by wave, the stored table lets each wave skip the others' prompts.
-    numbered = requests.withColumn("wave", F.pmod(F.xxhash64("request_id"), waves))
-    stored = materialize(numbered.orderBy("wave"), "waves")
-    yield from (stored.where(F.col("wave") == wave) for wave in range(waves))
 
 
-def _require_a_reply(answers: DataFrame) -> None:
-    all_failed, error = answers.agg(F.every(F.isnotnull("error")), F.min("error")).first()
-    if all_failed:
-        raise ChatUnavailableError(f"every request failed, for example with {error}")
+def _send_in_waves(
+    prompts: DataFrame, pending: DataFrame, model: ChatModel, output: Output
+) -> None:
+    used = int(output.text(_LAST_REPLY_ID) or 0)
+    last, reply_id = used + pending.count(), F.col("reply_id")
+    numbered = number_rows(pending, [], BATCH, "reply_id").withColumn("reply_id", reply_id + used)
+    # Sorted by id, the stored table lets each wave skip the others' prompts.
+    requests = materialize(numbered.join(prompts, BATCH).orderBy("reply_id"), "requests")
+    for before in range(used, last, model.requests_per_wave):
+        end = min(before + model.requests_per_wave, last)
+        wave = requests.where((reply_id > before) & (reply_id <= end))
+        dealt = wave.select("reply_id", "prompt").repartition(model.tasks, "reply_id")
+        answers = materialize(_send_all(dealt, model), "answers")
+        with output.update() as update:
+            update.append(REPLIES, answers.join(wave.select("reply_id", *BATCH), "reply_id"), "day")
+            update.text(_LAST_REPLY_ID, str(end))
+        all_failed, error = answers.agg(F.every(F.isnotnull("error")), F.min("error")).first()
+        if all_failed and end < last:
+            raise ChatUnavailableError(f"a whole wave of requests failed, for example with {error}")
 
 
 def _send_all(requests: DataFrame, model: ChatModel) -> DataFrame:
     send, in_flight = model.send, model.requests_per_task
     options = {"model": model.name, "temperature": model.temperature}
 
-    def ask(request_id: str, prompt: str) -> tuple:
+    def ask(reply_id: int, prompt: str) -> tuple:
         messages = [
             {"role": "system", "content": SYSTEM_MESSAGE},
             {"role": "user", "content": prompt},
@@ -169,11 +164,11 @@ def _send_all(requests: DataFrame, model: ChatModel) -> DataFrame:
         except Exception as failure:
             # Failing the task would throw away, and later pay again for, all its other replies.
             reply, error = None, f"{type(failure).__name__}: {failure}"
-        return request_id, reply, error, started, datetime.now(UTC)
+        return reply_id, reply, error, started, datetime.now(UTC)
 
     def ask_partition(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(in_flight) as pool:
             for chunk in chunks:
-                yield pd.DataFrame(pool.map(ask, chunk["request_id"], chunk["prompt"]))
+                yield pd.DataFrame(pool.map(ask, chunk["reply_id"], chunk["prompt"]))
 
     return requests.mapInPandas(ask_partition, _ANSWER_SCHEMA)

@@ -8,10 +8,11 @@ from string import Formatter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
-from duetide.operators.ranking import number_rows
+from duetide.config import Settings
+from duetide.operators.ranking import number_in_few_groups
 from duetide.plans.chat.export import csv_fields, csv_record
 from duetide.plans.portfolio.extract import portfolio_prepared
+from duetide.sources import files
 from duetide.sources.tables import read_table
 
 DEFAULT_CONFIG = "default"
@@ -67,12 +68,23 @@ class PromptConfig:
         return F.concat(*pieces)
 
 
-def load_prompt_config(spark: SparkSession, source: str, name: str) -> PromptConfig:
+def load_prompt_config(
+    spark: SparkSession, source: str, name: str, file: str | None = None
+) -> PromptConfig:
+    """The config in the JSON ``file`` if one is given, or else the source's config ``name``."""
+    if file is None:
+        return PromptConfig.from_json(stored_config(spark, source, name))
+    if not files.exists(spark, file):
+        raise PromptConfigError(f"there is no prompt config at {file}")
+    return PromptConfig.from_json(files.read_text(spark, file))
+
+
+def stored_config(spark: SparkSession, source: str, name: str) -> str:
     configs = read_table(spark, source, "prompt_configs")
     stored = configs.where(F.col("config_name") == name).first()
     if stored is None:
         raise PromptConfigError(f"there is no prompt config named {name!r}")
-    return PromptConfig.from_json(stored.config_json)
+    return stored.config_json
 
 
 def build_prompts(
@@ -83,23 +95,28 @@ def build_prompts(
         raise ValueError("batch_size must be at least 1")
     fields = csv_fields(prepared)
     records = prepared.select("staff_grouping", "company_id", csv_record(fields).alias("record"))
-    numbered = number_rows(records, ["staff_grouping"], ["company_id", "record"], "record_no")
+    order = ["company_id", "record"]
+    numbered = number_in_few_groups(records, ["staff_grouping"], order, "record_no")
     batch_no = F.call_function("div", F.col("record_no") - 1, F.lit(batch_size)) + 1
     in_order = F.sort_array(F.collect_list(F.struct("record_no", "record")))["record"]
     csv_data = F.concat(F.lit(",".join(fields) + "\n"), F.array_join(in_order, "\n"), F.lit("\n"))
     return numbered.groupBy("staff_grouping", batch_no.alias("batch_no")).agg(
-        F.count("*").alias("record_count"), config.fill(today, csv_data).alias("prompt")
+        F.count("*").alias("record_count"),
+        config.fill(today, csv_data).alias("prompt"),
+        F.collect_list("company_id").alias("company_ids"),
     )
 
 
 def group_prompts(
     spark: SparkSession,
     source: str,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     config_name: str = DEFAULT_CONFIG,
     batch_size: int = BATCH_SIZE,
+    config_file: str | None = None,
 ) -> DataFrame:
     """The ranking prompts for today. Every prepared row lands in exactly one of them."""
-    config = load_prompt_config(spark, source, config_name)
+    settings = settings or Settings()
+    config = load_prompt_config(spark, source, config_name, config_file)
     prepared = portfolio_prepared(spark, source, settings)
-    return build_prompts(prepared, config, settings.as_of, batch_size)
+    return build_prompts(prepared, config, settings.as_of, batch_size).drop("company_ids")

@@ -5,13 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
-from duetide.functions.json_values import object_type, string_or_digits, with_json
+from duetide.config import Settings
+from duetide.functions.json_values import (
+    object_type,
+    quote_long_integers,
+    string_or_digits,
+    with_json,
+)
 from duetide.functions.text import unfence
 from duetide.plans.priority.response import ENTRY_MEMBERS, LIST_MEMBER
-from duetide.sources.outputs import Output, Table, job_folder
+from duetide.sources.outputs import job_output
 from duetide.sources.scratch import materialize
-from duetide.sources.tables import read_table
+from duetide.sources.tables import conform, read_table
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -23,7 +28,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     * ``elements``: that array with the entry members of each object, and null for other elements.
     """
     cleaned = replies.withColumn("cleaned", unfence(F.col("reply")))
-    parsed = with_json(cleaned, "cleaned", "document")
+    lossless = cleaned.withColumn("_json", quote_long_integers(F.col("cleaned")))
+    parsed = with_json(lossless, "_json", "document").drop("_json")
     elements = F.try_variant_get(
         "document", f"$.{LIST_MEMBER}", f"array<{object_type(ENTRY_MEMBERS)}>"
     )
@@ -46,34 +52,42 @@ def explode_entries(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def read_replies(spark: SparkSession, source: str) -> DataFrame:
+def raw_replies(spark: SparkSession, source: str, replies_table: str | None = None) -> DataFrame:
+    """The source's replies, or in their place those of the Parquet table at ``replies_table``."""
+    if replies_table is None:
+        return read_table(spark, source, "replies")
+    return conform(spark.read.parquet(replies_table), "replies")
+
+
+def read_replies(spark: SparkSession, source: str, replies_table: str | None = None) -> DataFrame:
     """Each stored reply once, parsed."""
-    return parse_replies(read_table(spark, source, "replies").dropDuplicates(["reply_id"]))
+    return parse_replies(raw_replies(spark, source, replies_table).dropDuplicates(["reply_id"]))
 
 
-def reply_documents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def reply_documents(
+    spark: SparkSession, source: str, output: str | None = None, replies_table: str | None = None
+) -> DataFrame:
     """Unfence and classify every reply, and list the invalid ones with their raw text."""
-    folder = job_folder(spark, output, "reply_documents")
+    folder = job_output(spark, output, "reply_documents")
     identity = ["reply_id", "run_id", "staff_grouping"]
     is_invalid = F.col("outcome") == "invalid"
-    documents = Table(spark, f"{folder}/documents").replace(
-        read_replies(spark, source).select(
-            *identity,
-            "cleaned",
-            "outcome",
-            F.array_size("elements").cast("bigint").alias("entry_count"),
-            F.when(is_invalid, F.col("reply")).alias("reply"),
-        )
+    documents = read_replies(spark, source, replies_table).select(
+        *identity,
+        "cleaned",
+        "outcome",
+        F.array_size("elements").cast("bigint").alias("entry_count"),
+        F.when(is_invalid, F.col("reply")).alias("reply"),
     )
-    invalid = documents.where(is_invalid).select(*identity, "reply")
-    Table(spark, f"{folder}/invalid").replace(invalid)
-    return documents.drop("reply")
+    with folder.update() as update:
+        invalid = update.table("documents", documents).where(is_invalid)
+        update.table("invalid", invalid.select(*identity, "reply"))
+    return folder.read("documents", documents.schema).drop("reply")
 
 
-def reply_entries(spark: SparkSession, source: str) -> DataFrame:
+def reply_entries(spark: SparkSession, source: str, replies_table: str | None = None) -> DataFrame:
     """One row for each company that a reply recommends."""
     origin = ["run_id", "day", "staff_grouping"]
-    entries = explode_entries(read_replies(spark, source), ["reply_id", *origin])
+    entries = explode_entries(read_replies(spark, source, replies_table), ["reply_id", *origin])
     return entries.select("reply_id", "entry_no", *origin, *ENTRY_MEMBERS)
 
 
@@ -108,15 +122,20 @@ def run_responses(replies: DataFrame, settings: Settings) -> DataFrame:
 
 
 def reply_run_responses(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    settings: Settings | None = None,
+    output: str | None = None,
+    replies_table: str | None = None,
 ) -> DataFrame:
     """Assemble each run's response from its replies, and write it as one line of JSON."""
-    runs = materialize(run_responses(read_table(spark, source, "replies"), settings), "runs")
+    settings = settings or Settings()
+    runs = materialize(run_responses(raw_replies(spark, source, replies_table), settings), "runs")
     document = F.format_string(
         '{"run_id":%d,"day":"%s","response":%s}', "run_id", F.col("day").cast("string"), "response"
     )
-    folder = job_folder(spark, output, "reply_run_responses")
-    Output(spark, folder).replace_files(runs.select(document).write.text)
+    with job_output(spark, output, "reply_run_responses").update() as update:
+        runs.select(document).write.text(update.path("responses"))
     return runs
 
 

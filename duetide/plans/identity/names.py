@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.functions.text import name_key
 from duetide.operators.joins import lookup
 from duetide.operators.ranking import first_row
@@ -42,13 +42,14 @@ def reply_name_repair(spark: SparkSession, source: str) -> DataFrame:
 
 
 def similar_company_names(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
     """Pairs of today's companies with equal or nearly equal names, which a list would confuse.
 
     The search runs over distinct names. Companies are paired only to spell out the result, in
     blocks, so that the pairs of a much-used name are written by many tasks.
     """
+    settings = settings or Settings()
     companies, names = _names_today(spark, source, settings)
     blocks = F.ceil(F.col("companies") / BLOCK_SIZE)
     bearers = lookup(companies, names, ["key"], "inner").select(
@@ -66,11 +67,14 @@ def similar_company_names(
     )
 
 
-def confusable_names(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def confusable_names(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
     """The names behind ``similar_company_names``, with how many companies bear each.
 
     A name that many companies share is a single row here, which suits large portfolios better.
     """
+    settings = settings or Settings()
     _, names = _names_today(spark, source, settings)
     return _confusable(names).withColumnsRenamed({"key_a": "name_key_a", "key_b": "name_key_b"})
 

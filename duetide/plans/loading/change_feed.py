@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetide.operators.ranking import latest
-from duetide.sources.outputs import KeyedTable, job_folder
+from duetide.sources.outputs import Output, job_folder
+from duetide.sources.partitions import PartitionedTable
 from duetide.sources.schemas import SCHEMAS
 from duetide.sources.tables import read_table
 
@@ -29,6 +30,10 @@ def event_versions(events: DataFrame) -> DataFrame:
     )
 
 
+def winning_versions(versions: DataFrame) -> DataFrame:
+    return latest(versions, TERM_KEY, TERM_ORDER)
+
+
 def merge_feed(events: DataFrame, folder: str, subscriptions: DataFrame | None = None) -> DataFrame:
     """Apply a piece of the feed, and any base rows, to the table in ``folder``; return its terms.
 
@@ -36,15 +41,15 @@ def merge_feed(events: DataFrame, folder: str, subscriptions: DataFrame | None =
     revive them. Pieces may therefore come in any order or twice. Events of unknown kind go to
     ``rejected``.
     """
-    spark = events.sparkSession
-    rejected = events.where(~_is_known_kind()).dropDuplicates(["event_id"])
-    KeyedTable(spark, f"{folder}/rejected", ["event_id"]).upsert(rejected)
-
+    output = Output(events.sparkSession, folder)
+    table = PartitionedTable(output, "subscriptions", bucket_key=TERM_KEY)
+    rejected = PartitionedTable(output, "rejected", bucket_key=["event_id"])
     versions = event_versions(events)
     if subscriptions is not None:
         versions = versions.unionByName(stored_versions(subscriptions))
-    table = KeyedTable(spark, f"{folder}/subscriptions", TERM_KEY, newest_by=TERM_ORDER)
-    table.upsert(latest(versions, TERM_KEY, TERM_ORDER))
+    with output.update() as update:
+        rejected.merge(update, events.where(~_is_known_kind()), lambda rows: rows.distinct())
+        table.merge(update, versions, winning_versions)
     return table.read().where(~F.col("deleted")).drop("deleted")
 
 

@@ -8,21 +8,17 @@ from pyspark.sql import functions as F
 from duetide.functions.dates import parse_date, utc_date
 from duetide.operators.ranking import latest
 from duetide.operators.skew import thin_hot_keys
-from duetide.plans.portfolio.snapshot import delivered
-from duetide.sources.outputs import DayTable, job_folder
+from duetide.plans.loading.progress import record_progress, unread_rows
+from duetide.sources.outputs import Output, Update, job_output
 from duetide.sources.tables import conform, read_table
 
 ROWS_PER_FILE = 1_000_000
 
-
-def snapshot_table(spark: SparkSession, folder: str) -> DayTable:
-    """One row per company and day. ``unreadable_year_end`` keeps the text that gave no date."""
-    return DayTable(spark, f"{folder}/snapshot")
-
-
-def unreadable_year_ends(spark: SparkSession, folder: str) -> DayTable:
-    """The stored rows whose year end needs fixing at the source, with its raw text."""
-    return DayTable(spark, f"{folder}/unreadable_year_ends")
+# One row per company and day. Its column unreadable_year_end keeps the text that gave no date.
+SNAPSHOT = "snapshot"
+# The stored rows whose year end needs fixing at the source.
+UNREADABLE = "unreadable_year_ends"
+DAY_COUNTS = "day_counts"
 
 
 def load_delivery(delivery: DataFrame, folder: str) -> None:
@@ -31,53 +27,65 @@ def load_delivery(delivery: DataFrame, folder: str) -> None:
     The row loaded last wins, so deliveries may come in any order or twice, and a stopped load is
     resumed by running it again.
     """
-    spark = delivery.sparkSession
-    year_end = parse_date(F.col("next_fye_to_file"))
-    rows = conform(delivery, "portfolio").withColumns(
+    with Output(delivery.sparkSession, folder).update() as update:
+        _merge(update, conform(delivery, "portfolio"), list(_rows_per_day(delivery)))
+
+
+def snapshot_load(
+    spark: SparkSession, source: str, output: str | None = None, loaded_since: date | None = None
+) -> DataFrame:
+    """Load the raw snapshot and account, day by day, for what became of its rows.
+
+    A daily run passes ``loaded_since``. It then merges and counts only the days that have got rows
+    since that date or the last run, whichever is earlier; the other days' counts are stored.
+    """
+    portfolio = read_table(spark, source, "portfolio")
+    folder = job_output(spark, output, "snapshot_load")
+    delivery = unread_rows(portfolio, folder, loaded_since)
+    days = list(_rows_per_day(delivery))
+    affected = F.col("day").isin(days)
+    with folder.update() as update:
+        counts = _account(portfolio.where(affected), _merge(update, delivery, days))
+        if folder.exists(DAY_COUNTS):
+            counts = counts.union(folder.read(DAY_COUNTS, counts.schema).where(~affected))
+        update.table(DAY_COUNTS, counts)
+        record_progress(update, delivery)
+    return folder.read(DAY_COUNTS, counts.schema)
+
+
+def _merge(update: Update, delivery: DataFrame, days: list[date]) -> DataFrame:
+    """Rewrite the delivery's ``days``, and return their new rows."""
+    year_end, output = parse_date(F.col("next_fye_to_file")), update.output
+    rows = delivery.withColumns(
         {
             "next_fye_to_file": year_end,
             "unreadable_year_end": F.when(year_end.isNull(), F.col("next_fye_to_file")),
         }
     )
-    days = _rows_per_day(rows)
-    affected = F.col("day").isin(list(days))
-    table = snapshot_table(spark, folder)
-    if table.exists():
-        rows = rows.unionByName(table.read().where(affected))
-        days = _rows_per_day(rows)
+    if output.exists(SNAPSHOT):
+        rows = rows.unionByName(output.read(SNAPSHOT, rows.schema).where(F.col("day").isin(days)))
     # One shuffle both brings a company's versions together and lays out the files of each day.
-    files_per_day = max(days.values(), default=0) // ROWS_PER_FILE + 1
+    files_per_day = max(_rows_per_day(rows).values(), default=0) // ROWS_PER_FILE + 1
     placed = rows.withColumn("file", F.pmod(F.xxhash64("companyid"), files_per_day))
     by_file = thin_hot_keys(placed, "companyid", _loaded_last).repartition("day", "file")
-    table.replace_days(_loaded_last(by_file).drop("file"))
+    update.partitions(SNAPSHOT, _loaded_last(by_file).drop("file"), "day")
 
-    unreadable = table.read().where(affected & F.isnotnull("unreadable_year_end"))
-    unreadable_year_ends(spark, folder).replace_days(
-        unreadable.select("day", "companyid", "loaded_at", "unreadable_year_end"),
-        covers=lambda day: day in days,
-    )
+    stored = update.read(SNAPSHOT, rows.schema)
+    unreadable = stored.select("day", "companyid", "loaded_at", "unreadable_year_end").dropna()
+    update.partitions(UNREADABLE, unreadable, "day", emptied=days)
+    return stored
 
 
-def snapshot_load(
-    spark: SparkSession, source: str, output: str | None = None, loaded_since: date | None = None
-) -> DataFrame:
-    """Load the raw snapshot and account, day by day, for what became of its rows.
-
-    A daily run passes ``loaded_since`` to merge only the rows that have arrived since the last one.
-    """
-    portfolio = read_table(spark, source, "portfolio")
-    folder = job_folder(spark, output, "snapshot_load")
-    load_delivery(delivered(portfolio, loaded_since), folder)
-    raw = portfolio.groupBy("day").agg(
+def _account(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    arrived = raw.groupBy("day").agg(
         F.count("*").alias("raw_rows"), F.count_distinct("companyid", "loaded_at").alias("versions")
     )
-    stored = snapshot_table(spark, folder).read().groupBy("day")
-    stored = stored.agg(
+    kept = stored.groupBy("day").agg(
         F.count("*").alias("stored_rows"),
         F.count("unreadable_year_end").alias("bad_dates"),
         F.count_if(utc_date("loaded_at") > F.col("day")).alias("late_rows"),
     )
-    return raw.join(stored, "day").select(
+    return arrived.join(kept, "day").select(
         "day",
         "raw_rows",
         (F.col("raw_rows") - F.col("versions")).alias("copies"),

@@ -5,9 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duetide.operators.ranking import latest
 from duetide.operators.timelines import run_edges
-from duetide.plans.portfolio.snapshot import company_id, company_timelines, delivered, timeline
-from duetide.sources.outputs import KeyedTable, job_folder
+from duetide.plans.loading.progress import record_progress, unread_rows
+from duetide.plans.portfolio.snapshot import company_id, company_timelines, timeline
+from duetide.sources.outputs import Output, Update, job_output
+from duetide.sources.partitions import PartitionedTable
 from duetide.sources.scratch import materialize
 from duetide.sources.tables import read_table
 
@@ -65,14 +68,8 @@ def merge_into_history(delivery: DataFrame, folder: str) -> DataFrame:
     A late day can split an old version, and versions do not say on which days a company was seen.
     The versioned columns of every day are therefore kept beside them. Repeat a merge that stopped.
     """
-    spark = delivery.sparkSession
-    days = KeyedTable(spark, f"{folder}/days", ["company_id", "day"], newest_by=["loaded"])
-    versions = KeyedTable(spark, f"{folder}/versions", ["company_id", "version_no"])
-    days.upsert(company_timelines(delivery, F.col("loaded_at").alias("loaded"), *VERSIONED_COLUMNS))
-    if versions.exists():
-        _revise(versions, days, delivery)
-    else:
-        versions.upsert(to_versions(days.read()))
+    with Output(delivery.sparkSession, folder).update() as update:
+        versions = _merge(update, delivery)
     return versions.read()
 
 
@@ -83,11 +80,30 @@ def company_history(
 
     A daily run passes ``loaded_since`` to merge only the rows that have arrived since the last one.
     """
-    delivery = delivered(read_table(spark, source, "portfolio"), loaded_since)
-    return merge_into_history(delivery, job_folder(spark, output, "company_history"))
+    folder = job_output(spark, output, "company_history")
+    delivery = unread_rows(read_table(spark, source, "portfolio"), folder, loaded_since)
+    with folder.update() as update:
+        versions = _merge(update, delivery)
+        record_progress(update, delivery)
+    return versions.read()
+
+
+def _merge(update: Update, delivery: DataFrame) -> PartitionedTable:
+    days = PartitionedTable(update.output, "days", by="day").merge(
+        update,
+        delivery.select(company_id(), "day", "loaded_at", *VERSIONED_COLUMNS),
+        lambda rows: latest(rows, ["company_id", "day"], ["loaded_at"]),
+    )
+    versions = PartitionedTable(update.output, "versions", bucket_key=["company_id"])
+    if versions.exists():
+        revised = materialize(_revised(versions, days, delivery), "revised")
+        versions.upsert(update, revised, ["company_id"])
+    else:
+        versions.overwrite(update, to_versions(days))
+    return versions
 
 
-def _revise(versions: KeyedTable, days: KeyedTable, delivery: DataFrame) -> None:
+def _revised(versions: PartitionedTable, days: DataFrame, delivery: DataFrame) -> DataFrame:
     """Rebuild the delivered companies' versions, reading no further back than the delivery reaches.
 
     A version that was last seen before the delivery's first day stands in for all its days with its
@@ -100,8 +116,8 @@ def _revise(versions: KeyedTable, days: KeyedTable, delivery: DataFrame) -> None
     reopened = F.col("last_seen") >= F.col("changed")
     starts = touched.select("changed").union(stored.where(reopened).select("valid_from"))
     since = starts.agg(F.min("changed")).first()[0]
-    recent = days.matching(touched, ["company_id"]).where(F.col("day") >= F.lit(since))
+    recent = days.where(F.col("day") >= F.lit(since)).join(touched, "company_id", "left_semi")
     ends = stored.where(~reopened).select(
         "company_id", F.explode(F.array("valid_from", "last_seen")).alias("day"), *VERSIONED_COLUMNS
     )
-    versions.upsert(to_versions(recent.drop("loaded").unionByName(ends)), remove=stored)
+    return to_versions(recent.drop("loaded_at").unionByName(ends))

@@ -9,7 +9,7 @@ from duetide.operators.joins import salted_lookup
 from duetide.operators.skew import hot_keys
 from duetide.operators.timelines import join_as_of
 from duetide.plans.portfolio.snapshot import company_days, company_id
-from duetide.sources.outputs import Table, job_folder
+from duetide.sources.outputs import Output, job_folder
 from duetide.sources.scratch import materialize
 from duetide.sources.tables import read_table
 
@@ -41,14 +41,11 @@ def parse_events(events: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).drop("document")
 
 
-def replay_events(events: DataFrame, folder: str) -> DataFrame:
-    """Write the records that ``events`` add up to, and the unusable events with their reason.
+def distinct_calls(events: DataFrame) -> DataFrame:
+    """Each call once, stored with what it writes to each record field. Only bad payloads are kept.
 
-    Replaying needs no walk through a record's history: a field's value is that of the last call
-    that set it after the last delete, which an aggregate finds.
+    A struct around each value tells a field that was cleared from one that was left alone.
     """
-    spark = events.sparkSession
-    # A struct around each value tells a field that was cleared from one that was left alone.
     written = {
         field: F.when(
             F.col("changes")[field].isNotNull(),
@@ -56,29 +53,51 @@ def replay_events(events: DataFrame, folder: str) -> DataFrame:
         )
         for field in RECORD_FIELDS
     }
-    calls = materialize(
+    return materialize(
         parse_events(events.dropDuplicates(["event_id"]))
         .withColumns({**written, "payload": F.when(F.isnotnull("reason"), F.col("payload"))})
         .drop("changes"),
         "calls",
     )
-    unusable = calls.where(F.isnotnull("reason")).select(*events.columns, "reason")
-    Table(spark, f"{folder}/quarantine").replace(unusable)
 
+
+def record_states(calls: DataFrame) -> DataFrame:
+    """What the usable calls add up to for each record. One that ends deleted has no ``edits``.
+
+    Replaying needs no walk through a record's history: a field's value is that of the last call
+    that set it after the last delete, which an aggregate finds. ``set_fields`` names the fields
+    that have such a call.
+    """
     deletes = calls.where(is_delete()).groupBy(*RECORD_KEY).agg(F.max(_moment()).alias("deleted"))
-    upserts = calls.where(F.isnull("reason") & ~is_delete())
     last_values = [
         F.max_by(F.col(field).text, F.when(F.isnotnull(field), _moment())).alias(field)
         for field in RECORD_FIELDS
     ]
-    records = (
-        salted_lookup(upserts, deletes, RECORD_KEY, hot_keys(calls, "companyid"))
-        .where(F.isnull("deleted") | (_moment() > F.col("deleted")))
+    set_fields = F.array_compact(F.array(*[F.when(F.count(f) > 0, f) for f in RECORD_FIELDS]))
+    usable = calls.where(F.isnull("reason"))
+    return (
+        salted_lookup(usable, deletes, RECORD_KEY, hot_keys(calls, "companyid"))
+        .where(F.isnull("deleted") | (_moment() >= F.col("deleted")))
         .groupBy(*RECORD_KEY)
-        .agg(*last_values, F.count("*").alias("edits"), F.max("modified_at").alias("modified_at"))
+        .agg(
+            *last_values,
+            F.count_if(~is_delete()).alias("edits"),
+            F.max("modified_at").alias("modified_at"),
+            set_fields.alias("set_fields"),
+        )
         .withColumn("cessation_date", parse_date(F.col("cessation_date")))
     )
-    return Table(spark, f"{folder}/records").replace(records)
+
+
+def replay_events(events: DataFrame, folder: str) -> DataFrame:
+    """Write the records that ``events`` add up to, and the unusable events with their reason."""
+    calls, output = distinct_calls(events), Output(events.sparkSession, folder)
+    unusable = calls.where(F.isnotnull("reason")).select(*events.columns, "reason")
+    records = record_states(calls).where(F.col("edits") > 0).drop("set_fields")
+    with output.update() as update:
+        update.table("quarantine", unusable)
+        update.table("records", records)
+    return output.read("records", records.schema)
 
 
 def registry_event_replay(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

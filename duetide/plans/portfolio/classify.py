@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.functions import labels
 from duetide.functions.dates import utc_date
 from duetide.functions.measures import AGE_BUCKETS, INBOXES
@@ -66,9 +66,10 @@ def activity_breakdowns(spark: SparkSession, source: str) -> DataFrame:
 
 
 def invoice_amounts_today(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
     """Invoice amounts on today's rows only, so that a sum over the history counts a fee once."""
+    settings = settings or Settings()
     return _label_history(spark, source, *_amounts_on(settings.as_of))
 
 
@@ -76,9 +77,9 @@ def client_view(portfolio: DataFrame, registry: DataFrame, settings: Settings) -
     """Today's served rows with every label, once for each of their registry records."""
     records = registry.where(F.col("entitycode") == settings.entity).drop("entitycode")
     today = served_today(portfolio, settings)
-    rows = fan_out(today, records, ["companyid"])
     reconciliations = last_reconciliation(portfolio.where(reconciled()))
-    return salted_lookup(rows, reconciliations, ["uen"], hot_keys(today, "uen")).select(
+    rows = salted_lookup(today, reconciliations, ["uen"], hot_keys(today, "uen"), scanned=True)
+    return fan_out(rows, records, "companyid").select(
         "staff_grouping",
         "companyname",
         "companyid",
@@ -121,8 +122,9 @@ def client_view(portfolio: DataFrame, registry: DataFrame, settings: Settings) -
     )
 
 
-def portfolio_wide(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def portfolio_wide(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """The full client view: today's snapshot with registry facts and every classification."""
+    settings = settings or Settings()
     portfolio = read_table(spark, source, "portfolio")
     return client_view(portfolio, read_table(spark, source, "registry"), settings)
 

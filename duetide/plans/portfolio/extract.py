@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.functions import labels, terms
 from duetide.functions.dates import filing_deadline, next_deadline, parse_date
 from duetide.functions.measures import or_zero, reported_stock
@@ -34,6 +34,14 @@ def extract(
     Neither side adds a column that varies within a company, so both are reduced to counts before
     the join and the copies are made only at the very end.
     """
+    counted = counted_extract(portfolio, registry, subscriptions, settings)
+    return repeat_rows(counted, F.col("copies")).drop("copies")
+
+
+def counted_extract(
+    portfolio: DataFrame, registry: DataFrame, subscriptions: DataFrame, settings: Settings
+) -> DataFrame:
+    """Today's served rows, each with the number of its ``copies`` in the extract."""
     records = registry.where(F.col("entitycode") == settings.entity)
     matches = (
         records.select(company_id(), F.lit(1).alias("record"))
@@ -43,11 +51,8 @@ def extract(
     )
     counted = lookup(_reported_columns(served_today(portfolio, settings)), matches, ["company_id"])
     copies = F.greatest("records", F.lit(1)) * F.greatest("extensions", F.lit(1))
-    return (
-        repeat_rows(counted, copies)
-        .withColumn("eot_extension", _extension_name(F.col("extensions") > 0))
-        .drop("records", "extensions")
-    )
+    added = {"eot_extension": _extension_name(F.col("extensions") > 0), "copies": copies}
+    return counted.withColumns(added).drop("records", "extensions")
 
 
 def prepare(portfolio: DataFrame, subscriptions: DataFrame, settings: Settings) -> DataFrame:
@@ -67,16 +72,20 @@ def prepare(portfolio: DataFrame, subscriptions: DataFrame, settings: Settings)
     )
 
 
-def portfolio_extract(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def portfolio_extract(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
     """Today's companies of all staff groups as the warehouse reports them, before any cleaning."""
+    settings = settings or Settings()
     tables = [read_table(spark, source, t) for t in ("portfolio", "registry", "subscriptions")]
     return extract(*tables, settings)
 
 
 def portfolio_prepared(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
     """The extract without repeats or nulls, and with filing deadlines in place of year ends."""
+    settings = settings or Settings()
     portfolio = read_table(spark, source, "portfolio")
     return prepare(portfolio, read_table(spark, source, "subscriptions"), settings)
 
@@ -86,8 +95,11 @@ def portfolio_clean_by_type(spark: SparkSession, source: str) -> DataFrame:
     return clean_by_type(read_table(spark, source, "portfolio"), drop=["companyid"])
 
 
-def extension_flags(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def extension_flags(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
     """For each of today's companies, whether it holds live filing extensions and how many."""
+    settings = settings or Settings()
     today = read_table(spark, source, "portfolio").where(F.col("day") == settings.as_of)
     counts = (
         live_extensions(read_table(spark, source, "subscriptions"))
@@ -102,8 +114,11 @@ def extension_flags(spark: SparkSession, source: str, settings: Settings = DEFAU
     )
 
 
-def filing_deadlines(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def filing_deadlines(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
     """Each company's next filing deadline under both extension policies."""
+    settings = settings or Settings()
     year_end = parse_date(F.col("next_fye_to_file")).alias("year_end")
     companies = companies_on(read_table(spark, source, "portfolio"), settings.as_of, year_end)
     return with_extension(companies, read_table(spark, source, "subscriptions")).withColumns(

@@ -7,8 +7,10 @@ WITH scoped AS (
         CASE
             WHEN tier = 'accounting-annual-filling' THEN 'Yearly'
             WHEN tier IN ('accounting-payroll', 'accounting-premium') THEN 'Monthly'
-            WHEN list_sort(string_split(tier, ','))
-                = ['accounting-annual-filling', 'accounting-payroll'] THEN 'Both Monthly and Yearly'
+            WHEN tier IN (
+                'accounting-annual-filling,accounting-payroll',
+                'accounting-payroll,accounting-annual-filling'
+            ) THEN 'Both Monthly and Yearly'
             ELSE 'None'
         END AS plan,
         MAP {
@@ -87,5 +89,6 @@ SELECT
     (year_end + INTERVAL 6 MONTH)::DATE AS plain_deadline,
     (plain_deadline + INTERVAL 2 MONTH)::DATE AS deadline,
     day = DATE '2025-04-28' AS is_today,
-    entity_code = 'FIRM_SG' AND regexp_full_match(staff_grouping, 'ampoc [1-5]') AS is_served
+    entity_code = 'FIRM_SG'
+        AND staff_grouping IN ('ampoc 1', 'ampoc 2', 'ampoc 3', 'ampoc 4', 'ampoc 5') AS is_served
 FROM judged

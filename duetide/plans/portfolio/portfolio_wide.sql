@@ -6,7 +6,9 @@ SELECT
     createdat, incorporation_date, last_filed_fye, next_fye_to_file,
     invoice_amount_re, invoice_amount_re_acc AS invoice_amount_re_nonacc,
     invoice_amount_ot, invoice_amount_ot_disc,
-    COLUMNS('receipts_in_inbox_.*'), doc_count, COLUMNS('_bucke[tr]'),
+    receipts_in_inbox_coding_engine, receipts_in_inbox_dext, receipts_in_inbox_hubdoc, doc_count,
+    l_1_month_bucket, b_1_3_months_bucket, b_3_6_months_bucker, b_6_12_months_bucket,
+    m_12_months_bucket,
     sb_stock_l_3mos, xero_stock_l_3mos, nd,
     (cessation_date AT TIME ZONE 'UTC')::DATE AS cessation_date,
     ptf_lead_name, accountant, accounting_clients_software, company_accounting_status,

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from duetide.config import Settings
-from duetide.functions.dates import utc_midnight
 from duetide.operators.ranking import latest
 from duetide.operators.skew import thin_hot_keys
 
@@ -34,13 +33,6 @@ def served_today(portfolio: DataFrame, settings: Settings) -> DataFrame:
     return portfolio.where((F.col("day") == settings.as_of) & is_served(settings))
 
 
-def delivered(portfolio: DataFrame, since: date | None) -> DataFrame:
-    """The raw rows loaded on or after the UTC date ``since``, or all of them."""
-    if since is None:
-        return portfolio
-    return portfolio.where(F.col("loaded_at") >= utc_midnight(F.lit(since)))
-
-
 def company_days(portfolio: DataFrame, *columns: Column | str) -> DataFrame:
     """``company_id``, ``day`` and ``columns`` of the row that counts for each company and day.
 

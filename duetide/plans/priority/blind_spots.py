@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.functions.dates import DUE_SOON_DAYS, days_between, next_deadline
 from duetide.functions.measures import backlog
 from duetide.operators.ranking import number_rows
@@ -12,8 +12,11 @@ from duetide.plans.portfolio.snapshot import accountant, companies_on, is_served
 from duetide.sources.tables import read_table
 
 
-def overdue_filings(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def overdue_filings(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
     """The companies that the ranking drops because their deadline has passed or cannot be read."""
+    settings = settings or Settings()
     companies = companies_on(
         read_table(spark, source, "portfolio"),
         settings.as_of,
@@ -43,13 +46,14 @@ def overdue_filings(spark: SparkSession, source: str, settings: Settings = DEFAU
 
 
 def missing_extensions(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
     """Companies that rely on two extra months which they have not booked.
 
     The lists extend every deadline. These companies hold no live extension, and their ordinary
     deadline is near or has passed while the extended one is still open.
     """
+    settings = settings or Settings()
     companies = companies_on(
         read_table(spark, source, "portfolio"),
         settings.as_of,

@@ -1,11 +1,12 @@
 """The to-do lists of past days, how they changed, and whether listed companies filed in time."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.functions.dates import days_between, filing_deadline
 from duetide.functions.measures import or_zero
 from duetide.operators.skew import spread
@@ -18,10 +19,12 @@ from duetide.plans.priority.lists import (
     ranking_facts,
     top_companies,
 )
-from duetide.sources.outputs import DayTable, job_folder
+from duetide.sources import files
+from duetide.sources.outputs import job_output
 from duetide.sources.tables import read_table
 
 NOTICE_DAYS = 30
+LISTS = "lists"
 
 
 def daily_lists(
@@ -34,16 +37,29 @@ def daily_lists(
     return listed.select("day", *LIST_COLUMNS)
 
 
-def read_daily_lists(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
-    """``daily_lists`` over the whole snapshot history of ``source``."""
-    portfolio = read_table(spark, source, "portfolio")
-    return daily_lists(portfolio, settings, policy_subscriptions(spark, source, settings))
+def read_daily_lists(
+    spark: SparkSession,
+    source: str,
+    settings: Settings,
+    backfill: str | None = None,
+    days: Sequence[date] | None = None,
+) -> DataFrame:
+    """The lists of the given days, by default all.
+
+    They are read from ``backfill``, an output folder of ``priority_backfill``, or else ranked anew.
+    """
+    wanted = F.lit(True) if days is None else F.col("day").isin(list(days))
+    portfolio = read_table(spark, source, "portfolio").where(wanted)
+    lists = daily_lists(portfolio, settings, policy_subscriptions(spark, source, settings))
+    if backfill is None:
+        return lists
+    return spark.read.schema(lists.schema).parquet(f"{backfill}/{LISTS}").where(wanted)
 
 
 def priority_backfill(
     spark: SparkSession,
     source: str,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     output: str | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
@@ -54,25 +70,31 @@ def priority_backfill(
     Only the days in the range are replaced, all at once, so a stopped run can simply be repeated.
     With ``skip_stored`` the days that the table already holds are left alone.
     """
-    table = DayTable(spark, job_folder(spark, output, "priority_backfill"))
-    done = table.days() if skip_stored else []
+    settings = settings or Settings()
+    folder = job_output(spark, output, "priority_backfill")
+    partitions = files.list_names(spark, folder.path(LISTS), "day=")
+    stored = [date.fromisoformat(name.removeprefix("day=")) for name in partitions]
+    done = stored if skip_stored else []
     first, last = first_day or date.min, last_day or date.max
     wanted = F.col("day").between(first.isoformat(), last.isoformat()) & ~F.col("day").isin(done)
     portfolio = read_table(spark, source, "portfolio").where(wanted)
     lists = daily_lists(portfolio, settings, policy_subscriptions(spark, source, settings))
-    table.replace_days(
-        spread(lists, ["day"]), covers=lambda day: first <= day <= last and day not in done
-    )
-    return table.read()
+    redone = [day for day in stored if first <= day <= last and not skip_stored]
+    with folder.update() as update:
+        update.partitions(LISTS, spread(lists, ["day"]), "day", emptied=redone)
+    return folder.read(LISTS, lists.schema)
 
 
-def priority_turnover(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def priority_turnover(
+    spark: SparkSession, source: str, settings: Settings | None = None, backfill: str | None = None
+) -> DataFrame:
     """What changed in each to-do list since the day before, and how long companies have waited."""
+    settings = settings or Settings()
     entry = ["staff_grouping", "company_id"]
     by_day = Window.partitionBy(*entry).orderBy("day")
     continues = F.lag("day").over(by_day).eqNullSafe(F.date_sub("day", 1))
     streaks = (
-        read_daily_lists(spark, source, settings)
+        read_daily_lists(spark, source, settings, backfill)
         .withColumn("since", F.when(~continues, F.col("day")))
         .withColumn("streak", days_between(F.max("since").over(by_day), "day") + 1)
     )
@@ -102,11 +124,14 @@ def priority_turnover(spark: SparkSession, source: str, settings: Settings = DEF
     )
 
 
-def filing_timeliness(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def filing_timeliness(
+    spark: SparkSession, source: str, settings: Settings | None = None, backfill: str | None = None
+) -> DataFrame:
     """Every filing seen in the history: how late it was, and how long it had been on a list.
 
     A filing shows as a filed year end that is later than any the company had shown before.
     """
+    settings = settings or Settings()
     portfolio = read_table(spark, source, "portfolio")
     days = company_timelines(portfolio, F.col("last_filed_fye").alias("year_end"), accountant())
     earlier = timeline().rowsBetween(Window.unboundedPreceding, -1)
@@ -115,7 +140,7 @@ def filing_timeliness(spark: SparkSession, source: str, settings: Settings = DEF
         {"filed_before": F.max("year_end").over(earlier), "days_before": F.count("*").over(earlier)}
     ).where((F.col("days_before") > 0) & F.isnotnull("year_end") & is_new)
     listed = (
-        read_daily_lists(spark, source, settings)
+        read_daily_lists(spark, source, settings, backfill)
         .groupBy("company_id")
         .agg(F.collect_set("day").alias("listed_on"))
     )

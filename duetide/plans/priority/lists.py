@@ -11,13 +11,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, EXTENSION_POLICIES, Settings
+from duetide.config import EXTENSION_POLICIES, Settings
 from duetide.functions import labels
 from duetide.functions.dates import days_between, next_deadline
 from duetide.functions.measures import reported_backlog
 from duetide.operators.cleaning import MISSING_TEXT
-from duetide.operators.ranking import first_row, number_rows, top_rows
-from duetide.operators.running import ROW_NUMBER, into_slices, run_through_slices
+from duetide.operators.ranking import first_row, number_rows, number_twice, top_rows
 from duetide.plans.portfolio.extract import with_extension
 from duetide.plans.portfolio.snapshot import company_id, served_today
 from duetide.sources.tables import read_table
@@ -48,6 +47,16 @@ def urgency_order() -> list[Column]:
     ]
 
 
+def rule_reason() -> Column:
+    return F.format_string(
+        "Filing due %s (days left: %d); plan: %s; unreconciled statements: %d.",
+        F.col("next_fye_to_file").cast("string"),
+        days_between("day", "next_fye_to_file"),
+        "plan",
+        "total_unreconciled",
+    )
+
+
 def ranking_facts(portfolio: DataFrame, *more: str) -> DataFrame:
     """What the ranking needs from each snapshot row. The year end is still text."""
     return portfolio.select(
@@ -72,9 +81,14 @@ def open_filings(facts: DataFrame, subscriptions: DataFrame | None = None) -> Da
     return _keep_open(with_extension(facts, subscriptions), next_deadline(F.col("has_extension")))
 
 
+def best_rows(filings: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A company that a list holds several times, as after a correction, keeps its best place."""
+    return first_row(filings, ["company_id", *by], urgency_order())
+
+
 def top_companies(filings: DataFrame, by: Sequence[str], length: int) -> DataFrame:
     """The first ``length`` companies of each list, numbered in ``priority``."""
-    return top_rows(_best_rows(filings, by), by, urgency_order(), length, "priority")
+    return top_rows(best_rows(filings, by), by, urgency_order(), length, "priority")
 
 
 def contenders(filings: DataFrame, length: int) -> DataFrame:
@@ -106,52 +120,46 @@ def open_today(spark: SparkSession, source: str, settings: Settings) -> DataFram
     return open_filings(ranking_facts(today), policy_subscriptions(spark, source, settings))
 
 
-def priority_list(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def priority_list(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Each staff group's most urgent companies today, each with the reason for its place."""
+    settings = settings or Settings()
     listed = top_companies(open_today(spark, source, settings), GROUP, settings.list_length)
-    reason = F.format_string(
-        "Filing due %s (days left: %d); plan: %s; unreconciled statements: %d.",
-        F.col("next_fye_to_file").cast("string"),
-        days_between("day", "next_fye_to_file"),
-        "plan",
-        "total_unreconciled",
-    )
-    return listed.select(*LIST_COLUMNS, reason.alias("priority_reason"))
+    return listed.select(*LIST_COLUMNS, rule_reason().alias("priority_reason"))
 
 
 def priority_list_flagged(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
     """The to-do lists if only the holders of a live extension get the two extra months."""
+    settings = settings or Settings()
     filings = open_today(spark, source, replace(settings, extension_policy="flagged"))
     listed = top_companies(filings, GROUP, settings.list_length)
     return listed.select(*LIST_COLUMNS, "has_extension")
 
 
 def priority_ranking_full(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
     """Every company with an open deadline, ranked in its staff group and in the whole entity."""
+    settings = settings or Settings()
     order = [*urgency_order(), F.col("staff_grouping")]
-    companies = _best_rows(open_today(spark, source, settings), GROUP)
-    # Both rankings follow the same order, so they share one set of slices.
-    sliced = into_slices(companies.withColumn("entity", F.lit(settings.entity)), order)
-    overall = run_through_slices(sliced, ["entity"], order, {"overall_priority": ROW_NUMBER})
-    ranked = run_through_slices(overall, GROUP, order, {"priority": ROW_NUMBER})
+    companies = best_rows(open_today(spark, source, settings), GROUP)
+    ranked = number_twice(companies, GROUP, order, "priority", "overall_priority")
     days_left = days_between("day", "next_fye_to_file")
     return ranked.select(*LIST_COLUMNS, "overall_priority", days_left.alias("days_left"))
 
 
 def extension_policy_impact(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
     """Who enters or leaves the to-do lists if only real extension holders get the extra months."""
+    settings = settings or Settings()
     facts = ranking_facts(served_today(read_table(spark, source, "portfolio"), settings))
     flagged = with_extension(facts, read_table(spark, source, "subscriptions"))
     under_each_policy = flagged.withColumn("policy", F.explode(F.lit(list(EXTENSION_POLICIES))))
     extended = (F.col("policy") == "always") | F.col("has_extension")
     ranking = ["policy", *GROUP]
-    companies = _best_rows(_keep_open(under_each_policy, next_deadline(extended)), ranking)
+    companies = best_rows(_keep_open(under_each_policy, next_deadline(extended)), ranking)
     sides = [
         F.max(F.when(F.col("policy") == policy, F.col(column))).alias(f"{name}_{policy}")
         for policy in EXTENSION_POLICIES
@@ -189,8 +197,3 @@ def _urgency_score() -> Column:
 def _keep_open(facts: DataFrame, deadline: Column) -> DataFrame:
     dated = facts.withColumn("next_fye_to_file", deadline)
     return dated.where(F.col("next_fye_to_file") >= F.col("day"))
-
-
-def _best_rows(filings: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A company that a list holds several times, as after a correction, keeps its best place."""
-    return first_row(filings, ["company_id", *by], urgency_order())

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.functions.labels import translate
 from duetide.plans.priority.lists import priority_list
-from duetide.sources import files
-from duetide.sources.outputs import Output, job_folder
+from duetide.sources.outputs import job_output
 
 RESPONSE_FILE = "priority_response.json"
 
@@ -34,19 +33,9 @@ def render_response(lists: DataFrame, settings: Settings) -> str:
     return frames.agg(document).first()[0]
 
 
-def write_response(lists: DataFrame, folder: str, settings: Settings) -> str:
-    """Publish the document in place of the previous one and return its path."""
-    spark = lists.sparkSession
-    document = render_response(lists, settings)
-    published = Output(spark, folder).replace_files(
-        lambda path: files.write_text(spark, f"{path}/{RESPONSE_FILE}", document)
-    )
-    return f"{published}/{RESPONSE_FILE}"
-
-
-def read_response(spark: SparkSession, folder: str) -> DataFrame:
-    """The published document, one row per entry."""
-    document = spark.read.text(Output(spark, folder).paths(), wholetext=True)
+def read_response(spark: SparkSession, path: str) -> DataFrame:
+    """The document at ``path``, one row per entry."""
+    document = spark.read.text(path, wholetext=True)
     frames = F.from_json("value", f"map<string, {REPLY_SCHEMA}>", {"mode": "FAILFAST"})
     return (
         document.select(F.explode(frames).alias("frame", "list"))
@@ -56,9 +45,12 @@ def read_response(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def priority_response(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession, source: str, settings: Settings | None = None, output: str | None = None
 ) -> DataFrame:
     """Write today's to-do lists as one JSON document and return its entries as read back."""
-    folder = job_folder(spark, output, "priority_response")
-    write_response(priority_list(spark, source, settings), folder, settings)
-    return read_response(spark, folder)
+    settings = settings or Settings()
+    folder = job_output(spark, output, "priority_response")
+    document = render_response(priority_list(spark, source, settings), settings)
+    with folder.update() as update:
+        update.text(RESPONSE_FILE, document)
+    return read_response(spark, folder.path(RESPONSE_FILE))

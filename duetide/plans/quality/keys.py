@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.functions import terms
 from duetide.operators.frequencies import frequent_values
 from duetide.plans.portfolio.snapshot import company_id
@@ -20,11 +20,14 @@ JOIN_KEYS = {
 HOT_SHARE = 0.0075
 
 
-def source_key_audit(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def source_key_audit(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
     """Which companies are missing from today's snapshot, and which multiply in the extract's joins.
 
     The size of each join is worked out from counts; the joins themselves are never run.
     """
+    settings = settings or Settings()
     today = read_table(spark, source, "portfolio").where(F.col("day") == settings.as_of)
     yes = F.lit(True)
     marks = [

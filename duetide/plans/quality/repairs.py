@@ -3,20 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.functions.dates import filing_deadline, parse_date, utc_date
 from duetide.plans.loading.webhooks import RECORD_FIELDS, RECORD_KEY
 from duetide.plans.portfolio.snapshot import companies_on, company_id
 from duetide.sources.tables import read_table
 
 
-def year_end_repairs(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def year_end_repairs(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
     """Suggest a year end for each company that cannot be ranked today for want of a readable one.
 
     ``basis`` names the first source that gives a date after the last filed year end: the text
     itself read more leniently (``respelled``), the company's last readable value (``history``), or
     the last filed year end plus a year (``last_filed``). It is null if none does.
     """
+    settings = settings or Settings()
     portfolio = read_table(spark, source, "portfolio")
     text = F.col("next_fye_to_file")
     today = companies_on(portfolio, settings.as_of, "staff_grouping", text, "last_filed_fye")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.functions import labels
 from duetide.functions.dates import utc_date
 from duetide.functions.measures import backlog, or_zero, total
@@ -65,13 +65,14 @@ def activity_transitions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def activity_outlook(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS, days: int = OUTLOOK_DAYS
+    spark: SparkSession, source: str, settings: Settings | None = None, days: int = OUTLOOK_DAYS
 ) -> DataFrame:
     """Project each accountant's companies over the activity breakdowns, by default in 60 days.
 
     The accountant's past day-to-day moves give a Markov chain. A state that no company has been
     seen to leave or keep holds on to its companies.
     """
+    settings = settings or Settings()
     moves = [F.count_if(F.col("next_state") == end) for end in _STATES]
     chances = F.array(*[F.try_divide(taken, F.count("next_state")) for taken in moves])
     chains = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.functions.measures import backlog, or_zero
 from duetide.operators.joins import lookup
 from duetide.operators.running import ROW_NUMBER, into_slices, run_through_slices, running_sum
@@ -30,9 +30,10 @@ QUANTILE_ACCURACY = 2000
 
 
 def backlog_concentration(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
     """Each entity's companies by backlog, marking the few that hold four fifths of it."""
+    settings = settings or Settings()
     portfolio = read_table(spark, source, "portfolio")
     companies = companies_on(portfolio, settings.as_of, "entity_code", backlog().alias("backlog"))
     entity, order = ["entity_code"], [F.desc("backlog"), "company_id"]

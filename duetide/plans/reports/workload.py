@@ -5,13 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.functions import labels
 from duetide.functions.dates import DUE_SOON_DAYS, next_deadline
 from duetide.functions.measures import AGE_BUCKETS, INBOXES, backlog, or_zero, total
+from duetide.plans.loading.progress import record_progress, unread_rows
 from duetide.plans.portfolio.reconciliation import reconciled
 from duetide.plans.portfolio.snapshot import accountant, companies_on, company_days, is_served
-from duetide.sources.outputs import KeyedTable, job_folder
+from duetide.sources.outputs import job_output
+from duetide.sources.partitions import PartitionedTable
+from duetide.sources.scratch import materialize
 from duetide.sources.tables import read_table
 
 DUE_COLUMNS = {
@@ -26,8 +29,11 @@ PAPERWORK_FAMILIES = {"age": AGE_BUCKETS, "inbox": INBOXES}
 SKETCH_PRECISION = 14
 
 
-def deadline_calendar(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def deadline_calendar(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
     """Each staff group's coming filings month by month and by plan, empty months included."""
+    settings = settings or Settings()
     companies = companies_on(
         read_table(spark, source, "portfolio"),
         settings.as_of,
@@ -61,13 +67,14 @@ def deadline_calendar(spark: SparkSession, source: str, settings: Settings = DEF
 
 
 def accountant_workload(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
     """Each accountant's load today: companies, near and missed deadlines, backlog, and who is next.
 
     The exact median is taken from a count per distinct backlog, not from the companies themselves.
     Backlogs are whole numbers, so their variety grows only with the square root of their sum.
     """
+    settings = settings or Settings()
     companies = companies_on(
         read_table(spark, source, "portfolio"),
         settings.as_of,
@@ -144,16 +151,23 @@ def reach_by_period(summaries: DataFrame) -> DataFrame:
 
 
 def approx_distinct_companies(
-    spark: SparkSession, source: str, output: str | None = None, first_day: date | None = None
+    spark: SparkSession, source: str, output: str | None = None, loaded_since: date | None = None
 ) -> DataFrame:
     """Estimate the companies each staff group served and reconciled per day, week and month.
 
-    With ``first_day`` the earlier days are not read again; their stored summaries stand in.
+    With ``loaded_since`` only the rows that have arrived since are read. They are added to the
+    stored summaries of their days, however late they are.
     """
-    portfolio = read_table(spark, source, "portfolio")
-    if first_day:
-        portfolio = portfolio.where(F.col("day") >= first_day)
-    folder = job_folder(spark, output, "approx_distinct_companies")
-    summaries = KeyedTable(spark, folder, ["day", "staff_grouping"])
-    summaries.upsert(daily_reach_summaries(portfolio))
+    folder = job_output(spark, output, "approx_distinct_companies")
+    delivery = unread_rows(read_table(spark, source, "portfolio"), folder, loaded_since)
+    summaries = PartitionedTable(folder, "summaries", by="month")
+    arrived = daily_reach_summaries(delivery).withColumn("month", F.trunc("day", "month"))
+    with folder.update() as update:
+        summaries.merge(update, materialize(arrived, "summaries"), _united)
+        record_progress(update, delivery)
     return reach_by_period(summaries.read())
+
+
+def _united(summaries: DataFrame) -> DataFrame:
+    unions = [F.hll_union_agg(sketch).alias(sketch) for sketch in ("served", "reconciled")]
+    return summaries.groupBy("month", "day", "staff_grouping").agg(*unions)

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -16,10 +17,14 @@ RECOMMENDED = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The JVM's own case mapping spares every executor the seconds that ICU takes to load.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Of the repeated members of a JSON object the last counts, where Spark would reject the text.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_log = logging.getLogger(__name__)
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -31,6 +36,20 @@ def build_session(
     return builder.config(map={**RECOMMENDED, **(overrides or {})}).getOrCreate()
 
 
+def require_setting(spark: SparkSession, key: str) -> None:
+    """Make sure that a setting on which results depend has its recommended value.
+
+    Spark reads it whenever the plan runs, so it cannot be set for one call only. A session that has
+    not chosen a value gets it, with a warning. One that has chosen another is refused.
+    """
+    chosen = spark.conf.get(key, None)
+    if chosen is None:
+        _log.warning("Setting %s to %s for the rest of this session", key, RECOMMENDED[key])
+        spark.conf.set(key, RECOMMENDED[key])
+    elif chosen.lower() != RECOMMENDED[key]:
+        raise RuntimeError(f"this job needs {key} to be {RECOMMENDED[key]}")
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session ``settings`` to the actions run in the block, then put the old ones back."""

@@ -1,12 +1,14 @@
 """Small-file helpers that work on every file system the Spark session can reach."""
 
+import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -44,26 +46,43 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears under its name only once it is complete."""
-    system, located = _locate(spark, path)
-    unfinished = located.suffix(".unfinished")
-    stream = system.create(unfinished, False)
+    unfinished = f"{path}.{uuid.uuid4().hex[:8]}.unfinished"
+    system, located = _locate(spark, unfinished)
+    stream = system.create(located, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if system.exists(located) or not system.rename(unfinished, located):
-        raise FileExistsError(path)
+    move(spark, unfinished, path)
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
-    """Create a new folder and return the way to remove it. It goes at the latest on exit."""
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    (system, located), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(target):
+        raise FileExistsError(new_path)
+    if not system.mkdirs(target.getParent()) or not system.rename(located, target):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. It must be one that the caller has made in this run."""
+    system, located = _locate(spark, path)
+    system.delete(located, True)
+    system.cancelDeleteOnExit(located)
+
+
+def create_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a new folder and return the way to remove it."""
     system, located = _locate(spark, path)
     if system.exists(located) or not system.mkdirs(located):
         raise FileExistsError(path)
-    system.deleteOnExit(located)
+    return partial(remove, spark, path)
 
-    def remove() -> None:
-        system.delete(located, True)
-        system.cancelDeleteOnExit(located)
 
-    return remove
+def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Like ``create_folder``, for a folder that goes at the latest on exit."""
+    removal = create_folder(spark, path)
+    system, located = _locate(spark, path)
+    system.deleteOnExit(located)
+    return removal

@@ -1,225 +1,147 @@
-"""Job outputs that are replaced all at once, on plain folders.
+"""A job's output folder: plain files and tables under fixed names, which a rerun replaces.
 
-Each write goes into a new ``revision=<n>`` folder and is published by a last small file,
-``_contents.json``, which names the folders that now make up the output. Readers follow the newest
-such file. A job that stops half way therefore leaves the previous output readable, a job can read
-the table it is updating, and nothing under a caller's path is ever deleted. One job at a time may
-write to an output.
+An update first writes everything aside and then moves it into place. The list of moves is saved
+before the first of them, so a job that stops leaves either the old outputs or moves that its next
+run finishes. What an earlier run wrote is never deleted: it ends up under ``_replaced``, for the
+folder's owner to keep or remove. One job at a time may write to a folder.
 """
 
 import json
 import logging
-from collections.abc import Callable, Sequence
-from datetime import date
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duetide.operators.joins import lookup
-from duetide.operators.ranking import latest
 from duetide.sources import files
 from duetide.sources.scratch import scratch_path
 
-_REVISION = "revision"
-_CONTENTS = "_contents.json"
-_PRESENT = "_present"
-
 _log = logging.getLogger(__name__)
 
 
-def job_folder(spark: SparkSession, output: str | None, job: str) -> str:
-    """Where a job writes: ``output``, or scratch space if only the returned rows are wanted."""
-    return output or scratch_path(spark, job)
+class Output:
+    """The writing side of a folder. Readers need nothing but ``spark.read`` and the path.
+
+    Streams that share a folder name themselves as different ``writer`` values.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str, writer: str = "job") -> None:
+        self.spark, self.folder, self.writer = spark, folder, writer
+        self._pending = f"_{writer}.pending"
+        self._written_here: set[str] = set()
+        if moves := self.text(self._pending):
+            self._move_into_place(**json.loads(moves))
+            self._set_aside(self._pending, json.loads(moves)["label"])
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def exists(self, name: str) -> bool:
+        return files.exists(self.spark, self.path(name))
+
+    def text(self, name: str) -> str | None:
+        return files.read_text(self.spark, self.path(name)) if self.exists(name) else None
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+
+    @contextmanager
+    def update(self) -> Iterator["Update"]:
+        """Publish all that the block writes, or nothing if it fails."""
+        update = Update(self)
+        remove_staging = files.create_folder(self.spark, self.path(update.staging))
+        try:
+            yield update
+        except BaseException:
+            remove_staging()
+            raise
+        self._publish(update)
+        remove_staging()
+
+    def _publish(self, update: "Update") -> None:
+        moves = {"label": update.label, "staging": update.staging, "names": update.names}
+        files.write_text(self.spark, self.path(self._pending), json.dumps(moves))
+        self._move_into_place(**moves)
+        self._written_here |= {self._pending, *update.names}
+        self._set_aside(self._pending, update.label)
+        _log.info("Published %s in %s", update.label, self.folder)
+
+    def _move_into_place(self, label: str, staging: str, names: dict[str, bool]) -> None:
+        for name, has_successor in names.items():
+            if has_successor and not self.exists(f"{staging}/{name}"):
+                continue
+            if self.exists(name):
+                self._set_aside(name, label)
+            if has_successor:
+                files.move(self.spark, self.path(f"{staging}/{name}"), self.path(name))
+
+    def _set_aside(self, name: str, label: str) -> None:
+        """What this very run wrote is removed, so that a long-lived stream piles nothing up."""
+        if self._written_here & {name, name.split("/")[0]}:
+            files.remove(self.spark, self.path(name))
+        else:
+            files.move(self.spark, self.path(name), self.path(f"_replaced/{label}/{name}"))
+
+
+class Update:
+    """Collects what is to be published together. ``names`` tells which paths get new content."""
+
+    def __init__(self, output: Output) -> None:
+        self.output = output
+        self.label = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self.staging = f"_staged/{self.label}"
+        self.names: dict[str, bool] = {}
+
+    def path(self, name: str) -> str:
+        """Where to write the file or folder that takes the place of ``name``."""
+        self.names[name] = True
+        return self._staged(name)
+
+    def text(self, name: str, text: str) -> None:
+        files.write_text(self.output.spark, self.path(name), text)
+
+    def table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a whole Parquet table. The frame returned reads it until the update ends."""
+        rows.write.parquet(self.path(name))
+        return self.read(name, rows.schema)
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """The rows that this update has written for the table ``name``."""
+        return self.output.read(f"{self.staging}/{name}", schema)
+
+    def partitions(self, name: str, rows: DataFrame, by: str, emptied: Iterable = ()) -> None:
+        """Replace the partitions that ``rows`` hold. Others among ``emptied`` lose their rows."""
+        rows.write.partitionBy(by).parquet(self._staged(name))
+        if self.output.exists(name):
+            self.names |= {f"{name}/{by}={value}": False for value in emptied}
+            self.names |= dict.fromkeys(self._listed(name, f"{by}="), True)
+        else:
+            self.names[name] = True
+
+    def append(self, name: str, rows: DataFrame, by: str) -> None:
+        """Add ``rows`` to their partitions as new files."""
+        rows.write.partitionBy(by).parquet(self._staged(name))
+        if self.output.exists(name):
+            for partition in self._listed(name, f"{by}="):
+                self.names |= dict.fromkeys(self._listed(partition, "part-"), True)
+        else:
+            self.names[name] = True
+
+    def _staged(self, name: str) -> str:
+        return self.output.path(f"{self.staging}/{name}")
+
+    def _listed(self, name: str, prefix: str) -> list[str]:
+        found = files.list_names(self.output.spark, self._staged(name), prefix)
+        return [f"{name}/{child}" for child in found]
 
-def _number(revision: str) -> int:
-    return int(revision.removeprefix(f"{_REVISION}="))
 
+def job_folder(spark: SparkSession, output: str | None, job: str) -> str:
+    """Where a job writes: ``output``, or scratch space if only the returned rows are wanted."""
+    return output or scratch_path(spark, job)
 
-class Output:
-    """Files of any format that each run replaces as a whole."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
-
-    def exists(self) -> bool:
-        return bool(self._contents())
-
-    def paths(self) -> list[str]:
-        """The folders that hold the current content."""
-        return [f"{self.folder}/{part}" for part in self._parts()]
-
-    def obsolete_paths(self) -> list[str]:
-        """Earlier revisions that nothing refers to, for the owner's retention rules to remove."""
-        contents = self._contents()
-        if not contents:
-            return []
-        revisions = self._revisions()
-        used = {part.split("/")[0] for part in contents["parts"]}
-        earlier = revisions[: revisions.index(contents[_REVISION])]
-        return [f"{self.folder}/{revision}" for revision in earlier if revision not in used]
-
-    def replace_files(self, write: Callable[[str], None]) -> str:
-        """Let ``write`` fill a new folder, publish that folder and return its path."""
-        revision = self._next_revision()
-        path = f"{self.folder}/{revision}"
-        write(path)
-        self._publish(revision, [revision])
-        return path
-
-    def _revisions(self) -> list[str]:
-        return files.list_names(self.spark, self.folder, f"{_REVISION}=")
-
-    def _next_revision(self) -> str:
-        revisions = self._revisions()
-        last = _number(revisions[-1]) if revisions else 0
-        return f"{_REVISION}={last + 1:08d}"
-
-    def _contents(self) -> dict:
-        for revision in reversed(self._revisions()):
-            path = f"{self.folder}/{revision}/{_CONTENTS}"
-            if files.exists(self.spark, path):
-                return json.loads(files.read_text(self.spark, path))
-        return {}
-
-    def _parts(self) -> list[str]:
-        return self._contents().get("parts", [])
-
-    def _publish(self, revision: str, parts: list[str], **facts: object) -> None:
-        contents = json.dumps({_REVISION: revision, "parts": parts, **facts})
-        files.write_text(self.spark, f"{self.folder}/{revision}/{_CONTENTS}", contents)
-        _log.info("Published %s/%s", self.folder, revision)
-
-
-class _ParquetOutput(Output):
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the returned frame."""
-        return self._stored_rows(self._contents()).drop(_REVISION)
-
-    def _stored_rows(self, contents: dict) -> DataFrame:
-        if not contents:
-            raise FileNotFoundError(f"nothing has been published in {self.folder}")
-        schema = StructType.fromJson(contents["schema"]).add(_REVISION, "integer")
-        if not contents["parts"]:
-            return self.spark.createDataFrame([], schema)
-        paths = [f"{self.folder}/{part}" for part in contents["parts"]]
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(*schema.names)
-
-
-class Table(_ParquetOutput):
-    """A table that each run replaces as a whole."""
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Publish ``rows`` and return them as read back."""
-        revision = self._next_revision()
-        rows.write.parquet(f"{self.folder}/{revision}")
-        self._publish(revision, [revision], schema=rows.schema.jsonValue())
-        return self.read()
-
-
-class DayTable(_ParquetOutput):
-    """A table partitioned by its ``day`` column, whose days are replaced independently."""
-
-    def days(self) -> list[date]:
-        return sorted(map(self._day_of, self._parts()))
-
-    def replace_days(
-        self, rows: DataFrame, covers: Callable[[date], bool] = lambda day: False
-    ) -> None:
-        """Replace the days that ``rows`` holds, and empty any other day that this run ``covers``.
-
-        A task writes one file for every day it holds, so the caller's partitioning sets the layout.
-        """
-        revision = self._next_revision()
-        path = f"{self.folder}/{revision}"
-        rows.write.partitionBy("day").parquet(path)
-        kept = {self._day_of(part): part for part in self._parts()}
-        kept = {day: part for day, part in kept.items() if not covers(day)}
-        for name in files.list_names(self.spark, path, "day="):
-            kept[self._day_of(name)] = f"{revision}/{name}"
-        self._publish(revision, sorted(kept.values()), schema=rows.schema.jsonValue())
-
-    @staticmethod
-    def _day_of(part: str) -> date:
-        return date.fromisoformat(part.rsplit("=", 1)[1])
-
-
-class KeyedTable(_ParquetOutput):
-    """A table with one row per key, where an update costs no more than writing the changed rows.
-
-    Reading keeps each key's newest row: the one with the greatest ``newest_by`` columns, and
-    otherwise the one written last. Once ``max_parts`` writes have piled up, the next one folds
-    them together. A reader need not know the key; it is stored with the table.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key: Sequence[str] = (),
-        newest_by: Sequence[str] = (),
-        max_parts: int = 16,
-    ) -> None:
-        super().__init__(spark, folder)
-        stored = self._contents()
-        self.key = stored.get("key", list(key))
-        self.newest_by = stored.get("newest_by", list(newest_by))
-        self.max_parts = max_parts
-        if not self.key:
-            raise FileNotFoundError(f"{folder} holds no keyed table; a new one needs a key")
-        if key and self.key != list(key):
-            raise ValueError(f"{folder} holds another table, with the key {self.key}")
-
-    def read(self) -> DataFrame:
-        return self._current(lambda stored: stored)
-
-    def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The current rows that agree with any of ``rows`` in the key columns ``on``.
-
-        They are picked before versions are compared, so a few keys do not shuffle the whole table.
-        """
-        wanted = rows.select(*on).distinct()
-        return self._current(lambda stored: lookup(stored, wanted, on, "left_semi"))
-
-    def holds_batch(self, batch_id: int) -> bool:
-        """Whether the last upsert was this micro-batch, which a restarted stream sends again."""
-        return self._contents().get("batch_id") == batch_id
-
-    def upsert(
-        self, rows: DataFrame, remove: DataFrame | None = None, batch_id: int | None = None
-    ) -> None:
-        """Remove the keys found in ``remove``, then store ``rows``, which hold each key once."""
-        parts = self._parts()
-        changes = rows.withColumn(_PRESENT, F.lit(True))
-        if parts and remove is not None:
-            removals = remove.select(*self.key, *self.newest_by, F.lit(False).alias(_PRESENT))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        revision = self._next_revision()
-        if len(parts) >= self.max_parts:
-            stored = self._stored_rows(self._contents())
-            changes = changes.withColumn(_REVISION, F.lit(_number(revision)))
-            changes = self._newest(stored.unionByName(changes)).drop(_REVISION)
-            parts = []
-        changes.write.parquet(f"{self.folder}/{revision}")
-        self._publish(
-            revision,
-            [*parts, revision],
-            schema=changes.schema.jsonValue(),
-            key=self.key,
-            newest_by=self.newest_by,
-            batch_id=batch_id,
-        )
-
-    def _current(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        contents = self._contents()
-        rows = pick(self._stored_rows(contents))
-        # A single part is a first write or a fold, and neither holds a key twice.
-        if len(contents["parts"]) > 1:
-            rows = self._newest(rows)
-        return rows.drop(_REVISION, _PRESENT)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.key, [*self.newest_by, _REVISION, _PRESENT]).where(_PRESENT)
+def job_output(spark: SparkSession, output: str | None, job: str) -> Output:
+    return Output(spark, job_folder(spark, output, job))

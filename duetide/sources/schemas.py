@@ -14,6 +14,16 @@ _SUBSCRIPTION = {
     "updated_at": "timestamp",
 }
 
+_REPLY = {
+    "reply_id": "bigint",
+    "run_id": "bigint",
+    "day": "date",
+    "staff_grouping": "string",
+    "reply": "string",
+    "requested_at": "timestamp",
+    "received_at": "timestamp",
+}
+
 SCHEMAS: dict[str, dict[str, str]] = {
     # One row per company and day, plus retried copies and corrections with a later loaded_at.
     "portfolio": {
@@ -75,15 +85,17 @@ SCHEMAS: dict[str, dict[str, str]] = {
     # One billed term of one service.
     "subscriptions": _SUBSCRIPTION,
     # Raw chat-model answers, normally one per run and staff group.
-    "replies": {
-        "reply_id": "bigint",
+    "replies": _REPLY,
+    # Which companies were sent to the chat model in which prompt of a run and staff group.
+    "prompt_batches": {
         "run_id": "bigint",
         "day": "date",
         "staff_grouping": "string",
-        "reply": "string",
-        "requested_at": "timestamp",
-        "received_at": "timestamp",
+        "batch_no": "bigint",
+        "companyid": "bigint",
     },
+    # Every attempt to get an answer to one of those prompts. A retry has a greater reply_id.
+    "batch_replies": {**_REPLY, "batch_no": "bigint"},
     # Named versions of the prompt template.
     "prompt_configs": {"config_name": "string", "config_json": "string"},
     # Webhook calls that carry only the changed fields of a client record.

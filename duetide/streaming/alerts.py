@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duetide.functions.dates import utc_date
 from duetide.functions.measures import backlog, or_zero
 from duetide.operators.joins import lookup
-from duetide.operators.ranking import latest, number_rows
+from duetide.operators.ranking import number_rows
 from duetide.operators.running import into_slices, run_through_slices, running_max, running_sum
 from duetide.plans.portfolio.snapshot import company_id
-from duetide.sources.outputs import KeyedTable, job_folder
+from duetide.sources.outputs import Update, job_output
+from duetide.sources.partitions import PartitionedTable
 from duetide.sources.scratch import materialize
 from duetide.sources.tables import stream_table
 from duetide.streaming.runner import CATCH_UP, Pace, run
@@ -51,34 +53,48 @@ def find_alerts(readings: DataFrame) -> DataFrame:
 def stream_backlog_alerts(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Open and close backlog alerts as snapshot rows arrive in the order of their loading.
+    """Open and close backlog alerts as snapshot rows arrive, in whatever order they do.
 
-    A row loaded before one that an earlier batch took for the same company counts as a repeat.
+    A company's alerts normally carry on from where they stood. Only if it gets a row that was
+    loaded before one already taken are they found again, from all its stored readings.
     """
-    folder = job_folder(spark, output, "stream_backlog_alerts")
-    alerts = KeyedTable(spark, f"{folder}/alerts", ["company_id", "alert_no"])
-    positions = KeyedTable(spark, f"{folder}/positions", _COMPANY, newest_by=["day", "loaded_at"])
-
-    def take(readings: DataFrame, batch_id: int) -> None:
+    folder = job_output(spark, output, "stream_backlog_alerts")
+    alerts = PartitionedTable(folder, "alerts", bucket_key=_COMPANY)
+    positions = PartitionedTable(folder, "positions", bucket_key=_COMPANY)
+    readings = PartitionedTable(folder, "readings", by="loaded_on")
+
+    def take(batch: DataFrame, update: Update) -> None:
+        arrived = materialize(batch, "arrived", spark)
+        history = readings.merge(update, arrived, lambda rows: rows.distinct())
+        reached = arrived.select("company_id", F.struct(*_ARRIVAL).alias("taken"), "day")
+        positions.merge(update, reached.withColumnRenamed("day", "newest_day"), _furthest)
         if not alerts.exists():
-            alerts.upsert(find_alerts(readings), batch_id=batch_id)
-        elif not alerts.holds_batch(batch_id):
-            touched = materialize(readings.select(*_COMPANY).distinct(), "touched", spark)
-            fresh = _after(readings, positions.matching(touched, _COMPANY))
-            changed = _continue_alerts(fresh, alerts.matching(touched, _COMPANY))
-            alerts.upsert(changed, batch_id=batch_id)
-        positions.upsert(latest(readings.drop("backlog"), _COMPANY, positions.newest_by))
+            alerts.overwrite(update, find_alerts(arrived))
+            return
+        identity = [*_COMPANY, *_ARRIVAL]
+        unseen = arrived.distinct().join(
+            readings.matching(arrived, identity), identity, "left_anti"
+        )
+        placed = materialize(lookup(unseen, positions.matching(arrived, _COMPANY), _COMPANY), "new")
+        behind = placed.where(F.struct(*_ARRIVAL) < F.col("taken")).select(*_COMPANY).distinct()
+        in_turn = lookup(placed, behind, _COMPANY, "left_anti")
+        counting = in_turn.where(F.isnull("taken") | (F.col("day") >= F.col("newest_day")))
+        counting = materialize(counting.select(*arrived.columns), "counting")
+        changed = _continue_alerts(counting, alerts.matching(counting, _COMPANY))
+        outdated = None
+        if not behind.isEmpty():
+            changed = changed.union(find_alerts(lookup(history, behind, _COMPANY, "left_semi")))
+            outdated = alerts.matching(behind, _COMPANY)
+        alerts.upsert(update, materialize(changed, "alerts"), [*_COMPANY, "alert_no"], outdated)
 
     portfolio = stream_table(spark, source, "portfolio", pace.files_per_batch)
-    run(portfolio.select(company_id(), *_ARRIVAL, backlog().alias("backlog")), take, folder, pace)
+    measured = [backlog().alias("backlog"), utc_date("loaded_at").alias("loaded_on")]
+    run(portfolio.select(company_id(), *_ARRIVAL, *measured), take, folder, pace)
     return alerts.read()
 
 
-def _after(readings: DataFrame, positions: DataFrame) -> DataFrame:
-    """Drop repeats of readings that earlier batches took, and readings for older days."""
-    taken = positions.select("company_id", F.struct(*_ARRIVAL).alias("taken"))
-    is_next = (F.struct(*_ARRIVAL) > F.col("taken")) & (F.col("day") >= F.col("taken.day"))
-    return lookup(readings, taken, _COMPANY).where(F.isnull("taken") | is_next).drop("taken")
+def _furthest(positions: DataFrame) -> DataFrame:
+    return positions.groupBy(*_COMPANY).agg(*[F.max(c).alias(c) for c in ("taken", "newest_day")])
 
 
 def _continue_alerts(readings: DataFrame, stored: DataFrame) -> DataFrame:

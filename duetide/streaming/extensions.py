@@ -4,44 +4,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetide.functions.terms import is_live_extension
-from duetide.operators.ranking import latest
-from duetide.plans.loading.change_feed import TERM_KEY, TERM_ORDER, event_versions, stored_versions
-from duetide.sources.outputs import KeyedTable, job_folder
+from duetide.plans.loading.change_feed import (
+    TERM_KEY,
+    TERM_ORDER,
+    event_versions,
+    stored_versions,
+    winning_versions,
+)
+from duetide.sources.outputs import Update, job_output
+from duetide.sources.partitions import PartitionedTable
 from duetide.sources.scratch import materialize
 from duetide.sources.tables import read_table, stream_table
 from duetide.streaming.runner import CATCH_UP, Pace, run
 
+_COMPANY = ["company_id"]
+
 
 def stream_extension_state(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain the companies that hold live extensions, starting from the subscriptions table."""
-    folder = job_folder(spark, output, "stream_extension_state")
-    terms = KeyedTable(spark, f"{folder}/terms", TERM_KEY, newest_by=TERM_ORDER)
-    extensions = KeyedTable(spark, f"{folder}/extensions", ["company_id", *TERM_KEY])
-    companies = KeyedTable(spark, f"{folder}/companies", ["company_id"])
-
-    def apply(versions: DataFrame) -> None:
-        arrived = materialize(latest(versions, TERM_KEY, TERM_ORDER), "arrived", spark)
-        rivals, winners = arrived, arrived
+    folder = job_output(spark, output, "stream_extension_state")
+    terms = PartitionedTable(folder, "terms", bucket_key=TERM_KEY)
+    extensions = PartitionedTable(folder, "extensions", bucket_key=_COMPANY)
+    companies = PartitionedTable(folder, "companies", bucket_key=_COMPANY)
+
+    def apply(versions: DataFrame, update: Update) -> None:
+        rivals = winners = materialize(winning_versions(versions), "arrived", spark)
         if terms.exists():
-            rivals = materialize(arrived.unionByName(terms.matching(arrived, TERM_KEY)), "rivals")
-            winners = latest(rivals, TERM_KEY, TERM_ORDER)
+            rivals = materialize(rivals.unionByName(terms.matching(rivals, TERM_KEY)), "rivals")
+            winners = winning_versions(rivals)
+        terms.upsert(update, winners, TERM_KEY)
         # A term can move to another company, so the one that held it is counted again as well.
-        at_stake = rivals.where("is_extension")
-        extensions.upsert(winners.where("is_extension"), remove=at_stake)
-        held = extensions.matching(at_stake, ["company_id"])
-        counts = held.groupBy("company_id").agg(
+        at_stake, live = rivals.where("is_extension"), winners.where("is_extension")
+        if extensions.exists():
+            held = extensions.matching(at_stake, _COMPANY)
+            live = live.unionByName(held.join(rivals, list(TERM_KEY), "left_anti"))
+        live = materialize(live, "live")
+        counts = live.groupBy(*_COMPANY).agg(
             F.count("*").alias("live_extensions"), F.max("updated_at").alias("updated_at")
         )
-        companies.upsert(counts, remove=at_stake)
-        # Written last, so that a repeat after a stop still sees who held each term before.
-        terms.upsert(winners)
+        extensions.upsert(update, live, _COMPANY, remove=at_stake)
+        companies.upsert(update, counts, _COMPANY, remove=at_stake)
 
     if not terms.exists():
-        apply(_essentials(stored_versions(read_table(spark, source, "subscriptions"))))
+        with folder.update() as first:
+            apply(_essentials(stored_versions(read_table(spark, source, "subscriptions"))), first)
     events = stream_table(spark, source, "subscription_events", pace.files_per_batch)
-    run(_essentials(event_versions(events)), lambda batch, _: apply(batch), folder, pace)
+    run(_essentials(event_versions(events)), apply, folder, pace)
     return companies.read()
 
 

@@ -1,15 +1,17 @@
 """Follow the registry's webhook calls: editing sessions, and notices that need a cancellation."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetide.functions.dates import MICROS_PER_DAY, MICROS_PER_MINUTE, parse_date, period_number
 from duetide.functions.json_values import string_value
+from duetide.operators.joins import lookup
 from duetide.operators.running import running_min, running_sum, with_running
 from duetide.operators.timelines import merge_intervals
 from duetide.plans.loading.webhooks import RECORD_KEY, is_delete, parse_events
 from duetide.plans.portfolio.snapshot import company_id
-from duetide.sources.outputs import KeyedTable, job_folder
+from duetide.sources.outputs import Update, job_output
+from duetide.sources.partitions import PartitionedTable
 from duetide.sources.scratch import materialize
 from duetide.sources.tables import stream_table
 from duetide.streaming.runner import CATCH_UP, Pace, first_deliveries, run
@@ -29,22 +31,15 @@ def stream_registry_sessions(
     Spark's session windows need a watermark, which would drop late calls. Here new calls are merged
     into the record's stored sessions, so a late one can still join two of them.
     """
-    folder = job_folder(spark, output, "stream_registry_sessions")
-    sessions = KeyedTable(spark, f"{folder}/sessions", [*RECORD_KEY, "session_start"])
-
-    def merge(calls: DataFrame, batch_id: int) -> None:
-        pieces = materialize(_bursts(calls), "bursts", spark)
-        if sessions.holds_batch(batch_id):
-            return
-        stored = None
-        if sessions.exists():
-            stored = sessions.matching(pieces, RECORD_KEY)
-            pieces = pieces.unionByName(stored)
-        sessions.upsert(_merge_sessions(pieces), remove=stored, batch_id=batch_id)
+    folder = job_output(spark, output, "stream_registry_sessions")
+    sessions = PartitionedTable(folder, "sessions", bucket_key=RECORD_KEY)
+
+    def merge(calls: DataFrame, update: Update) -> None:
+        sessions.merge(update, materialize(_bursts(calls), "bursts", spark), _merge_sessions)
 
     events = stream_table(spark, source, "registry_events", pace.files_per_batch)
     calls = events.select("event_id", *RECORD_KEY, "modified_at", is_delete().alias("is_delete"))
-    run(first_deliveries(calls), merge, folder, pace)
+    run(first_deliveries(calls, "event_id"), merge, folder, pace)
     return sessions.read()
 
 
@@ -83,20 +78,28 @@ def stream_cessation_cancellations(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Match cessation notices with subscription cancellations, exposing notices nobody acted on."""
-    folder = job_folder(spark, output, "stream_cessation_cancellations")
+    folder = job_output(spark, output, "stream_cessation_cancellations")
     events = _notices_and_cancellations(spark, source, pace)
-    history = KeyedTable(spark, f"{folder}/events", events.columns)
-    notices = KeyedTable(spark, f"{folder}/notices", ["notice_id"])
+    history = PartitionedTable(folder, "events", by="week")
+    notices = PartitionedTable(folder, "notices", bucket_key=["company_id"])
+
+    def week(at: Column) -> Column:
+        return period_number(F.timestamp_micros(at), CANCELLATION_PERIOD)
 
-    def rematch(batch: DataFrame, _: int) -> None:
-        arrived = materialize(batch.distinct(), "arrived", spark)
-        history.upsert(arrived)
+    def rematch(batch: DataFrame, update: Update) -> None:
+        arrived = materialize(batch.withColumn("week", week(F.col("at"))), "arrived", spark)
+        known = history.merge(update, arrived, lambda rows: rows.distinct())
         # Only notices whose week reaches into the batch's time span can have changed.
         first, last = (F.lit(at or 0) for at in arrived.agg(F.min("at"), F.max("at")).first())
         reach = F.when(F.isnull("cessation_date"), CANCELLATION_PERIOD).otherwise(0)
-        is_near = F.col("at").between(first - CANCELLATION_PERIOD, last + reach)
-        affected = history.matching(arrived, ["company_id"]).where(is_near)
-        notices.upsert(match_cancellations(affected))
+        near = known.where(F.col("week").between(week(first) - 1, week(last) + 1)).where(
+            F.col("at").between(first - CANCELLATION_PERIOD, last + reach)
+        )
+        affected = lookup(
+            near, arrived.select("company_id").distinct(), ["company_id"], "left_semi"
+        )
+        matched = materialize(match_cancellations(affected), "matched")
+        notices.upsert(update, matched, ["company_id", "notice_id"])
 
     run(events, rematch, folder, pace)
     return notices.read()

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from duetide.functions.dates import MICROS_PER_SECOND, utc_hour
 from duetide.plans.chat.replies import parse_replies
-from duetide.sources.outputs import KeyedTable, job_folder
+from duetide.sources.outputs import Output, Update, job_folder
+from duetide.sources.partitions import PartitionedTable
 from duetide.sources.scratch import materialize
 from duetide.sources.tables import stream_table
 from duetide.streaming.runner import CATCH_UP, Pace, first_deliveries, start, wait_for
@@ -23,19 +24,15 @@ def stream_reply_health(
 ) -> DataFrame:
     """Count per hour how many replies are usable and how long they take; keep the invalid ones."""
     folder = job_folder(spark, output, "stream_reply_health")
-    hours = KeyedTable(spark, f"{folder}/hours", _HOUR)
-    invalid = KeyedTable(spark, f"{folder}/invalid", ["reply_id"])
+    hours = PartitionedTable(Output(spark, folder, "hours"), "hours", bucket_key=["hour_start"])
+    invalid = PartitionedTable(Output(spark, folder, "invalid"), "invalid", by="day")
 
-    def count(replies: DataFrame, batch_id: int) -> None:
-        tallies = materialize(_add_up(_tallies(replies)), "tallies", spark)
-        if hours.holds_batch(batch_id):
-            return
-        if hours.exists():
-            tallies = _add_up(tallies.unionByName(hours.matching(tallies, _HOUR)))
-        hours.upsert(tallies, batch_id=batch_id)
+    def count(replies: DataFrame, update: Update) -> None:
+        hours.merge(update, materialize(_add_up(_tallies(replies)), "tallies", spark), _add_up)
 
-    def set_aside(replies: DataFrame, _: int) -> None:
-        invalid.upsert(replies.dropDuplicates(["reply_id"]))
+    def set_aside(replies: DataFrame, update: Update) -> None:
+        arrived = materialize(replies, "invalid", spark)
+        invalid.merge(update, arrived, lambda rows: rows.dropDuplicates(["reply_id"]))
 
     raw = stream_table(spark, source, "replies", pace.files_per_batch)
     parsed = parse_replies(raw)
@@ -49,8 +46,8 @@ def stream_reply_health(
     # Raw text takes a stream of its own, which keeps it out of the state that spots repeats.
     unreadable = parsed.where(F.col("outcome") == "invalid").select(*raw.columns)
     wait_for(
-        start(first_deliveries(observations), count, f"{folder}/checkpoint/hours", pace),
-        start(unreadable, set_aside, f"{folder}/checkpoint/invalid", pace),
+        start(first_deliveries(observations, "reply_id"), count, hours.output, pace),
+        start(unreadable, set_aside, invalid.output, pace),
     )
     mean_wait = F.col("total_wait").cast("double") / F.col("reply_count")
     return hours.read().select(

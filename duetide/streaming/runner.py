@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from duetide.sources.outputs import Output, Update
 from duetide.sources.scratch import scratch_scope
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, Update], None]
 
 # State grows with the number of companies and events, so it belongs on disk and not on the heap.
 _STATE_DEFAULTS = {
@@ -37,20 +38,27 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def start(stream: DataFrame, handle: BatchHandler, checkpoint: str, pace: Pace) -> StreamingQuery:
-    """Pass the new or changed rows of each micro-batch to ``handle``.
+def start(stream: DataFrame, handle: BatchHandler, output: Output, pace: Pace) -> StreamingQuery:
+    """Let ``handle`` turn each micro-batch's new or changed rows into one update of ``output``.
 
-    After a restart the last batch may be passed again, with the same id and the same rows.
+    The update also records the batch's number, so a batch that is sent again after a restart is
+    recognized and takes effect only once.
     """
-    spark = stream.sparkSession
-
-    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(spark):
-            handle(batch, batch_id)
-
+    marker = f"_{output.writer}.batch"
+
+    def handle_once(batch: DataFrame, batch_id: int) -> None:
+        if output.text(marker) == str(batch_id):
+            # Spark saves a stream's state only while the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with scratch_scope(output.spark), output.update() as update:
+            handle(batch, update)
+            update.text(marker, str(batch_id))
+
+    checkpoint = output.path(f"checkpoint/{output.writer}")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle_in_scope).trigger(**trigger)
-    conf = spark.conf
+    writer = stream.writeStream.foreachBatch(handle_once).trigger(**trigger)
+    conf = stream.sparkSession.conf
     unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
     for key in unset:
         conf.set(key, _STATE_DEFAULTS[key])
@@ -73,21 +81,22 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def run(stream: DataFrame, handle: BatchHandler, folder: str, pace: Pace) -> None:
-    """Run a job's only stream, with its checkpoint in the job's ``folder``."""
-    wait_for(start(stream, handle, f"{folder}/checkpoint", pace))
+def run(stream: DataFrame, handle: BatchHandler, output: Output, pace: Pace) -> None:
+    """Run a job's only stream until it ends."""
+    wait_for(start(stream, handle, output, pace))
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first brings it.
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key``, in the micro-batch that first brings it.
 
     ``dropDuplicates`` on a stream shuffles every copy of a row to one task, whereas an aggregate
     folds them beforehand. A stream's current timestamp is that of the batch, also on a replay.
     """
+    values = [F.first(column).alias(column) for column in stream.columns if column != key]
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .groupBy(key)
+        .agg(*values, (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
         .where("_is_new")
         .drop("_is_new")
     )

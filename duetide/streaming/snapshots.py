@@ -1,9 +1,11 @@
 """Tables that follow the arriving snapshot rows. Arrival order makes no difference to them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetide.config import DEFAULTS, Settings
+from duetide.config import Settings
 from duetide.functions import labels
 from duetide.functions.measures import backlog
 from duetide.operators.ranking import latest
@@ -17,32 +19,33 @@ from duetide.plans.priority.lists import (
     ranking_facts,
     top_companies,
 )
-from duetide.sources.outputs import KeyedTable, Table, job_folder
+from duetide.sources.outputs import Update, job_output
+from duetide.sources.partitions import PartitionedTable
+from duetide.sources.scratch import materialize
 from duetide.sources.tables import stream_table
 from duetide.streaming.runner import CATCH_UP, Pace, run
 
+_NEWEST_DAY = "_newest_day"
+
 
 def stream_last_reconciliation(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain each registration number's last reconciliation day without rescanning history."""
-    folder = job_folder(spark, output, "stream_last_reconciliation")
-    table = KeyedTable(spark, f"{folder}/numbers", ["uen"])
+    folder = job_output(spark, output, "stream_last_reconciliation")
     numbers = (
         stream_table(spark, source, "portfolio", pace.files_per_batch)
         .groupBy("uen")
         .agg(last_reconciled_day().alias("recon_xero"), F.max("day").alias("last_seen"))
     )
-    run(numbers, lambda changed, _: table.upsert(changed), folder, pace)
-    return table.read()
+    return _follow(numbers, PartitionedTable(folder, "numbers", bucket_key=["uen"]), pace)
 
 
 def stream_current_portfolio(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain the newest known state of every company, including those that have left."""
-    folder = job_folder(spark, output, "stream_current_portfolio")
-    table = KeyedTable(spark, f"{folder}/companies", ["company_id"])
+    folder = job_output(spark, output, "stream_current_portfolio")
     rows = stream_table(spark, source, "portfolio", pace.files_per_batch).select(
         company_id(),
         "day",
@@ -56,14 +59,14 @@ def stream_current_portfolio(
     )
     newest = F.max_by(F.struct(*rows.columns), F.struct("day", "loaded_at"))
     companies = rows.groupBy("company_id").agg(newest.alias("newest")).select("newest.*")
-    run(companies, lambda changed, _: table.upsert(changed), folder, pace)
-    return table.read()
+    table = PartitionedTable(folder, "companies", bucket_key=["company_id"])
+    return _follow(companies, table, pace)
 
 
 def stream_priority_list(
     spark: SparkSession,
     source: str,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     output: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
@@ -73,23 +76,41 @@ def stream_priority_list(
     the listed ones. Rows of older days are never shuffled. The day comes from the stream;
     ``settings.as_of`` is not used.
     """
-    folder = job_folder(spark, output, "stream_priority_list")
-    newest_day = Table(spark, f"{folder}/newest_day")
-    lists = Table(spark, f"{folder}/lists")
-
-    def refresh(batch: DataFrame, _: int) -> None:
-        days = batch.select("day")
-        if newest_day.exists():
-            days = days.union(newest_day.read())
-        as_of = newest_day.replace(days.agg(F.max("day").alias("day"))).first().day
-        companies = KeyedTable(spark, f"{folder}/companies/{as_of}", ["company_id"], ["loaded_at"])
-        arrived = batch.where(F.col("day") == F.lit(as_of))
-        companies.upsert(latest(arrived, companies.key, companies.newest_by))
-        served = companies.read().where(is_served(settings))
+    settings = settings or Settings()
+    folder = job_output(spark, output, "stream_priority_list")
+    companies = PartitionedTable(folder, "companies", bucket_key=["company_id"])
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        served = rows.where(is_served(settings))
         filings = open_filings(served, policy_subscriptions(spark, source, settings))
         listed = top_companies(filings, GROUP, settings.list_length)
-        lists.replace(listed.select(F.col("day").alias("as_of"), *LIST_COLUMNS))
+        return listed.select(F.col("day").alias("as_of"), *LIST_COLUMNS)
+
+    def refresh(batch: DataFrame, update: Update) -> None:
+        known = date.fromisoformat(folder.text(_NEWEST_DAY) or date.min.isoformat())
+        as_of = max(known, batch.agg(F.max("day")).first()[0] or known)
+        arrived = _loaded_last(batch.where(F.col("day") == as_of.isoformat()))
+        if as_of > known:
+            update.text(_NEWEST_DAY, as_of.isoformat())
+            current = companies.overwrite(update, arrived)
+        else:
+            current = companies.merge(update, materialize(arrived, "arrived", spark), _loaded_last)
+        update.table("lists", ranked(current))
 
     portfolio = stream_table(spark, source, "portfolio", pace.files_per_batch)
     run(ranking_facts(portfolio, "entity_code", "loaded_at"), refresh, folder, pace)
-    return lists.read()
+    return spark.read.parquet(folder.path("lists"))
+
+
+def _loaded_last(rows: DataFrame) -> DataFrame:
+    return latest(rows, ["company_id"], ["loaded_at"])
+
+
+def _follow(aggregate: DataFrame, table: PartitionedTable, pace: Pace) -> DataFrame:
+    """Keep ``table`` equal to a streaming aggregate over its key."""
+
+    def upsert(changed: DataFrame, update: Update) -> None:
+        table.upsert(update, materialize(changed, "changed", table.output.spark), table.bucket_key)
+
+    run(aggregate, upsert, table.output, pace)
+    return table.read()

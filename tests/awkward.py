@@ -69,7 +69,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         rows += chance.choices(rows, k=len(rows) // 8)
         chance.shuffle(rows)
     config = {"config_name": "default", "config_json": json.dumps(PROMPT_CONFIG)}
-    return filled | {"prompt_configs": [config]}
+    return filled | {"prompt_configs": [config]} | _chat_log(chance)
 
 
 def fill(source: Source, seed: int, files: int = 3) -> None:
@@ -205,3 +205,20 @@ def _reply(chance: random.Random, number: int) -> dict:
         "requested_at": at(hours=chance.randint(0, 2), microseconds=chance.choice([-1, 0])),
         "received_at": at(hours=1, seconds=chance.choice([0, 1.5, 7200])),
     }
+
+
+def _chat_log(chance: random.Random) -> dict[str, list[dict]]:
+    def batch() -> dict:
+        return {
+            "run_id": chance.randint(1, 3),
+            "day": day(chance.choice([0, -1])),
+            "staff_grouping": chance.choice(GROUPS[:-1]),
+            "batch_no": chance.randint(1, 4),
+        }
+
+    members = [batch() | {"companyid": _company(chance)} for _ in range(200)]
+    attempts = [
+        _reply(chance, number) | batch() | chance.choice([{}] * 9 + [{"reply": "```{\n}"}])
+        for number in range(1, 120)
+    ]
+    return {"prompt_batches": members + members[:20], "batch_replies": attempts + attempts[:20]}

@@ -5,8 +5,22 @@ import pytest
 from pyspark.sql import SparkSession
 
 from duetide import build_session
+from duetide.config import TODAY_VARIABLE
 from tests import awkward
-from tests.support import Source
+from tests.support import TODAY, Source
+
+
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def fixed_today() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(TODAY_VARIABLE, TODAY.isoformat())
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -27,13 +41,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A portfolio of some hundred companies."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
     """A portfolio of some thousand companies, enough to measure a model's accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture

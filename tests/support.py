@@ -14,12 +14,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from duetide.config import DEFAULTS
 from duetide.sources.outputs import Output
 from duetide.sources.schemas import SCHEMAS
 from duetide.specs import spec_sql
 
-TODAY = DEFAULTS.as_of
+TODAY = date(2025, 4, 28)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -97,6 +96,19 @@ def reply(reply_id: int, text: str | None, **values: object) -> dict:
     } | values
 
 
+def sent(batch: int, company: int, **values: object) -> dict:
+    place = {"run_id": 1, "day": TODAY, "staff_grouping": "ampoc 1", "batch_no": batch}
+    return place | {"companyid": company} | values
+
+
+def batch_reply(reply_id: int, batch: int, text: str | None, **values: object) -> dict:
+    return reply(reply_id, text, batch_no=batch, **values)
+
+
+def data_files(folder: str) -> set[Path]:
+    return set(Path(folder).rglob("part-*"))
+
+
 class Source:
     """A folder of source tables to which a test adds one file at a time."""
 

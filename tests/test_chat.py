@@ -7,18 +7,31 @@ from urllib.error import HTTPError
 
 import pytest
 
+from duetide import Settings
 from duetide.plans.chat import endpoint
+from duetide.plans.chat.audit import reply_rule_audit
+from duetide.plans.chat.batches import load_chat_log, model_priority_list
 from duetide.plans.chat.model_calls import (
     ChatModel,
     ChatUnavailableError,
-    model_priority_list,
-    request_replies,
+    UnansweredBatchesError,
+    model_priority_requests,
 )
 from duetide.plans.chat.prompts import PromptConfig, PromptConfigError, group_prompts
 from duetide.plans.chat.replies import reply_documents, reply_entries, reply_run_responses
-from duetide.plans.priority.response import read_response
-from duetide.sources.outputs import Output, Table
-from tests.support import Stopped, reply, rows_of, snapshot, stop_at_publication
+from duetide.plans.priority.response import RESPONSE_FILE, read_response
+from tests import awkward
+from tests.support import (
+    Stopped,
+    assert_matches_spec,
+    batch_reply,
+    frame,
+    reply,
+    rows_of,
+    sent,
+    snapshot,
+    stop_at_publication,
+)
 
 
 def config(template: object, name: str = "default") -> dict:
@@ -65,70 +78,125 @@ def test_a_missing_config_fails_by_name(spark, source):
         group_prompts(spark, source.path, config_name="weekly")
 
 
-@pytest.fixture
-def prompts(spark):
-    questions = [(n, f"question {n}") for n in range(12)]
-    return spark.createDataFrame(questions, "batch_no int, prompt string")
+def listing(*names: str) -> str:
+    entries = [{"company_name": name, "priority_reason": f"see {name}"} for name in names]
+    return f"```json\n{json.dumps({'priority_list': entries})}\n```"
 
 
-def test_a_failed_request_stops_no_other_and_is_the_only_one_sent_again(prompts, output):
-    def echo_all_but_one(request: dict) -> str:
-        if request["messages"][1]["content"] == "question 3":
-            raise TimeoutError("no answer")
-        return json.dumps(request)
+@pytest.fixture
+def ask(spark, source, output):
+    """Sends six batches of one company each."""
+    source.add("prompt_configs", [config("{csv_data}")])
+    source.add("portfolio", [snapshot(n) for n in range(1, 7)])
 
-    def ask(send) -> list[tuple]:
-        answers = request_replies(prompts, ChatModel(send), output)
-        return rows_of(answers, "batch_no", "reply", "error")
+    def send_all(model: ChatModel, **options: object):
+        return model_priority_requests(
+            spark, source.path, model, None, output, batch_size=1, **options
+        )
 
-    first = ask(echo_all_but_one)
-    assert first[3] == (3, None, "TimeoutError: no answer")
-    request = json.loads(first[0][1])
-    assert request["temperature"] == 0.01
-    assert [message["role"] for message in request["messages"]] == ["system", "user"]
-    assert request["messages"][1]["content"] == "question 0"
+    return send_all
 
-    completed = [*first[:3], (3, "second try", None), *first[4:]]
-    assert ask(lambda _: "second try") == completed
-    assert ask(lambda _: "never asked") == completed
 
+def test_only_failed_and_unreadable_batches_are_sent_again(spark, source, output, ask):
+    def flaky(request: dict) -> str:
+        assert request["temperature"] == 0.01
+        assert [message["role"] for message in request["messages"]] == ["system", "user"]
+        if "COMPANY 2," in request["messages"][1]["content"]:
+            raise TimeoutError("no answer")
+        return "I cannot rank these." if "COMPANY 3," in request["messages"][1]["content"] else "{}"
 
-def test_a_stopped_job_keeps_the_waves_it_finished(prompts, output):
-    with stop_at_publication(2, completed=False), pytest.raises(Stopped):
-        request_replies(prompts, ChatModel(lambda _: "before", requests_per_wave=4), output)
-    replies = rows_of(request_replies(prompts, ChatModel(lambda _: "after"), output), "reply")
-    assert len(replies) == 12 and set(replies) == {("before",), ("after",)}
+    with pytest.raises(UnansweredBatchesError, match="2 batches.*TimeoutError: no answer"):
+        ask(ChatModel(flaky))
+    second = listing("COMPANY 1")
+    completed = [(n, 2, second) if n in (2, 3) else (n, 1, "{}") for n in range(1, 7)]
+    for model in (ChatModel(lambda _: second), ChatModel(lambda _: "never asked")):
+        assert rows_of(ask(model), "batch_no", "attempts", "reply") == completed
 
+    log = {"replies_table": f"{output}/batch_replies.parquet"}
+    outcomes = reply_documents(spark, source.path, **log).groupBy("outcome").count()
+    assert rows_of(outcomes) == [("invalid", 2), ("list", 2), ("other", 4)]
+    audit = reply_rule_audit(spark, source.path, **log)
+    assert rows_of(audit, "reply_id", "hits") == [(7, 1), (8, 1)]
 
-def test_a_service_that_answers_nothing_fails_the_job(prompts, output):
-    def refuse(_: dict) -> str:
-        raise PermissionError("wrong key")
 
-    request_replies(prompts, ChatModel(lambda _: "fine", name="an earlier run"), output)
-    with pytest.raises(ChatUnavailableError, match="wrong key"):
-        request_replies(prompts, ChatModel(refuse), output)
+def test_a_stopped_job_keeps_the_waves_it_finished(ask):
+    with stop_at_publication(3, completed=False), pytest.raises(Stopped):
+        ask(ChatModel(lambda _: "{}", requests_per_wave=4))
+    replies = rows_of(ask(ChatModel(lambda _: "prose"), allow_partial=True), "status", "attempts")
+    assert replies == 4 * [("answered", 1)] + 2 * [("unusable", 1)]
 
 
-def test_the_picks_of_all_batches_are_checked_merged_and_published(spark, source, output):
-    def pick(request: dict) -> str:
-        if "COMPANY 200," in request["messages"][1]["content"]:
-            return "I cannot rank these."
-        names = ["company 150", "COMPANY 7", "COMPANY 0", "NOBODY LTD"]
-        entries = [{"company_name": name, "priority_reason": f"see {name}"} for name in names]
-        return f"```json\n{json.dumps({'priority_list': entries})}\n```"
+def test_a_service_that_fails_in_a_later_wave_stops_the_job_there(spark, output, ask):
+    def refuse_later(request: dict) -> str:
+        if not any(f"COMPANY {n}," in request["messages"][1]["content"] for n in (1, 2)):
+            raise PermissionError("wrong key")
+        return "{}"
 
-    year_ends = dict.fromkeys(range(201), "2024-12-31") | {0: "2020-12-31", 7: "2024-10-31"}
-    source.add("prompt_configs", [config("{csv_data}")])
-    source.add("portfolio", [snapshot(n, next_fye_to_file=end) for n, end in year_ends.items()])
-    listed = model_priority_list(spark, source.path, ChatModel(pick), output=output)
-    published = read_response(spark, f"{output}/response")
-    assert rows_of(published, "entry_no", "company_name") == [(1, "COMPANY 7"), (2, "COMPANY 150")]
-    assert rows_of(listed, "priority", "company_id", "priority_reason", "unanswered_batches") == [
-        (1, 7, "see COMPANY 7", 1),
-        (2, 150, "see company 150", 1),
+    with pytest.raises(ChatUnavailableError, match="wrong key"):
+        ask(ChatModel(refuse_later, requests_per_wave=2))
+    assert spark.read.parquet(f"{output}/batch_replies.parquet").count() == 4
+
+
+def test_a_chat_log_can_be_loaded_in_pieces_in_any_order_and_twice(spark, source, output):
+    tables = awkward.tables(seed=4)
+    members, replies = tables["prompt_batches"], tables["batch_replies"]
+    source.add("prompt_batches", members)
+    source.add("batch_replies", replies)
+    for some_members, some_replies in (([], replies[60:]), (members, []), ([], replies[:80])):
+        asked = frame(spark, "prompt_batches", some_members)
+        batches = load_chat_log(asked, frame(spark, "batch_replies", some_replies), output)
+    assert_matches_spec(batches, "batch_reply_store", source.path)
+    queue = spark.read.parquet(f"{output}/queue")
+    open_batches = batches.where("status IN ('missing', 'unusable')")
+    assert rows_of(queue) == rows_of(open_batches, *queue.columns)
+    unasked = sum(attempts for (attempts,) in rows_of(batches.where("companies = 0"), "attempts"))
+    assert spark.read.parquet(f"{output}/quarantine").count() == unasked > 0
+    kept = batches.where("status IN ('answered', 'unusable')")
+    assert rows_of(reply_documents(spark, output), "reply_id") == rows_of(kept, "reply_id")
+
+
+def test_picks_count_in_their_own_batch_and_a_failed_group_keeps_its_list(spark, source, output):
+    other = {"staff_grouping": "ampoc 2"}
+    names = {1: "A.C.M.E.", 2: "ZETA", 3: "ACME", 4: "ABLE"}
+    rows = [snapshot(n, companyname=name) for n, name in names.items()]
+    source.add(
+        "portfolio", [*rows, snapshot(5, **other), snapshot(6, next_fye_to_file="2020-12-31")]
+    )
+    source.add("prompt_batches", [sent(1, 1), sent(1, 2), sent(2, 3), sent(2, 4), sent(3, 6)])
+    source.add("prompt_batches", [sent(1, 5, **other)])
+    replies = [listing("NOBODY", "ZETA"), listing("Acme", "COMPANY 6"), "{}"]
+    source.add("batch_replies", [batch_reply(n, n, text) for n, text in enumerate(replies, 1)])
+    source.add("batch_replies", [batch_reply(4, 1, None, **other)])
+    listed = model_priority_list(spark, source.path, Settings(list_length=1), output)
+    assert rows_of(listed, "company_id", "picked_by", "unanswered_batches") == [
+        (3, "model", 0),
+        (5, "rules", 1),
+    ]
+    published = rows_of(read_response(spark, f"{output}/{RESPONSE_FILE}"))
+    assert published[0] == ("df_1", 1, "ACME", "1", "see Acme") and published[1][0] == "df_2"
+
+
+def test_a_list_longer_than_the_replies_is_completed_by_the_rules(spark, source):
+    source.add("portfolio", [snapshot(n) for n in range(10, 50)])
+    source.add("prompt_batches", [sent(1, n) for n in range(10, 50)])
+    ten = listing(*[f"COMPANY {n}" for n in range(10, 20)])
+    source.add("batch_replies", [batch_reply(1, 1, ten)])
+    listed = model_priority_list(spark, source.path, Settings(list_length=20))
+    assert rows_of(listed, "priority", "company_id", "picked_by") == [
+        (n - 9, n, "model" if n < 20 else "rules") for n in range(10, 30)
     ]
 
 
+def test_an_integer_of_any_length_keeps_its_digits(spark, source):
+    digits = "1234567890" * 4
+    values = [digits[:39], f"-{digits * 50}", f'"\\"{digits}"', f"{digits}.5", f"0.{digits}"]
+    elements = ",".join(f'{{"priority": {value}}}' for value in values)
+    texts = [f'{{"priority_list": [{elements}]}}', f'{{"priority_list": [{{{digits}: 1}}]}}']
+    source.add("replies", [reply(n, text) for n, text in enumerate(texts)])
+    found = rows_of(reply_entries(spark, source.path), "entry_no", "priority")
+    assert [text for _, text in found] == [*values[:2], f'"{digits}', None, None]
+
+
 @pytest.mark.parametrize(
     ("statuses", "succeeds"), [([429, 503, 200], True), ([401], False), ([500] * 3, False)]
 )
@@ -166,7 +234,7 @@ def test_invalid_replies_are_set_aside_with_their_raw_text(spark, source, output
         (2, "invalid", None),
         (3, "invalid", None),
     ]
-    set_aside = Table(spark, f"{output}/invalid").read()
+    set_aside = spark.read.parquet(f"{output}/invalid")
     assert rows_of(set_aside, "reply_id", "reply") == [(2, texts[2]), (3, None)]
 
 
@@ -192,7 +260,7 @@ def test_each_run_is_written_as_one_json_document(spark, source, output):
         ],
     )
     reply_run_responses(spark, source.path, output=output)
-    (folder,) = Output(spark, output).paths()
+    folder = f"{output}/responses"
     lines = [line for file in Path(folder).glob("part-*") for line in file.read_text().splitlines()]
     assert sorted((run["run_id"], run["response"]) for run in map(json.loads, lines)) == [
         (1, {"df_1": {"note": "a\n  b"}, "df_4": None}),

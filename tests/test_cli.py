@@ -1,12 +1,12 @@
 """The command line reaches every job and passes its options on."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
 from duetide.catalog import JOBS
 from duetide.cli import build_parser, run_job
-from duetide.sources.outputs import Output
 from tests.support import day, rows_of, snapshot
 
 
@@ -25,9 +25,9 @@ def test_a_job_runs_with_the_given_settings_and_saves_its_rows(spark, source, ou
     arguments += ["--as-of", "2025-04-27", "--staff-groups", "south", "north", "--list-length", "1"]
     arguments += ["--save", f"{output}-rows", "--format", kind]
     run_job(spark, build_parser().parse_args(arguments))
-    saved = spark.read.load(Output(spark, f"{output}-rows").paths(), kind, header=True)
+    saved = spark.read.load(f"{output}-rows/priority_response", kind, header=True)
     assert rows_of(saved, "frame", "company_name") == [("df_2", "COMPANY 1")]
-    assert Output(spark, output).exists()
+    assert Path(output, "priority_response.json").exists()
 
 
 def test_rows_that_are_not_saved_are_printed(spark, source, capsys):

@@ -6,7 +6,7 @@ from duetide.plans.quality.keys import JOIN_KEYS, hot_join_keys
 from duetide.plans.reports.backlog import approx_backlog_quantiles
 from duetide.plans.reports.workload import approx_distinct_companies
 from duetide.specs import spec_sql
-from tests.support import day, rows_of, run_sql, snapshot
+from tests.support import Source, at, day, rows_of, run_sql, snapshot
 
 
 @pytest.fixture(params=["large_sample", "awkward_source"])
@@ -46,12 +46,17 @@ def test_distinct_companies_are_within_five_percent(spark, tables):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05)
 
 
-def test_stored_summaries_stand_in_for_days_that_are_not_read_again(spark, source, output):
-    source.add("portfolio", [snapshot(n, day=day(-1)) for n in (1, 2)])
+def test_a_late_row_is_added_to_the_stored_summary_of_its_day(spark, source, output, tmp_path):
+    source.add("portfolio", [snapshot(n, day=day(-1), loaded_at=at(-1)) for n in (1, 2)])
     approx_distinct_companies(spark, source.path, output)
-    source.add("portfolio", [snapshot(2), snapshot(3, recon_24h=1), snapshot(4, day=day(-1))])
-    periods = approx_distinct_companies(spark, source.path, output, first_day=day(0))
-    assert rows_of(periods.where("grain = 'month'"), "served", "reconciled") == [(3, 1)]
+    only_new = Source(tmp_path / "new")
+    only_new.add("portfolio", [snapshot(2), snapshot(3, recon_24h=1), snapshot(4, day=day(-1))])
+    periods = approx_distinct_companies(spark, only_new.path, output, loaded_since=day(0))
+    assert rows_of(periods.where("grain = 'month'"), "served", "reconciled") == [(4, 1)]
+    assert rows_of(periods.where("grain = 'day'"), "period_start", "served") == [
+        (day(-1), 3),
+        (day(0), 2),
+    ]
 
 
 def test_hot_keys_above_one_percent_are_found_and_none_below_half_of_that(spark, tables):

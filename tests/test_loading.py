@@ -6,15 +6,15 @@ import pytest
 
 from duetide.catalog import JOBS
 from duetide.plans.loading.change_feed import merge_feed
-from duetide.plans.loading.deliveries import load_delivery, snapshot_table, unreadable_year_ends
+from duetide.plans.loading.deliveries import load_delivery
 from duetide.plans.loading.versions import merge_into_history
 from duetide.plans.loading.webhooks import replay_events
-from duetide.sources.outputs import KeyedTable, Table
 from tests import awkward
 from tests.support import (
     Stopped,
     assert_matches_spec,
     at,
+    data_files,
     day,
     frame,
     rows_of,
@@ -34,29 +34,31 @@ def test_snapshot_deliveries_merge_in_any_order_or_twice(spark, output, order):
     ]
     for number in order:
         load_delivery(frame(spark, "portfolio", deliveries[number]), output)
-    stored = snapshot_table(spark, output).read()
+    stored = spark.read.parquet(f"{output}/snapshot")
     assert rows_of(stored, "companyid", "day", "next_fye_to_file") == [
         (1, day(0), date(2024, 12, 31)),
         (2, day(-1), None),
         (3, day(0), None),
     ]
-    unreadable = unreadable_year_ends(spark, output).read()
+    unreadable = spark.read.parquet(f"{output}/unreadable_year_ends")
     assert rows_of(unreadable, "companyid", "unreadable_year_end") == [(2, "")]
 
 
 def test_a_snapshot_load_leaves_other_days_alone_and_can_be_stopped_at_any_step(spark, output):
-    table = snapshot_table(spark, output)
+    def companies(table: str) -> list[tuple]:
+        return rows_of(spark.read.parquet(f"{output}/{table}"), "companyid")
+
     load_delivery(frame(spark, "portfolio", [snapshot(1, day=day(-1)), snapshot(1)]), output)
-    yesterday = table.paths()[0]
+    yesterday = data_files(f"{output}/snapshot/day=2025-04-27")
     late = frame(spark, "portfolio", [snapshot(2, next_fye_to_file="TBC")])
-    for step, visible in ((1, [1, 1]), (2, [1, 1, 2])):
-        with stop_at_publication(step, completed=False), pytest.raises(Stopped):
+    for completed, visible in ((False, [(1,), (1,)]), (True, [(1,), (1,), (2,)])):
+        with stop_at_publication(1, completed=completed), pytest.raises(Stopped):
             load_delivery(late, output)
-        assert [company for (company,) in rows_of(table.read(), "companyid")] == visible
+        assert companies("snapshot") == visible
     load_delivery(late, output)
-    assert rows_of(table.read(), "companyid") == [(1,), (1,), (2,)]
-    assert rows_of(unreadable_year_ends(spark, output).read(), "companyid") == [(2,)]
-    assert yesterday.endswith("day=2025-04-27") and yesterday in table.paths()
+    assert companies("snapshot") == [(1,), (1,), (2,)]
+    assert companies("unreadable_year_ends") == [(2,)]
+    assert yesterday and yesterday < data_files(f"{output}/snapshot")
 
 
 @pytest.mark.parametrize("job", ["snapshot_load", "company_history"])
@@ -65,7 +67,26 @@ def test_a_daily_run_merges_only_what_was_loaded_since(spark, source, output, jo
     JOBS[job](spark, source.path, output)
     source.add("portfolio", [snapshot(1), snapshot(1, day=day(-2), loaded_at=at(), tier="new")])
     assert_matches_spec(JOBS[job](spark, source.path, output, day(0)), job, source.path)
-    assert JOBS[job](spark, source.path, loaded_since=day(0)).count() == 2
+    assert_matches_spec(JOBS[job](spark, source.path, loaded_since=day(0)), job, source.path)
+
+
+def test_a_daily_load_counts_only_affected_days_and_leaves_no_gap(spark, source, output):
+    def loaded(company: int, offset: int, late: int = 0, **values: object) -> dict:
+        return snapshot(company, day=day(offset), loaded_at=at(offset + late), **values)
+
+    source.add("portfolio", [loaded(1, -9), loaded(1, -8), loaded(1, -8), loaded(1, -5)])
+    JOBS["snapshot_load"](spark, source.path, output)
+    source.add(
+        "portfolio", [loaded(1, -8, 8, next_fye_to_file="TBC"), loaded(2, -8, 6), loaded(1, 0)]
+    )
+    # A further copy of an old row would show in the counts if its day were read again.
+    source.add("portfolio", [loaded(1, -9)])
+    assert rows_of(JOBS["snapshot_load"](spark, source.path, output, loaded_since=day(0))) == [
+        (day(-9), 1, 0, 0, 1, 0, 0),
+        (day(-8), 4, 1, 1, 2, 1, 2),
+        (day(-5), 1, 0, 0, 1, 0, 0),
+        (day(0), 1, 0, 0, 1, 0, 0),
+    ]
 
 
 def test_history_built_from_new_late_and_repeated_days_equals_a_full_build(spark, source, output):
@@ -81,7 +102,7 @@ def test_history_built_from_new_late_and_repeated_days_equals_a_full_build(spark
     ]
     for delivery in deliveries:
         merge_into_history(frame(spark, "portfolio", delivery), output)
-    with stop_at_publication(2, completed=False), pytest.raises(Stopped):
+    with stop_at_publication(1, completed=False), pytest.raises(Stopped):
         merge_into_history(frame(spark, "portfolio", late), output)
     merged = merge_into_history(frame(spark, "portfolio", late), output)
     assert_matches_spec(merged, "company_history", source.path)
@@ -99,11 +120,11 @@ def test_a_delete_outlasts_an_older_upsert_from_a_later_piece(spark, output):
     assert merge(term_event(4, 1, 1), unknown_kind, unknown_kind) == [(2, None)]
 
     revival = term_event(3, 1, 1, updated_at=at(1))
-    with stop_at_publication(2, completed=False), pytest.raises(Stopped):
+    with stop_at_publication(1, completed=False), pytest.raises(Stopped):
         merge(revival, unknown_kind)
     assert merge() == [(2, None)]
     assert merge(revival, unknown_kind) == [(1, 3), (2, None)]
-    rejected = KeyedTable(spark, f"{output}/rejected", ["event_id"]).read()
+    rejected = spark.read.parquet(f"{output}/rejected")
     assert rows_of(rejected, "event_id") == [(7,)]
 
 
@@ -121,7 +142,7 @@ def test_replay_keeps_untouched_fields_and_quarantines_with_a_reason(spark, outp
     ]
     records = replay_events(frame(spark, "registry_events", events * 2), output)
     assert rows_of(records) == [(1, "FIRM_SG", "Yes", None, None, None, 2, at())]
-    quarantine = Table(spark, f"{output}/quarantine").read()
+    quarantine = spark.read.parquet(f"{output}/quarantine")
     assert rows_of(quarantine, "event_id", "payload", "reason") == [
         (5, "{}", "unknown_kind"),
         (6, None, "missing_payload"),

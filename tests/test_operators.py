@@ -53,7 +53,8 @@ def test_joins_equal_plain_joins_and_null_matches_nothing(spark):
     for how in ("left", "inner", "left_semi", "left_anti"):
         assert_same_rows(lookup(rows, facts, ["k"], how), rows.join(facts, "k", how))
     records = facts.union(facts)
-    assert_same_rows(fan_out(rows, records, ["k"]), rows.join(records, "k", "left"))
+    for hot_rows in (1, 1000):
+        assert_same_rows(fan_out(rows, records, "k", hot_rows), rows.join(records, "k", "left"))
 
 
 def test_a_lookup_matches_keys_of_different_widths(spark):
@@ -150,3 +151,10 @@ def test_levelling_moves_load_only_from_above_the_mean_to_below_it(spark, chance
     for owner, load in after.items():
         assert min(before[owner], mean - 1) <= load <= max(before[owner], mean + 1)
         assert load == pytest.approx(mean, rel=0.02)
+
+
+def test_a_heavy_item_moves_however_small_the_shards_are(spark):
+    items = [("t", "busy", n, 1 if n else 40, True, 0) for n in range(41)]
+    schema = "team string, owner string, item bigint, weight bigint, movable boolean, effort int"
+    rows = spark.createDataFrame([*items, ("t", "idle", 99, 0, True, 0)], schema)
+    assert rows_of(level_loads(rows, shard_size=3)) == [(0, "idle")]

@@ -5,6 +5,7 @@ import json
 import random
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from duetide.functions.dates import filing_deadline, parse_date, utc_date, utc_hour
@@ -91,3 +92,13 @@ def test_only_strings_and_integers_give_text(spark):
     expected |= dict.fromkeys(["1.0", "1e2", "true", "null", "[1]", "{}"])
     parsed = with_json(texts(spark, expected), "text", "value")
     assert dict(rows_of(parsed.select("text", string_or_digits(F.col("value"))))) == expected
+
+
+def test_a_session_is_never_changed_unseen_or_against_its_choice(spark, caplog):
+    session, key = spark.newSession(), "spark.sql.variant.allowDuplicateKeys"
+    session.conf.set(key, "false")
+    with pytest.raises(RuntimeError, match=key):
+        with_json(texts(session, []), "text", "value")
+    session.conf.unset(key)
+    with_json(texts(session, []), "text", "value")
+    assert key in caplog.text

@@ -3,21 +3,30 @@
 import json
 import random
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
 
 from duetide import Settings
+from duetide.config import TODAY_VARIABLE
+from duetide.plans.chat.export import group_csv_export
+from duetide.plans.chat.prompts import PromptConfigError
+from duetide.plans.priority.daily import daily_run
 from duetide.plans.priority.history import daily_lists, priority_backfill
-from duetide.plans.priority.lists import priority_list, priority_list_flagged, priority_ranking_full
+from duetide.plans.priority.lists import (
+    LIST_COLUMNS,
+    priority_list,
+    priority_list_flagged,
+    priority_ranking_full,
+)
 from duetide.plans.priority.response import RESPONSE_FILE, priority_response
-from duetide.sources.outputs import DayTable, Output
 from tests.support import (
     Source,
     Stopped,
     assert_same_rows,
     at,
+    data_files,
     day,
     frame,
     rows_of,
@@ -121,8 +130,7 @@ def test_early_elimination_keeps_the_winners_whatever_their_backlog(spark):
 
 def test_the_response_is_one_json_document_that_a_rerun_replaces(spark, source, output):
     def published() -> dict:
-        (folder,) = Output(spark, output).paths()
-        return json.loads(Path(folder, RESPONSE_FILE).read_text(encoding="utf-8"))
+        return json.loads(Path(output, RESPONSE_FILE).read_text(encoding="utf-8"))
 
     name = ' "A\\B"\r\n岚🌿 '
     source.add("portfolio", [snapshot(n, companyname=name) for n in range(12)])
@@ -142,18 +150,62 @@ def test_the_response_is_one_json_document_that_a_rerun_replaces(spark, source,
 def test_backfill_replaces_only_its_days_and_survives_a_stop(spark, source, output, tmp_path):
     source.add("portfolio", [snapshot(1, day=day(offset)) for offset in (-2, -1, 0)])
     before = rows_of(priority_backfill(spark, source.path, output=output))
-    table = DayTable(spark, output)
-    untouched = table.paths()[0]
+    untouched = data_files(f"{output}/lists/day={day(-2)}")
 
     corrected = Source(tmp_path / "corrected")
     corrected.add("portfolio", [snapshot(2, day=day(-2)), snapshot(2)])
     with stop_at_publication(1, completed=False), pytest.raises(Stopped):
         priority_backfill(spark, corrected.path, output=output, first_day=day(-1))
-    assert rows_of(table.read()) == before
+    assert rows_of(spark.read.parquet(f"{output}/lists"), "day", *LIST_COLUMNS) == before
 
     rerun = priority_backfill(spark, corrected.path, output=output, first_day=day(-1))
     assert rows_of(rerun, "day", "company_id") == [(day(-2), 1), (day(0), 2)]
-    assert untouched in table.paths()
+    assert rows_of(spark.read.parquet(f"{output}/lists"), *rerun.columns) == rows_of(rerun)
+    assert untouched and untouched < data_files(f"{output}/lists")
 
     completed = priority_backfill(spark, source.path, output=output, skip_stored=True)
     assert rows_of(completed, "day", "company_id") == [(day(-2), 1), (day(-1), 1), (day(0), 2)]
+
+
+def test_without_settings_today_is_the_current_utc_date(spark, source, monkeypatch):
+    monkeypatch.delenv(TODAY_VARIABLE)
+    now = datetime.now(UTC).date()
+    rows = [
+        snapshot(n, day=on, next_fye_to_file="2999-12-31") for n, on in enumerate([day(0), now])
+    ]
+    source.add("portfolio", rows)
+    listed = rows_of(priority_list(spark, source.path), "company_id")
+    assert listed == [(1,)] or datetime.now(UTC).date() > now
+
+
+def test_a_rerun_replaces_the_export_for_a_plain_reader(spark, source, output):
+    source.add("portfolio", [snapshot(1, day=day(-1), staff_grouping="ampoc 2"), snapshot(2)])
+    for offset in (-1, 0):
+        group_csv_export(spark, source.path, Settings(as_of=day(offset)), output)
+    exported = spark.read.csv(f"{output}/export", header=True)
+    assert rows_of(exported, "staff_grouping", "company_id") == [("ampoc 1", "2")]
+
+
+def test_the_daily_run_publishes_everything_or_nothing(spark, source, output, tmp_path):
+    config = tmp_path / "prompt.json"
+    config.write_text('{"json_format": {}, "static_prompts": "é {today_date}"}', encoding="utf-8")
+    year_ends = [(1, "2024-08-28"), (1, "TBC"), (2, "2024-08-27"), (3, None), (3, None)]
+    source.add("portfolio", [snapshot(n, next_fye_to_file=end) for n, end in year_ends])
+    source.add("subscriptions", [term(1, 2), term(2, 2)])
+    Path(output).mkdir()
+    Path(output, "notes.txt").write_text("not the job's")
+    expected = [("ampoc 1", 5, 6, 4, 3, 1, 1, 1, 1, 12, 1)]
+    expected += [(f"ampoc {n}", *10 * [0]) for n in range(2, 6)]
+    for _ in range(2):
+        report = daily_run(spark, source.path, output=output, config_file=str(config))
+        assert rows_of(report) == expected
+
+    config.write_text("{")
+    source.add("portfolio", [snapshot(4)])
+    with pytest.raises(PromptConfigError):
+        daily_run(spark, source.path, output=output, config_file=str(config))
+    assert rows_of(spark.read.parquet(f"{output}/report")) == expected
+    assert spark.read.csv(f"{output}/export", header=True).count() == 4
+    assert rows_of(spark.read.parquet(f"{output}/prompts"), "prompt") == [("é 2025-04-28",)]
+    assert list(json.loads(Path(output, RESPONSE_FILE).read_text())) == ["df_1"]
+    assert Path(output, "notes.txt").exists()

@@ -60,10 +60,19 @@ def test_a_salted_lookup_spreads_hot_and_null_keys_without_adaptive_execution(sp
         assert_same_rows(joined, rows.join(facts, "key", "left").select(*joined.columns))
 
 
+def test_identical_copies_of_a_hot_row_reach_several_tasks(spark):
+    copies = spark.range(0, ROWS, 1, 2).select((F.col("id") * 0).alias("key"))
+    facts = spark.range(5).select(F.col("id").alias("key"), F.lit("known").alias("fact"))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(copies, facts, ["key"], {0: 16}, scanned=True)
+        assert largest_task_share(joined) < 0.3
+        assert joined.where("fact = 'known'").count() == ROWS
+
+
 def test_a_fan_out_splits_a_hot_key_on_its_right_side(spark, skewed):
     keys = spark.range(ROWS).toDF("key")
     assert "skew=true" not in final_plan(keys.join(skewed, "key", "left"))
-    assert "skew=true" in final_plan(fan_out(keys, skewed, ["key"]))
+    assert "skew=true" in final_plan(fan_out(keys, skewed, "key", hot_rows=1000))
 
 
 def test_no_slice_holds_a_whole_hot_group(skewed):
@@ -141,3 +150,20 @@ def test_json_is_parsed_once_and_in_the_jvm(spark, sample, job):
     plan = final_plan(JOBS[job](spark, sample))
     assert plan.count("parseJson") == 1
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "scans", "shuffles"),
+    [("portfolio_wide", 3, 5), ("priority_ranking_full", 2, 5), ("group_prompts", 2, 3)],
+)
+def test_scans_and_shuffles_stay_few(spark, sample, job, scans, shuffles):
+    plan = final_plan(JOBS[job](spark, sample))
+    assert plan.count("FileScan") <= scans
+    assert len(re.findall(r"\bExchange", plan)) <= shuffles
+
+
+def test_dealing_large_buckets_into_parts_loses_no_near_name(spark, monkeypatch):
+    family = spark.range(200).select(F.concat(F.lit("shelfcompany"), F.col("id") * 7))
+    whole = similarity.near_texts(family, None, 2).toArrow()
+    monkeypatch.setattr(similarity, "TEXTS_PER_PART", 3)
+    assert_same_rows(similarity.near_texts(family, None, 2), whole)

@@ -1,5 +1,7 @@
 """Reading sources, scratch space and published outputs."""
 
+import itertools
+from contextlib import suppress
 from pathlib import Path
 from unittest import mock
 
@@ -8,11 +10,21 @@ from pyspark.sql import functions as F
 
 from duetide.plans.priority.lists import priority_list
 from duetide.sources import files
-from duetide.sources.outputs import DayTable, KeyedTable, Table
+from duetide.sources.outputs import Output
+from duetide.sources.partitions import PartitionedTable
 from duetide.sources.scratch import materialize, scratch_scope, shared_folder
 from duetide.sources.tables import MissingColumnError, conform, read_table, stream_table
 from duetide.streaming.snapshots import stream_last_reconciliation
-from tests.support import Stopped, day, final_plan, frame, rows_of, snapshot, stop_at_publication
+from tests.support import (
+    Stopped,
+    data_files,
+    day,
+    final_plan,
+    frame,
+    rows_of,
+    snapshot,
+    stop_at_publication,
+)
 
 
 @pytest.mark.parametrize("read", [read_table, stream_table])
@@ -70,61 +82,82 @@ def test_a_scratch_scope_removes_its_own_tables_only(spark):
     assert outside.count() == 3
 
 
-def test_a_stopped_write_leaves_the_previous_table_and_foreign_files_alone(spark, output):
-    table = Table(spark, output)
-    with pytest.raises(FileNotFoundError):
-        table.read()
-    first = table.replace(spark.range(2))
+def test_a_stopped_write_leaves_the_previous_table_and_a_rerun_deletes_nothing(spark, output):
+    def run(size: int) -> None:
+        with Output(spark, output).update() as update:
+            update.table("numbers", spark.range(size))
+
+    run(2)
     Path(output, "notes.txt").write_text("not the job's")
     with stop_at_publication(1, completed=False), pytest.raises(Stopped):
-        table.replace(spark.range(5))
-    assert table.read().count() == 2
-    assert table.obsolete_paths() == []
-
-    assert table.replace(table.read().union(spark.range(1))).count() == 3
-    assert first.count() == 2
-    assert [Path(path).name[-1] for path in table.obsolete_paths()] == ["1", "2"]
+        run(5)
+    assert spark.read.parquet(f"{output}/numbers").count() == 2
+    run(3)
+    assert spark.read.parquet(f"{output}/numbers").count() == 3
+    (replaced,) = Path(output).glob("_replaced/*/numbers")
+    assert spark.read.parquet(str(replaced)).count() == 2
     assert Path(output, "notes.txt").exists()
 
 
-def test_a_day_table_can_be_emptied_and_keeps_its_columns(spark, output):
-    rows = spark.createDataFrame([(day(0), 1)], "day date, n int")
-    table = DayTable(spark, output)
-    table.replace_days(rows)
-    assert table.days() == [day(0)]
-    table.replace_days(rows.limit(0), covers=lambda _: True)
-    assert table.read().dtypes == rows.dtypes
-    assert table.read().isEmpty()
+def test_an_update_that_is_stopped_at_any_move_ends_up_whole_or_absent(spark, tmp_path):
+    def publish(folder: str, text: str) -> None:
+        with Output(spark, folder).update() as update:
+            update.text("one", text)
+            update.text("other", text)
+
+    move, outcomes = files.move, []
+    for allowed in range(8):
+        folder, moves = str(tmp_path / str(allowed)), itertools.count()
 
+        def interrupted(*arguments: object) -> None:
+            if next(moves) == allowed:
+                raise Stopped
+            move(*arguments)
 
-def test_matching_rows_are_picked_before_the_shuffle_and_key_filters_reach_the_scan(spark, output):
-    table = KeyedTable(spark, output, ["id", "part"])
-    for version in (1, 2):
-        rows = spark.range(100).withColumn("part", F.explode(F.lit([1, 2])))
-        table.upsert(rows.withColumn("version", F.lit(version)))
-    picked = table.matching(spark.range(2), ["id"]).where("part > 1")
-    assert rows_of(picked) == [(0, 2, 2), (1, 2, 2)]
-    below_shuffle = final_plan(picked).split("Exchange hashpartitioning", 1)[1]
-    assert "LeftSemi" in below_shuffle and "GreaterThan(part,1)" in below_shuffle
+        publish(folder, "old")
+        with mock.patch.object(files, "move", interrupted), suppress(Stopped):
+            publish(folder, "new")
+        outcomes.append(tuple(map(Output(spark, folder).text, ("one", "other"))))
+    assert outcomes == 3 * [("old", "old")] + 5 * [("new", "new")]
 
 
-def test_a_keyed_table_follows_a_dictionary_through_upserts_removals_and_folds(spark, output):
+def test_a_partitioned_table_follows_a_dictionary_and_can_be_emptied(spark, output):
     steps = [
         ({"a": 1, "b": 1, None: 1}, []),
         ({"a": 2}, ["a", "b"]),
         ({None: None}, ["unknown"]),
         ({"b": 4}, ["a"]),
-        ({}, [None]),
+        ({}, [None, "b"]),
     ]
-    table, expected = KeyedTable(spark, output, ["key"], max_parts=2), {}
+    expected = {}
     for values, removed in steps:
-        table.upsert(
-            spark.createDataFrame(list(values.items()), "key string, value int"),
-            remove=spark.createDataFrame([(key,) for key in removed], "key string"),
-        )
+        table = PartitionedTable(Output(spark, output), "values", bucket_key=["key"])
+        rows = spark.createDataFrame(list(values.items()), "key string, value int")
+        keys = spark.createDataFrame([(key,) for key in removed], "key string")
+        with table.output.update() as update:
+            table.upsert(update, rows, ["key"], remove=keys)
         expected = {key: value for key, value in expected.items() if key not in removed} | values
-        stored = rows_of(KeyedTable(spark, output).read())
+        stored = rows_of(table.read())
         assert dict(stored) == expected and len(stored) == len(expected)
-        assert len(table.paths()) <= 2
-    with pytest.raises(ValueError, match="another table"):
-        KeyedTable(spark, output, ["value"])
+    assert table.read().dtypes == rows.dtypes
+
+
+def test_a_small_upsert_reads_and_writes_one_bucket_and_leaves_nothing_behind(spark, output):
+    table = PartitionedTable(Output(spark, output), "numbers", bucket_key=["id"])
+
+    def upsert(rows) -> set[Path]:
+        with table.output.update() as update:
+            table.upsert(update, rows, ["id"])
+        return data_files(output)
+
+    before = upsert(spark.range(1000))
+    entries = len(list(Path(output).rglob("*")))
+    untouched = before & upsert(spark.range(1))
+    assert len(untouched) == len(before) - 1 == 7
+    # The other buckets are spoiled on purpose, to show that nothing reads them.
+    for file in untouched:
+        file.write_bytes(b"spoiled")
+    for _ in range(3):
+        upsert(spark.range(1))
+    assert rows_of(table.matching(spark.range(1), ["id"])) == [(0,)]
+    assert len(list(Path(output).rglob("*"))) == entries

@@ -1,7 +1,8 @@
 """Every job with an exact result returns what its SQL statement says."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
@@ -17,7 +18,7 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+def comparisons(request, spark) -> Iterator[Callable[[str, str], dict[str, Future]]]:
     """The selected comparisons, run side by side, since one small job leaves most cores idle."""
 
     def compare(name: str, source: str, settings: dict[str, str]) -> None:
@@ -29,16 +30,17 @@ def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     selected = request.session.items
     cases = [test.callspec.params for test in selected if test.module is request.module]
     with ThreadPoolExecutor(4) as pool:
-        yield {
-            (name, tables): pool.submit(
-                compare, name, request.getfixturevalue(tables), SETTINGS[tables]
-            )
-            for name, tables in ((case["name"], case["tables"]) for case in cases)
-        }
+
+        @cache
+        def start(tables: str, source: str) -> dict[str, Future]:
+            names = [case["name"] for case in cases if case["tables"] == tables]
+            return {name: pool.submit(compare, name, source, SETTINGS[tables]) for name in names}
+
+        yield start
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if has_spec(name)])
 @pytest.mark.parametrize("tables", SETTINGS)
-def test_job_matches_its_statement(comparisons, name, tables):
-    comparisons[name, tables].result()
+def test_job_matches_its_statement(request, comparisons, name, tables):
+    comparisons(tables, request.getfixturevalue(tables))[name].result()

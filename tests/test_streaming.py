@@ -10,7 +10,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from duetide.catalog import JOBS
-from duetide.sources.outputs import KeyedTable
 from duetide.streaming.alerts import stream_backlog_alerts
 from duetide.streaming.registry import stream_cessation_cancellations, stream_registry_sessions
 from duetide.streaming.reply_health import stream_reply_health
@@ -47,8 +46,6 @@ def run_with_a_stop_after_every_write(job, *arguments, **options):
 def test_overlapping_deliveries_and_restarts_change_nothing(spark, source, output, name):
     tables = awkward.tables(seed=3)
     source.add("subscriptions", tables.pop("subscriptions"))
-    if name == "stream_backlog_alerts":
-        tables["portfolio"].sort(key=lambda row: (row["loaded_at"], row["day"]))
     for table, rows in tables.items():
         source.add(table, rows[: len(rows) * 6 // 10])
     JOBS[name](spark, source.path, output=output)
@@ -59,7 +56,6 @@ def test_overlapping_deliveries_and_restarts_change_nothing(spark, source, outpu
 
 
 def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, source, output):
-    numbers = KeyedTable(spark, f"{output}/numbers", ["uen"])
     pace = Pace(interval="100 milliseconds")
     with ThreadPoolExecutor() as pool:
         job = pool.submit(JOBS["stream_last_reconciliation"], spark, source.path, output, pace)
@@ -67,9 +63,11 @@ def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, source,
             for offset in (-1, 0):
                 source.add("portfolio", [snapshot(1, uen="U1", day=day(offset), recon_24h=1)])
                 expected, patience = [("U1", day(offset), day(offset))], time.monotonic() + 120
-                while not (numbers.exists() and rows_of(numbers.read()) == expected):
+                while not spark.streams.active:
                     assert not job.done() and time.monotonic() < patience
                     time.sleep(0.2)
+                spark.streams.active[0].processAllAvailable()
+                assert rows_of(spark.read.parquet(f"{output}/numbers").drop("bucket")) == expected
         finally:
             for query in spark.streams.active:
                 query.stop()
@@ -101,6 +99,17 @@ def test_an_alert_stays_open_across_batches_and_ignores_older_days(spark, source
     ]
 
 
+@pytest.mark.parametrize("order", [(2, 1, 0), (0, 2, 1)])
+def test_alerts_do_not_depend_on_the_order_of_the_files(spark, source, order):
+    for hour in order:
+        backlog = (150, 10, 120)[hour]
+        source.add("portfolio", [snapshot(1, loaded_at=at(hours=hour), sb_stock_l_3mos=backlog)])
+    assert rows_of(stream_backlog_alerts(spark, source.path, pace=Pace(files_per_batch=1))) == [
+        (1, 1, at(hours=0), at(hours=1), 150),
+        (1, 2, at(hours=2), None, 120),
+    ]
+
+
 def test_a_late_call_joins_two_sessions(spark, source, output):
     def sessions() -> list[tuple]:
         found = stream_registry_sessions(spark, source.path, output)
@@ -138,5 +147,5 @@ def test_invalid_replies_are_kept_once_with_their_raw_text(spark, source, output
     source.add("replies", [reply(1, " Sorry, too long. "), reply(2, "[]")] * 2)
     health = stream_reply_health(spark, source.path, output)
     assert rows_of(health, "reply_count", "other_json", "invalid") == [(2, 1, 1)]
-    invalid = KeyedTable(spark, f"{output}/invalid", ["reply_id"]).read()
+    invalid = spark.read.parquet(f"{output}/invalid")
     assert rows_of(invalid, "reply_id", "reply") == [(1, " Sorry, too long. ")]
