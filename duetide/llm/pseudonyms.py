@@ -75,7 +75,9 @@ def _luhn_digit(digits: Column) -> Column:
 
 def _read_card(text: Column) -> Column:
     def read(digits: Column) -> Column:
-        valid = _luhn_digit(F.slice(digits, 1, F.size(digits) - 1)) == F.element_at(digits, -1)
+        checked = _luhn_digit(F.slice(digits, 1, F.size(digits) - 1)) == F.element_at(digits, -1)
+        # The numbers of payment cards begin with 2 to 6.
+        valid = checked & digits[0].between(2, 6)
         return F.when(valid, _decimal(F.slice(digits, 2, F.size(digits) - 2)))
 
     return let(_integers(text), read)
