@@ -89,4 +89,6 @@ def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
 def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The bytes of the stretches of ``values`` between consecutive ``offsets``."""
     bounds = pa.py_buffer((offsets * values.itemsize).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)]
+    )

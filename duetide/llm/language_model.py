@@ -62,7 +62,9 @@ class LanguageModel:
                 lambda chunk_id, chunk: [Packet("chunk", chunk_id, chunk)],
             )
             chunks = keep(with_figures, "chunks")
-        found = ngrams.look_up_bigrams(chunks, self.bigrams, summary.pair_shards, ("count", "extra"))
+        found = ngrams.look_up_bigrams(
+            chunks, self.bigrams, summary.pair_shards, ("count", "extra")
+        )
         scores = packets.deliver([chunks, found], lambda _, inbox: _score(inbox, summary), _SCORES)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
@@ -117,7 +119,9 @@ def _with_seatings(words: DataFrame, samples: list[Sample]) -> DataFrame:
 
     def join(shard: int, inbox: Inbox) -> Iterator[Packet]:
         counted = {name: inbox["words"][name] for name in ("hash", "count")}
-        sampled = {name + number: inbox[number][name] for number in numbers for name in WORD_SEATING}
+        sampled = {
+            name + number: inbox[number][name] for number in numbers for name in WORD_SEATING
+        }
         yield Packet("words", shard, counted | sampled)
 
     seatings = [sample.seating.withColumn("kind", F.lit(n)) for n, sample in zip(numbers, samples)]

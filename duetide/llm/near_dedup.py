@@ -38,9 +38,9 @@ def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFr
     """Each document's ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     Documents are linked if their sets of word shingles, with A to Z lowered, are similar enough.
-    ``component_id`` is the smallest ``doc_id`` that links lead to, and that document is kept. A text
-    with fewer words than a shingle is one shingle. A text that is null or has no words is linked
-    with nothing. Texts of any length are compared whole.
+    ``component_id`` is the smallest ``doc_id`` that links lead to, and that document is kept. A
+    text with fewer words than a shingle is one shingle. A text that is null or has no words is
+    linked with nothing. Texts of any length are compared whole.
 
     There is one row per id. Rows that share an id are one document, whose text is the one with the
     most shingles. Rows with a null id take no part. Other columns are ignored, and an empty table
@@ -50,10 +50,14 @@ def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """One row for each kept document, and all rows with a null id, with their columns unchanged."""
+    """One row for each kept document, and all rows with a null id, with their columns unchanged.
+
+    Of rows alike in id and text, the one whose other columns come first as text stays.
+    """
     kept = _classify(docs, forest).where("kept")
-    rows = _once_each(docs, F.struct("*").alias("row")).join(kept, _ROW, "left_semi")
-    return rows.select("row.*").union(docs.where(F.isnull("doc_id")))
+    others = F.col("row").dropFields("text").cast("string")
+    rows = first_row(_identified(docs, F.struct("*").alias("row")), _ROW, [others])
+    return rows.join(kept, _ROW, "left_semi").select("row.*").union(docs.where(F.isnull("doc_id")))
 
 
 def _identified(docs: DataFrame, content: Column) -> DataFrame:
@@ -61,20 +65,17 @@ def _identified(docs: DataFrame, content: Column) -> DataFrame:
     return docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("bigint"), digest, content)
 
 
-def _once_each(docs: DataFrame, content: Column) -> DataFrame:
-    rows = _identified(docs, content)
-    return first_row(rows, _ROW, [F.isnull(rows.columns[-1])])
-
-
 def _classify(docs: DataFrame, forest: Forest) -> DataFrame:
     sketch = per_text(forest.sketch, SKETCH)(utf8("text")).alias("sketch")
     with workspace(docs.sparkSession) as keep:
         sketched = _identified(docs, sketch).select(*_ROW, "sketch.*")
-        sketches = store(first_row(sketched, ["doc_id"], [F.desc("n_shingles"), "digest"]), "sketches")
+        longest = first_row(sketched, ["doc_id"], [F.desc("n_shingles"), "digest"])
+        sketches = store(longest, "sketches")
         worded = sketches.where(F.col("n_shingles") > 0)
         originals = store(first_row(worded, ["fingerprint"], ["doc_id"]), "originals")
-        components = _link(originals, _once_each(docs, utf8("text").alias("data")), forest)
-        by_set = _with_clusters(originals.select("doc_id", "fingerprint"), components).drop("doc_id")
+        texts = first_row(_identified(docs, utf8("text").alias("data")), _ROW, [F.length("data")])
+        components = _link(originals, texts, forest)
+        by_set = _with_clusters(originals, components).select("fingerprint", "cluster")
         component = F.coalesce("cluster", "doc_id")
         classes = lookup(sketches.drop("signature"), by_set, ["fingerprint"]).select(
             *_ROW,
@@ -107,8 +108,12 @@ def _with_clusters(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("cluster", F.coalesce("cluster", "doc_id"))
 
 
+def _prefix(depth: int) -> Column:
+    return F.substring("path", 1, LABEL_BYTES * depth)
+
+
 def _node(depth: int) -> Column:
-    return F.xxhash64("tree", F.substring("path", 1, LABEL_BYTES * depth))
+    return F.xxhash64("tree", _prefix(depth))
 
 
 def _shared_entries(originals: DataFrame, forest: Forest) -> DataFrame:
@@ -139,13 +144,10 @@ def _neighbours(entries: DataFrame, forest: Forest) -> DataFrame:
         leaf = F.when(F.isnull("count"), F.col("leaf")).otherwise(deeper)
         leaves = leaves.join(full, "leaf", "left").withColumn("leaf", leaf).drop("count")
 
-    before = F.lag(F.struct("doc_id", "path")).over(Window.partitionBy("leaf").orderBy("path", "doc_id"))
-    common = F.coalesce(
-        *[
-            F.when(F.col("before.path").startswith(F.substring("path", 1, LABEL_BYTES * depth)), depth)
-            for depth in reversed(depths)
-        ]
-    )
+    in_order = Window.partitionBy("leaf").orderBy("path", "doc_id")
+    before = F.lag(F.struct("doc_id", "path")).over(in_order)
+    shared = [F.when(F.col("before.path").startswith(_prefix(depth)), depth) for depth in depths]
+    common = F.coalesce(*reversed(shared))
     scored = (
         leaves.withColumn("before", before)
         .groupBy("doc_id", F.col("before.doc_id").alias("neighbour"))
@@ -158,8 +160,8 @@ def _neighbours(entries: DataFrame, forest: Forest) -> DataFrame:
 def _hubs(entries: DataFrame) -> DataFrame:
     """For each text, the ``hub`` of most of its regions, and the number of those, ``votes``.
 
-    A region's hub is the text whose regions are the most populous. In a family of edited copies that
-    is the original, which each copy resembles more than it resembles the others.
+    A region's hub is the text whose regions are the most populous. In a family of edited copies
+    that is the original, which each copy resembles more than it resembles the others.
     """
     standing = entries.groupBy("doc_id").agg(F.sum("population").alias("standing"))
     ranked = entries.select("doc_id", "region").join(standing, "doc_id")
@@ -219,7 +221,9 @@ def _remaining_pairs(
     seats = _undecided(able, "reach")
     calls = _in_tiles(seats, forest).count() // _SIGNATURES_PER_CALL + 1
     signed = seats.join(members.select("doc_id", "n_shingles", "signature", "block"), "doc_id")
-    tiles = _in_tiles(signed, forest).withColumn("call", F.pmod(F.xxhash64("region", *_TILE), calls))
+    tiles = _in_tiles(signed, forest).withColumn(
+        "call", F.pmod(F.xxhash64("region", *_TILE), calls)
+    )
     return (
         spread(tiles, ["call"])
         .groupBy("call")
@@ -228,7 +232,7 @@ def _remaining_pairs(
 
 
 def _undecided(entries: DataFrame, *carried: str) -> DataFrame:
-    """The entries of regions with several clusters, with the ``largest`` and how many ``others``."""
+    """The entries of regions with several clusters, the ``largest`` and how many ``others``."""
     entries = store(entries.select("region", "tree", "doc_id", "cluster", *carried), "seats")
     clusters = entries.groupBy("region", "cluster").agg(F.count("*").alias("size"))
     regions = clusters.groupBy("region").agg(
@@ -241,7 +245,7 @@ def _undecided(entries: DataFrame, *carried: str) -> DataFrame:
 
 
 def _in_tiles(seats: DataFrame, forest: Forest) -> DataFrame:
-    """Cut regions into parts, and copy each part into the tiles that pair it with another or itself.
+    """Cut regions into parts, and copy each into the tiles that pair it with a part or itself.
 
     The largest cluster has parts of its own, which are never paired with one another.
     """

@@ -1,4 +1,4 @@
-"""An exact bound on what a text can share with any text of another cluster, found in linear time."""
+"""An exact bound, found in linear time, on what a text can share with one of another cluster."""
 
 from collections.abc import Iterator
 
@@ -14,7 +14,7 @@ from duetide.llm.runtime import store
 
 
 def shingle_reach(texts: DataFrame, forest: Forest, chunk_bytes: int = 4 << 20) -> DataFrame:
-    """For ``doc_id``, ``cluster`` and ``data``: how many shingles another cluster has too, ``reach``.
+    """Each ``doc_id`` with its ``reach``: the shingles of its ``data`` in another ``cluster``.
 
     Texts that resemble each other only through a common passage reach no further than that passage.
     A chunk of texts asks about each of its shingles once, so a very common one makes no shard hot.

@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duetide.llm import arrays
 from duetide.llm.runtime import store
 from duetide.operators.ranking import top_rows
 from duetide.operators.skew import spread
@@ -153,7 +152,8 @@ def _exactly_multipliable(queries: np.ndarray, corpus: np.ndarray) -> tuple[np.n
 
 
 def _as_longs(scores: np.ndarray) -> np.ndarray:
-    return (scores.clip(_LONG.min, _LONG.max) if scores.dtype == object else scores).astype(np.int64)
+    in_range = scores.clip(_LONG.min, _LONG.max) if scores.dtype == object else scores
+    return in_range.astype(np.int64)
 
 
 def _in_parts(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:

@@ -33,7 +33,9 @@ class Prior:
         if not 0 < self.discount < 1 or self.strength <= 0:
             raise ValueError("the discount must lie between 0 and 1, and the strength above 0")
 
-    def own_share(self, customers: np.ndarray, tables: np.ndarray, guests: np.ndarray) -> np.ndarray:
+    def own_share(
+        self, customers: np.ndarray, tables: np.ndarray, guests: np.ndarray
+    ) -> np.ndarray:
         """The chance that a newcomer joins a table with this dish, among ``guests`` in all."""
         return (customers - self.discount * tables) / (self.strength + guests)
 
@@ -58,7 +60,9 @@ class Prior:
         starts = np.flatnonzero(starts_run(sizes))
         for size, dishes in zip(sizes[starts], np.split(order, starts[1:])):
             if size > TABULATED:
-                tables[dishes] += _crowded(customers[dishes], weights[dishes], self.discount, chance)
+                tables[dishes] += _crowded(
+                    customers[dishes], weights[dishes], self.discount, chance
+                )
             elif size > 1:
                 ways = _log_stirling(self.discount)[size, 1 : size + 1, None]
                 logs = ways + np.arange(size)[:, None] * np.log(weights[dishes])

@@ -19,4 +19,6 @@ def session(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of vocabularies")
     return os.environ["TOKENIZER_DIR"]

@@ -66,4 +66,6 @@ def test_the_query_renders_whole_conversations(session, sample):
     written = "<|im_start|>" + log["role"] + "\n" + log["text"] + "<|im_end|>\n"
     texts = set(written.groupby(log["conv_id"]).sum())
     maximal = {a for a in texts if not any(b != a and b.startswith(a) for b in texts)}
-    assert sorted(row.text for row in chat_transcripts(session, sample).collect()) == sorted(maximal)
+    assert sorted(
+        row.text for row in chat_transcripts(session, sample).collect()
+    ) == sorted(maximal)

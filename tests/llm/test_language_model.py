@@ -40,7 +40,9 @@ def test_tables_are_drawn_from_their_conditional_law(customers, weight):
 def test_the_chain_reaches_the_posterior_of_a_chinese_restaurant():
     prior, chance, tables = Prior(0.7, 2.0), np.random.default_rng(0), np.ones(20_000, int)
     for _ in range(20):
-        tables = prior.draw_tables(np.full(20_000, 12), prior.draw_rates(tables, chance) * 0.3, chance)
+        tables = prior.draw_tables(
+            np.full(20_000, 12), prior.draw_rates(tables, chance) * 0.3, chance
+        )
     assert distance(tables, tables_law(12, 0.7, lambda t: (2.0 + 0.7 * t) * 0.3)) < 0.015
 
 
@@ -56,7 +58,7 @@ def test_a_hand_worked_model_scores_odd_rows(session):
         *2 * [(1, 3, 3, pytest.approx(3 * math.log10(seen)))],
         (2, 1, 1, pytest.approx(math.log10(unseen))),
         (3, 4, 3, pytest.approx(math.log10(unseen * 0.75 * unknown * known * unseen))),
-        (4, 200_001, 200_001, pytest.approx(100_002 * math.log10(seen) + 99_999 * math.log10(unseen))),
+        (4, 200_001, 200_001, pytest.approx(np.log10([seen, unseen]) @ [100_002, 99_999])),
     ]
     assert model.score(documents(session, [])).collect() == []
 
@@ -69,7 +71,9 @@ def test_a_model_of_nothing_finds_everything_unknown(session):
 
 def test_a_sharded_model_is_a_distribution_and_can_be_made_again(session, output):
     rows = [(n, prose(n, 1 + n % 3 // 2, vocabulary=4) if n % 50 == 0 else "") for n in range(6000)]
-    model = fit_language_model(documents(session, rows), BRIEF, chunk_bytes=50_000, shard_tokens=500)
+    model = fit_language_model(
+        documents(session, rows), BRIEF, chunk_bytes=50_000, shard_tokens=500
+    )
     texts = level = [""]
     for _ in range(7):
         level = [f"{text} w{word}" for text in level for word in range(5)]

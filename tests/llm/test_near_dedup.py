@@ -13,7 +13,9 @@ def brute_force(texts):
     sets = {}
     for n, text in texts.items():
         tokens = lower_words(text)
-        sets[n] = {" ".join(tokens[at : at + 5]) for at in range(max(len(tokens) - 4, bool(tokens)))}
+        sets[n] = {
+            " ".join(tokens[at : at + 5]) for at in range(max(len(tokens) - 4, bool(tokens)))
+        }
     component = {n: n for n in texts}
     for a, b in itertools.combinations(texts, 2):
         common = len(sets[a] & sets[b])
@@ -42,7 +44,8 @@ def test_families_chains_and_common_passages_agree_with_brute_force(session):
     random.Random(0).shuffle(texts)
     texts = dict(enumerate(texts, start=-50))
     small = Forest(leaf_size=8, tile_texts=16, block_shingles=8000)
-    assert rows_of(near_duplicate_classes(documents(session, texts.items()), small)) == brute_force(texts)
+    found = near_duplicate_classes(documents(session, texts.items()), small)
+    assert rows_of(found) == brute_force(texts)
 
 
 def test_reach_counts_only_the_shingles_that_another_cluster_has(session):

@@ -26,6 +26,7 @@ def test_every_stage_takes_effect(session, tmp_path, tokenizer_dir):
     assert text.startswith(prose(1, 99)) and "@" in text and "jo@example" not in text
 
 
+@pytest.mark.usefixtures("tokenizer_dir")
 @pytest.mark.parametrize(
     ("name", "remaining"),
     [("quality_rules", 3), ("near_dedup", 14), ("pii", 15), ("mixing", 12), ("byte_bpe", 15)],

@@ -63,7 +63,9 @@ def test_each_rule_rejects_by_itself_and_rows_stay_whole(session):
     def repeating(repeat, other):
         return f"{prose(1, repeat)} {prose(2, other)} {prose(1, repeat)}"
 
-    rows = [(1, prose(0, 50)), (1, prose(0, 50)), (None, prose(0, 60)), (2, prose(0, 49)), (3, None)]
+    rows = [
+        (1, prose(0, 50)), (1, prose(0, 50)), (None, prose(0, 60)), (2, prose(0, 49)), (3, None)
+    ]
     rows += [(4, repeating(35, 130)), (5, repeating(35, 129))]
     rows += [(6, repeating(250, 300_000)), (7, repeating(251, 5000)), (8, "again " * 300_000)]
     docs = with_extras(documents(session, rows), "kept", "measures")

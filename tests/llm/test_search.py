@@ -32,7 +32,9 @@ def test_many_shards_and_blocks_agree_with_brute_force_despite_ties(session):
     unusable = [(None, [9, 9, 9, 9]), (400, None), (405, [9, None, 9, 9])]
     found = top_k(
         session.createDataFrame(queries + queries[:3] + unusable, VECTORS),
-        with_extras(session.createDataFrame(rows + rows[:50] + unusable, VECTORS), "shard", "score"),
+        with_extras(
+            session.createDataFrame(rows + rows[:50] + unusable, VECTORS), "shard", "score"
+        ),
         k=7,
         exclude_own_id=True,
         shard_values=400,
@@ -51,7 +53,9 @@ def test_the_threshold_stops_the_search_early(query):
 
 def test_large_scores_are_exact_and_stop_at_the_range_of_a_long(session):
     rows = [(1, [2**31, 1]), (2, [2**31, 2]), (3, [2**62, 0])]
-    found = top_k(session.createDataFrame(rows[:1], VECTORS), session.createDataFrame(rows, VECTORS))
+    found = top_k(
+        session.createDataFrame(rows[:1], VECTORS), session.createDataFrame(rows, VECTORS)
+    )
     assert rows_of(found) == [(1, 1, 3, 2**63 - 1), (1, 2, 2, 2**62 + 2), (1, 3, 1, 2**62 + 1)]
 
 
@@ -61,10 +65,10 @@ def test_an_empty_side_gives_no_rows(session):
 
 
 def test_quantizing_rounds_down_and_rejects_what_is_not_finite(session):
-    given = [[0.5, -0.0001], [math.nan], [1.0, -math.inf], [None], None]
+    given = [[0.5, -0.0001], [math.nan], [1.0, -math.inf], [None], None, [3e38]]
     embeddings = session.createDataFrame(list(enumerate(given)), "n int, embedding array<float>")
     found = embeddings.orderBy("n").select(quantize("embedding")).collect()
-    assert [row[0] for row in found] == [[512, -1], None, None, None, None]
+    assert [row[0] for row in found] == [[512, -1], None, None, None, None, [2**63 - 1]]
 
 
 def test_the_query_matches_its_statement(session, sample):

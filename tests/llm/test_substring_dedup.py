@@ -35,7 +35,8 @@ def assert_exact(session, rows, length, **options):
 
 
 def test_boundaries_and_odd_rows(session):
-    exact, short, split, long = prose(1, 60)[:200], prose(2, 60)[:199], prose(3, 60), prose(4, 40_000)
+    exact, short = prose(1, 60)[:200], prose(2, 60)[:199]
+    split, long = prose(3, 60), prose(4, 40_000)
     texts = [*ODD_TEXTS, f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", short, short]
     texts += [split, split[:150], split[150:], "b" * 200, "c" * 201, "xyz" * 30_000]
     texts += [long, long[65_400:65_700], f"{prose(5, 50)}!{prose(5, 50)}"]
