@@ -21,12 +21,12 @@ from duetide.llm import arrays
 from duetide.llm.runtime import store, workspace
 from duetide.llm.suffixes import BurrowsWheeler
 from duetide.llm.texts import bytes_of, per_text, regroup, utf8
-from duetide.operators.joins import lookup
 from duetide.operators.ranking import first_row
 from duetide.operators.skew import spread
 
 # What identifies a text: a document's id and hash, or a piece's anchor and hash.
 _KEY = ["owner", "digest"]
+_BOUNDS = ("start", "end")
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _PIECES = "array<struct<start: int, size: int, anchor: bigint, content: bigint, sites: int>>"
 _RESULT = f"""doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, spans {_SPANS},
@@ -71,7 +71,7 @@ def remove_repeated_substrings(
 def _repeats(
     texts: DataFrame, length: int, anchor_lengths: Sequence[int], index_bytes: int
 ) -> DataFrame:
-    """Overlapping ``spans`` that cover the repeated windows of each text that has any.
+    """The maximal ``spans`` of repeated windows of each text that has any.
 
     An anchor with more different pieces than one transform takes is split: its pieces are treated
     as texts in their turn, with longer anchors. An anchor as long as the window cannot be crowded.
@@ -89,8 +89,16 @@ def _repeats(
         )
     by_piece = found.withColumnsRenamed({"owner": "anchor", "digest": "content"})
     placed = places.join(by_piece, ["anchor", "content"]).withColumn("span", F.explode("spans"))
-    bounds = [(F.col("start") + F.col("span")[bound]).alias(bound) for bound in ("start", "end")]
-    return placed.groupBy(*_KEY).agg(F.collect_set(F.struct(*bounds)).alias("spans"))
+    bounds = [(F.col("start") + F.col("span")[bound]).alias(bound) for bound in _BOUNDS]
+    return _merged(placed.groupBy(*_KEY).agg(F.collect_set(F.struct(*bounds)).alias("spans")))
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    """With starts and ends sorted apart, there is a gap wherever a start follows the end before."""
+    ordered = found.select(*_KEY, *[F.sort_array(F.col("spans")[b]).alias(b) for b in _BOUNDS])
+    starts = F.filter("start", lambda at, n: F.coalesce(at > F.get("end", n - 1), F.lit(True)))
+    ends = F.filter("end", lambda at, n: F.coalesce(at < F.get("start", n + 1), F.lit(True)))
+    return ordered.select(*_KEY, F.arrays_zip(starts, ends).cast(_SPANS).alias("spans"))
 
 
 def _shared_pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
@@ -149,8 +157,11 @@ def _repeated_windows(pieces: pa.Table, length: int) -> pa.Table:
     origins, n_windows = arrays.offsets_of(sizes + 1)[:-1], sizes - length + 1
     windows = arrays.ranges(origins, n_windows)
     hits = windows[repeated[windows] | np.repeat(pieces["copies"].to_numpy() > 1, n_windows)]
-    spans, n_spans, _ = _spans_by_text(hits, hits + length, origins)
-    return pieces.select(_KEY).append_column("spans", spans).filter(n_spans > 0)
+    starts, ends = arrays.merge_spans(hits, hits + length)
+    piece = np.searchsorted(origins, starts, "right") - 1
+    spans = arrays.records(start=starts - origins[piece], end=ends - origins[piece])
+    repeating, n_spans = np.unique(piece, return_counts=True)
+    return pieces.select(_KEY).take(repeating).append_column("spans", arrays.lists(spans, n_spans))
 
 
 def _cut(length: int, anchor_length: int, texts: pa.BinaryArray) -> pa.ListArray:
@@ -210,28 +221,14 @@ def _sliding(
     return values
 
 
-def _spans_by_text(
-    starts: np.ndarray, ends: np.ndarray, origins: np.ndarray
-) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
-    """Each text's merged spans, their number and total length. Texts must lie a byte apart."""
-    starts, ends = arrays.merge_spans(starts, ends)
-    text = np.searchsorted(origins, starts, "right") - 1
-    n_spans = np.bincount(text, minlength=len(origins))
-    spans = arrays.records(start=starts - origins[text], end=ends - origins[text])
-    return arrays.lists(spans, n_spans), n_spans, arrays.stretch_sums(ends - starts, n_spans)
-
-
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in regroup(batches, "data", 1 << 21):
         content, sizes = bytes_of(batch["data"])
-        origins = arrays.offsets_of(sizes + 1)[:-1]
-        shifts = np.repeat(origins, batch["spans"].value_lengths().fill_null(0).to_numpy())
-        starts, ends = (bound.to_numpy() + shifts for bound in batch["spans"].flatten().flatten())
-        spans, n_spans, n_removed = _spans_by_text(starts, ends, origins)
-
-        shifts = np.repeat(arrays.offsets_of(sizes)[:-1], n_spans)
-        cuts = np.column_stack([bound.to_numpy() + shifts for bound in spans.values.flatten()])
-        stretches = np.diff(cuts.ravel(), prepend=0, append=len(content))
+        n_spans = batch["spans"].value_lengths().fill_null(0).to_numpy().astype(np.int64)
+        spans, origins = batch["spans"].flatten(), arrays.offsets_of(sizes)[:-1]
+        starts, ends = (spans.field(b).to_numpy() + np.repeat(origins, n_spans) for b in _BOUNDS)
+        n_removed = arrays.stretch_sums(ends - starts, n_spans)
+        stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(content))
         remaining = content[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         yield pa.record_batch(
             {
@@ -239,7 +236,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_bytes": sizes,
                 "n_removed": n_removed,
                 "n_spans": n_spans,
-                "spans": spans,
+                "spans": arrays.lists(spans, n_spans),
                 "kept": arrays.binaries(remaining, arrays.offsets_of(sizes - n_removed)),
             }
         )
