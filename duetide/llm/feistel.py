@@ -5,12 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ROUNDS = 10
-
+from duetide.llm.expressions import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+ROUNDS = 10
 
 
 def permute(digits: Column, radices: Column, key: Column, inverse: bool = False) -> Column:

@@ -14,7 +14,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duetide.llm.feistel import let, permute
+from duetide.llm.expressions import let
+from duetide.llm.feistel import permute
 
 # A number is not part of a word, nor of a longer number with dots or hyphens in it.
 _NUMBER_STARTS = "(?<![0-9A-Za-z_])(?<![0-9][.])(?<![0-9]{2}-)"

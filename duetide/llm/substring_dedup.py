@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetide.llm import arrays
+from duetide.llm.expressions import let
 from duetide.llm.runtime import store, workspace
 from duetide.llm.suffixes import BurrowsWheeler
 from duetide.llm.texts import bytes_of, per_text, regroup, utf8
@@ -43,10 +44,10 @@ def remove_repeated_substrings(
 ) -> DataFrame:
     """Remove each byte that lies in ``min_length`` bytes which also start somewhere else.
 
-    Returns for every row ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``spans`` (the maximal
-    removed runs as half-open byte ranges from 0) and ``kept``, the remaining bytes, which may begin
-    or end within a character. All occurrences go, overlapping ones and those in one text too, and
-    no match crosses the end of a text.
+    Returns for every row ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``spans`` (the
+    maximal removed runs as half-open byte ranges from 0) and ``kept``, the remaining bytes, which
+    may begin or end within a character. All occurrences go, overlapping ones and those in one text
+    too, and no match crosses the end of a text.
 
     A null text is empty. Every row is a document whatever its id, so a repeated row is a repeat.
     Other columns are ignored, and an empty table gives no rows. One transform covers about
@@ -119,19 +120,23 @@ def _distinct_pieces(texts: DataFrame, places: DataFrame) -> DataFrame:
         F.sum("copies").alias("copies"), F.min(place).alias("place")
     )
     piece = F.struct("anchor", "content", "copies", "place.start", "place.size")
-    wanted = distinct.groupBy("place.owner", "place.digest").agg(F.collect_list(piece).alias("wanted"))
+    wanted = distinct.groupBy("place.owner", "place.digest").agg(
+        F.collect_list(piece).alias("cuts")
+    )
 
-    def cut_out(piece: Column) -> Column:
+    def cut_out(data: Column, cut: Column) -> Column:
         return F.struct(
-            piece["anchor"].alias("owner"),
-            piece["content"].alias("digest"),
-            piece["copies"].alias("copies"),
-            piece["size"].alias("size"),
-            F.substring("data", piece["start"] + 1, piece["size"]).alias("data"),
+            cut["anchor"].alias("owner"),
+            cut["content"].alias("digest"),
+            cut["copies"].alias("copies"),
+            cut["size"].alias("size"),
+            F.substring(data, cut["start"] + 1, cut["size"]).alias("data"),
         )
 
+    # Each use of a binary column copies it, which for a long text would take quadratic time.
+    pieces = let(F.col("data"), lambda data: F.transform("cuts", lambda cut: cut_out(data, cut)))
     once = first_row(texts.select(*_KEY, "data"), _KEY, [F.octet_length("data")])
-    return once.join(store(wanted, "wanted"), _KEY).select(F.inline(F.transform("wanted", cut_out)))
+    return once.join(store(wanted, "wanted"), _KEY).select(F.inline(pieces))
 
 
 def _index(pieces: DataFrame, length: int, index_bytes: int) -> DataFrame:
@@ -141,7 +146,9 @@ def _index(pieces: DataFrame, length: int, index_bytes: int) -> DataFrame:
     def search(shard: pa.Table) -> pa.Table:
         return _repeated_windows(shard, length)
 
-    return dealt.groupBy("shard").applyInArrow(search, f"owner bigint, digest bigint, spans {_SPANS}")
+    return dealt.groupBy("shard").applyInArrow(
+        search, f"owner bigint, digest bigint, spans {_SPANS}"
+    )
 
 
 def _repeated_windows(pieces: pa.Table, length: int) -> pa.Table:
@@ -206,8 +213,9 @@ def _cut_slab(
     first = np.flatnonzero(arrays.starts_run(anchors, zones, moves // _MAX_PERIODIC_WINDOWS))
     bounds = at + np.append(moves[first], len(least))
     sites = np.diff(first, append=len(moves))
-    pieces = np.stack([zones[first] // 2, bounds[:-1], bounds[1:] + length - 1, anchors[first], sites])
-    return pieces[:, zones[first] % 2 == 1]
+    text, inside = np.divmod(zones[first], 2)
+    pieces = np.stack([text, bounds[:-1], bounds[1:] + length - 1, anchors[first], sites])
+    return pieces[:, inside == 1]
 
 
 def _sliding(
