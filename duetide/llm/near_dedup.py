@@ -43,10 +43,13 @@ def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFr
     linked with nothing. Texts of any length are compared whole.
 
     There is one row per id. Rows that share an id are one document, whose text is the one with the
-    most shingles. Rows with a null id take no part. Other columns are ignored, and an empty table
-    gives no rows.
+    most shingles. Each row with a null id is linked with nothing, has no component and is kept.
+    Other columns are ignored, and an empty table gives no rows.
     """
-    return _classify(docs, forest).drop("digest")
+    nameless = docs.where(F.isnull("doc_id")).select(
+        _sketch(forest)["n_shingles"].alias("n_shingles"), F.lit(True).alias("kept")
+    )
+    return _classify(docs, forest).drop("digest").unionByName(nameless, allowMissingColumns=True)
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -65,10 +68,13 @@ def _identified(docs: DataFrame, content: Column) -> DataFrame:
     return docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("bigint"), digest, content)
 
 
+def _sketch(forest: Forest) -> Column:
+    return per_text(forest.sketch, SKETCH)(utf8("text"))
+
+
 def _classify(docs: DataFrame, forest: Forest) -> DataFrame:
-    sketch = per_text(forest.sketch, SKETCH)(utf8("text")).alias("sketch")
     with workspace(docs.sparkSession) as keep:
-        sketched = _identified(docs, sketch).select(*_ROW, "sketch.*")
+        sketched = _identified(docs, _sketch(forest).alias("sketch")).select(*_ROW, "sketch.*")
         longest = first_row(sketched, ["doc_id"], [F.desc("n_shingles"), "digest"])
         sketches = store(longest, "sketches")
         worded = sketches.where(F.col("n_shingles") > 0)

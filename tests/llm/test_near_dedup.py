@@ -67,6 +67,12 @@ def test_dropping_keeps_one_whole_row_of_each_group(session):
     assert rows_of(kept, "doc_id", "text") == [rows[at] for at in (7, 8, 1, 4, 6, 9, 10)]
 
 
+def test_rows_without_an_id_are_reported_and_rows_with_one_id_are_one(session):
+    rows = [(None, "a b"), (None, "a b"), (1, "a b"), (1, "a b"), (1, None)]
+    found = rows_of(near_duplicate_classes(documents(session, rows)))
+    assert found == [(None, 1, None, True), (None, 1, None, True), (1, 1, 1, True)]
+
+
 def test_an_empty_table_gives_no_rows(session):
     assert near_duplicate_classes(documents(session, [])).collect() == []
 
