@@ -9,7 +9,7 @@ from duetide.operators.joins import lookup
 from duetide.operators.ranking import first_row
 from duetide.operators.similarity import near_texts
 from duetide.operators.skew import spread
-from duetide.plans.chat.replies import explode_entries, parse_replies
+from duetide.plans.chat.replies import explode_entries, parse_replies, raw_replies
 from duetide.plans.portfolio.snapshot import companies_on
 from duetide.sources.scratch import materialize
 from duetide.sources.tables import read_table
@@ -21,7 +21,9 @@ MIN_KEY_LENGTH = 8
 BLOCK_SIZE = 1000
 
 
-def reply_name_repair(spark: SparkSession, source: str) -> DataFrame:
+def reply_name_repair(
+    spark: SparkSession, source: str, replies_table: str | None = None
+) -> DataFrame:
     """For each name in the replies that no company ever had, the nearest name that one did have."""
     known = materialize(
         read_table(spark, source, "portfolio")
@@ -31,7 +33,7 @@ def reply_name_repair(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.min("company_id").alias("company_id")),
         "known",
     ).where(F.length("target") >= MIN_KEY_LENGTH)
-    entries = explode_entries(parse_replies(read_table(spark, source, "replies")), keep=[])
+    entries = explode_entries(parse_replies(raw_replies(spark, source, replies_table)), keep=[])
     mentioned = entries.select(name_key("company_name").alias("target")).distinct()
     unknown = materialize(mentioned.join(known, "target", "left_anti"), "unknown")
     unknown = unknown.where(F.length("target") >= MIN_KEY_LENGTH)

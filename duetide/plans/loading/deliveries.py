@@ -28,7 +28,7 @@ def load_delivery(delivery: DataFrame, folder: str) -> None:
     resumed by running it again.
     """
     with Output(delivery.sparkSession, folder).update() as update:
-        _merge(update, conform(delivery, "portfolio"), list(_rows_per_day(delivery)))
+        _merge(update, conform(delivery, "portfolio"), _rows_per_day(delivery))
 
 
 def snapshot_load(
@@ -42,10 +42,10 @@ def snapshot_load(
     portfolio = read_table(spark, source, "portfolio")
     folder = job_output(spark, output, "snapshot_load")
     delivery = unread_rows(portfolio, folder, loaded_since)
-    days = list(_rows_per_day(delivery))
-    affected = F.col("day").isin(days)
+    sizes = _rows_per_day(delivery)
+    affected = F.col("day").isin(list(sizes))
     with folder.update() as update:
-        counts = _account(portfolio.where(affected), _merge(update, delivery, days))
+        counts = _account(portfolio.where(affected), _merge(update, delivery, sizes))
         if folder.exists(DAY_COUNTS):
             counts = counts.union(folder.read(DAY_COUNTS, counts.schema).where(~affected))
         update.table(DAY_COUNTS, counts)
@@ -53,8 +53,9 @@ def snapshot_load(
     return folder.read(DAY_COUNTS, counts.schema)
 
 
-def _merge(update: Update, delivery: DataFrame, days: list[date]) -> DataFrame:
-    """Rewrite the delivery's ``days``, and return their new rows."""
+def _merge(update: Update, delivery: DataFrame, sizes: dict[date, int]) -> DataFrame:
+    """Rewrite the days for which the delivery has ``sizes``, and return their new rows."""
+    days = list(sizes)
     year_end, output = parse_date(F.col("next_fye_to_file")), update.output
     rows = delivery.withColumns(
         {
@@ -64,8 +65,9 @@ def _merge(update: Update, delivery: DataFrame, days: list[date]) -> DataFrame:
     )
     if output.exists(SNAPSHOT):
         rows = rows.unionByName(output.read(SNAPSHOT, rows.schema).where(F.col("day").isin(days)))
+        sizes = _rows_per_day(rows)
     # One shuffle both brings a company's versions together and lays out the files of each day.
-    files_per_day = max(_rows_per_day(rows).values(), default=0) // ROWS_PER_FILE + 1
+    files_per_day = max(sizes.values(), default=0) // ROWS_PER_FILE + 1
     placed = rows.withColumn("file", F.pmod(F.xxhash64("companyid"), files_per_day))
     by_file = thin_hot_keys(placed, "companyid", _loaded_last).repartition("day", "file")
     update.partitions(SNAPSHOT, _loaded_last(by_file).drop("file"), "day")
