@@ -64,19 +64,20 @@ def draw_samples(
     words: DataFrame, bigrams: DataFrame, word_shards: int, sampler: Sampler
 ) -> list[Sample]:
     """Run the chain. A bigram seen once always has one table, so only repeated ones take part."""
-    chain = _Chain(sampler, word_shards)
-    start = seated = store(for_each(bigrams, chain.set_up), "seats")
+    start = store(for_each(bigrams, _Chain(sampler, word_shards).set_up), "seats")
+    repeated, wanted, seated = (of_kind(start, kind) for kind in ("repeated", "wanted", "sums"))
     fixed = store(exchange([words, of_kind(start, "single")], _add_singles), "singles")
     (n_words,) = totals(words)
     root, samples = Root(n_words, n_words, n_words), []
     for sweep in range(sampler.burn_in + sampler.samples):
         chain = _Chain(sampler, word_shards, sweep, root)
         if samples:
-            rates = exchange([samples[-1].seating, of_kind(start, "sums")], chain.draw_rates)
-            seated = store(exchange([of_kind(start, "repeated"), rates], chain.seat_contexts), "seats")
-        seating = store(exchange([fixed, of_kind(seated, "sums")], chain.seat_root), "root")
+            rates = exchange([samples[-1].seating, wanted], chain.draw_rates)
+            seated = exchange([repeated, rates], chain.seat_contexts)
+        swept = store(exchange([fixed, seated], chain.seat_root), "sweep")
+        seating = of_kind(swept, "seating")
         root = Root(*totals(seating, "customers", "tables"))
-        samples.append(Sample(of_kind(seated, "tables"), seating, root))
+        samples.append(Sample(of_kind(swept, "tables"), seating, root))
     return samples[sampler.burn_in :]
 
 
@@ -94,24 +95,26 @@ class _Chain:
         repeated = self._localized(bigrams, bigrams["count"] > 1)
         first_guess = np.rint(repeated["count"] ** self.sampler.contexts.discount).astype(np.int64)
         yield Packet("repeated", shard, repeated)
+        yield from deal("wanted", repeated["home"], row=repeated["row"])
         yield from self._sums_by_word("single", single, single["count"])
         yield from self._sums_by_word("sums", repeated, first_guess)
 
     def draw_rates(self, shard: int, inbox: Inbox) -> Iterator[Packet]:
         """Tell the pair shards their words' rates as contexts and probabilities as dishes."""
-        seating, asked = inbox["seating"], inbox["sums"]
+        seating, asked = inbox["seating"], inbox["wanted"]
         rates = self.sampler.contexts.draw_rates(seating["own_tables"], self._chance(0, shard))
         chances = self.root.predict(self.sampler.root, seating["customers"], seating["tables"])
-        bits = [values.astype(np.float32).view(np.int32)[asked["row"]] for values in (rates, chances)]
+        bits = np.array([rates, chances], np.float32).view(np.int32)[:, asked["row"]]
         return deal("rates", asked["sender"], **dict(zip(_SIDES, bits)))
 
     def seat_contexts(self, shard: int, inbox: Inbox) -> Iterator[Packet]:
-        repeated = inbox["repeated"]
+        repeated, prior = inbox["repeated"], self.sampler.contexts
         weights = np.ones(len(repeated["count"]))
         for side in _SIDES:
             weights *= inbox["rates"][side].astype(np.int32).view(np.float32)[repeated[side]]
-        tables = self.sampler.contexts.draw_tables(repeated["count"], weights, self._chance(1, shard))
-        yield Packet("tables", shard, {"tables": tables})
+        tables = prior.draw_tables(repeated["count"], weights, self._chance(1, shard))
+        # They pass through a word shard, so that a whole sweep is stored in one step.
+        yield Packet("tables", shard % self.word_shards, {"tables": tables})
         yield from self._sums_by_word("sums", repeated, tables)
 
     def seat_root(self, shard: int, inbox: Inbox) -> Iterator[Packet]:
@@ -124,6 +127,7 @@ class _Chain:
         weight = prior.draw_rates(self.root.tables, self._chance(2, 0)) / (self.root.words + 1)
         tables = prior.draw_tables(customers, np.full(size, weight), self._chance(3, shard))
         yield Packet("seating", shard, dict(zip(WORD_SEATING, (own_tables, customers, tables))))
+        yield from deal("tables", inbox["tables"]["sender"], tables=inbox["tables"]["tables"])
 
     def _chance(self, step: int, shard: int) -> np.random.Generator:
         """Random numbers that a repeated task draws again."""
@@ -146,4 +150,5 @@ class _Chain:
 
 def _add_singles(shard: int, inbox: Inbox) -> Iterator[Packet]:
     single, size = inbox["single"], len(inbox["words"]["count"])
-    yield Packet("fixed", shard, {side: group_sums(single["row"], single[side], size) for side in _SIDES})
+    sums = {side: group_sums(single["row"], single[side], size) for side in _SIDES}
+    yield Packet("fixed", shard, sums)
