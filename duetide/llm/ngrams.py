@@ -21,6 +21,8 @@ from duetide.llm import arrays, packets
 from duetide.llm.packets import Columns, Inbox, Packet, deal, exchange, for_each, of_kind
 from duetide.llm.texts import hashes_of, utf8, words_of
 
+_ANSWERS_AT_ONCE = 1 << 17
+
 
 class Bigrams(NamedTuple):
     """A chunk's distinct bigrams as places in its word list, and which of them each token ends."""
@@ -89,10 +91,11 @@ def with_words(
         hits, rows = _find(asked["hash"], held["hash"])
         figures = {name: held[name] for name in held.keys() - {"hash", "sender"}}
         figures["id"] = np.arange(len(held["hash"])) * word_shards + shard + 1
-        by_chunk = deal("found", asked["sender"][hits], place=asked["place"][hits], row=rows)
-        for kind, chunk_id, own in by_chunk:
-            found = {name: values[own["row"]] for name, values in figures.items()}
-            yield Packet(kind, chunk_id, {"place": own["place"], **found})
+        for start in range(0, len(hits), _ANSWERS_AT_ONCE):
+            lot = slice(start, start + _ANSWERS_AT_ONCE)
+            found = {name: values[rows[lot]] for name, values in figures.items()}
+            chunk_ids, places = asked["sender"][hits[lot]], asked["place"][hits[lot]]
+            yield from deal("found", chunk_ids, place=places, **found)
 
     def receive(chunk_id: int, inbox: Inbox) -> Iterator[Packet]:
         chunk, found = dict(inbox["texts"]), inbox["found"]

@@ -1,7 +1,9 @@
-"""DataFrames whose rows are compressed arrays of integers, addressed to numbered shards.
+"""DataFrames whose rows are arrays of integers, addressed to numbered shards.
 
-Shuffling one row per n-gram costs Spark some thirty bytes and a microsecond each. A row that holds
-all n-grams going from one shard to another costs about four bytes each, and next to no time.
+Shuffling one row per n-gram costs Spark some thirty bytes and a microsecond each. A compressed row
+with all n-grams that go from one shard to another costs about four bytes each. Among very many
+shards few n-grams share a way; those rows are left plain and made and read in bulk, so the cost per
+n-gram never rises much above that of an ordinary row.
 """
 
 from collections import defaultdict
@@ -11,16 +13,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duetide.llm.arrays import sort_with_order, starts_run
-from duetide.llm.texts import regroup
+from duetide.llm.arrays import binaries, sort_with_order, starts_run
+from duetide.llm.texts import bytes_of, regroup
 
+# A row has either compressed planes with their sums, or plain integers with their names.
 PACKETS = """kind string, shard bigint, sender bigint, size bigint, sums map<string, bigint>,
-    planes map<string, array<binary>>"""
+    planes map<string, array<binary>>, names string, plain binary"""
 
 _ARROW_PACKETS = pa.schema(
     {
@@ -30,27 +34,32 @@ _ARROW_PACKETS = pa.schema(
         "size": pa.int64(),
         "sums": pa.map_(pa.string(), pa.int64()),
         "planes": pa.map_(pa.string(), pa.list_(pa.binary())),
+        "names": pa.string(),
+        "plain": pa.binary(),
     }
 )
 
+_WORTH_COMPRESSING = 256
+
 Columns = Mapping[str, np.ndarray]
 Inbox = Mapping[str, Columns]
 
 
 class Packet(NamedTuple):
-    """Named integer arrays of some ``kind``, for one shard. Its size is that of the first array."""
+    """Named integer arrays of some ``kind``. Its size is that of the first array.
+
+    It goes whole to one ``shard``, or row by row to an array of them.
+    """
 
     kind: str
-    shard: int
+    shard: int | np.ndarray
     columns: Columns
 
 
 def deal(kind: str, shards: np.ndarray, **columns: np.ndarray) -> Iterator[Packet]:
     """Send each row of ``columns`` to its shard. The rows for one shard keep their order."""
-    shards, order = sort_with_order(shards)
-    starts = np.flatnonzero(starts_run(shards))
-    for shard, rows in zip(shards[starts].tolist(), np.split(order, starts[1:])):
-        yield Packet(kind, shard, {name: values[rows] for name, values in columns.items()})
+    if len(shards):
+        yield Packet(kind, shards, columns)
 
 
 def from_chunks(
@@ -67,7 +76,7 @@ def from_chunks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 24
         for chunk_id, chunk in enumerate(regroup(batches, column, chunk_bytes), first):
-            yield from _sent(chunk_id, handle(chunk_id, chunk)).to_batches()
+            yield from _sent(chunk_id, handle(chunk_id, chunk))
 
     return rows.mapInArrow(run, PACKETS)
 
@@ -77,19 +86,18 @@ def of_kind(packets: DataFrame, kind: str) -> DataFrame:
 
 
 def totals(packets: DataFrame, *columns: str) -> list[int]:
-    """The size of all packets together, and then the sum of each of the ``columns``."""
+    """The total size of packets that were sent whole, and then the sum of each of ``columns``."""
     sums = [F.sum("size"), *[F.sum(F.col("sums")[name]) for name in columns]]
     return [total or 0 for total in packets.agg(*sums).first()]
 
 
 def for_each(packets: DataFrame, handle: Callable[[int, Columns], Iterable[Packet]]) -> DataFrame:
-    """The packets that ``handle`` sends for each packet's shard and columns, without a shuffle."""
+    """What ``handle`` sends for the shard and columns of each whole packet, without a shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                shard = row["shard"]
-                yield from _sent(shard, handle(shard, _opened([row]))).to_batches()
+            for at, shard in enumerate(batch["shard"].to_pylist()):
+                yield from _sent(shard, handle(shard, _decompressed(batch["planes"][at : at + 1])))
 
     return packets.select("shard", "planes").mapInArrow(run, PACKETS)
 
@@ -98,7 +106,11 @@ def exchange(
     inputs: Iterable[DataFrame], handle: Callable[[int, Inbox], Iterable[Packet]]
 ) -> DataFrame:
     """Deliver packets to their shards, and return those that ``handle`` sends from each."""
-    return deliver(inputs, lambda shard, inbox: _sent(shard, handle(shard, inbox)), PACKETS)
+
+    def reply(shard: int, inbox: Inbox) -> pa.Table:
+        return pa.Table.from_batches(_sent(shard, handle(shard, inbox)), _ARROW_PACKETS)
+
+    return deliver(inputs, reply, PACKETS)
 
 
 def deliver(
@@ -110,45 +122,78 @@ def deliver(
     ``sender``. A kind or a column that nobody sent reads as empty.
     """
 
-    def run(packets: pa.Table) -> pa.Table:
-        by_kind = defaultdict(list)
-        for row in packets.sort_by("sender").to_pylist():
-            by_kind[row["kind"]].append(row)
-        inbox = defaultdict(lambda: _opened([]))
-        for kind, rows in by_kind.items():
-            senders = np.repeat([row["sender"] for row in rows], [row["size"] for row in rows])
-            inbox[kind] = _opened(rows) | {"sender": senders}
-        return handle(packets["shard"][0].as_py(), inbox)
+    def run(rows: pa.Table) -> pa.Table:
+        inbox = defaultdict(lambda: defaultdict(_nothing))
+        for kind in rows["kind"].unique():
+            inbox[kind.as_py()] = _opened(rows.filter(pc.equal(rows["kind"], kind)))
+        return handle(rows["shard"][0].as_py(), inbox)
 
     together = reduce(DataFrame.unionByName, inputs).drop("sums")
     return together.groupBy("shard").applyInArrow(run, schema)
 
 
-def _sent(sender: int, packets: Iterable[Packet]) -> pa.Table:
-    """Packets as rows. Each byte of the integers is compressed apart, as high bytes vary least."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    rows = []
+def _sent(sender: int, packets: Iterable[Packet]) -> Iterator[pa.RecordBatch]:
     for kind, shard, columns in packets:
-        sums, planes = {}, {}
-        for name, values in columns.items():
-            values = np.ascontiguousarray(values, "<i8")
-            used = -(-int(values.view("<u8").max(initial=1)).bit_length() // 8)
-            sums[name] = int(values.sum())
-            planes[name] = [compress(values.view(np.uint8)[at::8].copy()) for at in range(used)]
-        size = len(next(iter(columns.values())))
-        rows.append(dict(zip(_ARROW_PACKETS.names, (kind, shard, sender, size, sums, planes))))
-    return pa.Table.from_pylist(rows, _ARROW_PACKETS)
-
-
-def _opened(rows: list[dict]) -> dict[str, np.ndarray]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    parts = defaultdict(list)
-    for row in rows:
-        for name, planes in row["planes"]:
+        fields = _dealt(shard, columns) if isinstance(shard, np.ndarray) else _whole(shard, columns)
+        count = len(fields["shard"])
+        fields |= {"kind": pa.repeat(kind, count), "sender": pa.repeat(sender, count)}
+        unset = {field.name: pa.nulls(count, field.type) for field in _ARROW_PACKETS}
+        yield pa.record_batch(unset | fields, _ARROW_PACKETS)
+
+
+def _whole(shard: int, columns: Columns) -> dict:
+    size = len(next(iter(columns.values())))
+    sums = {name: int(values.sum(dtype=np.int64)) for name, values in columns.items()}
+    planes = _planes(columns, slice(None))
+    return {"shard": [shard], "size": [size], "sums": [sums], "planes": [planes]}
+
+
+def _dealt(shards: np.ndarray, columns: Columns) -> dict:
+    shards, order = sort_with_order(shards)
+    bounds = np.append(np.flatnonzero(starts_run(shards)), len(shards))
+    fields = {"shard": shards[bounds[:-1]], "size": np.diff(bounds)}
+    if fields["size"].mean() >= _WORTH_COMPRESSING:
+        return fields | {"planes": [_planes(columns, own) for own in np.split(order, bounds[1:-1])]}
+    matrix = np.stack([values[order] for values in columns.values()], axis=1, dtype="<i8")
+    names = pa.repeat(" ".join(columns), len(bounds) - 1)
+    return fields | {"names": names, "plain": binaries(matrix, bounds * len(columns))}
+
+
+def _planes(columns: Columns, rows: np.ndarray | slice) -> dict[str, list[bytes]]:
+    """Each byte of the integers is compressed apart, as the high bytes vary least."""
+    compress, planes = zstandard.ZstdCompressor(level=1).compress, {}
+    for name, values in columns.items():
+        values = np.ascontiguousarray(values[rows], "<i8")
+        used = -(-int(values.view("<u8").max(initial=1)).bit_length() // 8)
+        planes[name] = [compress(values.view(np.uint8)[at::8].copy()) for at in range(used)]
+    return planes
+
+
+def _opened(rows: pa.Table) -> Columns:
+    packed = rows.filter(rows["plain"].is_null()).sort_by("sender")
+    plain = rows.filter(rows["plain"].is_valid())
+    columns = _decompressed(packed["planes"])
+    senders = np.concatenate([np.repeat(part["sender"], part["size"]) for part in (packed, plain)])
+    if len(plain):
+        names = plain["names"][0].as_py().split()
+        matrix = bytes_of(plain["plain"].combine_chunks())[0].view("<i8").reshape(-1, len(names))
+        senders, order = sort_with_order(senders)
+        for name, values in zip(names, matrix.T):
+            columns[name] = np.concatenate([columns[name], values])[order]
+    return columns | {"sender": senders}
+
+
+def _decompressed(packed: pa.Array) -> dict[str, np.ndarray]:
+    decompress, parts = zstandard.ZstdDecompressor().decompress, defaultdict(list)
+    for columns in packed.to_pylist():
+        for name, planes in columns:
             planes = [np.frombuffer(decompress(plane), np.uint8) for plane in planes]
             values = np.zeros(len(planes[0]), "<i8")
             for at, plane in enumerate(planes):
                 values.view(np.uint8)[at::8] = plane
             parts[name].append(values)
-    joined = {name: np.concatenate(values) for name, values in parts.items()}
-    return defaultdict(lambda: np.zeros(0, np.int64), joined)
+    return defaultdict(_nothing, {name: np.concatenate(values) for name, values in parts.items()})
+
+
+def _nothing() -> np.ndarray:
+    return np.zeros(0, np.int64)
