@@ -24,7 +24,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 ID_BYTES = 4
 
-_REMEMBERED_PIECES = 1 << 18
+_REMEMBERED_PIECES = 1 << 14
 _IDS_AT_ONCE = 1 << 14
 
 

@@ -6,6 +6,7 @@ which guesses where tokens end and checks each neighbouring pair. It is made det
 following all guesses at once and emitting the tokens on which they agree.
 """
 
+import marshal
 import struct
 from collections.abc import Mapping
 
@@ -25,14 +26,14 @@ class Transducer:
     input depends on the vocabulary alone, not on the length of the input.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], capacity: int = 1 << 17) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], capacity: int = 340_000) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self._ranks, self._capacity = ranks, capacity
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._unfinished = {token[:end] for token in ranks for end in range(len(token))}
         self._histories = Memo(self._history, len(ranks))
-        self._neighbours = Memo(self._can_follow, capacity)
+        self._neighbours = Memo(self._can_follow, capacity // 8)
         self._forget()
 
     def encode(self, piece: bytes) -> bytes:
@@ -41,7 +42,7 @@ class Transducer:
         for byte in piece:
             state, emitted = self._transitions.get(state | byte) or self._determinize(state, byte)
             ids.append(emitted)
-        ids.append(_packed(self._states[state >> 8][-1][0]))
+        ids.append(self._endings[state >> 8])
         return b"".join(ids)
 
     def step(self, state: int, byte: int) -> tuple[int, bytes]:
@@ -49,15 +50,30 @@ class Transducer:
         return self._transitions.get(state | byte) or self._determinize(state, byte)
 
     def _forget(self) -> None:
-        """States are numbered in steps of 256, so that a state plus a byte names a transition."""
-        self._states: list[tuple[_Guess, ...]] = [(((), b""),)]
-        self._numbers = {self._states[0]: 0}
+        self._states: list[bytes] = []
+        self._endings: list[bytes] = []
+        self._numbers: dict[bytes, tuple[int, bytes]] = {}
         self._transitions: dict[int, tuple[int, bytes]] = {}
+        self._enter([((), b"")])
+
+    def _enter(self, guesses: list[_Guess]) -> tuple[int, bytes]:
+        """A transition that emits nothing and leads to the state of ``guesses``.
+
+        States are numbered in steps of 256, so that a state plus a byte names a transition. They
+        are kept serialized, in a fifth of the space, and with the ids due if the input ends there.
+        """
+        # Later versions of the format can write equal values in different ways.
+        state = marshal.dumps(guesses, 2)
+        if state not in self._numbers:
+            self._numbers[state] = len(self._states) << 8, b""
+            self._states.append(state)
+            self._endings.append(_packed(guesses[-1][0]))
+        return self._numbers[state]
 
     def _determinize(self, state: int, byte: int) -> tuple[int, bytes]:
         """Advance every guess of a state. The last guess is always that a token ends here."""
         guesses, complete, read = [], (), bytes([byte])
-        for tokens, begun in self._states[state >> 8]:
+        for tokens, begun in marshal.loads(self._states[state >> 8]):
             begun += read
             if begun in self._unfinished:
                 guesses.append((tokens, begun))
@@ -76,11 +92,9 @@ class Transducer:
         full = len(self._transitions) >= self._capacity
         if full:
             self._forget()
-        guesses = tuple(guesses)
-        number = self._numbers.setdefault(guesses, len(self._states) << 8)
-        if number >> 8 == len(self._states):
-            self._states.append(guesses)
-        transition = number, _packed(complete[:agreed]) if agreed else b""
+        transition = self._enter(guesses)
+        if agreed:
+            transition = transition[0], _packed(complete[:agreed])
         if not full:
             self._transitions[state | byte] = transition
         return transition
