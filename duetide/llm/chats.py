@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duetide.llm.runtime import store
+from duetide.llm.runtime import store, workspace
 from duetide.operators.joins import lookup
 from duetide.operators.running import ROW_NUMBER, Running, into_slices, run_through_slices
 
@@ -51,12 +51,13 @@ def format_chats(
     Other columns are ignored, and an empty log gives no rows.
     """
     turns = _normalized(turns, template, turns_per_part)
-    outline = into_slices(
-        store(turns.select("conversation", *_ORDER).distinct(), "turns"), ["conversation", *_ORDER]
-    )
-    parts = outline.select("conversation", "part").distinct()
-    maximal = _maximal(store(_prefix_hashes(outline), "prefixes"))
-    kept = turns.join(lookup(parts, maximal, ["conversation"], "inner"), ["conversation", "part"])
+    with workspace(turns.sparkSession) as keep:
+        distinct = store(turns.select("conversation", *_ORDER).distinct(), "turns")
+        outline = into_slices(distinct, ["conversation", *_ORDER])
+        maximal = _maximal(store(_prefix_hashes(outline), "prefixes"))
+        parts = outline.select("conversation", "part").distinct()
+        parts = keep(lookup(parts, maximal, ["conversation"], "inner"), "parts")
+    kept = turns.join(parts, ["conversation", "part"])
     ordered = F.array_sort(F.collect_set(F.struct("turn", "role", "content", "text")))
     gathered = kept.groupBy("conversation", "part", "n_copies").agg(ordered.alias("turns"))
     return gathered.select(
