@@ -48,7 +48,7 @@ class RepetitionRules:
 
 
 def repetition(text: Column | str, rules: RepetitionRules = RepetitionRules()) -> Column:
-    """Measure a text and judge it, by the maximal repeats in a suffix array over its words.
+    """Measure a text and apply the rules, by the maximal repeats in a suffix array over its words.
 
     The struct holds ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words`` and

@@ -76,8 +76,9 @@ class WordTokenizer:
 def token_ids(text: Column | str, tokenizer_file: str, end_id: int, id_bytes: int = 4) -> Column:
     """The ids of a whole text and then ``end_id``, as little-endian integers of 2 or 4 bytes.
 
-    A null or empty text gives ``end_id`` alone. No special tokens are added, and bytes that are not
-    UTF-8 are read as U+FFFD. Every executor must be able to open ``tokenizer_file``.
+    A null or empty text gives ``end_id`` alone. No special tokens are added, but one that a text
+    spells out gets its id, as in the library. Bytes that are not UTF-8 are read as U+FFFD. Every
+    executor must be able to open ``tokenizer_file``.
     """
     end = end_id.to_bytes(id_bytes, "little")
 
