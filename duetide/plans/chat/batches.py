@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetide.config import Settings
-from duetide.functions.dates import utc_midnight
 from duetide.functions.evaluation import once
 from duetide.functions.measures import or_zero
 from duetide.functions.text import name_key
 from duetide.operators.joins import lookup
 from duetide.operators.ranking import first_row, latest, top_rows
 from duetide.plans.chat.replies import explode_entries, parse_replies
+from duetide.plans.loading.progress import record_progress, resume_date, unread_rows
 from duetide.plans.priority import lists
 from duetide.plans.priority.response import RESPONSE_FILE, render_response
-from duetide.sources.outputs import Output, job_folder, job_output
+from duetide.sources.outputs import Output, job_output
 from duetide.sources.partitions import PartitionedTable
 from duetide.sources.schemas import SCHEMAS
 from duetide.sources.scratch import materialize
@@ -73,8 +73,7 @@ def load_chat_log(prompt_batches: DataFrame, replies: DataFrame, folder: str) ->
     attempts, batches = (PartitionedTable(output, name, "day") for name in ("attempts", "batches"))
     arrived = materialize(judged_attempts(replies), "attempts")
     sizes = materialize(batch_sizes(prompt_batches), "sizes")
-    touched = arrived.select("day").union(sizes.select("day")).distinct()
-    days = [day for (day,) in touched.collect()]
+    days = _days(arrived.select("day").union(sizes.select("day")))
     affected, status = F.col("day").isin(days), F.col("status")
     if batches.exists():
         sizes = sizes.unionByName(batches.read().where(affected).select(*sizes.columns))
@@ -98,15 +97,19 @@ def batch_reply_store(
 ) -> DataFrame:
     """Keep one reply per prompt batch for the reply jobs, and queue the batches to ask again.
 
-    A daily run passes ``loaded_since`` to merge only the batches sent and replies received since.
+    A daily run passes ``loaded_since``. It then merges only the replies received since that date or
+    the last run, whichever is earlier, and the batches of their days and of all days since.
     """
-    sent, replies = (
-        read_table(spark, source, name) for name in ("prompt_batches", "batch_replies")
-    )
-    if loaded_since:
-        sent = sent.where(F.col("day") >= loaded_since)
-        replies = replies.where(F.col("received_at") >= utc_midnight(F.lit(loaded_since)))
-    return load_chat_log(sent, replies, job_folder(spark, output, "batch_reply_store"))
+    folder = job_output(spark, output, "batch_reply_store")
+    sent = read_table(spark, source, "prompt_batches")
+    received = read_table(spark, source, "batch_replies")
+    replies = unread_rows(received, folder, loaded_since, "received_at")
+    if since := resume_date(folder, loaded_since):
+        sent = sent.where((F.col("day") >= since) | F.col("day").isin(_days(replies)))
+    batches = load_chat_log(sent, replies, folder.folder)
+    with folder.update() as update:
+        record_progress(update, replies, "received_at")
+    return batches
 
 
 def merge_batch_lists(
@@ -166,3 +169,7 @@ def model_priority_list(
     with job_output(spark, output, "model_priority_list").update() as update:
         update.text(RESPONSE_FILE, render_response(merged, settings))
     return merged
+
+
+def _days(rows: DataFrame) -> list[date]:
+    return [day for (day,) in rows.select("day").distinct().collect()]

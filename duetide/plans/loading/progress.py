@@ -1,4 +1,4 @@
-"""Remember how far a job has read the snapshot, so that a daily run can never leave a gap."""
+"""Remember how far a job has read its source, so that a daily run can never leave a gap."""
 
 from datetime import date
 
@@ -11,21 +11,27 @@ from duetide.sources.outputs import Output, Update
 _LOADED_THROUGH = "_loaded_through"
 
 
-def unread_rows(portfolio: DataFrame, output: Output, loaded_since: date | None) -> DataFrame:
-    """The raw rows loaded from the UTC date ``loaded_since`` on, or all of them without it.
+def resume_date(output: Output, loaded_since: date | None) -> date | None:
+    """The UTC date from which to read: ``loaded_since``, or where the last run ended if earlier.
 
-    If the last run on ``output`` ended before that date, the rows start where that run ended. If
-    there was none, they are all rows.
+    It is None, and everything is to be read, if either is missing.
     """
     reached = output.text(_LOADED_THROUGH)
     if loaded_since is None or reached is None:
-        return portfolio
-    since = min(loaded_since, date.fromisoformat(reached))
-    return portfolio.where(F.col("loaded_at") >= utc_midnight(F.lit(since)))
+        return None
+    return min(loaded_since, date.fromisoformat(reached))
 
 
-def record_progress(update: Update, rows: DataFrame) -> None:
+def unread_rows(
+    rows: DataFrame, output: Output, loaded_since: date | None, arrival: str = "loaded_at"
+) -> DataFrame:
+    """The rows whose ``arrival`` time lies on or after the ``resume_date``."""
+    since = resume_date(output, loaded_since)
+    return rows if since is None else rows.where(F.col(arrival) >= utc_midnight(F.lit(since)))
+
+
+def record_progress(update: Update, rows: DataFrame, arrival: str = "loaded_at") -> None:
     """Note in ``update`` that the job has taken ``rows``, as given by ``unread_rows``."""
-    reached = rows.agg(utc_date(F.max("loaded_at"))).first()[0]
+    reached = rows.agg(utc_date(F.max(arrival))).first()[0]
     if reached:
         update.text(_LOADED_THROUGH, reached.isoformat())

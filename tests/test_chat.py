@@ -10,7 +10,7 @@ import pytest
 from duetide import Settings
 from duetide.plans.chat import endpoint
 from duetide.plans.chat.audit import reply_rule_audit
-from duetide.plans.chat.batches import load_chat_log, model_priority_list
+from duetide.plans.chat.batches import batch_reply_store, load_chat_log, model_priority_list
 from duetide.plans.chat.model_calls import (
     ChatModel,
     ChatUnavailableError,
@@ -24,7 +24,10 @@ from tests import awkward
 from tests.support import (
     Stopped,
     assert_matches_spec,
+    at,
     batch_reply,
+    data_files,
+    day,
     frame,
     reply,
     rows_of,
@@ -155,6 +158,22 @@ def test_a_chat_log_can_be_loaded_in_pieces_in_any_order_and_twice(spark, source
     assert rows_of(reply_documents(spark, output), "reply_id") == rows_of(kept, "reply_id")
 
 
+def test_a_daily_run_merges_a_retry_and_leaves_other_days_alone(spark, source, output):
+    def attempt(reply_id: int, offset: int, text: str | None, received: int) -> dict:
+        return batch_reply(reply_id, 1, text, day=day(offset), received_at=at(received))
+
+    source.add("prompt_batches", [sent(1, 1, day=day(offset)) for offset in (-9, -8, -5)])
+    source.add("batch_replies", [attempt(1, -9, "{}", -9), attempt(2, -5, "{}", -5)])
+    batch_reply_store(spark, source.path, output)
+    untouched = data_files(f"{output}/batches/day={day(-9)}")
+    source.add("prompt_batches", [sent(1, 1)])
+    source.add("batch_replies", [attempt(3, -8, "{}", -2)])
+    batches = batch_reply_store(spark, source.path, output, loaded_since=day(0))
+    assert_matches_spec(batches, "batch_reply_store", source.path)
+    assert rows_of(spark.read.parquet(f"{output}/queue"), "day", "status") == [(day(0), "missing")]
+    assert untouched and untouched < data_files(f"{output}/batches")
+
+
 def test_picks_count_in_their_own_batch_and_a_failed_group_keeps_its_list(spark, source, output):
     other = {"staff_grouping": "ampoc 2"}
     names = {1: "A.C.M.E.", 2: "ZETA", 3: "ACME", 4: "ABLE"}

@@ -12,7 +12,6 @@ from duetide import Settings
 from duetide.operators.cleaning import clean_by_type
 from duetide.plans.chat.export import group_csv_export
 from duetide.plans.portfolio.extract import portfolio_extract, portfolio_prepared
-from duetide.sources.outputs import Output
 from tests.support import assert_same_rows, at, rows_of, snapshot, term
 
 
@@ -66,7 +65,7 @@ def test_csv_files_survive_awkward_names_and_a_rerun_replaces_them(spark, source
         0,
         "#1,0,0,None,2025-08-30,0,No Software,2025-04-28 13:00:01+00:00,,0,0,0",
     )
-    (published,) = map(Path, Output(spark, output).paths())
+    published = Path(output, "export")
     assert [path.name for path in published.glob("staff_grouping=*")] == ["staff_grouping=ampoc 1"]
     read = []
     for file in published.glob("*/*.csv"):

@@ -13,7 +13,7 @@ from duetide.config import TODAY_VARIABLE
 from duetide.plans.chat.export import group_csv_export
 from duetide.plans.chat.prompts import PromptConfigError
 from duetide.plans.priority.daily import daily_run
-from duetide.plans.priority.history import daily_lists, priority_backfill
+from duetide.plans.priority.history import daily_lists, priority_backfill, priority_turnover
 from duetide.plans.priority.lists import (
     LIST_COLUMNS,
     priority_list,
@@ -167,6 +167,14 @@ def test_backfill_replaces_only_its_days_and_survives_a_stop(spark, source, outp
     assert rows_of(completed, "day", "company_id") == [(day(-2), 1), (day(-1), 1), (day(0), 2)]
 
 
+def test_reports_can_read_the_stored_lists_in_place_of_ranking_again(spark, source, output):
+    source.add("portfolio", [snapshot(2, day=day(-1)), snapshot(2)])
+    priority_backfill(spark, source.path, output=output)
+    source.add("portfolio", [snapshot(1)])
+    moves = priority_turnover(spark, source.path, backfill=output)
+    assert rows_of(moves, "company_id", "movement") == [(2, "same")]
+
+
 def test_without_settings_today_is_the_current_utc_date(spark, source, monkeypatch):
     monkeypatch.delenv(TODAY_VARIABLE)
     now = datetime.now(UTC).date()
