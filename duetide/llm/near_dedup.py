@@ -9,7 +9,7 @@ signatures, and the search runs in two passes:
 2. Upwards, only the regions that still hold several clusters are searched in full, in tiles, and
    only across clusters. So the first pass limits no result.
 
-Every link is confirmed on the full sets. Links and components never leave the cluster.
+Every link is confirmed on the full sets. No links or components are ever collected.
 """
 
 import pyarrow as pa
@@ -140,10 +140,10 @@ def _neighbours(entries: DataFrame, forest: Forest) -> DataFrame:
     larger at full depth is cut into leaves by id, so no sort sees many more rows than that.
     """
     depths = range(forest.min_depth, forest.max_depth + 1)
-    nodes = entries.where(F.col("population") > forest.leaf_size).select(
-        F.explode(F.array(*map(_node, depths))).alias("leaf")
-    )
-    full = store(nodes.groupBy("leaf").count().where(F.col("count") > forest.leaf_size), "full")
+    paths = entries.where(F.col("population") > forest.leaf_size).groupBy("tree", "path").count()
+    nodes = paths.select(F.explode(F.array(*map(_node, depths))).alias("leaf"), "count")
+    sizes = nodes.groupBy("leaf").agg(F.sum("count").alias("count"))
+    full = store(sizes.where(F.col("count") > forest.leaf_size), "full")
     by_id = F.pmod(F.xxhash64("doc_id", "tree"), F.ceil(F.col("count") / forest.leaf_size))
     leaves = entries.withColumn("leaf", F.col("region"))
     for deeper in [*map(_node, depths[1:]), F.xxhash64("leaf", by_id)]:

@@ -67,6 +67,12 @@ def test_dropping_keeps_one_whole_row_of_each_group(session):
     assert rows_of(kept, "doc_id", "text") == [rows[at] for at in (7, 8, 1, 4, 6, 9, 10)]
 
 
+def test_of_rows_alike_in_id_and_text_the_first_by_its_other_columns_stays(session):
+    rows = [(1, "a b", source) for source in ("web", "books", "code")]
+    docs = session.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert rows_of(drop_near_duplicates(docs)) == [(1, "a b", "books")]
+
+
 def test_rows_without_an_id_are_reported_and_rows_with_one_id_are_one(session):
     rows = [(None, "a b"), (None, "a b"), (1, "a b"), (1, "a b"), (1, None)]
     found = rows_of(near_duplicate_classes(documents(session, rows)))
