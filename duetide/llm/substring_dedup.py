@@ -91,15 +91,19 @@ def _repeats(
     by_piece = found.withColumnsRenamed({"owner": "anchor", "digest": "content"})
     placed = places.join(by_piece, ["anchor", "content"]).withColumn("span", F.explode("spans"))
     bounds = [(F.col("start") + F.col("span")[bound]).alias(bound) for bound in _BOUNDS]
-    return _merged(placed.groupBy(*_KEY).agg(F.collect_set(F.struct(*bounds)).alias("spans")))
+    return placed.groupBy(*_KEY).agg(_merged(F.collect_set(F.struct(*bounds))).alias("spans"))
 
 
-def _merged(found: DataFrame) -> DataFrame:
+def _merged(spans: Column) -> Column:
     """With starts and ends sorted apart, there is a gap wherever a start follows the end before."""
-    ordered = found.select(*_KEY, *[F.sort_array(F.col("spans")[b]).alias(b) for b in _BOUNDS])
-    starts = F.filter("start", lambda at, n: F.coalesce(at > F.get("end", n - 1), F.lit(True)))
-    ends = F.filter("end", lambda at, n: F.coalesce(at < F.get("start", n + 1), F.lit(True)))
-    return ordered.select(*_KEY, F.arrays_zip(starts, ends).cast(_SPANS).alias("spans"))
+
+    def merge(ordered: Column) -> Column:
+        starts, ends = (ordered[bound] for bound in _BOUNDS)
+        opening = F.filter(starts, lambda at, n: F.coalesce(at > F.get(ends, n - 1), F.lit(True)))
+        closing = F.filter(ends, lambda at, n: F.coalesce(at < F.get(starts, n + 1), F.lit(True)))
+        return F.arrays_zip(opening, closing).cast(_SPANS)
+
+    return let(F.struct(*[F.sort_array(spans[bound]).alias(bound) for bound in _BOUNDS]), merge)
 
 
 def _shared_pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
