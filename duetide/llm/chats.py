@@ -2,7 +2,7 @@
 
 A service that logs every request stores a conversation again with each new turn. Training on such a
 log would repeat the opening turns many times, so only conversations that no other one continues are
-rendered. They are found from hashes alone, and the texts are shuffled once.
+rendered. They are found from hashes alone, before any text is shuffled.
 """
 
 from dataclasses import dataclass
@@ -16,7 +16,7 @@ from duetide.operators.running import ROW_NUMBER, Running, into_slices, run_thro
 
 # A turn or a prefix is identified by two independent 64-bit hashes.
 _HALVES = ("high", "low")
-_ORDER = ["part", "turn", "role", "content"]
+_ORDER = ["turn", "role", "content"]
 
 
 @dataclass(frozen=True)
@@ -42,24 +42,30 @@ def format_chats(
     equal conversations the one with the smallest id stays. Returns ``conv_id``, ``part``,
     ``n_turns``, ``n_copies`` (how many equal conversations it stands for), ``text`` and
     ``trained_spans`` (half-open ranges of code points from 0). So that no task must hold an endless
-    conversation, there is a row for each ``part``: the turn number divided by ``turns_per_part``,
-    rounded down. The parts' texts put together are the whole conversation.
+    conversation, there is a row for each ``part`` of ``turns_per_part`` turns, counted from 0. The
+    parts' texts put together are the whole conversation.
 
     A null text is empty, a null role is ``missing_role``, a null turn number is 0, and rows with a
     null id are one conversation. Repeated rows count once. Different rows with one turn number are
-    all kept, ordered by role and then by a hash of the text. Gaps in the numbering do not matter.
-    Other columns are ignored, and an empty log gives no rows.
+    all kept, ordered by role and then by a hash of the text. Only the order of turn numbers counts,
+    so they may be times. Other columns are ignored, and an empty log gives no rows.
     """
-    turns = _normalized(turns, template, turns_per_part)
+    if turns_per_part < 1:
+        raise ValueError("a part must hold at least one turn")
+    turns = _normalized(turns, template)
     with workspace(turns.sparkSession) as keep:
         distinct = store(turns.select("conversation", *_ORDER).distinct(), "turns")
         outline = into_slices(distinct, ["conversation", *_ORDER])
-        maximal = _maximal(store(_prefix_hashes(outline), "prefixes"))
-        parts = outline.select("conversation", "part").distinct()
-        parts = keep(lookup(parts, maximal, ["conversation"], "inner"), "parts")
-    kept = turns.join(parts, ["conversation", "part"])
-    ordered = F.array_sort(F.collect_set(F.struct("turn", "role", "content", "text")))
-    gathered = kept.groupBy("conversation", "part", "n_copies").agg(ordered.alias("turns"))
+        prefixes = store(_prefix_hashes(outline), "prefixes")
+        maximal = keep(_maximal(prefixes), "maximal")
+        is_long = F.col("length") > turns_per_part
+        in_one_part = maximal.where(~is_long).withColumn("part", F.lit(0).cast("bigint"))
+        gathered = _gathered(turns, in_one_part, ["conversation"])
+        if not maximal.where(is_long).isEmpty():
+            placed = lookup(prefixes, maximal.where(is_long), ["conversation"], "inner")
+            part = F.floor((F.col("place") - 1) / turns_per_part).alias("part")
+            parts = keep(placed.select("conversation", *_ORDER, part, "n_copies"), "parts")
+            gathered = gathered.union(_gathered(turns, parts, ["conversation", *_ORDER]))
     return gathered.select(
         "conversation.conv_id",
         "part",
@@ -70,7 +76,7 @@ def format_chats(
     )
 
 
-def _normalized(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+def _normalized(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """The id is wrapped in a struct, so that a null id joins like any other."""
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(0))
     role = F.coalesce("role", F.lit(template.missing_role))
@@ -78,7 +84,6 @@ def _normalized(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -
     content = [F.xxhash64(F.lit(half), role, text).alias(half) for half in _HALVES]
     return turns.select(
         F.struct("conv_id").alias("conversation"),
-        F.floor(turn / turns_per_part).alias("part"),
         turn.alias("turn"),
         role.alias("role"),
         F.struct(*content).alias("content"),
@@ -87,7 +92,7 @@ def _normalized(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -
 
 
 def _prefix_hashes(outline: DataFrame) -> DataFrame:
-    """For every turn, the hash of its conversation ``before`` it and ``through`` it.
+    """Every turn's ``place``, and the hash of its conversation ``before`` it and ``through`` it.
 
     The hash rolls by XOR with a hash of each turn's content and place. XOR is associative, so the
     slices of a long conversation are hashed by different tasks.
@@ -101,6 +106,7 @@ def _prefix_hashes(outline: DataFrame) -> DataFrame:
     before = [F.col(half).bitwiseXOR(F.expr(step)).alias(half) for half, step in steps.items()]
     return run_through_slices(store(placed, "places"), ["conversation"], _ORDER, rolling).select(
         "conversation",
+        *_ORDER,
         "place",
         F.struct(*before).alias("before"),
         F.struct(*_HALVES).alias("through"),
@@ -109,15 +115,24 @@ def _prefix_hashes(outline: DataFrame) -> DataFrame:
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
     """Both sides of the anti-join hold each hash once, however common an opening is."""
-    wholes = prefixes.groupBy("conversation").agg(F.max_by("through", "place").alias("whole"))
+    wholes = prefixes.groupBy("conversation").agg(
+        F.max_by("through", "place").alias("whole"), F.max("place").alias("length")
+    )
     distinct = wholes.groupBy("whole").agg(
         F.struct(F.min("conversation.conv_id").alias("conv_id")).alias("conversation"),
         F.count("*").alias("n_copies"),
+        F.max("length").alias("length"),
     )
     continued = prefixes.where(F.col("place") > 1).select(F.col("before").alias("whole")).distinct()
     return distinct.join(continued, "whole", "left_anti").drop("whole")
 
 
+def _gathered(turns: DataFrame, parts: DataFrame, on: list[str]) -> DataFrame:
+    """The distinct ``turns`` of each part in order. They meet ``parts`` by the columns ``on``."""
+    ordered = F.array_sort(F.collect_set(F.struct(*_ORDER, "text"))).alias("turns")
+    return turns.join(parts, on).groupBy("conversation", "part", "n_copies").agg(ordered)
+
+
 def _header(turn: Column, template: ChatTemplate) -> Column:
     return F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role))
 

@@ -36,6 +36,22 @@ def test_only_maximal_conversations_stay(session):
     assert found == expected
 
 
+def test_parts_are_bounded_when_all_turn_numbers_tie(session):
+    rows = 2 * [(None, None, "u", str(n)) for n in range(250)]
+    result = format_chats(session.createDataFrame(rows, TURNS), PLAIN, turns_per_part=100)
+    assert_no_python(result)
+    parts = rows_of(result, "part", "n_turns", "text")
+    assert [part[:2] for part in parts] == [(0, 100), (1, 100), (2, 50)]
+    said = "".join(text for _, _, text in parts).split(";")[:-1]
+    assert sorted(said) == sorted(f"u:{n}" for n in range(250))
+
+
+def test_turn_numbers_far_apart_make_one_part(session):
+    rows = [(1, -5, "u", "a"), (1, 60_000, "a", "b"), (1, 2**63 - 1, "u", "c")]
+    result = format_chats(session.createDataFrame(rows, TURNS), PLAIN)
+    assert rows_of(result, "conv_id", "part", "text") == [(1, 0, "u:a;a:b;u:c;")]
+
+
 def test_spans_mark_what_the_assistant_says(session):
     said = [("system", "Be brief"), ("assistant", "Hé 🙂"), ("user", "?"), ("assistant", "")]
     turns = session.createDataFrame([(1, at, *turn) for at, turn in enumerate(said)], TURNS)
