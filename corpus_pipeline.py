@@ -29,8 +29,11 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in the texts. Every row stays, null stays null, and no length changes."""
-    return pseudonymize(docs, queries.pseudonym_key(spark))
+    """Put pseudonyms in the texts. Every row stays, null stays null, and ``n_chars`` follows."""
+    hidden = pseudonymize(docs, queries.pseudonym_key(spark))
+    if "n_chars" not in docs.columns:
+        return hidden
+    return hidden.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

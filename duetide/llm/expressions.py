@@ -1,4 +1,4 @@
-"""A helper for building column expressions."""
+"""Helpers for building column expressions."""
 
 from collections.abc import Callable
 
@@ -9,3 +9,14 @@ from pyspark.sql import functions as F
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def matches(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
+def fill_matches(text: Column, pattern: str, values: Column) -> Column:
+    """``text`` with its n-th match of ``pattern`` replaced by the n-th of ``values``."""
+    gaps = F.split(text, pattern)
+    woven = F.zip_with(gaps, values.cast("array<string>"), lambda a, b: F.concat_ws("", a, b))
+    return F.array_join(woven, "")

@@ -6,278 +6,14 @@ values different ones, so records stay linked without any table of the originals
 """
 
 import hashlib
-import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duetide.llm.expressions import let
+from duetide.llm.expressions import fill_matches, let, matches
 from duetide.llm.feistel import permute
-
-# A number is not part of a word, nor of a longer number with dots or hyphens in it.
-_NUMBER_STARTS = "(?<![0-9A-Za-z_])(?<![0-9][.])(?<![0-9]{2}-)"
-_NUMBER_ENDS = "(?![0-9A-Za-z_]|[.-][0-9])"
-
-
-@dataclass(frozen=True)
-class Kind:
-    """A kind of personal value.
-
-    Attributes:
-        name: Labels its findings and gives it a permutation of its own.
-        pattern: A Java regular expression for its candidates, each with a digit or an ``@``.
-        read: From a candidate to its ``digits`` and their ``radices``; null if it is not valid.
-        write: From the candidate and other digits to a valid value of the same length and layout.
-    """
-
-    name: str
-    pattern: str
-    read: Callable[[Column], Column]
-    write: Callable[[Column, Column], Column]
-
-
-def _number(digits: Column, radices: Column) -> Column:
-    return F.struct(
-        digits.cast("array<bigint>").alias("digits"), radices.cast("array<bigint>").alias("radices")
-    )
-
-
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
-
-
-def _integers(text: Column, pattern: str = "[0-9]") -> Column:
-    return _matches(text, pattern).cast("array<bigint>")
-
-
-def _decimal(digits: Column) -> Column:
-    return _number(digits, F.array_repeat(F.lit(10), F.size(digits)))
-
-
-def _fill(text: Column, pattern: str, values: Column) -> Column:
-    """``text`` with its n-th match of ``pattern`` replaced by the n-th of ``values``."""
-    gaps = F.split(text, pattern)
-    woven = F.zip_with(gaps, values.cast("array<string>"), lambda a, b: F.concat_ws("", a, b))
-    return F.array_join(woven, "")
-
-
-def _luhn_digit(digits: Column) -> Column:
-    """The check digit that must follow ``digits``."""
-
-    def weigh(digit: Column, place: Column) -> Column:
-        return F.when((place % 2 == 0) & (digit < 9), digit * 2 % 9).otherwise(digit)
-
-    weighed = F.transform(F.reverse(digits), weigh)
-    return F.pmod(-F.aggregate(weighed, F.lit(0).cast("bigint"), lambda a, b: a + b), F.lit(10))
-
-
-def _read_card(text: Column) -> Column:
-    def read(digits: Column) -> Column:
-        checked = _luhn_digit(F.slice(digits, 1, F.size(digits) - 1)) == F.element_at(digits, -1)
-        # The numbers of payment cards begin with 2 to 6.
-        valid = checked & digits[0].between(2, 6)
-        return F.when(valid, _decimal(F.slice(digits, 2, F.size(digits) - 2)))
-
-    return let(_integers(text), read)
-
-
-def _write_card(text: Column, digits: Column) -> Column:
-    body = F.array_prepend(digits, F.left(text, F.lit(1)).cast("bigint"))
-    return _fill(text, "[0-9]", F.array_append(body, _luhn_digit(body)))
-
-
-def _iban_remainder(text: Column) -> Column:
-    def append(remainder: Column, character: Column) -> Column:
-        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
-
-    rotated = F.concat(F.substr(text, F.lit(5)), F.left(text, F.lit(4)))
-    return F.aggregate(_matches(rotated, "[0-9A-Z]"), F.lit(0), append)
-
-
-def _read_iban(text: Column) -> Column:
-    account = _integers(F.substr(text, F.lit(5)))
-    return F.when((_iban_remainder(text) == 1) & (F.size(account) >= 6), _decimal(account))
-
-
-def _write_iban(text: Column, digits: Column) -> Column:
-    def checked(draft: Column) -> Column:
-        return F.overlay(draft, F.format_string("%02d", 98 - _iban_remainder(draft)), 3)
-
-    return let(_fill(text, "[0-9]", F.concat(F.lit([0, 0]), digits)), checked)
-
-
-# A phone number keeps its country code: up to three digits between the plus and a separator. Where
-# no separator shows the end of the code, only its first digit is kept.
-_PHONE_DIGIT = r"(?<!\+)(?!(?<=\+[0-9])[0-9]{1,2}[^0-9]|(?<=\+[0-9]{2})[0-9][^0-9])[0-9]"
-
-
-def _read_phone(text: Column) -> Column:
-    valid = F.size(_integers(text)).between(8, 15)
-    return F.when(valid, let(_integers(text, _PHONE_DIGIT), _decimal))
-
-
-def _read_ssn(text: Column) -> Column:
-    """Areas run from 1 to 899 without 666; groups and serial numbers start at 1."""
-
-    def read(parts: Column) -> Column:
-        area, group, serial = (parts[place] for place in range(3))
-        valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
-        digits = F.array(area - F.when(area > 666, 2).otherwise(1), group - 1, serial - 1)
-        return F.when(valid, _number(digits, F.lit([898, 99, 9999])))
-
-    return let(_integers(text, "[0-9]+"), read)
-
-
-def _write_ssn(_: Column, digits: Column) -> Column:
-    area = digits[0] + F.when(digits[0] >= 665, 2).otherwise(1)
-    return F.format_string("%03d-%02d-%04d", area, digits[1] + 1, digits[2] + 1)
-
-
-def _range_of(value: Column, ranges: Sequence[range]) -> Column:
-    """The ``start`` and ``size`` of the range that holds ``value``; null if none does."""
-    return F.coalesce(
-        *[
-            F.when(
-                value.between(span[0], span[-1]),
-                F.struct(F.lit(span.start).alias("start"), F.lit(len(span)).alias("size")),
-            )
-            for span in ranges
-        ]
-    )
-
-
-def _within(values: Column, ranges: Sequence[range]) -> Column:
-    """Each value as a digit of its own range, so that it stays in that range when permuted."""
-    return _number(
-        F.transform(values, lambda value: value - _range_of(value, ranges)["start"]),
-        F.transform(values, lambda value: _range_of(value, ranges)["size"]),
-    )
-
-
-def _moved(values: Column, digits: Column, ranges: Sequence[range]) -> Column:
-    return F.zip_with(values, digits, lambda old, digit: _range_of(old, ranges)["start"] + digit)
-
-
-# The parts of an IPv4 address that are written with one, two and three digits.
-_OCTETS = (range(10), range(10, 100), range(100, 256))
-
-
-def _read_ipv4(text: Column) -> Column:
-    return let(
-        _integers(text, "[0-9]+"),
-        lambda octets: F.when(F.array_max(octets) < 256, _within(octets, _OCTETS)),
-    )
-
-
-def _write_ipv4(text: Column, digits: Column) -> Column:
-    return _fill(text, "[1-9][0-9]*|0(?![0-9])", _moved(_integers(text, "[0-9]+"), digits, _OCTETS))
-
-
-# Code points of digits, capital and small letters, and the accented letters of Latin-1.
-_ALPHABETS = (
-    range(ord("0"), ord("9") + 1),
-    range(ord("A"), ord("Z") + 1),
-    range(ord("a"), ord("z") + 1),
-    range(ord("À"), ord("Ö") + 1),
-    range(ord("Ø"), ord("Þ") + 1),
-    range(ord("ß"), ord("ö") + 1),
-    range(ord("ø"), ord("ÿ") + 1),
-)
-# Every such character of an e-mail address, except those of its top-level domain.
-_ADDRESS_CHARACTER = r"[0-9A-Za-zÀ-ÖØ-öø-ÿ](?=.*\.)"
-
-
-def _address_codes(text: Column) -> Column:
-    return F.transform(_matches(text, _ADDRESS_CHARACTER), lambda character: F.ascii(character))
-
-
-def _write_email(text: Column, digits: Column) -> Column:
-    codes = _moved(_address_codes(text), digits, _ALPHABETS)
-    return _fill(text, _ADDRESS_CHARACTER, F.transform(codes, lambda code: F.char(code)))
-
-
-# The 73,049 days from 1900 to 2099, as two digits.
-_FIRST_DAY = date(1900, 1, 1)
-_DAY_RADICES = (17, 4297)
-_DATE_FIELDS = ("yyyy", "mm", "dd")
-
-
-def dates(*layouts: str) -> Kind:
-    """Real dates from 1900 to 2099, read in the first of the ``layouts`` that gives one.
-
-    A layout is made of ``yyyy``, ``mm``, ``dd`` and separators.
-    """
-    rows, columns = _DAY_RADICES
-
-    def shape(layout: str) -> str:
-        return re.sub("[ymd]", "[0-9]", re.escape(layout))
-
-    def parsed(text: Column, layout: str) -> Column:
-        fields = [F.substring(text, layout.index(name) + 1, len(name)) for name in _DATE_FIELDS]
-        return F.when(text.rlike(shape(layout)), F.concat_ws("-", *fields).try_cast("date"))
-
-    def written(day: Column, layout: str) -> Column:
-        for place, name in enumerate(_DATE_FIELDS, start=1):
-            layout = layout.replace(name, f"%{place}$0{len(name)}d")
-        return F.format_string(layout, F.year(day), F.month(day), F.day(day))
-
-    def numbered(days: Column) -> Column:
-        digits = F.array(F.floor(days / columns), days % columns)
-        return F.when(days.between(0, rows * columns - 1), _number(digits, F.lit([rows, columns])))
-
-    def read(text: Column) -> Column:
-        day = F.coalesce(*[parsed(text, layout) for layout in layouts])
-        return let(F.date_diff(day, F.lit(_FIRST_DAY)), numbered)
-
-    def write(text: Column, digits: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), (digits[0] * columns + digits[1]).cast("int"))
-        return F.coalesce(
-            *[F.when(F.isnotnull(parsed(text, layout)), written(day, layout)) for layout in layouts]
-        )
-
-    shapes = "|".join(dict.fromkeys(map(shape, layouts)))
-    return Kind("date", rf"{_NUMBER_STARTS}(?:{shapes})(?:(?=T[0-9])|{_NUMBER_ENDS})", read, write)
-
-
-def _alone(pattern: str) -> str:
-    return f"{_NUMBER_STARTS}(?:{pattern}){_NUMBER_ENDS}"
-
-
-EMAIL = Kind(
-    "email",
-    r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,64}+@(?:[\p{L}0-9-]{1,63}\.){1,8}\p{L}{2,24}",
-    lambda text: let(_address_codes(text), lambda codes: _within(codes, _ALPHABETS)),
-    _write_email,
-)
-IBAN = Kind(
-    "iban",
-    _alone("[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9]{1,3})?)"),
-    _read_iban,
-    _write_iban,
-)
-PHONE = Kind(
-    "phone",
-    _alone(
-        r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
-        r"|\+[1-9](?:(?:[ .-]| ?\(|\) ?)?[0-9]){7,14}"
-    ),
-    _read_phone,
-    lambda text, digits: _fill(text, _PHONE_DIGIT, digits),
-)
-CARD = Kind(
-    "card",
-    _alone("[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"),
-    _read_card,
-    _write_card,
-)
-SSN = Kind("ssn", _alone("[0-9]{3}-[0-9]{2}-[0-9]{4}"), _read_ssn, _write_ssn)
-IPV4 = Kind("ipv4", _alone(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), _read_ipv4, _write_ipv4)
-DATE = dates("yyyy-mm-dd", "yyyy/mm/dd", "dd.mm.yyyy", "dd/mm/yyyy", "mm/dd/yyyy")
-
-KINDS = (EMAIL, IBAN, PHONE, CARD, SSN, IPV4, DATE)
+from duetide.llm.personal_data import KINDS, Kind
 
 
 def pseudonymized(
@@ -285,10 +21,14 @@ def pseudonymized(
 ) -> Column:
     """A struct of the new ``text`` and ``findings``, the kinds of the values replaced, in order.
 
-    Every value keeps its length and separators. Cards keep their first digit and IBANs their
-    letters, and both get valid check digits; phone numbers keep their country code and addresses
-    their top-level domain. Candidates that fail validation stay as they are. With the same key,
-    ``inverse`` restores the text, except a month-first date whose pseudonym reads day-first too.
+    Every value keeps its separators, and its length too unless it is a date with a month's name or
+    without leading zeros. Cards keep their first two digits and IBANs their letters, and both get
+    valid check digits; phone numbers keep their country code, e-mail addresses their top-level
+    domain and access keys their prefix. Candidates that fail validation stay as they are.
+
+    With the same key, ``inverse`` restores the text wherever a pseudonym has only one reading. A
+    date can come to fit an earlier layout than its own, and a card to form another with the number
+    before it.
 
     A null or empty text comes back as it is, without findings. The time is linear in the length of
     a text. Whoever can read the query plan can reverse the pseudonyms, so guard it like the key.
@@ -328,14 +68,15 @@ def pseudonymized(
 
     text = F.col(text) if isinstance(text, str) else text
     replacements = F.transform(
-        _matches(text, pattern),
+        matches(text, pattern),
         lambda candidate: let(reading(candidate), lambda read: replacement(candidate, read)),
     )
     replaced = let(
         replacements,
-        lambda new: outcome(_fill(text, pattern, new["text"]), F.array_compact(new["kind"])),
+        lambda new: outcome(fill_matches(text, pattern, new["text"]), F.array_compact(new["kind"])),
     )
-    return F.when(text.rlike("[0-9@]"), replaced).otherwise(outcome(text, F.array()))
+    signs = "|".join(dict.fromkeys(kind.sign for kind in kinds))
+    return F.when(text.rlike(signs), replaced).otherwise(outcome(text, F.array()))
 
 
 def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:

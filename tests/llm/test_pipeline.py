@@ -26,6 +26,17 @@ def test_every_stage_takes_effect(session, tmp_path, tokenizer_dir):
     assert text.startswith(prose(1, 99)) and "@" in text and "jo@example" not in text
 
 
+def test_the_length_of_a_text_follows_its_pseudonyms(session):
+    texts = [f"born on {day} May 1985" for day in range(1, 10)]
+    rows = [*[(text, len(text)) for text in texts], (None, 0)]
+    docs = session.createDataFrame(rows, "text string, n_chars bigint")
+    hidden = corpus_pipeline.hide_personal_data(session, docs, "")
+    assert hidden.dtypes == docs.dtypes
+    found = hidden.collect()
+    assert all(len(text or "") == n_chars for text, n_chars in found)
+    assert max(row.n_chars for row in found) > len(texts[0])
+
+
 @pytest.mark.usefixtures("tokenizer_dir")
 @pytest.mark.parametrize(
     ("name", "remaining"),
