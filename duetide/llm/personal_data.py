@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from duetide.llm.expressions import fill_matches, let, matches
 
+_DIGITS = tuple("0123456789")
+
 # A number is not part of a word, nor of a longer number with dots or hyphens in it.
 _NUMBER_STARTS = "(?<![0-9A-Za-z_])(?<![0-9][.])(?<![0-9]{2}-)"
 _NUMBER_ENDS = "(?![0-9A-Za-z_]|[.-][0-9])"
@@ -21,17 +23,17 @@ class Kind:
 
     Attributes:
         name: Labels its findings and gives it a permutation of its own.
-        pattern: A Java regular expression for its candidates.
+        pattern: A Java regular expression for its candidates, which lie within one line.
         read: From a candidate to its ``digits`` and their ``radices``; null if it is not valid.
         write: From the candidate and other digits to a valid value of the same layout.
-        sign: A simple pattern found in every candidate. Texts without any sign are not searched.
+        signs: Strings of which every candidate holds one. Lines without any are not searched.
     """
 
     name: str
     pattern: str
     read: Callable[[Column], Column]
     write: Callable[[Column, Column], Column]
-    sign: str = "[0-9]"
+    signs: Sequence[str] = _DIGITS
 
 
 def _number(digits: Column, radices: Column) -> Column:
@@ -226,7 +228,7 @@ def _write_ipv4(text: Column, digits: Column) -> Column:
 
 
 def _spelled(
-    name: str, pattern: str, alphabets: str, sign: str, head: str = "", tail: str = ""
+    name: str, pattern: str, alphabets: str, signs: Sequence[str], head: str = "", tail: str = ""
 ) -> Kind:
     """A kind whose characters each stay within one of the ``alphabets``, such as ``"0-9 a-f"``.
 
@@ -250,7 +252,7 @@ def _spelled(
         characters = F.transform(_moved(codes(text), digits, ranges), spelling)
         return F.concat(before, fill_matches(body, character, characters), after)
 
-    return Kind(name, pattern, read, write, sign)
+    return Kind(name, pattern, read, write, signs)
 
 
 # The 73,049 days from 1900 to 2099, as two digits.
@@ -341,7 +343,7 @@ EMAIL = _spelled(
     "email",
     r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,64}+@(?:[\p{L}0-9-]{1,63}\.){1,8}\p{L}{2,24}",
     "0-9 A-Z a-z À-Ö Ø-Þ ß-ö ø-ÿ Ā-ſ Α-Ρ Σ-Ω ά-ώ Ѐ-Я а-џ",
-    sign="@",
+    signs=("@",),
     tail=r"\.[^.]+",
 )
 ACCESS_KEY = _spelled(
@@ -349,7 +351,7 @@ ACCESS_KEY = _spelled(
     f"(?:(?:{_KEY_LABEL})(?!AKIA)|(?<![0-9A-Za-z_-])(?:{_KEY_PREFIX})){_KEY_BODY}"
     "|(?<![0-9A-Za-z])AKIA[0-9A-Z]{16}(?![0-9A-Za-z])",
     "0-9 A-F G-Z a-f g-z",
-    sign="[0-9]|AKIA",
+    signs=(*_DIGITS, "AKIA"),
     head=f"{_KEY_LABEL}|{_KEY_PREFIX}|AKIA",
 )
 # Zeros stay, so that an address has one pseudonym however many of them are left out.
@@ -358,14 +360,14 @@ IPV6 = _spelled(
     f"{_NETWORK_STARTS}[23Ff]{_HEX}{{3}}(?=(?::?{_HEX_GROUP}){{2}})"
     f"(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}}){_NETWORK_ENDS}",
     "1-9 A-F a-f",
-    sign=f":{_HEX}",
+    signs=(":",),
     head=f"{_HEX}{{4}}",
 )
 MAC = _spelled(
     "mac",
     f"{_NETWORK_STARTS}{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}{_NETWORK_ENDS}",
     "0-9 A-F a-f",
-    sign=f":{_HEX}",
+    signs=(":",),
 )
 IBAN = Kind("iban", _iban_pattern(), _read_iban, _write_iban)
 PHONE = Kind(

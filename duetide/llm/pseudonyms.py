@@ -7,6 +7,8 @@ values different ones, so records stay linked without any table of the originals
 
 import hashlib
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,10 @@ def pseudonymized(
         raise ValueError("pseudonyms need a secret key")
     secret = hashlib.sha256(key.encode()).hexdigest()
     pattern = "|".join(f"(?:{kind.pattern})" for kind in kinds)
+    signs = sorted({sign for kind in kinds for sign in kind.signs})
+
+    def has_sign(part: Column) -> Column:
+        return reduce(or_, map(part.contains, signs))
 
     def reading(candidate: Column) -> Column:
         attempts = [
@@ -66,17 +72,24 @@ def pseudonymized(
     def outcome(new: Column, found: Column) -> Column:
         return F.struct(new.alias("text"), found.cast("array<string>").alias("findings"))
 
+    def rewritten(line: Column) -> Column:
+        replacements = F.transform(
+            matches(line, pattern),
+            lambda candidate: let(reading(candidate), lambda read: replacement(candidate, read)),
+        )
+
+        def woven(new: Column) -> Column:
+            return outcome(fill_matches(line, pattern, new["text"]), F.array_compact(new["kind"]))
+
+        as_it_is = outcome(line, F.array())
+        return F.when(has_sign(line), let(replacements, woven)).otherwise(as_it_is)
+
+    def joined(lines: Column) -> Column:
+        return outcome(F.array_join(lines["text"], "\n"), F.flatten(lines["findings"]))
+
     text = F.col(text) if isinstance(text, str) else text
-    replacements = F.transform(
-        matches(text, pattern),
-        lambda candidate: let(reading(candidate), lambda read: replacement(candidate, read)),
-    )
-    replaced = let(
-        replacements,
-        lambda new: outcome(fill_matches(text, pattern, new["text"]), F.array_compact(new["kind"])),
-    )
-    signs = "|".join(dict.fromkeys(kind.sign for kind in kinds))
-    return F.when(text.rlike(signs), replaced).otherwise(outcome(text, F.array()))
+    by_line = let(F.transform(F.split(text, "\n"), rewritten), joined)
+    return F.when(has_sign(text), by_line).otherwise(outcome(text, F.array()))
 
 
 def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:
