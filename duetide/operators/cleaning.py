@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from duetide.operators.repeats import flag_repeats
 
 # What a missing number and a missing text turn into. Both print as 0 in an export.
 MISSING_NUMBER = 0
@@ -17,6 +20,16 @@ def fill_by_type(rows: DataFrame) -> DataFrame:
 def clean_by_type(rows: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
     """Remove repeated rows, then those ``drop`` columns that exist, then fill nulls by type.
 
-    Rows that become equal only through the last two steps all stay.
+    Rows that become equal only through the last two steps all stay. ``rows`` are read three times,
+    so store them first if they are costly to compute or differ from one read to the next.
     """
-    return fill_by_type(rows.distinct().drop(*drop))
+    return fill_by_type(_distinct(rows).drop(*drop))
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Only rows that may have a copy are held in memory and compared; the others stream through."""
+    if rows.isStreaming:
+        return rows.distinct()
+    flagged = flag_repeats(rows, ["*"], "_may_repeat")
+    single = flagged.where(~F.col("_may_repeat")).drop("_may_repeat")
+    return single.union(flagged.where("_may_repeat").drop("_may_repeat").distinct())

@@ -1,10 +1,12 @@
 """Build small source tables and compare results."""
 
+import io
 import itertools
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -199,6 +201,15 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(result: DataFrame) -> float:
+    """Run the query and add up the uncompressed sizes of its shuffles."""
+    result.toArrow()
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w)", plan.getvalue())
+    return sum(float(size) * 1024 ** "BKMG".index(unit) for size, unit in sizes)
+
+
 def _arrow_table(table: str, rows: Iterable[dict]) -> pa.Table:
     rows = list(rows)
     assert all(row.keys() <= SCHEMAS[table].keys() for row in rows)
