@@ -24,14 +24,19 @@ def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> dict[object
 
 
 def thin_hot_keys(
-    rows: DataFrame, key: str, thin: Callable[[DataFrame], DataFrame], hot_rows: int = HOT_ROWS
+    rows: DataFrame,
+    key: str,
+    thin: Callable[[DataFrame], DataFrame],
+    hot_rows: int = HOT_ROWS,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``thin`` to the rows of hot keys only, so that a shuffle by ``key`` becomes safe.
 
     Thinning every key first would shuffle the whole table twice, and thinning none would send all
-    raw rows of a hot key to one task.
+    raw rows of a hot key to one task. If ``rows`` are costly to compute, the hot keys can be sought
+    ``among`` the rows that they are taken from.
     """
-    hot = hot_keys(rows, key, hot_rows)
+    hot = hot_keys(rows if among is None else among, key, hot_rows)
     if not hot:
         return rows
     is_hot = F.isnotnull(key) & F.col(key).isin(list(hot))

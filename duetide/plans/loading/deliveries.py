@@ -1,18 +1,29 @@
 """Load snapshot deliveries into a table stored by day, with corrections merged in."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetide.functions.dates import parse_date, utc_date
 from duetide.operators.ranking import latest
+from duetide.operators.repeats import flag_repeats
 from duetide.operators.skew import thin_hot_keys
 from duetide.plans.loading.progress import record_progress, unread_rows
+from duetide.session import configured
 from duetide.sources.outputs import Output, Update, job_output
 from duetide.sources.tables import conform, read_table
 
 ROWS_PER_FILE = 1_000_000
+# A day is gathered whole if the tasks that read it would write smaller files than this on average.
+MIN_ROWS_PER_FILE = 1000
+# Snapshot rows take some 25 times their Parquet size in memory, where a task sorts them by day.
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 
 # One row per company and day. Its column unreadable_year_end keeps the text that gave no date.
 SNAPSHOT = "snapshot"
@@ -21,13 +32,21 @@ UNREADABLE = "unreadable_year_ends"
 DAY_COUNTS = "day_counts"
 
 
+class _DaySize(NamedTuple):
+    """How many rows a day has, and how many tasks read some of them."""
+
+    rows: int
+    tasks: int
+
+
 def load_delivery(delivery: DataFrame, folder: str) -> None:
     """Merge raw snapshot rows into the table in ``folder``, rewriting only their days.
 
     The row loaded last wins, so deliveries may come in any order or twice, and a stopped load is
-    resumed by running it again.
+    resumed by running it again. ``delivery`` must give the same rows each time it is read.
     """
-    with Output(delivery.sparkSession, folder).update() as update:
+    spark = delivery.sparkSession
+    with configured(spark, _SMALL_TASKS), Output(spark, folder).update() as update:
         _merge(update, conform(delivery, "portfolio"), _rows_per_day(delivery))
 
 
@@ -42,9 +61,9 @@ def snapshot_load(
     portfolio = read_table(spark, source, "portfolio")
     folder = job_output(spark, output, "snapshot_load")
     delivery = unread_rows(portfolio, folder, loaded_since)
-    sizes = _rows_per_day(delivery)
-    affected = F.col("day").isin(list(sizes))
-    with folder.update() as update:
+    with configured(spark, _SMALL_TASKS), folder.update() as update:
+        sizes = _rows_per_day(delivery)
+        affected = F.col("day").isin(list(sizes))
         counts = _account(portfolio.where(affected), _merge(update, delivery, sizes))
         if folder.exists(DAY_COUNTS):
             counts = counts.union(folder.read(DAY_COUNTS, counts.schema).where(~affected))
@@ -53,7 +72,7 @@ def snapshot_load(
     return folder.read(DAY_COUNTS, counts.schema)
 
 
-def _merge(update: Update, delivery: DataFrame, sizes: dict[date, int]) -> DataFrame:
+def _merge(update: Update, delivery: DataFrame, sizes: dict[date, _DaySize]) -> DataFrame:
     """Rewrite the days for which the delivery has ``sizes``, and return their new rows."""
     days = list(sizes)
     year_end, output = parse_date(F.col("next_fye_to_file")), update.output
@@ -66,18 +85,28 @@ def _merge(update: Update, delivery: DataFrame, sizes: dict[date, int]) -> DataF
     if output.exists(SNAPSHOT):
         rows = rows.unionByName(output.read(SNAPSHOT, rows.schema).where(F.col("day").isin(days)))
         sizes = _rows_per_day(rows)
-    # One shuffle both brings a company's versions together and lays out the files of each day.
-    files_per_day = max(sizes.values(), default=0) // ROWS_PER_FILE + 1
-    placed = rows.withColumn("file", F.pmod(F.xxhash64("companyid"), files_per_day))
-    by_file = thin_hot_keys(placed, "companyid", _loaded_last).repartition("day", "file")
-    update.partitions(SNAPSHOT, _loaded_last(by_file).drop("file"), "day")
+    update.partitions(SNAPSHOT, _current_rows(rows, sizes), "day")
 
     stored = update.read(SNAPSHOT, rows.schema)
     unreadable = stored.select("day", "companyid", "loaded_at", "unreadable_year_end").dropna()
-    update.partitions(UNREADABLE, unreadable, "day", emptied=days)
+    update.partitions(UNREADABLE, unreadable.hint("rebalance", "day"), "day", emptied=days)
     return stored
 
 
+def _current_rows(rows: DataFrame, sizes: dict[date, _DaySize]) -> DataFrame:
+    """The row loaded last for each company and day. One without a rival stays where it is read."""
+    scattered = [day for day, size in sizes.items() if size.rows < MIN_ROWS_PER_FILE * size.tasks]
+    flagged = flag_repeats(rows, ["day", "companyid"], "contested")
+    must_move = F.col("contested") | F.col("day").isin(scattered).eqNullSafe(True)
+    settled, moving = (flagged.where(part).drop("contested") for part in (~must_move, must_move))
+
+    # One shuffle both brings a company's versions together and lays out their files of each day.
+    files_per_day = max((size.rows for size in sizes.values()), default=0) // ROWS_PER_FILE + 1
+    placed = moving.withColumn("file", F.pmod(F.xxhash64("companyid"), files_per_day))
+    thinned = thin_hot_keys(placed, "companyid", _loaded_last, among=rows)
+    return settled.unionByName(_loaded_last(thinned.repartition("day", "file")).drop("file"))
+
+
 def _account(raw: DataFrame, stored: DataFrame) -> DataFrame:
     arrived = raw.groupBy("day").agg(
         F.count("*").alias("raw_rows"), F.count_distinct("companyid", "loaded_at").alias("versions")
@@ -98,8 +127,10 @@ def _account(raw: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _rows_per_day(rows: DataFrame) -> dict[date, int]:
-    return dict(rows.groupBy("day").count().collect())
+def _rows_per_day(rows: DataFrame) -> dict[date, _DaySize]:
+    read = rows.select("day", F.spark_partition_id().alias("task"))
+    sizes = read.groupBy("day").agg(F.count("*"), F.count_distinct("task"))
+    return {day: _DaySize(*size) for day, *size in sizes.collect()}
 
 
 def _loaded_last(rows: DataFrame) -> DataFrame:

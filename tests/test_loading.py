@@ -9,6 +9,7 @@ from duetide.plans.loading.change_feed import merge_feed
 from duetide.plans.loading.deliveries import load_delivery
 from duetide.plans.loading.versions import merge_into_history
 from duetide.plans.loading.webhooks import replay_events
+from duetide.sources.outputs import Update
 from tests import awkward
 from tests.support import (
     Stopped,
@@ -18,6 +19,7 @@ from tests.support import (
     day,
     frame,
     rows_of,
+    shuffled_bytes,
     snapshot,
     stop_at_publication,
     term,
@@ -61,6 +63,39 @@ def test_a_snapshot_load_leaves_other_days_alone_and_can_be_stopped_at_any_step(
     assert yesterday and yesterday < data_files(f"{output}/snapshot")
 
 
+def test_a_large_day_is_merged_by_shuffling_only_its_contested_rows(
+    spark, source, output, monkeypatch
+):
+    shuffled, write = {}, Update.partitions
+
+    def measured(update, name, rows, *arguments, **options):
+        shuffled[name] = shuffled_bytes(rows)
+        write(update, name, rows, *arguments, **options)
+
+    count = 6000
+    corrected = snapshot(1, loaded_at=at(2), next_fye_to_file="TBC")
+    source.add("portfolio", [snapshot(n) for n in range(count)])
+    source.add("portfolio", [snapshot(0), corrected])
+    with monkeypatch.context() as patch:
+        patch.setattr(Update, "partitions", measured)
+        counts = JOBS["snapshot_load"](spark, source.path, output)
+    assert rows_of(counts) == [(day(0), count + 2, 1, 1, count, 1, 1)]
+    assert 0 < shuffled["snapshot"] < 100 * count
+
+    late = [snapshot(n, loaded_at=at(1)) for n in (1, 2, count)]
+    load_delivery(frame(spark, "portfolio", late).coalesce(1), output)
+    expected = dict.fromkeys(range(count), at(hours=1)) | {1: at(2), 2: at(1), count: at(1)}
+    stored = spark.read.parquet(f"{output}/snapshot")
+    assert rows_of(stored, "companyid", "loaded_at") == sorted(expected.items())
+
+
+def test_a_day_scattered_over_the_delivery_is_gathered_into_one_file(spark, source, output):
+    for company in range(4):
+        source.add("portfolio", [snapshot(company)])
+    JOBS["snapshot_load"](spark, source.path, output)
+    assert len(data_files(f"{output}/snapshot")) == 1
+
+
 @pytest.mark.parametrize("job", ["snapshot_load", "company_history"])
 def test_a_daily_run_merges_only_what_was_loaded_since(spark, source, output, job):
     source.add("portfolio", [snapshot(1, day=day(n), loaded_at=at(n)) for n in (-3, -2, -1)])
