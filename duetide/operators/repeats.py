@@ -12,17 +12,24 @@ FILTER_WORDS = 1 << 20
 _DIGEST, _WORD, _BITS = "_repeat_digest", "_repeat_word", "_repeat_bits"
 
 
-def flag_repeats(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+def flag_repeats(
+    rows: DataFrame, key: Sequence[str], name: str, repeated: DataFrame | None = None
+) -> DataFrame:
     """Add the flag ``name``, which is false only where no other row has the same ``key``.
 
     Only hashes of the keys are shuffled. Those found twice or more go into a Bloom filter of
     bounded size, so some single rows are flagged too, the more the fuller it gets. Nulls are equal,
     and ``"*"`` stands for all columns. ``rows`` must be the same each time they are read.
+
+    A caller that knows all ``repeated`` keys passes them, in the same types, and saves one read.
     """
     hashed = rows.withColumn(_DIGEST, F.xxhash64(*key))
-    repeated = hashed.groupBy(_DIGEST).count().where(F.col("count") > 1)
+    if repeated is None:
+        digests = hashed.groupBy(_DIGEST).count().where(F.col("count") > 1)
+    else:
+        digests = repeated.select(F.xxhash64(*key).alias(_DIGEST))
     word, bits = F.pmod(_DIGEST, F.lit(FILTER_WORDS)), _bits_in_word()
-    words = repeated.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_BITS))
+    words = digests.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_BITS))
     return (
         hashed.join(F.broadcast(words), word == F.col(_WORD), "left")
         .withColumn(name, F.col(_BITS).bitwiseAND(bits).eqNullSafe(bits))

@@ -1,9 +1,11 @@
 """Load snapshot deliveries into a table stored by day, with corrections merged in."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetide.functions.dates import parse_date, utc_date
@@ -13,11 +15,14 @@ from duetide.operators.skew import thin_hot_keys
 from duetide.plans.loading.progress import record_progress, unread_rows
 from duetide.session import configured
 from duetide.sources.outputs import Output, Update, job_output
+from duetide.sources.scratch import DiskCache, materialize, scratch_scope
 from duetide.sources.tables import conform, read_table
 
 ROWS_PER_FILE = 1_000_000
 # A day is gathered whole if the tasks that read it would write smaller files than this on average.
 MIN_ROWS_PER_FILE = 1000
+# If more than this share of the rows must move, their keys are read again and the rows not cached.
+MAX_CACHED_SHARE = 0.25
 # Snapshot rows take some 25 times their Parquet size in memory, where a task sorts them by day.
 _SMALL_TASKS = {
     "spark.sql.files.maxPartitionBytes": "16m",
@@ -33,12 +38,22 @@ DAY_COUNTS = "day_counts"
 
 
 class _DaySize(NamedTuple):
-    """How many rows a day has, and how many tasks read some of them."""
+    """How many rows a day has, how many of them have a rival, and how many tasks read some."""
 
     rows: int
+    contested: int
     tasks: int
 
 
+class _Merged(NamedTuple):
+    """What a merge has found out. ``rivals`` are raw rows, among which are all that had to move."""
+
+    days: list[date]
+    census: DataFrame
+    rivals: DataFrame
+    tally: DataFrame
+
+
 def load_delivery(delivery: DataFrame, folder: str) -> None:
     """Merge raw snapshot rows into the table in ``folder``, rewriting only their days.
 
@@ -46,8 +61,8 @@ def load_delivery(delivery: DataFrame, folder: str) -> None:
     resumed by running it again. ``delivery`` must give the same rows each time it is read.
     """
     spark = delivery.sparkSession
-    with configured(spark, _SMALL_TASKS), Output(spark, folder).update() as update:
-        _merge(update, conform(delivery, "portfolio"), _rows_per_day(delivery))
+    with _workspace(spark) as cache, Output(spark, folder).update() as update:
+        _merge(update, conform(delivery, "portfolio"), cache)
 
 
 def snapshot_load(
@@ -61,20 +76,33 @@ def snapshot_load(
     portfolio = read_table(spark, source, "portfolio")
     folder = job_output(spark, output, "snapshot_load")
     delivery = unread_rows(portfolio, folder, loaded_since)
-    with configured(spark, _SMALL_TASKS), folder.update() as update:
-        sizes = _rows_per_day(delivery)
-        affected = F.col("day").isin(list(sizes))
-        counts = _account(portfolio.where(affected), _merge(update, delivery, sizes))
+    # A first load merges exactly the raw rows, so what it finds out holds for those too.
+    is_first = delivery is portfolio and not folder.exists(SNAPSHOT)
+    with _workspace(spark) as cache, folder.update() as update:
+        days, census, rivals, tally = _merge(update, delivery, cache)
+        affected = F.col("day").isin(days)
+        if is_first:
+            copies = _arrivals(rivals).select("day", "copies")
+            arrived = census.select("day", "raw_rows").unionByName(copies, allowMissingColumns=True)
+        else:
+            arrived = _arrivals(portfolio.where(affected))
+        counts = _account(arrived, tally).where(affected)
         if folder.exists(DAY_COUNTS):
             counts = counts.union(folder.read(DAY_COUNTS, counts.schema).where(~affected))
         update.table(DAY_COUNTS, counts)
-        record_progress(update, delivery)
+        record_progress(update, tally if is_first else delivery)
     return folder.read(DAY_COUNTS, counts.schema)
 
 
-def _merge(update: Update, delivery: DataFrame, sizes: dict[date, _DaySize]) -> DataFrame:
-    """Rewrite the days for which the delivery has ``sizes``, and return their new rows."""
-    days = list(sizes)
+@contextmanager
+def _workspace(spark: SparkSession) -> Iterator[DiskCache]:
+    """The settings of a load, and room for intermediate results that goes when the load ends."""
+    with configured(spark, _SMALL_TASKS), scratch_scope(spark), DiskCache() as cache:
+        yield cache
+
+
+def _merge(update: Update, delivery: DataFrame, cache: DiskCache) -> _Merged:
+    """Rewrite the days for which the delivery has rows."""
     year_end, output = parse_date(F.col("next_fye_to_file")), update.output
     rows = delivery.withColumns(
         {
@@ -83,53 +111,91 @@ def _merge(update: Update, delivery: DataFrame, sizes: dict[date, _DaySize]) ->
         }
     )
     if output.exists(SNAPSHOT):
+        days = [day for (day,) in delivery.select("day").distinct().collect()]
         rows = rows.unionByName(output.read(SNAPSHOT, rows.schema).where(F.col("day").isin(days)))
-        sizes = _rows_per_day(rows)
-    update.partitions(SNAPSHOT, _current_rows(rows, sizes), "day")
+    census = materialize(_census(rows), "census")
+    sizes = _rows_per_day(census)
+    current, rivals = _current_rows(rows, census.where("contested"), sizes, cache)
+    update.partitions(SNAPSHOT, current, "day")
 
-    stored = update.read(SNAPSHOT, rows.schema)
-    unreadable = stored.select("day", "companyid", "loaded_at", "unreadable_year_end").dropna()
-    update.partitions(UNREADABLE, unreadable.hint("rebalance", "day"), "day", emptied=days)
-    return stored
+    tally = cache.keep(_tally(update.read(SNAPSHOT, rows.schema)))
+    unreadable = tally.select("day", "companyid", "loaded_at", "unreadable_year_end").dropna()
+    update.partitions(UNREADABLE, unreadable.hint("rebalance", "day"), "day", emptied=sizes)
+    return _Merged(list(sizes), census, rivals, tally)
 
 
-def _current_rows(rows: DataFrame, sizes: dict[date, _DaySize]) -> DataFrame:
-    """The row loaded last for each company and day. One without a rival stays where it is read."""
+def _current_rows(
+    rows: DataFrame, contested: DataFrame, sizes: dict[date, _DaySize], cache: DiskCache
+) -> tuple[DataFrame, DataFrame]:
+    """The row loaded last for each company and day. One without a rival stays where it is read.
+
+    Also returns where the rows that move are cheapest to find again: the cache, or all ``rows``.
+    """
     scattered = [day for day, size in sizes.items() if size.rows < MIN_ROWS_PER_FILE * size.tasks]
-    flagged = flag_repeats(rows, ["day", "companyid"], "contested")
+    flagged = flag_repeats(rows, ["day", "companyid"], "contested", repeated=contested)
     must_move = F.col("contested") | F.col("day").isin(scattered).eqNullSafe(True)
+    # These count as copies even without a rival, and copies are sought among the rows that move.
+    must_move |= F.isnull("companyid") | F.isnull("loaded_at")
     settled, moving = (flagged.where(part).drop("contested") for part in (~must_move, must_move))
+    moves = sum(size.rows if day in scattered else size.contested for day, size in sizes.items())
+    are_few = moves <= MAX_CACHED_SHARE * sum(size.rows for size in sizes.values())
+    rivals = cache.keep(moving) if are_few else rows
 
     # One shuffle both brings a company's versions together and lays out their files of each day.
     files_per_day = max((size.rows for size in sizes.values()), default=0) // ROWS_PER_FILE + 1
     placed = moving.withColumn("file", F.pmod(F.xxhash64("companyid"), files_per_day))
-    thinned = thin_hot_keys(placed, "companyid", _loaded_last, among=rows)
-    return settled.unionByName(_loaded_last(thinned.repartition("day", "file")).drop("file"))
+    thinned = thin_hot_keys(placed, "companyid", _loaded_last, among=rivals)
+    moved = _loaded_last(thinned.repartition("day", "file")).drop("file")
+    return settled.unionByName(moved), rivals
+
+
+def _census(rows: DataFrame) -> DataFrame:
+    """``raw_rows`` by day and reading task, with each ``contested`` company listed apart."""
+    read = rows.select("day", "companyid", F.spark_partition_id().alias("task"))
+    return (
+        read.groupBy("day", "companyid")
+        .agg(F.count("*").alias("raw_rows"), F.min("task").alias("task"))
+        .withColumn("contested", F.col("raw_rows") > 1)
+        .groupBy("day", "task", "contested", _company_if(F.col("contested")))
+        .agg(F.sum("raw_rows").alias("raw_rows"))
+    )
 
 
-def _account(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    arrived = raw.groupBy("day").agg(
-        F.count("*").alias("raw_rows"), F.count_distinct("companyid", "loaded_at").alias("versions")
-    )
-    kept = stored.groupBy("day").agg(
+def _tally(stored: DataFrame) -> DataFrame:
+    """The stored rows summed up by day, with each unreadable year end listed apart."""
+    company = _company_if(F.isnotnull("unreadable_year_end"))
+    return stored.groupBy("day", company, "unreadable_year_end").agg(
         F.count("*").alias("stored_rows"),
-        F.count("unreadable_year_end").alias("bad_dates"),
         F.count_if(utc_date("loaded_at") > F.col("day")).alias("late_rows"),
+        F.max("loaded_at").alias("loaded_at"),
     )
-    return arrived.join(kept, "day").select(
-        "day",
-        "raw_rows",
-        (F.col("raw_rows") - F.col("versions")).alias("copies"),
-        (F.col("versions") - F.col("stored_rows")).alias("superseded"),
-        "stored_rows",
-        "bad_dates",
-        "late_rows",
+
+
+def _company_if(condition: Column) -> Column:
+    return F.when(condition, F.col("companyid")).alias("companyid")
+
+
+def _arrivals(raw: DataFrame) -> DataFrame:
+    copies = F.count("*") - F.count_distinct("companyid", "loaded_at")
+    return raw.groupBy("day").agg(F.count("*").alias("raw_rows"), copies.alias("copies"))
+
+
+def _account(arrived: DataFrame, tally: DataFrame) -> DataFrame:
+    raw, copies, stored = F.sum("raw_rows"), F.zeroifnull(F.sum("copies")), F.sum("stored_rows")
+    counted = arrived.unionByName(tally, allowMissingColumns=True)
+    return counted.groupBy("day").agg(
+        raw.alias("raw_rows"),
+        copies.alias("copies"),
+        (raw - copies - stored).alias("superseded"),
+        stored.alias("stored_rows"),
+        F.count("unreadable_year_end").alias("bad_dates"),
+        F.sum("late_rows").alias("late_rows"),
     )
 
 
-def _rows_per_day(rows: DataFrame) -> dict[date, _DaySize]:
-    read = rows.select("day", F.spark_partition_id().alias("task"))
-    sizes = read.groupBy("day").agg(F.count("*"), F.count_distinct("task"))
+def _rows_per_day(census: DataFrame) -> dict[date, _DaySize]:
+    contested = F.when(F.col("contested"), F.col("raw_rows")).otherwise(0)
+    sizes = census.groupBy("day").agg(F.sum("raw_rows"), F.sum(contested), F.count_distinct("task"))
     return {day: _DaySize(*size) for day, *size in sizes.collect()}
 
 

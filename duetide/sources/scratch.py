@@ -5,10 +5,11 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from duetide.sources import files
@@ -55,6 +56,19 @@ def materialize(
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class DiskCache(ExitStack):
+    """Holds frames on the executors' disks until its ``with`` block ends.
+
+    Unlike a scratch table, such a frame keeps its partitioning and order. Parts that are lost with
+    an executor are computed again.
+    """
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` on their first use only, in whichever plan that is."""
+        self.callback(rows.unpersist)
+        return rows.persist(StorageLevel.DISK_ONLY)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give the block, such as a micro-batch, a scratch folder of its own and remove it after."""

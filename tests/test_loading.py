@@ -1,8 +1,10 @@
 """Loads give the same table however the rows are delivered, and whenever they are stopped."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from duetide.catalog import JOBS
 from duetide.plans.loading.change_feed import merge_feed
@@ -10,6 +12,7 @@ from duetide.plans.loading.deliveries import load_delivery
 from duetide.plans.loading.versions import merge_into_history
 from duetide.plans.loading.webhooks import replay_events
 from duetide.sources.outputs import Update
+from duetide.sources.tables import read_table
 from tests import awkward
 from tests.support import (
     Stopped,
@@ -89,6 +92,53 @@ def test_a_large_day_is_merged_by_shuffling_only_its_contested_rows(
     assert rows_of(stored, "companyid", "loaded_at") == sorted(expected.items())
 
 
+def test_a_first_load_reads_its_source_three_times_and_leaves_nothing_cached(spark, source, output):
+    count, context = 6000, spark.sparkContext
+    read, cached = context.accumulator(0), context._jsc.getPersistentRDDs().size()
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    source.add("portfolio", [snapshot(n % (count - 10)) for n in range(count)])
+    watched = read_table(spark, source.path, "portfolio").where(counted("companyid"))
+    watched.createGlobalTempView("portfolio")
+    try:
+        counts = JOBS["snapshot_load"](spark, "catalog:global_temp", output)
+        assert context._jsc.getPersistentRDDs().size() <= cached
+    finally:
+        spark.catalog.dropGlobalTempView("portfolio")
+    assert rows_of(counts) == [(day(0), count, 10, 0, count - 10, 0, 0)]
+    assert count <= read.value <= 3 * count
+
+
+@pytest.mark.parametrize("plain", [0, 6000])
+def test_a_first_load_and_a_rerun_account_alike_for_null_keys(spark, source, output, plain):
+    odd = [
+        snapshot(None, next_fye_to_file="TBC"),
+        snapshot(-1, loaded_at=None, next_fye_to_file=""),
+        snapshot(-2, day=None, loaded_at=at(5)),
+        *[snapshot(-3, next_fye_to_file="TBC")] * 2,
+        snapshot(-3, loaded_at=at(1)),
+        snapshot(-4),
+        *[snapshot(-4, loaded_at=at(2), next_fye_to_file="2024-02-30")] * 2,
+    ]
+    source.add("portfolio", odd + [snapshot(n) for n in range(plain)])
+    for _ in range(2):
+        counts = JOBS["snapshot_load"](spark, source.path, output)
+        assert rows_of(counts) == [(day(0), plain + 8, 4, 0, plain + 4, 3, 2)]
+        unreadable = spark.read.parquet(f"{output}/unreadable_year_ends")
+        assert rows_of(unreadable) == [(-4, at(2), "2024-02-30", day(0))]
+        assert spark.read.parquet(f"{output}/snapshot").count() == plain + 5
+        assert Path(output, "_loaded_through").read_text() == day(5).isoformat()
+
+
+def test_a_load_of_no_rows_counts_no_days(spark, source, output):
+    assert rows_of(JOBS["snapshot_load"](spark, source.path, output)) == []
+    assert not Path(output, "_loaded_through").exists()
+
+
 def test_a_day_scattered_over_the_delivery_is_gathered_into_one_file(spark, source, output):
     for company in range(4):
         source.add("portfolio", [snapshot(company)])
