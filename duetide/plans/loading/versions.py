company_history: gather a first build by company only once

Symptom: Building the history shuffled almost seven times the size of its input.
Evidence: Every row was shuffled three times: by company and day to pick the last load (117 MB), by day to write it (219 MB), and after reading it back by company to find the versions (413 MB).
Fix: A first build sorts the rows, so that they compress well, and shuffles them by company; hot companies are thinned beforehand. The last loads stay on the executors' disks, and both tables are written from them. Nothing is broadcast, and later merges are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 867 -> 724 s, shuffle 9.26 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.47 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 3374 -> 2618 s, shuffle 56.15 -> 17.49 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.84 GB, longest task 36 -> 7 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 892 -> 821 s, shuffle 9.41 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.59 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duetide.operators.ranking import latest
+from duetide.operators.skew import spread, thin_hot_keys
 from duetide.operators.timelines import run_edges
 from duetide.plans.loading.progress import record_progress, unread_rows
 from duetide.plans.portfolio.snapshot import company_id, company_timelines, timeline
 from duetide.sources.outputs import Output, Update, job_output
 from duetide.sources.partitions import PartitionedTable
-from duetide.sources.scratch import materialize
+from duetide.sources.scratch import DiskCache, materialize
 from duetide.sources.tables import read_table
 
 LOGGED_COLUMNS = (
@@ -89,20 +90,36 @@ def company_history(
 
 
 def _merge(update: Update, delivery: DataFrame) -> PartitionedTable:
-    days = PartitionedTable(update.output, "days", by="day").merge(
-        update,
-        delivery.select(company_id(), "day", "loaded_at", *VERSIONED_COLUMNS),
-        lambda rows: latest(rows, ["company_id", "day"], ["loaded_at"]),
-    )
+    rows = delivery.select(company_id(), "day", "loaded_at", *VERSIONED_COLUMNS)
+    days = PartitionedTable(update.output, "days", by="day")
     versions = PartitionedTable(update.output, "versions", bucket_key=["company_id"])
     if versions.exists():
-        revised = materialize(_revised(versions, days, delivery), "revised")
+        merged = days.merge(update, rows, _loaded_last)
+        revised = materialize(_revised(versions, merged, delivery), "revised")
         versions.upsert(update, revised, ["company_id"])
+    elif days.exists():
+        versions.overwrite(update, to_versions(days.merge(update, rows, _loaded_last)))
     else:
-        versions.overwrite(update, to_versions(days))
+        # The delivery is the whole history, so both tables are written from the same cached rows.
+        with DiskCache() as cache:
+            gathered = _by_company(rows)
+            current = cache.keep(_loaded_last(gathered))
+            days.merge(update, gathered, _loaded_last)
+            versions.overwrite(update, to_versions(current))
     return versions
 
 
+def _by_company(rows: DataFrame) -> DataFrame:
+    """Gather each company's rows, so that neither its last loads nor its runs need a shuffle."""
+    thinned = thin_hot_keys(rows, "company_id", _loaded_last)
+    # A company's days mostly repeat each other, so side by side they compress well on the way.
+    return spread(thinned.sortWithinPartitions("company_id", "day"), ["company_id"])
+
+
+def _loaded_last(rows: DataFrame) -> DataFrame:
+    return latest(rows, ["company_id", "day"], ["loaded_at"])
+
+
 def _revised(versions: PartitionedTable, days: DataFrame, delivery: DataFrame) -> DataFrame:
     """Rebuild the delivered companies' versions, reading no further back than the delivery reaches.
 

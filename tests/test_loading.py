@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from duetide.catalog import JOBS
+from duetide.operators.skew import HOT_ROWS
 from duetide.plans.loading.change_feed import merge_feed
 from duetide.plans.loading.deliveries import load_delivery
 from duetide.plans.loading.versions import merge_into_history
 from duetide.plans.loading.webhooks import replay_events
 from duetide.sources.outputs import Update
+from duetide.sources.partitions import PartitionedTable
 from duetide.sources.tables import read_table
 from tests import awkward
 from tests.support import (
@@ -20,6 +22,7 @@ from tests.support import (
     at,
     data_files,
     day,
+    final_plan,
     frame,
     rows_of,
     shuffled_bytes,
@@ -193,6 +196,51 @@ def test_history_built_from_new_late_and_repeated_days_equals_a_full_build(spark
     assert_matches_spec(merged, "company_history", source.path)
 
 
+def test_a_first_history_writes_both_tables_from_one_gathering(spark, output, monkeypatch):
+    plans, write = {}, PartitionedTable.overwrite
+
+    def watched(table, update, rows):
+        plans[table.name] = final_plan(rows).partition("InMemoryRelation")
+        return write(table, update, rows)
+
+    monkeypatch.setattr(PartitionedTable, "overwrite", watched)
+    plain = frame(spark, "portfolio", [snapshot(1, day=day(-1), tier="old"), snapshot(2)])
+    hot = spark.range(3 * HOT_ROWS).crossJoin(frame(spark, "portfolio", [snapshot(1)])).drop("id")
+    versions = merge_into_history(plain.union(hot), output)
+    assert rows_of(versions, "company_id", "version_no") == [(1, 1), (1, 2), (2, 1)]
+    assert plans.keys() == {"days", "versions"}
+    for own_steps, _, shared_steps in plans.values():
+        assert "Exchange" not in own_steps
+        assert "Partial" in shared_steps
+
+
+def test_a_first_history_takes_null_keys_null_texts_copies_and_no_rows(spark, output):
+    rows = [
+        *[snapshot(1, day=day(-3))] * 2,
+        snapshot(1, day=day(-2), tier="", loaded_at=None),
+        snapshot(1, day=day(-1), tier="overruled", loaded_at=None),
+        snapshot(1, day=day(-1)),
+        snapshot(1),
+        snapshot(2, day=None, tier="undated"),
+        snapshot(2),
+        snapshot(None, tier="overruled"),
+        snapshot(None, tier="nameless", loaded_at=at(1)),
+    ]
+    expected = [
+        (None, 1, "nameless", day(0), None, day(0)),
+        (1, 1, None, day(-3), day(-2), day(-3)),
+        (1, 2, "", day(-2), day(-1), day(-2)),
+        (1, 3, None, day(-1), None, day(0)),
+        (2, 1, "undated", None, day(0), None),
+        (2, 2, None, day(0), None, day(0)),
+    ]
+    columns = ("company_id", "version_no", "tier", "valid_from", "valid_to", "last_seen")
+    versions = merge_into_history(frame(spark, "portfolio", rows), output)
+    assert rows_of(versions, *columns) == expected
+    assert spark.read.parquet(f"{output}/days").count() == 7
+    assert merge_into_history(frame(spark, "portfolio", []), f"{output}-empty").isEmpty()
+
+
 def test_a_delete_outlasts_an_older_upsert_from_a_later_piece(spark, output):
     def merge(*events, base=None):
         merged = merge_feed(frame(spark, "subscription_events", events), output, base)
