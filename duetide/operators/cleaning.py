portfolio_clean_by_type: seek repeats in three columns

Symptom: Cleaning the snapshot decoded and hashed every whole row three times.
Evidence: The scan that only looks for repeats read all 45 columns, and the two scans after it computed the same 45-column hash again.
Fix: clean_by_type takes the columns to screen by, here company, day and load time. Copies agree in any columns and the candidates are still compared in full, so the result is the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1537 -> 1009 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.25 GB, longest task 66 -> 52 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6747 -> 4773 s, shuffle 4.20 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 19.83 -> 13.62 GB, longest task 66 -> 51 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1357 -> 961 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.29 GB, longest task 57 -> 46 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -17,19 +17,24 @@ def fill_by_type(rows: DataFrame) -> DataFrame:
     return rows.na.fill(MISSING_NUMBER).na.fill(MISSING_TEXT)
 
 
-def clean_by_type(rows: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
+def clean_by_type(
+    rows: DataFrame, drop: Sequence[str] = (), screen_by: Sequence[str] = ("*",)
+) -> DataFrame:
     """Remove repeated rows, then those ``drop`` columns that exist, then fill nulls by type.
 
     Rows that become equal only through the last two steps all stay. ``rows`` are read three times,
     so store them first if they are costly to compute or differ from one read to the next.
+
+    The first read takes only the ``screen_by`` columns, by default all. Rows that agree in them are
+    then compared in full, so any choice gives the same result. Name a few that tell rows apart.
     """
-    return fill_by_type(_distinct(rows).drop(*drop))
+    return fill_by_type(_distinct(rows, screen_by).drop(*drop))
 
 
-def _distinct(rows: DataFrame) -> DataFrame:
+def _distinct(rows: DataFrame, screen_by: Sequence[str]) -> DataFrame:
     """Only rows that may have a copy are held in memory and compared; the others stream through."""
     if rows.isStreaming:
         return rows.distinct()
-    flagged = flag_repeats(rows, ["*"], "_may_repeat")
+    flagged = flag_repeats(rows, screen_by, "_may_repeat")
     single = flagged.where(~F.col("_may_repeat")).drop("_may_repeat")
     return single.union(flagged.where("_may_repeat").drop("_may_repeat").distinct())

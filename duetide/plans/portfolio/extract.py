@@ -92,7 +92,8 @@ def portfolio_prepared(
 
 def portfolio_clean_by_type(spark: SparkSession, source: str) -> DataFrame:
     """The whole snapshot history without repeats or company ids, and with nulls filled by type."""
-    return clean_by_type(read_table(spark, source, "portfolio"), drop=["companyid"])
+    load = ["companyid", "day", "loaded_at"]
+    return clean_by_type(read_table(spark, source, "portfolio"), drop=["companyid"], screen_by=load)
 
 
 def extension_flags(

@@ -1,11 +1,15 @@
 """Repeated rows are all found, while the rows that come once are spared the shuffle."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from duetide.operators import repeats
 from duetide.operators.cleaning import clean_by_type, fill_by_type
-from tests.support import assert_same_rows, shuffled_bytes
+from duetide.plans.portfolio.extract import portfolio_clean_by_type
+from duetide.session import configured
+from tests.support import assert_same_rows, final_plan, rows_of, shuffled_bytes, snapshot
 
 
 def test_cleaning_gathers_only_the_rows_that_have_copies(spark):
@@ -26,3 +30,23 @@ def test_cleaning_is_exact_with_equal_hashes_and_a_full_filter(spark, monkeypatc
     once = [(n, 0, 1.5) for n in range(100)]
     rows = spark.createDataFrame(alike + twice + zeros + once, "count int, b int, rate double")
     assert_same_rows(clean_by_type(rows), fill_by_type(rows.distinct()))
+
+
+def test_copies_in_the_snapshot_are_sought_in_three_columns(spark, source):
+    source.add("portfolio", [snapshot(1), snapshot(1), snapshot(2)])
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(portfolio_clean_by_type(spark, source.path))
+    scans = re.findall(r"ReadSchema: (.*)", plan)
+    assert "struct<day:date,companyid:bigint,loaded_at:timestamp>" in scans
+    assert sum("companyname" in columns for columns in scans) <= 2
+
+
+def test_rows_of_one_load_are_still_compared_in_every_column(spark, source):
+    assert portfolio_clean_by_type(spark, source.path).isEmpty()
+    no_keys = {"companyid": None, "day": None, "loaded_at": None}
+    tiers = (None, "", "0", "gold")
+    rows = [snapshot(1, tier=tier) | keys for tier in tiers for keys in ({}, no_keys)]
+    for _ in range(2):
+        source.add("portfolio", rows)
+    cleaned = portfolio_clean_by_type(spark, source.path)
+    assert rows_of(cleaned, "tier") == sorted([("",), ("0",), ("0",), ("gold",)] * 2)
